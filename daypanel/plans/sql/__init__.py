@@ -16,3 +16,8 @@ def expand(text: str) -> str:
 def statement(name: str) -> str:
     """The complete statement of the job or building block ``name``."""
     return expand((files(__name__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the rows of the job ``name``; for fitted models it cannot."""
+    return (files(__name__) / f"{name}.sql").is_file()

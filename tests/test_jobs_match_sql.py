@@ -1,7 +1,6 @@
 """Every job that has a statement in ``daypanel/plans/sql`` returns exactly that statement's rows."""
 
 from importlib import import_module
-from importlib.resources import files
 from pkgutil import iter_modules
 
 import pytest
@@ -15,7 +14,7 @@ JOBS = {
     name: job
     for module in MODULES
     for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and (files(sql) / f"{name}.sql").is_file()
+    if getattr(job, "__module__", None) == module.__name__ and sql.has_statement(name)
 }
 
 
