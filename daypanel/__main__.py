@@ -1,4 +1,4 @@
-"""Command line of the forecast run: ``python -m daypanel --config FILE [--stage NAME]``."""
+"""The command line: the staged forecast run, and any of the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -9,32 +9,71 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from daypanel.errors import DaypanelError
+from daypanel.plans import catalog
 from daypanel.plans.capitals import comparison
 from daypanel.plans.staged import STAGES, run
 from daypanel.settings import read_settings
+from daypanel.sources.storage import save_table
 
+log = logging.getLogger("daypanel")
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the chosen stages. Returns 0 on success and 1 for a fault in settings or data."""
-    parser = argparse.ArgumentParser(prog="daypanel", description="Forecast daily minima.")
-    parser.add_argument("--config", required=True, help="a YAML or JSON configuration file")
-    parser.add_argument("--stage", default="all", choices=["all", *STAGES])
-    parser.add_argument("--with-earlier", action="store_true", help="first run what the stage needs")
-    parser.add_argument("--force", action="store_true", help="run finished stages again")
-    options = parser.parse_args(arguments)
 
+def _session() -> SparkSession:
+    return SparkSession.builder.appName("daypanel").getOrCreate()
+
+
+def _forecast(options: argparse.Namespace) -> None:
+    settings = read_settings(options.config)
+    forecast = run(_session(), settings, options.stage, options.with_earlier, options.force)
+    if "evaluate" in forecast.outcomes:
+        comparison(forecast).show(truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in catalog.jobs().items():
+        print(f"{name:<28} {catalog.purpose(job)}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = catalog.jobs()[options.job]
+    folders = {"output": options.output} if catalog.saves_tables(job) else {}
+    result = job(_session(), options.data, **folders)
+    if options.output:
+        result = save_table(result, f"{options.output}/result")
+    result.show(truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="daypanel", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    forecast = commands.add_parser("forecast", help="run the capital cohort's forecast")
+    forecast.add_argument("--config", required=True, help="a YAML or JSON configuration file")
+    forecast.add_argument("--stage", default="all", choices=["all", *STAGES])
+    forecast.add_argument("--with-earlier", action="store_true", help="also run what it needs")
+    forecast.add_argument("--force", action="store_true", help="run finished stages again")
+    forecast.set_defaults(command=_forecast)
+
+    commands.add_parser("list", help="say what each job does").set_defaults(command=_list)
+
+    job = commands.add_parser("run", help="run one job and show its first rows")
+    job.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from 'list'")
+    job.add_argument("--data", required=True, help="the folder of input tables")
+    job.add_argument("--output", help="a folder for the job's tables and its whole result")
+    job.set_defaults(command=_run)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command. Returns 0 on success and 1 for a fault in settings or data."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    log = logging.getLogger("daypanel")
     log.setLevel(logging.INFO)
     try:
-        settings = read_settings(options.config)
-        spark = SparkSession.builder.appName("daypanel").getOrCreate()
-        forecast = run(spark, settings, options.stage, options.with_earlier, options.force)
+        options.command(options)
     except DaypanelError as error:
         log.error("%s", error)
         return 1
-    if {"features", "evaluate"} <= set(forecast.outcomes):
-        comparison(forecast).show(truncate=False)
     return 0
 
 

@@ -22,6 +22,9 @@ HISTORY = (*LAGS, *ROLLING, TREND)
 PREVIOUS_MIN, PREVIOUS_AVG, PREVIOUS_MAX = LAGS
 SHORT_MEAN, LONG_MEAN = ROLLING
 
+# Whether the window of each rolling mean is full.
+FILLED = ("full_7", "full_30")
+
 # Model inputs, in the order of their slots in the feature vector.
 NUMERIC_INPUTS = ("latitude", "longitude", *CALENDAR, *HISTORY)
 TEXT_INPUTS = ("city_name", "season", "region", "continent")

@@ -21,7 +21,7 @@ def month_number(column: str = "date") -> Column:
 
 def calendar_parts(column: str = "date") -> dict[str, Column]:
     """Year, month and day of the month, by column name."""
-    return {part: F.date_part(F.lit(part), column) for part in CALENDAR}
+    return {part: F.expr(f"{part}(`{column}`)") for part in CALENDAR}
 
 
 def new_year(year: int) -> Column:

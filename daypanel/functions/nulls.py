@@ -1,15 +1,17 @@
 """Null tests in the form that Spark pushes down to Parquet."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def all_present(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+
+
+def count_nulls(column: str) -> Column:
+    """Aggregate: the number of nulls in a column, under the column's name."""
+    return F.expr(f"count_if(`{column}` IS NULL) AS `{column}`")
 
 
 def total(value: Column | str) -> Column:

@@ -52,12 +52,7 @@ def metrics(prediction: Column | str = "prediction", target: str = TARGET) -> li
     return [score(prediction, target).alias(name) for name, score in zip(METRICS, (mae, rmse, r2))]
 
 
-def correlation(covariance: Column, spread_a: Column, spread_b: Column) -> Column:
-    """Pearson's r from its moments, kept within [-1, 1]; null if a spread is null or 0."""
-    r = F.try_divide(covariance, spread_a * spread_b)
-    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
-
-
-def spread(value: Column | str) -> Column:
-    """Population standard deviation; null if all values are equal."""
-    return F.when(varies(value), F.stddev_pop(value))
+def correlation(a: str, b: str) -> Column:
+    """Pearson's r of two columns without nulls, within [-1, 1]; null if either is constant."""
+    r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+    return F.when(varies(a) & varies(b), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))

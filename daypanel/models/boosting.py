@@ -1,31 +1,26 @@
-"""Fitting gradient-boosted regression trees with MLlib, repeatably and side by side."""
+"""Fitting gradient-boosted regression trees with MLlib, repeatably."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.columns import TARGET
 from daypanel.settings import TuningSettings
 from daypanel.sources.storage import checkpoint
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 SEED = TuningSettings.seed
 MAX_BINS = 32
 
 # Each level of each tree is a Spark job. Below the first size a task costs more to start than to
 # run; above the second a partition no longer sits comfortably in an executor's cache.
-_FEWEST_TASK_ROWS = 20_000
+_FEWEST_TASK_ROWS = 10_000
 _MOST_TASK_ROWS = 2_000_000
 
 # Trees between two checkpoints of the residuals. Every task carries all trees since the last one.
@@ -40,24 +35,6 @@ class Trees(NamedTuple):
     step_size: float = 0.1
 
 
-def side_by_side(
-    spark: SparkSession,
-    work: Callable[[Item], Result],
-    items: Iterable[Item],
-    parallelism: int = TuningSettings.parallelism,
-) -> list[Result]:
-    """Run the Spark jobs of several independent fits at once, and return results in order.
-
-    One fit is a long chain of short jobs that leaves the cluster idle between them.
-    """
-    with ThreadPoolExecutor(parallelism) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        try:
-            return [task.result() for task in started]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-
 def training_set(
     rows: DataFrame, inputs: Sequence[str], encoder: Transformer, n_rows: int, n_fits: int = 1
 ) -> DataFrame:

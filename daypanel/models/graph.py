@@ -37,7 +37,8 @@ def propagate(minima: DataFrame, neighbours: DataFrame, hops: int = HOPS) -> Dat
     days = Window.partitionBy("station_id").orderBy("day_number")
     today = F.col(TARGET)
     week, month, before, after = (
-        F.avg(TARGET).over(days.rangeBetween(*span)) for span in ((-6, 0), (-29, 0), (-1, -1), (1, 1))
+        F.avg(TARGET).over(days.rangeBetween(*span))
+        for span in ((-6, 0), (-29, 0), (-1, -1), (1, 1))
     )
     signals = (today - week, today - month, F.zeroifnull(today - before))
     rows = minima.withColumn("day_number", F.unix_date("date")).select(
@@ -50,7 +51,8 @@ def propagate(minima: DataFrame, neighbours: DataFrame, hops: int = HOPS) -> Dat
     )
     for hop in range(1, hops + 1):
         rows = materialize(rows)
-        arriving = neighbour_means(rows, neighbours, dict(zip(_signals_at(hop), _signals_at(hop - 1))))
+        passed_on = dict(zip(_signals_at(hop), _signals_at(hop - 1)))
+        arriving = neighbour_means(rows, neighbours, passed_on)
         rows = rows.join(arriving.drop("n_neighbours"), ["station_id", "date"], "left")
         rows = rows.fillna(0.0, _signals_at(hop))
     return materialize(rows)
@@ -65,7 +67,8 @@ def fit_readout(train: DataFrame, hops: int = HOPS) -> PipelineModel:
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(labelCol="change", predictionCol="step", solver="normal", regParam=1e-4),
     ]
-    return Pipeline(stages=stages).fit(train.withColumn("change", F.col(TARGET) - F.col(PREVIOUS_MIN)))
+    change = F.col(TARGET) - F.col(PREVIOUS_MIN)
+    return Pipeline(stages=stages).fit(train.withColumn("change", change))
 
 
 def score(readout: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -41,7 +41,7 @@ def one_hot_encoder(
 
 
 def fit_one_hot_model(train: DataFrame, trees: Trees = Trees(), seed: int = SEED) -> PipelineModel:
-    """Fit encodings and trees on all of ``train``. The model's ``transform`` adds ``prediction``."""
+    """Fit a model, encodings included, on ``train``. Its ``transform`` adds ``prediction``."""
     n_rows = train.count()
     if n_rows == 0:
         raise SplitError("there are no rows to fit a model on")

@@ -1,8 +1,9 @@
 """A recurrent network that forecasts a day's minimum from the series' preceding days.
 
-Spark builds the sequences with a window and trains in data-parallel epochs: each task takes gradient
-steps on its own rows, one Arrow batch at a time, and an aggregate averages the tasks' weights
-(Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). Only weights leave the cluster.
+Spark builds the sequences with a window and trains in data-parallel epochs: each task takes
+gradient steps on its own rows, one Arrow batch at a time, and an aggregate averages the tasks'
+weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). Only the averaged
+weights leave the cluster.
 """
 
 from __future__ import annotations
@@ -110,8 +111,10 @@ class SequenceModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, train: DataFrame, epochs: int = 8, rate: float = 0.05, seed: int = 42) -> SequenceModel:
-        """Fit on all of ``train``, rows of :func:`with_sequences` with a target and a weekly mean."""
+    def fit(
+        cls, train: DataFrame, epochs: int = 8, rate: float = 0.05, seed: int = 42
+    ) -> SequenceModel:
+        """Fit on all of ``train``: rows of :func:`with_sequences` with target and weekly mean."""
         n_rows = train.count()
         if n_rows == 0:
             raise SplitError("there are no rows to fit a model on")
@@ -127,7 +130,8 @@ class SequenceModel:
         for epoch in range(epochs):
             descend = partial(_descend, weights, rate * (1 - epoch / epochs))
             moved = examples.mapInArrow(descend, "slot long, value double, n_rows long")
-            weights = np.array([value for _, value in sorted(moved.groupBy("slot").agg(mean).collect())])
+            averaged = sorted(moved.groupBy("slot").agg(mean).collect())
+            weights = np.array([value for _, value in averaged])
         return cls(weights)
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

@@ -7,22 +7,28 @@ off its error curve. Each fold is encoded once, by encodings fitted on its own t
 
 from __future__ import annotations
 
+import logging
 import math
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.columns import MODEL_INPUTS, TARGET
+from daypanel.columns import MODEL_INPUTS, PREVIOUS_MIN, TARGET
+from daypanel.concurrency import side_by_side
 from daypanel.errors import SplitError
-from daypanel.models.boosting import Trees, fit_trees, side_by_side, training_set
-from daypanel.models.one_hot import one_hot_encoder
+from daypanel.functions.scores import mae
+from daypanel.models.boosting import Trees, fit_trees, training_set
+from daypanel.models.one_hot import fit_one_hot_model, one_hot_encoder
 from daypanel.operators.split import with_random_fold, with_time_fold
 from daypanel.settings import TuningSettings
-from daypanel.sources.storage import materialize
+from daypanel.sources.storage import materialize, small_table
+
+log = logging.getLogger(__name__)
 
 
 class _Fold(NamedTuple):
@@ -34,7 +40,8 @@ class _Fold(NamedTuple):
 def grid(settings: TuningSettings) -> list[Trees]:
     """All candidates, the simplest first."""
     steps = map(float, settings.step_size_grid)
-    return [Trees(*each) for each in product(settings.max_iter_grid, settings.max_depth_grid, steps)]
+    combinations = product(settings.max_iter_grid, settings.max_depth_grid, steps)
+    return [Trees(*combination) for combination in combinations]
 
 
 def _metric_by_size(ensemble: GBTRegressionModel, fold: _Fold, metric: str) -> list[float]:
@@ -48,15 +55,15 @@ def _metric_by_size(ensemble: GBTRegressionModel, fold: _Fold, metric: str) -> l
     return list(losses)
 
 
-def cross_validate(train: DataFrame, settings: TuningSettings = TuningSettings()) -> dict[Trees, float]:
+def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, float]:
     """The mean held-out value of the tuning metric for each candidate."""
     spark = train.sparkSession
     if settings.fold_by == "time":
         rows = materialize(with_time_fold(train, settings.num_folds))
     else:
         rows = materialize(with_random_fold(train, settings.num_folds, settings.seed))
-    sizes = rows.groupBy("fold").agg(F.count("*").alias("n_rows"), F.var_pop(TARGET).alias("variance"))
-    sizes = {size.fold: size for size in sizes.collect()}
+    measures = F.count("*").alias("n_rows"), F.var_pop(TARGET).alias("variance")
+    sizes = {size.fold: size for size in rows.groupBy("fold").agg(*measures).collect()}
     if len(sizes) < settings.num_folds:
         raise SplitError(f"there are too few train rows to fill {settings.num_folds} folds")
     if settings.cv_metric == "r2" and not all(size.variance for size in sizes.values()):
@@ -93,3 +100,26 @@ def best_candidate(scores: dict[Trees, float], metric: str = "mae") -> Trees:
     """The candidate with the best score; of equals, the simplest."""
     sign = -1 if metric == "r2" else 1
     return min(scores, key=lambda candidate: (sign * scores[candidate], candidate))
+
+
+def tune_and_fit(train: DataFrame, settings: TuningSettings) -> tuple[PipelineModel, DataFrame]:
+    """Refit the best candidate on all of ``train``; return it and the table of all candidates.
+
+    A grid of one candidate leaves nothing to choose, so that one is not cross-validated.
+    """
+    best, *rivals = grid(settings)
+    tried = {best: None}
+    if rivals:
+        tried = cross_validate(train, settings)
+        best = best_candidate(tried, settings.cv_metric)
+    for candidate, score in tried.items():
+        log.info("%s: cross-validated %s %s", candidate, settings.cv_metric, score)
+    log.info("chosen: %s", best)
+    yardsticks = train.agg(F.count("*"), mae(PREVIOUS_MIN)).first()
+    candidates = small_table(
+        train.sparkSession,
+        [(*trees, *yardsticks, score, trees == best) for trees, score in tried.items()],
+        "max_iter int, max_depth int, step_size double, n_train long, persistence_mae double,"
+        f" cv_{settings.cv_metric} double, is_best boolean",
+    )
+    return fit_one_hot_model(train, best, settings.seed), candidates

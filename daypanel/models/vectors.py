@@ -21,6 +21,9 @@ from daypanel.operators.ordered import with_rank
 from daypanel.operators.skew import join_lookup
 from daypanel.sources.storage import materialize, read_json, save_table, write_json
 
+# How MLlib marks a stored vector as sparse.
+_SPARSE = 0
+
 
 def index_labels(rows: DataFrame, is_train: Column, text: Sequence[str] = TEXT_INPUTS) -> DataFrame:
     """Number each column's labels from 0, the commonest in training first and ties by label.
@@ -31,21 +34,18 @@ def index_labels(rows: DataFrame, is_train: Column, text: Sequence[str] = TEXT_I
     counts = labels.groupBy("column_name", "label").agg(
         F.count_if("early").alias("n_train"), F.count_if(~F.col("early")).alias("n_test")
     )
-    counts = materialize(counts.withColumn("seen", F.col("n_train") > 0))
-    widths = counts.groupBy("column_name").agg(F.count_if("seen").cast("int").alias("width"))
+    counts = counts.withColumn("seen", F.col("n_train") > 0)
     ranked = with_rank(counts, ["column_name"], [F.desc("n_train"), "label"], "rank")
+    widths = ranked.groupBy("column_name").agg(F.count_if("seen").cast("int").alias("width"))
     index = F.least(F.col("rank") - 1, F.col("width")).cast("int").alias("label_index")
     # There is one width per text column, whatever the size of the data.
     return ranked.join(F.broadcast(widths), "column_name").select(*counts.columns, index, "width")
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Build an MLlib vector without Python workers. SQL can reach that type only by parsing."""
-    parts = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    schema = T.StructType([T.StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
+def read_vectors(spark: SparkSession, path: str) -> DataFrame:
+    """Read saved rows of :meth:`VectorLayout.apply`, with ``features`` as MLlib vectors."""
+    others = [field for field in spark.read.parquet(path).schema if field.name != "features"]
+    return spark.read.schema(T.StructType(others).add("features", VectorUDT())).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -63,32 +63,40 @@ class VectorLayout:
         numeric: Sequence[str] = NUMERIC_INPUTS,
         text: Sequence[str] = TEXT_INPUTS,
     ) -> VectorLayout:
+        """Learn scales and labels from ``train``, which is read twice."""
         scales = train.agg(*(F.when(varies(c), F.stddev_samp(c)).alias(c) for c in numeric)).first()
-        labels = index_labels(train, F.lit(True), text).select("column_name", "label", "label_index")
-        labels = materialize(labels)
+        labels = index_labels(train, F.lit(True), text)
+        labels = materialize(labels.select("column_name", "label", "label_index"))
         widths = labels.agg(*(F.count_if(F.col("column_name") == c).alias(c) for c in text)).first()
         return cls(scales.asDict(), widths.asDict(), labels)
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, and in plain columns its numbers, its labels' slots and its size."""
+        """Add ``features``, and in plain columns its numbers, its labels' slots and its size.
+
+        The vector is built in MLlib's stored form, which takes no Python worker and no list of
+        labels. Once it is saved, :func:`read_vectors` gives it MLlib's type.
+        """
         size = len(self.scales)
         for column, width in self.widths.items():
-            slots = self.labels.where(F.col("column_name") == column).select(
+            block = self.labels.where(F.col("column_name") == column).select(
                 F.col("label").alias(column), (F.col("label_index") + size).alias(f"{column}_slot")
             )
-            rows = join_lookup(rows, slots, [column], "left")
+            rows = join_lookup(rows, block, [column], "left")
             size += width
         scaled = {
             f"scaled_{name}": F.col(name) / scale if scale else F.lit(0.0)
             for name, scale in self.scales.items()
         }
-        ones = F.array_compact(F.array([f"{column}_slot" for column in self.widths]))
-        vector = _sparse_vector(
-            size,
-            F.concat(F.lit(list(range(len(scaled)))), ones),
-            F.concat(F.array(list(scaled)), F.array_repeat(F.lit(1.0), F.size(ones))),
+        slots = [F.ifnull(f"{column}_slot", F.lit(-1)) for column in self.widths]
+        ones = F.array_remove(F.array(slots), -1)
+        vector = F.struct(
+            F.lit(_SPARSE).cast("byte").alias("type"),
+            F.lit(size).alias("size"),
+            F.concat(F.lit(list(range(len(scaled)))), ones).alias("indices"),
+            F.concat(F.array(*scaled), F.array_repeat(F.lit(1.0), F.size(ones))).alias("values"),
         )
-        return rows.withColumns(scaled).withColumns({"vector_size": F.lit(size), "features": vector})
+        spelled_out = rows.withColumns(scaled | {"vector_size": F.lit(size)})
+        return spelled_out.withColumn("features", vector)
 
     @property
     def plain_columns(self) -> list[str]:
@@ -97,6 +105,7 @@ class VectorLayout:
         return [*scaled, *(f"{column}_slot" for column in self.widths), "vector_size"]
 
     def save(self, path: str) -> None:
+        """Replace the layout at ``path``. A save that stops halfway leaves none that would load."""
         spark = self.labels.sparkSession
         write_json(spark, f"{path}/layout.json", None)
         save_table(self.labels, f"{path}/labels")

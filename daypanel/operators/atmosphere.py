@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.nulls import all_present
@@ -30,12 +30,12 @@ def _squares(grid: DataFrame, step: float, n_columns: int) -> DataFrame:
     corners = grid.where(all_present("date", "grid_lat", "grid_lon")).select(
         F.col("date").cast("date"), *FIELDS, F.posexplode(F.array(owners)).alias("corner", "square")
     )
-    return corners.groupBy("square._row", "square._column", "date").agg(
-        *(
-            F.array([F.avg(F.when(F.col("corner") == i, F.col(name))) for i in range(4)]).alias(name)
-            for name in FIELDS
-        )
-    )
+
+    def by_corner(field: str) -> Column:
+        values = (F.when(F.col("corner") == slot, F.col(field)) for slot in range(len(_CORNERS)))
+        return F.array(*map(F.avg, values)).alias(field)
+
+    return corners.groupBy("square._row", "square._column", "date").agg(*map(by_corner, FIELDS))
 
 
 def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float = 1.0) -> DataFrame:
@@ -49,7 +49,9 @@ def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float = 1.0)
     n_columns = round(360 / step)
     y, x = F.col("latitude") / step, F.col("longitude") / step
     up, across = y - F.floor(y), x - F.floor(x)
-    weights = [(up if north else 1 - up) * (across if east else 1 - across) for north, east in _CORNERS]
+    weights = [
+        (up if north else 1 - up) * (across if east else 1 - across) for north, east in _CORNERS
+    ]
     blended = {
         name: F.try_divide(
             sum(F.zeroifnull(F.col(name)[i] * weight) for i, weight in enumerate(weights)),

@@ -76,25 +76,33 @@ def error_rollup(
 def sweep_widths(minima: DataFrame, widest: int = 30, split_year: int = SPLIT_YEAR) -> DataFrame:
     """Score the rolling mean of every width up to ``widest``, and choose by the train error.
 
-    Each width's sum is the previous width's plus one lag, so one window serves them all.
+    Each width's sum is a difference of two running totals, so one window and one aggregate serve
+    them all and no row is repeated.
     """
     widths = range(1, widest + 1)
-    lagged = minima.select(
+    series = along_series()
+    so_far = F.sum(TARGET).over(series.rowsBetween(Window.unboundedPreceding, -1))
+    running = {"so_far": F.zeroifnull(so_far), "n_before": F.row_number().over(series) - 1}
+    lagged = minima.withColumns(running).select(
         side(split_year).alias("side"),
         TARGET,
-        (F.row_number().over(along_series()) - 1).alias("n_before"),
-        *(F.lag(TARGET, width, 0.0).over(along_series()).alias(f"lag_{width}") for width in widths),
-    ).where(F.col("n_before") > 0)
-
-    window_sum, sums = F.lit(0.0), []
-    for width in widths:
-        window_sum += F.col(f"lag_{width}")
-        sums.append(window_sum)
-    tried = lagged.select("side", TARGET, "n_before", F.posexplode(F.array(sums)).alias("slot", "sum"))
-    width = F.col("slot") + 1
-    mean = F.col("sum") / F.least(width, "n_before")
-    scored = tried.groupBy(width.alias("width"), "side").agg(
-        F.count("*").alias("n_days"), scores.mae(mean).alias("mae"), scores.rmse(mean).alias("rmse")
+        *running,
+        *(F.lag("so_far", width, 0.0).over(series).alias(f"until_{width}") for width in widths),
+    )
+    misses = lagged.where("n_before > 0").selectExpr(
+        "side",
+        *(f"(so_far - until_{w}) / least({w}, n_before) - {TARGET} AS miss_{w}" for w in widths),
+    )
+    tried = ", ".join(
+        f"struct({w} AS width, count(*) AS n_days, sum(abs(miss_{w})) / count(*) AS mae,"
+        f" sqrt(sum(miss_{w} * miss_{w}) / count(*)) AS rmse)"
+        for w in widths
+    )
+    scored = (
+        misses.groupBy("side")
+        .agg(F.expr(f"array({tried}) AS tried"))
+        .select("side", F.inline("tried"))
+        .select("width", "side", "n_days", "mae", "rmse")
     )
 
     table = scored.agg(
@@ -106,14 +114,18 @@ def sweep_widths(minima: DataFrame, widest: int = 30, split_year: int = SPLIT_YE
     return listed.select(*scored.columns, F.equal_null("width", "chosen").alias("is_chosen"))
 
 
+def monthly_normal(split_year: int = SPLIT_YEAR) -> Column:
+    """For a row of daily minima: its series' mean over the train days in that month of the year."""
+    same_month = Window.partitionBy(*SERIES, F.month("date"))
+    return F.avg(F.when(is_train(split_year), F.col(TARGET))).over(same_month)
+
+
 def score_climatology(minima: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:
     """Per series, the test error of its monthly normals from train days, beside persistence."""
-    early = is_train(split_year)
-    same_month = Window.partitionBy(*SERIES, F.month("date"))
     return (
         minima.withColumn("previous", F.lag(TARGET).over(along_series()))
-        .withColumn("normal", F.avg(F.when(early, F.col(TARGET))).over(same_month))
-        .where(~early & all_present("normal"))
+        .withColumn("normal", monthly_normal(split_year))
+        .where(~is_train(split_year) & all_present("normal"))
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("n_days"),
@@ -183,7 +195,8 @@ def tune_smoothing(
     )
     lowest = F.array_min("trials.missed")
     best = F.filter("trials", lambda trial: (trial.missed - lowest) / n_train <= scores.TIE)[0]
-    tested = _smooth(F.slice("values", n_train + 2, n_test), F.col("best.level"), F.col("best.alpha"))
+    test_values = F.slice("values", n_train + 2, n_test)
+    tested = _smooth(test_values, F.col("best.level"), F.col("best.alpha"))
     return (
         series.where(n_train > 0)
         .withColumn("trials", trials)

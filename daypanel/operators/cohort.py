@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from daypanel.columns import SERIES, TARGET
@@ -29,15 +31,24 @@ def record_counts(readings: DataFrame) -> DataFrame:
     )
 
 
-def top_series(readings: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
+def choose_cohort(readings: DataFrame, candidates: DataFrame, size: int) -> list[Row]:
     """The ``size`` candidates with most rows, counted before cleaning. Ties go to the lower key."""
     counts = record_counts(readings).join(candidates, list(SERIES), "semi")
-    return counts.orderBy(*_most_records_first()).limit(size)
+    return counts.orderBy(*_most_records_first()).take(size)
+
+
+def in_cohort(cohort: Sequence[Row]) -> Column:
+    """True for the rows of the cohort's series."""
+    return F.array(*SERIES).isin([F.lit([series[key] for key in SERIES]) for series in cohort])
 
 
-def cohort_readings(readings: DataFrame, entries: DataFrame, cohort: DataFrame) -> DataFrame:
-    """The readings of the cohort's series with geography, picked and enriched by a single join."""
-    return add_geography(readings, entries.join(cohort, list(SERIES), "semi").drop("is_capital"))
+def cohort_readings(readings: DataFrame, entries: DataFrame, cohort: Sequence[Row]) -> DataFrame:
+    """The readings of the cohort's series with their geography.
+
+    Naming the stations outright lets the scan skip all row groups that hold none of them.
+    """
+    stations = readings.where(F.col("station_id").isin([series.station_id for series in cohort]))
+    return add_geography(stations, entries.where(in_cohort(cohort)).drop("is_capital"))
 
 
 def rank_by_records(readings: DataFrame, candidates: DataFrame, size: int = 10) -> DataFrame:
@@ -54,7 +65,8 @@ def top_per_country(readings: DataFrame, entries: DataFrame, size: int = 10) ->
     totals are aggregated apart, so a country that has most of the stations fills no task.
     """
     candidates = entries.select("iso3", *SERIES).distinct()
-    counts = materialize(record_counts(readings).drop("n_with_target").join(candidates, list(SERIES)))
+    counts = record_counts(readings).drop("n_with_target")
+    counts = materialize(counts.join(candidates, list(SERIES)))
     rank = F.row_number().over(Window.partitionBy("iso3").orderBy(*_most_records_first()))
     leaders = counts.withColumn("country_rank", rank).where(F.col("country_rank") <= size)
     totals = counts.groupBy("iso3").agg(F.sum("n_rows").alias("country_rows"))

@@ -1,19 +1,23 @@
 """From readings to one row per series and calendar day.
 
-These aggregates combine rows before they shuffle. Afterwards the calendar bounds the length of a
-series, however many sensors it relays, so ordinary windows and joins by series are safe.
+Afterwards the calendar bounds the length of a series, however many sensors it relays, so ordinary
+windows and joins by series are safe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daypanel.columns import READING_KEY, SERIES, TARGET
+from daypanel.columns import READING_KEY, SERIES, TARGET, TEMPERATURES
 from daypanel.functions.dates import day_of
 from daypanel.functions.nulls import all_present
+from daypanel.operators.skew import find_heavy_keys
+
+# Of a day's readings, the lowest by these columns stands for the day. Nulls come last.
+_PREFERENCE = (*TEMPERATURES, "season")
 
 
 def usable_readings(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -36,26 +40,57 @@ def coldest_reading_per_day(readings: DataFrame) -> DataFrame:
     Ties go to the lowest mean, maximum and season, nulls last. ``conflicting`` marks the days
     whose readings disagree about the minimum.
     """
-    unknown = F.lit(float("inf"))
-    preference = F.struct(
-        TARGET,
-        F.coalesce("avg_temp_c", unknown).alias("avg_temp_c"),
-        F.coalesce("max_temp_c", unknown).alias("max_temp_c"),
-        F.isnull("season").alias("no_season"),
-        "season",
-    )
+    ranking = ", ".join([TARGET, *(f"{name} IS NULL, {name}" for name in _PREFERENCE[1:])])
     days = usable_readings(readings).groupBy(*READING_KEY)
     days = days.agg(
-        F.min(preference).alias("kept"),
+        F.expr(f"min(struct({ranking})) AS kept"),
         F.max(TARGET).alias("warmest"),
         F.count("*").alias("n_readings"),
     )
-    kept = F.col("kept")
-    return days.select(
+    return days.selectExpr(
         *READING_KEY,
-        kept["season"].alias("season"),
-        kept[TARGET].alias(TARGET),
-        *(F.nullif(kept[name], unknown).alias(name) for name in ("avg_temp_c", "max_temp_c")),
+        *(f"kept.{name} AS {name}" for name in ("season", *TEMPERATURES)),
         "n_readings",
-        (F.col("warmest") > kept[TARGET]).alias("conflicting"),
+        f"warmest > kept.{TARGET} AS conflicting",
+    )
+
+
+def series_days(readings: DataFrame, n_latest: int | None = None) -> DataFrame:
+    """Each day's coldest reading and ``n_readings``, laid out for further work along the series.
+
+    Aggregating by day and then gathering by series would shuffle nearly every row twice, since most
+    stations report once a day. So only heavy stations are aggregated first. One shuffle by series
+    and one sort then serve both to drop the surplus readings and for all windows that follow.
+    With ``n_latest``, only that many last days of each series are wanted, and only they travel.
+    """
+    return _gather(readings, coldest_reading_per_day, _PREFERENCE, n_latest)
+
+
+def series_minima(readings: DataFrame, n_latest: int | None = None) -> DataFrame:
+    """The rows of :func:`daily_minima`, laid out as by :func:`series_days`."""
+    return _gather(readings, daily_minima, [TARGET], n_latest)
+
+
+def _gather(
+    readings: DataFrame,
+    aggregate: Callable[[DataFrame], DataFrame],
+    values: Sequence[str],
+    n_latest: int | None,
+) -> DataFrame:
+    rows = usable_readings(readings).selectExpr(*READING_KEY, *values, "1L AS n_readings")
+    if heavy := find_heavy_keys(readings, F.col("station_id")):
+        reduced = aggregate(readings.where(heavy.matches)).select(*rows.columns)
+        rows = rows.where(~heavy.matches).union(reduced)
+
+    series = Window.partitionBy(*SERIES)
+    if n_latest is not None:
+        age = F.dense_rank().over(series.orderBy(F.desc("date")))
+        rows = rows.withColumn("age", age).where(F.col("age") <= n_latest).drop("age")
+    previous_day = F.lag("date").over(series.orderBy("date", *map(F.asc_nulls_last, values)))
+    n_readings = F.sum("n_readings").over(series.orderBy("date").rangeBetween(0, 0))
+    return (
+        rows.withColumn("previous_day", previous_day)
+        .withColumn("n_readings", n_readings)
+        .where("previous_day IS DISTINCT FROM date")
+        .drop("previous_day")
     )

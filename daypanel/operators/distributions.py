@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from daypanel.columns import PREVIOUS_MIN, TARGET
 from daypanel.functions import scores
 from daypanel.functions.dates import SPLIT_YEAR, is_train
+from daypanel.functions.numbers import denoised
 from daypanel.operators.daily import usable_readings
 from daypanel.operators.skew import join_lookup
 from daypanel.sources.storage import materialize
@@ -21,29 +22,25 @@ QUANTILE_ACCURACY = 2000
 # 2**14 registers give distinct counts a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-# Decimals kept where equal values must compare equal despite floating-point noise.
-DECIMALS = 6
-
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's r for every two of ``columns``, which must hold no nulls, from one pass."""
-    pairs = list(combinations(sorted(columns), 2))
-    moments = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.array([F.covar_pop(a, b) for a, b in pairs]).alias("covariances"),
-        F.map_from_arrays(F.lit(list(columns)), F.array([scores.spread(c) for c in columns])).alias(
-            "spreads"
-        ),
-    )
-    listed = moments.select("*", F.posexplode("covariances").alias("slot", "covariance"))
-    a, b = (F.lit(list(names))[F.col("slot")] for names in zip(*pairs))
-    spreads = F.col("spreads")
-    return listed.select(
-        a.alias("feature_a"),
-        b.alias("feature_b"),
-        "n_rows",
-        scores.correlation(F.col("covariance"), spreads[a], spreads[b]).alias("correlation"),
+    """Pearson's r for every two of ``columns``, which must hold no nulls, from one pass.
+
+    Each pair of columns is a group of a narrow aggregate. One wide aggregate over all of them would
+    be too large for Spark to compile, and many times slower.
+    """
+    names = sorted(columns)
+    slots = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
+    numbers = rows.select(F.array([F.col(name).cast("double") for name in names]).alias("numbers"))
+    # Aggregates skip this row, yet it gives every pair its line even if there are no others.
+    blank = rows.sparkSession.sql("SELECT CAST(NULL AS ARRAY<DOUBLE>)")
+    paired = numbers.union(blank).selectExpr("numbers", f"inline(array({slots}))")
+    paired = paired.selectExpr("a", "b", "numbers[a] AS x", "numbers[b] AS y")
+    found = paired.groupBy("a", "b").agg(
+        F.count("x").alias("n_rows"), scores.correlation("x", "y").alias("correlation")
     )
+    named = (F.lit(names)[F.col(slot)].alias(f"feature_{slot}") for slot in "ab")
+    return found.select(*named, "n_rows", "correlation")
 
 
 def yearly_drift(
@@ -56,18 +53,18 @@ def yearly_drift(
     """
     test_year = F.when(~is_train(split_year), F.year("date")).alias("year")
     values = rows.unpivot([by, test_year], list(columns), "feature", "value")
-    counts = materialize(values.groupBy(by, "year", "feature", "value").count())
+    group = [by, "year", "feature"]
+    counts = materialize(values.groupBy(*group, denoised(F.col("value")).alias("value")).count())
 
     tested = counts.where(F.isnotnull("year"))
     years = tested.groupBy(by).agg(F.collect_set("year").alias("years"))
     trained = join_lookup(counts.where(F.isnull("year")), years, [by])
     trained = trained.withColumn("year", F.explode("years"))
-    group, value = [by, "year", "feature"], F.round("value", DECIMALS).alias("value")
     sides = ("n_train", "n_year")
     sums = [F.sum(name).alias(name) for name in sides]
     steps = (
-        trained.select(*group, value, F.col("count").alias("n_train"), F.lit(0).alias("n_year"))
-        .union(tested.select(*group, value, F.lit(0), "count"))
+        trained.select(*group, "value", F.col("count").alias("n_train"), F.lit(0).alias("n_year"))
+        .union(tested.select(*group, "value", F.lit(0), "count"))
         .withColumn("band", F.rint("value"))
     )
 
@@ -88,7 +85,7 @@ def yearly_drift(
         return F.sum(F.col("value") * F.col(n)) / F.sum(n)
 
     return (
-        steps.join(bands, [*group, "band"])
+        steps.join(bands.hint("shuffle_hash"), [*group, "band"])
         .withColumn("distance", F.abs(share_so_far("n_year") - share_so_far("n_train")))
         .groupBy(*group)
         .agg(
@@ -121,14 +118,12 @@ def residual_bands(
     split_year: int = SPLIT_YEAR,
 ) -> DataFrame:
     """Per group, the 5 to 95 percent band of train residuals and the share of test rows in it."""
-    residual = F.round(F.col(TARGET) - F.col(prediction), DECIMALS).alias("residual")
+    residual = denoised(F.col(TARGET) - F.col(prediction)).alias("residual")
     residuals = materialize(rows.select(*by, is_train(split_year).alias("early"), residual))
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     quantiles = F.percentile_approx("residual", list(levels.values()), QUANTILE_ACCURACY)
-    bands = residuals.where("early").groupBy(*by)
-    bands = bands.agg(
-        F.count("*").alias("n_train"), *(quantiles[i].alias(name) for i, name in enumerate(levels))
-    )
+    bounds = (quantiles[slot].alias(name) for slot, name in enumerate(levels))
+    bands = residuals.where("early").groupBy(*by).agg(F.count("*").alias("n_train"), *bounds)
     # Sketches depend on the order of merging; coverage must be of the very bounds returned.
     bands = materialize(bands)
 
@@ -149,12 +144,12 @@ def reporting_stations(readings: DataFrame) -> DataFrame:
         "n_stations": F.xxhash64("station_id"),
         "n_station_days": F.xxhash64("station_id", "date"),
     }
-    months = usable_readings(readings, ["station_id"]).groupBy(F.trunc("date", "month").alias("month"))
-    months = months.agg(
+    days = usable_readings(readings, ["station_id"])
+    months = days.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.count("*").alias("n_rows"),
         *(F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in counted.items()),
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         months.withColumn("period", F.explode(periods))
         .groupBy("period")

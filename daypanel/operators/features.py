@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daypanel.columns import (
+    CALENDAR,
     FEATURE_TABLE,
+    FILLED,
     LAGS,
     PLACE,
     PREVIOUS_MIN,
@@ -21,7 +25,7 @@ from daypanel.columns import (
 )
 from daypanel.functions.dates import calendar_parts
 from daypanel.functions.nulls import all_present
-from daypanel.operators.daily import coldest_reading_per_day, usable_readings
+from daypanel.operators.daily import series_days, usable_readings
 from daypanel.operators.geography import one_place_per_series
 from daypanel.operators.ordered import with_trailing
 from daypanel.settings import HistorySettings
@@ -35,7 +39,7 @@ def along_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("date")
 
 
-def along_calendar() -> WindowSpec:
+def _along_calendar() -> WindowSpec:
     """Like :func:`along_series`, for range frames that count calendar days."""
     return Window.partitionBy(*SERIES).orderBy("day_number")
 
@@ -44,22 +48,36 @@ def _lag_sources(available: Sequence[str]) -> dict[str, str]:
     return {name: source for name, source in zip(LAGS, TEMPERATURES) if source in available}
 
 
-def history_columns(
-    window: WindowSpec, settings: HistorySettings, available: Sequence[str] = TEMPERATURES
-) -> dict[str, Column]:
-    """The lag of each ``available`` temperature, and the rolling means and trend of the minimum."""
-    columns = {
+def _add_history(rows: DataFrame, window: WindowSpec, settings: HistorySettings) -> DataFrame:
+    """Add the lag of each temperature present, and the rolling means and trend of the minimum.
+
+    Spark adds up a sliding frame anew for every row. So a short piece is summed first and a window
+    is put together from lagged pieces. Unlike a difference of running totals, that loses no digits.
+    """
+    piece = round(math.sqrt(sum(settings.widths)))
+    helpers = {
+        "_piece": F.sum(TARGET).over(window.rowsBetween(1 - piece, 0)),
+        "_n_before": F.count(TARGET).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+
+    def rolling_mean(width: int) -> Column:
+        covered = width - width % piece
+        sums = [F.lag("_piece", 1 + back).over(window) for back in range(0, covered, piece)]
+        if covered < width:
+            sums.append(F.sum(TARGET).over(window.rowsBetween(-width, -covered - 1)))
+        n_values = F.col("_n_before") - F.lag("_n_before", width, 0).over(window)
+        mean = F.try_divide(sum(map(F.zeroifnull, sums)), n_values)
+        needed = min(settings.min_periods, width)
+        return mean if needed == 1 else F.when(n_values >= needed, mean)
+
+    history = {
         name: F.lag(source, settings.lag_days).over(window)
-        for name, source in _lag_sources(available).items()
+        for name, source in _lag_sources(rows.columns).items()
     }
-    for name, width in zip(ROLLING, settings.widths):
-        frame = window.rowsBetween(-width, -1)
-        columns[name] = F.avg(TARGET).over(frame)
-        if settings.min_periods > 1:
-            enough = F.count(TARGET).over(frame) >= min(settings.min_periods, width)
-            columns[name] = F.when(enough, columns[name])
-    columns[TREND] = columns[PREVIOUS_MIN] - F.lag(TARGET, settings.trend_lag).over(window)
-    return columns
+    history |= {name: rolling_mean(width) for name, width in zip(ROLLING, settings.widths)}
+    history[TREND] = history[PREVIOUS_MIN] - F.lag(TARGET, settings.trend_lag).over(window)
+    filled = {name: F.col("_n_before") >= width for name, width in zip(FILLED, settings.widths)}
+    return rows.withColumns(helpers).withColumns(history | filled).drop(*helpers)
 
 
 def add_reading_history(
@@ -70,36 +88,27 @@ def add_reading_history(
     ``full_7`` and ``full_30`` tell whether the short and the long window are filled. Clean first:
     a reading without a minimum would take up a place in the windows. Series may be of any length.
     """
-    available = readings.columns
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        filled = {
-            name: F.lag(TARGET, width).over(window).isNotNull()
-            for name, width in zip(("full_7", "full_30"), settings.widths)
-        }
-        return history_columns(window, settings, available) | filled
-
-    order = [name for name in _ROW_ORDER if name in available]
-    described = with_trailing(readings, SERIES, order, settings.reach, columns)
+    describe = partial(_add_history, settings=settings)
+    order = [name for name in _ROW_ORDER if name in readings.columns]
+    described = with_trailing(readings, SERIES, order, settings.reach, describe)
     return described.withColumns(calendar_parts())
 
 
 def add_day_history(days: DataFrame, settings: HistorySettings = HistorySettings()) -> DataFrame:
     """Add history to a table with one row per series and day, bridging any gaps."""
-    return days.withColumns(history_columns(along_series(), settings, days.columns))
-
-
-def complete_rows(described: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns ``keep`` and those of the model table, without the rows that lack a value."""
-    return described.select(*keep, *FEATURE_TABLE).where(all_present(*FEATURE_TABLE))
+    return _add_history(days, along_series(), settings).drop(*FILLED)
 
 
 def reading_features(
     enriched: DataFrame, settings: HistorySettings = HistorySettings(), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The model table with one row per cleaned and enriched reading."""
+    """The model table and the columns ``keep``, for cleaned and enriched readings.
+
+    Rows that lack a value are dropped only once they have served as history for the others.
+    """
     needed = enriched.select(*dict.fromkeys((*SERIES, *_ROW_ORDER, *keep)))
-    return complete_rows(add_reading_history(needed, settings), keep)
+    described = add_reading_history(needed, settings)
+    return described.select(*keep, *FEATURE_TABLE).where(all_present(*FEATURE_TABLE))
 
 
 def day_features(
@@ -109,16 +118,19 @@ def day_features(
 
     Days are deduplicated first, so that no feature can draw on a second reading of its own day.
     """
-    days = add_day_history(coldest_reading_per_day(readings), settings)
-    placed = days.join(one_place_per_series(entries), list(SERIES))
-    return complete_rows(placed.withColumns(calendar_parts()), keep=["station_id"])
+    days = add_day_history(series_days(readings), settings)
+    placed = days.join(one_place_per_series(entries), list(SERIES)).withColumns(calendar_parts())
+    # A row with a trend has these too. Untested, they are not computed for a job that ignores them.
+    implied = CALENDAR + (ROLLING if settings.min_periods == 1 else ())
+    complete = all_present(*(name for name in FEATURE_TABLE if name not in implied))
+    return placed.selectExpr("station_id", *FEATURE_TABLE).where(complete)
 
 
 def calendar_history(minima: DataFrame, settings: HistorySettings = HistorySettings()) -> DataFrame:
     """History counted in calendar days, so that a gap shows as a null or as a low count."""
 
     def days_before(first: int, last: int) -> WindowSpec:
-        return along_calendar().rangeBetween(-first, -last)
+        return _along_calendar().rangeBetween(-first, -last)
 
     def minimum(days_ago: int) -> Column:
         return F.min(TARGET).over(days_before(days_ago, days_ago))
@@ -137,8 +149,21 @@ def calendar_history(minima: DataFrame, settings: HistorySettings = HistorySetti
     )
 
 
+def pair_with_earlier(minima: DataFrame, lags: Sequence[int]) -> DataFrame:
+    """Repeat each day for every ``lag_days`` at which its series has an ``earlier`` minimum."""
+    partners = [F.min(TARGET).over(_along_calendar().rangeBetween(-lag, -lag)) for lag in lags]
+    lag_days = F.lit(list(lags))[F.col("slot")].alias("lag_days")
+    return (
+        minima.withColumn("day_number", F.unix_date("date"))
+        .withColumn("partners", F.array(partners))
+        .select("*", F.posexplode("partners").alias("slot", "earlier"))
+        .where(all_present("earlier"))
+        .select(*minima.columns, lag_days, "earlier")
+    )
+
+
 def with_next_day(days: DataFrame) -> DataFrame:
-    """Extend each series by the day after its last, marked ``is_next_day`` and without temperatures.
+    """Extend each series by the day after its last, marked ``is_next_day``, with no temperatures.
 
     Any window over the past then describes that day just as it does the others.
     """

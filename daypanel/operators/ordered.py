@@ -6,26 +6,24 @@ partitioning, and each block is given just what it must know about the blocks be
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daypanel.operators.skew import HeavyKeys, find_heavy_keys, heavy_key_rows, shuffle_width
+from daypanel.operators.skew import HeavyKeys, find_heavy_keys, shuffle_width
 from daypanel.sources.storage import materialize
 
 
-def _cut_into_blocks(rows: DataFrame, heavy: HeavyKeys, order: Sequence[Column | str]) -> DataFrame:
+def cut_into_blocks(rows: DataFrame, heavy: HeavyKeys, order: Sequence[Column | str]) -> DataFrame:
     """The rows of heavy keys with a ``_block`` number that never falls along ``order``.
 
-    The input partition breaks ties, so even a mass of identical rows is parted. Range bounds come
-    from a sample, so the blocks are saved: all later steps must see the same cut.
+    The input partition breaks ties, so even a mass of identical rows is parted. Range bounds
+    differ from run to run, so the blocks are saved: all later steps must see the same cut.
     """
-    spark = rows.sparkSession
-    n_blocks = min(shuffle_width(spark), math.ceil(2 * heavy.n_rows / heavy_key_rows(spark)))
-    ranged = heavy.join(rows.withColumn("_origin", F.spark_partition_id()), "semi")
-    ranged = ranged.repartitionByRange(n_blocks, *heavy.keys, *order, "_origin")
+    n_blocks = min(sum(heavy.parts.values()), shuffle_width(rows.sparkSession))
+    placed = rows.where(heavy.matches).withColumn("_origin", F.spark_partition_id())
+    ranged = placed.repartitionByRange(n_blocks, *order, "_origin")
     return materialize(ranged.drop("_origin").withColumn("_block", F.spark_partition_id()))
 
 
@@ -47,40 +45,44 @@ def with_trailing(
     keys: Sequence[str],
     order: Sequence[str],
     reach: int,
-    columns: Callable[[WindowSpec], dict[str, Column]],
+    describe: Callable[[DataFrame, WindowSpec], DataFrame],
 ) -> DataFrame:
-    """Add ``columns(window)``, for the window of ``keys`` in ascending ``order``, nulls first.
+    """Return ``describe(rows, window)`` for the window of ``keys`` in ascending ``order``.
 
-    The columns may look at most ``reach`` rows back and never ahead. For results that do not depend
-    on the input order, ``order`` must include every column that they read from other rows.
+    The columns that it adds may look at most ``reach`` rows back and never ahead. For results that
+    do not depend on the input order, ``order`` must hold every column read from other rows.
     """
-    heavy = find_heavy_keys(rows, keys)
-    if heavy is None:
-        return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
+    heavy = find_heavy_keys(rows, F.col(keys[0]))
+    if not heavy:
+        return describe(rows, Window.partitionBy(*keys).orderBy(*order))
 
-    blocks = _cut_into_blocks(rows, heavy, order)
-    own = blocks.unionByName(heavy.join(rows, "anti").withColumn("_block", F.lit(0)))
+    blocks = cut_into_blocks(rows, heavy, [*keys, *order])
+    own = blocks.unionByName(rows.where(~heavy.matches).withColumn("_block", F.lit(0)))
     borrowed = _lead_in(blocks, keys, order, reach).withColumn("_own", F.lit(False))
     padded = own.withColumn("_own", F.lit(True)).unionByName(borrowed)
     window = Window.partitionBy(*keys, "_block").orderBy("_own", *order)
-    return padded.withColumns(columns(window)).where("_own").drop("_block", "_own")
+    return describe(padded, window).where("_own").drop("_block", "_own")
 
 
 def with_rank(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number the rows of each key from 1 by ``order``; without keys, number the whole table."""
-    rows = materialize(rows.withColumn("_group", F.struct(F.lit(0), *keys)))
-    heavy = find_heavy_keys(rows, ["_group"])
-    plain_rank = F.row_number().over(Window.partitionBy("_group").orderBy(*order)).cast("long")
-    if heavy is None:
+    """Number the rows of each key from 1 by ``order``; without keys, number the whole table.
+
+    ``rows`` are computed once, so the result may be used several times.
+    """
+    group = ["_group", *keys]
+    rows = materialize(rows.withColumn("_group", F.xxhash64(F.lit(0), *keys)))
+    heavy = find_heavy_keys(rows, F.col("_group"))
+    plain_rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
+    if not heavy:
         return rows.withColumn(name, plain_rank).drop("_group")
 
-    blocks = _cut_into_blocks(rows, heavy, order)
+    blocks = cut_into_blocks(rows, heavy, [*group, *order]).withColumn("_group", F.struct(*group))
+    block = ["_group", "_block"]
     so_far = F.sum("count").over(Window.partitionBy("_group").orderBy("_block"))
-    sizes = blocks.groupBy("_group", "_block").count()
-    offsets = sizes.select("_group", "_block", (so_far - F.col("count")).alias("_offset"))
-    in_block = F.row_number().over(Window.partitionBy("_group", "_block").orderBy(*order))
-    ranked = blocks.join(offsets, ["_group", "_block"]).withColumn(name, F.col("_offset") + in_block)
-    light = heavy.join(rows, "anti").withColumn(name, plain_rank)
-    return light.unionByName(ranked.drop("_block", "_offset")).drop("_group")
+    offsets = blocks.groupBy(block).count().select(*block, (so_far - F.col("count")).alias(name))
+    in_block = F.row_number().over(Window.partitionBy(block).orderBy(*order))
+    ranked = blocks.join(offsets, block).withColumn(name, F.col(name) + in_block)
+    light = rows.where(~heavy.matches).withColumn(name, plain_rank)
+    return light.drop("_group").unionByName(ranked.drop(*block))

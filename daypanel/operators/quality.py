@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import GEOGRAPHY, READING, SERIES, TARGET, TEMPERATURES, TEST, TRAIN
 from daypanel.functions.dates import SPLIT_YEAR, is_train
-from daypanel.functions.nulls import all_present, total
-from daypanel.operators.cohort import capital_series, cohort_readings, record_counts, top_series
+from daypanel.functions.nulls import all_present, count_nulls, total
+from daypanel.operators import cohort
 from daypanel.operators.features import reading_features
 from daypanel.operators.geography import register_entries
 from daypanel.settings import HistorySettings
-from daypanel.sources.storage import materialize
 
 SEASONS = ("Winter", "Spring", "Summer", "Autumn")
 
@@ -61,9 +60,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """One row per column with ``n_rows`` and ``n_null``, from a single pass."""
-    counts = rows.agg(
-        F.count("*").alias("_n_rows"), *(F.count_if(F.isnull(c)).alias(c) for c in rows.columns)
-    )
+    counts = rows.agg(F.count("*").alias("_n_rows"), *map(count_nulls, rows.columns))
     listed = counts.unpivot("_n_rows", rows.columns, "column_name", "n_null")
     return listed.select("column_name", F.col("_n_rows").alias("n_rows"), "n_null")
 
@@ -72,38 +69,39 @@ def _entry_counts(entries: DataFrame, name: str, *extra: Column) -> DataFrame:
     return entries.groupBy(*SERIES).agg(F.count("*").alias(name), *extra)
 
 
+def _nulls_by_column(columns: Sequence[str]) -> Column:
+    return F.struct(*map(count_nulls, columns))
+
+
 def nulls_by_stage(readings: DataFrame, entries: DataFrame) -> DataFrame:
     """Nulls per column in the raw readings, after adding geography, and after cleaning.
 
     A series' joined rows are the product of its readings and its entries, so its null counts
     follow by multiplication and the join itself is never run.
     """
-    has_target = all_present(TARGET)
-    per_series = readings.groupBy(*SERIES).agg(
-        F.count("*").alias("all_rows"),
-        F.count(TARGET).alias("clean_rows"),
-        *(F.count_if(F.isnull(c)).alias(f"all_{c}") for c in READING),
-        *(F.count_if(F.isnull(c) & has_target).alias(f"clean_{c}") for c in READING),
+    groups = readings.groupBy(*SERIES, all_present(TARGET).alias("has_target")).agg(
+        F.count("*").alias("n_readings"), _nulls_by_column(READING).alias("reading_nulls")
     )
-    gaps = (F.count_if(F.isnull(c)).alias(f"entry_{c}") for c in GEOGRAPHY)
-    counts = per_series.join(_entry_counts(entries, "n_entries", *gaps), list(SERIES), "left")
-
-    def line(stage: str, column: str, n_rows: Column, n_null: Column) -> Column:
-        return F.struct(
-            F.lit(stage).alias("stage"),
-            F.lit(column).alias("column_name"),
-            total(n_rows).alias("n_rows"),
-            total(n_null).alias("n_null"),
-        )
-
-    lines = [line("raw", c, F.col("all_rows"), F.col(f"all_{c}")) for c in READING]
-    for stage, kept in (("enriched", "all"), ("after_cleaning", "clean")):
-        n_kept, n_entries = F.col(f"{kept}_rows"), F.col("n_entries")
-        n_rows = n_kept * n_entries
-        lines += [line(stage, c, n_rows, F.col(f"{kept}_{c}") * n_entries) for c in READING]
-        lines += [line(stage, c, n_rows, n_kept * F.col(f"entry_{c}")) for c in GEOGRAPHY]
-    report = counts.agg(F.array(lines).alias("lines")).select(F.inline("lines"))
-    return report.withColumn("null_share", F.try_divide("n_null", "n_rows"))
+    added = _entry_counts(entries, "n_entries", _nulls_by_column(GEOGRAPHY).alias("entry_nulls"))
+    counts = groups.join(added, list(SERIES), "left")
+
+    def lines(stage: str, copies: str, kept: str, geography: Sequence[str]) -> list[str]:
+        nulls = {name: f"reading_nulls.{name} * {copies}" for name in READING}
+        nulls |= {name: f"n_readings * entry_nulls.{name}" for name in geography}
+        return [
+            f"struct('{stage}' AS stage, '{name}' AS column_name,"
+            f" zeroifnull(sum(n_readings * {copies}) FILTER (WHERE {kept})) AS n_rows,"
+            f" zeroifnull(sum({n_null}) FILTER (WHERE {kept})) AS n_null)"
+            for name, n_null in nulls.items()
+        ]
+
+    report = (
+        *lines("raw", "1", "true", ()),
+        *lines("enriched", "n_entries", "true", GEOGRAPHY),
+        *lines("after_cleaning", "n_entries", "has_target", GEOGRAPHY),
+    )
+    listed = counts.agg(F.expr(f"array({', '.join(report)}) AS lines")).select(F.inline("lines"))
+    return listed.withColumn("null_share", F.try_divide("n_null", "n_rows"))
 
 
 def repeated_keys(table: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -120,7 +118,7 @@ def join_outcomes(readings: DataFrame, cities: DataFrame, countries: DataFrame)
     """For each series of the readings: how many rows adding geography leaves, and why."""
     known_ids = cities.select("station_id", F.lit(True).alias("known_id")).distinct()
     counts = (
-        record_counts(readings)
+        cohort.record_counts(readings)
         .join(_entry_counts(cities, "n_cities"), list(SERIES), "left")
         .join(_entry_counts(register_entries(cities, countries), "n_entries"), list(SERIES), "left")
         .join(known_ids, "station_id", "left")
@@ -146,22 +144,22 @@ def cohort_funnel(
 ) -> DataFrame:
     """Rows and series left after each step from the archive to the cohort's two sides."""
     entries = register_entries(cities, countries)
-    capitals = capital_series(entries)
-    cohort = materialize(top_series(readings, capitals, size).select(*SERIES))
-    cleaned = drop_missing_target(cohort_readings(readings, entries, cohort))
+    capitals = cohort.capital_series(entries)
+    members = cohort.choose_cohort(readings, capitals, size)
+    cleaned = drop_missing_target(cohort.cohort_readings(readings, entries, members))
     early = is_train(split_year)
     sides = reading_features(cleaned, settings, keep=["station_id"]).groupBy(*SERIES)
 
-    counts = record_counts(readings)
+    counts = cohort.record_counts(readings)
     for factor in (
         capitals.withColumn("is_capital", F.lit(1)),
-        cohort.withColumn("in_cohort", F.lit(1)),
         _entry_counts(cities, "n_cities"),
         _entry_counts(entries, "n_entries"),
         sides.agg(F.count_if(early).alias(TRAIN), F.count_if(~early).alias(TEST)),
     ):
         counts = counts.join(factor, list(SERIES), "left")
 
+    counts = counts.withColumn("in_cohort", cohort.in_cohort(members).cast("int"))
     chosen = F.col("n_rows") * F.col("in_cohort")
     with_target = F.col("n_with_target") * F.col("in_cohort") * F.col("n_entries")
     warm_up = max(

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from daypanel.columns import SERIES, TARGET
 from daypanel.functions import scores
 from daypanel.functions.dates import month_number, new_year
-from daypanel.functions.nulls import all_present
-from daypanel.operators.features import along_calendar
+from daypanel.operators.features import pair_with_earlier
 
 DAYS_PER_YEAR = 365.25
 PHASE_YEAR = 2000
@@ -74,17 +73,10 @@ def autocorrelation(
     minima: DataFrame, lags: Sequence[int] = AUTOCORRELATION_LAGS, min_pairs: int = 30
 ) -> DataFrame:
     """Per series and lag, the correlation of a day's minimum with that so many days earlier."""
-    partners = [F.min(TARGET).over(along_calendar().rangeBetween(-lag, -lag)) for lag in lags]
-    paired = minima.withColumn("day_number", F.unix_date("date")).select(
-        *SERIES, TARGET, F.array(partners).alias("partners")
-    )
-    pairs = paired.select(*SERIES, TARGET, F.posexplode("partners").alias("slot", "earlier"))
-    correlation = scores.correlation(
-        F.covar_pop(TARGET, "earlier"), scores.spread(TARGET), scores.spread("earlier")
-    )
+    correlation = scores.correlation(TARGET, "earlier")
     return (
-        pairs.where(all_present("earlier"))
-        .groupBy(*SERIES, F.lit(list(lags))[F.col("slot")].alias("lag_days"))
+        pair_with_earlier(minima, lags)
+        .groupBy(*SERIES, "lag_days")
         .agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
         .where(F.col("n_pairs") >= min_pairs)
     )

@@ -1,71 +1,88 @@
-"""Joins that hold up when one key owns a large share of the rows.
+"""Finding the keys that own a large share of the rows, and joins that hold up against them.
 
-Two session settings steer them; neither changes a result.
+Two session settings steer the plans. Neither changes a result.
 
 ``spark.daypanel.heavyKeyRows``
-    A key with more rows than this is heavy and is spread over many tasks. The default exceeds a
-    century of daily readings, so ordinary series never pay for it.
+    A key with fewer rows than this is never heavy, whatever its share: spreading it would not pay.
 ``spark.daypanel.broadcastBytes``
     A lookup table is broadcast only if its measured size is within this.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daypanel.functions.nulls import total
-from daypanel.sources.storage import materialize
 
 HEAVY_KEY_ROWS = "spark.daypanel.heavyKeyRows"
 BROADCAST_BYTES = "spark.daypanel.broadcastBytes"
+_DEFAULTS = {HEAVY_KEY_ROWS: 10_000, BROADCAST_BYTES: 32 * 2**20}
 
-# Up to this many heavy keys are broadcast; a longer list is joined like any other table.
-_SHORT_LIST = 10_000
+# A key is heavy if it alone exceeds one part in this many of an evenly loaded task.
+_PARTS_PER_TASK = 4
 
+# A size estimate rests on this many rows of a key that is just heavy. A key of twice that size
+# then goes unnoticed less than once in ten million runs.
+_ROWS_PER_ESTIMATE = 50
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HEAVY_KEY_ROWS, "50000"))
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which one heavy key may be spread."""
+    """The number of tasks over which a shuffle spreads its rows."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy keys of a table with their sizes (``_key_rows``). Null is a key like any other."""
-
-    keys: Sequence[str]
-    sizes: DataFrame
-    n_rows: int
-
-    def join(self, rows: DataFrame, how: str) -> DataFrame:
-        """'semi' keeps the rows of heavy keys, 'anti' the others; 'left' adds ``_key_rows``."""
-        names = {key: f"_heavy_{key}" for key in self.keys}
-        same_key = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-        return rows.join(self.sizes.withColumnsRenamed(names), same_key, how).drop(*names.values())
-
-
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
-    """Count the rows of each key, reading the key columns only. None if no key is heavy."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_key_rows"))
-    sizes = sizes.where(F.col("_key_rows") > heavy_key_rows(spark))
-    listed = sizes.limit(_SHORT_LIST + 1).toArrow()
-    if listed.num_rows == 0:
-        return None
-    if listed.num_rows <= _SHORT_LIST:
-        n_rows = sum(listed["_key_rows"].to_pylist())
-        return HeavyKeys(keys, F.broadcast(spark.createDataFrame(listed, sizes.schema)), n_rows)
-    sizes = materialize(sizes)
-    return HeavyKeys(keys, sizes, sizes.agg(F.sum("_key_rows")).first()[0])
+    """The heavy values of ``key``, each with the number of parts that would make it light."""
+
+    key: Column
+    parts: dict[Any, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
+    @property
+    def matches(self) -> Column:
+        """True for the rows of heavy keys and false for all others. It reaches Parquet scans."""
+        listed = self.key.isin([value for value in self.parts if value is not None])
+        return listed | self.key.isNull() if None in self.parts else listed & self.key.isNotNull()
+
+
+def find_heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
+    """Estimate the size of each key from a scan of that key alone. Null is a key like any other.
+
+    Only so many keys can each hold a large share, so the list is bounded by the width of a shuffle
+    and not by the data. It decides which way rows take through a plan, never which rows are used.
+    """
+    fewest = _setting(rows.sparkSession, HEAVY_KEY_ROWS)
+    n_parts = _PARTS_PER_TASK * shuffle_width(rows.sparkSession)
+    fraction = _ROWS_PER_ESTIMATE / max(fewest, _ROWS_PER_ESTIMATE)
+    largest = (
+        rows.select(key.alias("key"))
+        .sample(fraction, seed=0)
+        .rollup("key")
+        .agg(F.expr("count(*) AS size"), F.expr("grouping(key) AS is_total"))
+        .where(f"size > {fewest * fraction}")
+        .orderBy("is_total", "size", ascending=False)
+        .take(1 + n_parts)
+    )
+    if not largest:
+        return HeavyKeys(key, {})
+    whole, *found = largest
+    limit = max(fewest * fraction, whole.size / n_parts)
+    return HeavyKeys(key, {k.key: math.ceil(k.size / limit) for k in found if k.size > limit})
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -76,32 +93,35 @@ def fits_broadcast(table: DataFrame) -> bool:
             row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
         elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
-    return table.agg(total(row_bytes)).first()[0] <= limit
+    return table.agg(total(row_bytes)).first()[0] <= _setting(table.sparkSession, BROADCAST_BYTES)
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be heavy, with ``lookup``: 'inner', 'left', 'semi' or 'anti'.
+    """Join with the heavy keys of ``rows`` spread over many tasks: 'inner', 'left', 'semi', 'anti'.
 
-    A small lookup is broadcast and ``rows`` are not shuffled at all. Otherwise rows of heavy keys
-    are salted and only their lookup rows are repeated. The salt comes from a row's input partition:
-    that also parts identical rows, and a retried task gives every row the same salt again.
+    Only the rows of ``other`` with a heavy key are repeated. The salt comes from a row's text and
+    its input partition: that also parts identical rows, and a retried task deals them alike again.
+    The keys must have the same types on both sides.
     """
-    keys = list(keys)
+    heavy = find_heavy_keys(rows, F.xxhash64(*keys))
+    if not heavy:
+        return rows.join(other, list(keys), how)
+
+    parts = F.map_from_arrays(F.lit(list(heavy.parts)), F.lit(list(heavy.parts.values())))
+    n_salts = F.coalesce(parts[heavy.key], F.lit(1))
+    text = [name for name, kind in rows.dtypes if kind == "string"]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*text), n_salts) + F.spark_partition_id())
+    salted = salted.withColumn("_salt", F.col("_salt") % n_salts)
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast ``lookup`` if it is small, so that ``rows`` stay put; else :func:`salted_join`."""
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    heavy = find_heavy_keys(rows, keys)
-    if heavy is None:
-        return rows.join(lookup, keys, how)
-
-    spark = rows.sparkSession
-    needed = F.ceil(F.coalesce("_key_rows", F.lit(1)) / heavy_key_rows(spark))
-    n_salts = F.least(needed, F.lit(4 * shuffle_width(spark))).cast("int")
-    salted = heavy.join(rows, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
-    repeated = heavy.join(lookup, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
-    )
-    joined = salted.drop("_key_rows").join(repeated.drop("_key_rows"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)

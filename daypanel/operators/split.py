@@ -1,4 +1,4 @@
-"""Dividing rows by time, so that a model is judged only on days later than those it learned from."""
+"""Dividing rows by time, so that a model is judged only on days after those it learned from."""
 
 from __future__ import annotations
 
@@ -99,7 +99,8 @@ def split_report(readings: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame
 
 def with_random_fold(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
     """Add a ``fold`` drawn from a hash of the row, so that reruns and copies of a row agree."""
-    return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), *rows.columns), n_folds).cast("int"))
+    lot = F.xxhash64(F.lit(seed), *rows.columns)
+    return rows.withColumn("fold", F.pmod(lot, n_folds).cast("int"))
 
 
 def with_time_fold(rows: DataFrame, n_folds: int) -> DataFrame:

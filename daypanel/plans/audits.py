@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.columns import SERIES
-from daypanel.functions.dates import SPLIT_YEAR, side
-from daypanel.operators import cohort, continuity, quality, split
-from daypanel.operators.daily import daily_minima
+from daypanel.concurrency import together
+from daypanel.functions.dates import SPLIT_YEAR
+from daypanel.operators import anomalies, cohort, continuity, quality, split
+from daypanel.operators.daily import series_minima
 from daypanel.operators.features import day_features
 from daypanel.operators.geography import register_entries
 from daypanel.sources.schemas import schema_report
@@ -27,12 +28,16 @@ def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reading_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort the readings into ``verdict=clean`` and ``verdict=quarantine``; return the latter."""
-    checked = quality.with_faults(Tables(spark, data_dir).weather)
-    verdict = F.when(F.col("reasons") == "", "clean").otherwise("quarantine")
+    """Sort the readings into the tables ``clean`` and ``quarantine``, and return the latter."""
     output = output or fresh_folder(spark, "validation")
-    saved = save_table(checked.withColumn("verdict", verdict), output, "verdict")
-    return saved.where(F.col("verdict") == "quarantine").drop("verdict")
+    checked = quality.with_faults(Tables(spark, data_dir).weather)
+    sound = F.col("reasons") == ""
+    _, quarantined = together(
+        spark,
+        lambda: save_table(checked.where(sound).drop("reasons"), f"{output}/clean"),
+        lambda: save_table(checked.where(~sound), f"{output}/quarantine"),
+    )
+    return quarantined
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,17 +92,27 @@ def capitals_without_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how complete each series is, on both sides of the split."""
-    return continuity.coverage(daily_minima(Tables(spark, data_dir).weather))
+    return continuity.coverage(series_minima(Tables(spark, data_dir).weather))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each series, after which the previous row is not the previous day."""
-    return continuity.gaps(daily_minima(Tables(spark, data_dir).weather))
+    return continuity.gaps(series_minima(Tables(spark, data_dir).weather))
+
+
+def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of a week or more in which a series repeats one minimum, as a stuck sensor does."""
+    return anomalies.stuck_runs(series_minima(Tables(spark, data_dir).weather))
+
+
+def climate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minima that do not fit their series' month, such as those given in Fahrenheit."""
+    return anomalies.climate_outliers(series_minima(Tables(spark, data_dir).weather))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often history counted by rows would come from the same day, or be older than a day."""
-    return continuity.lag_ages(daily_minima(Tables(spark, data_dir).weather))
+    return continuity.lag_ages(series_minima(Tables(spark, data_dir).weather))
 
 
 def causality_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,12 +125,16 @@ def causality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(
     spark: SparkSession, data_dir: str, output: str | None = None, split_year: int = SPLIT_YEAR
 ) -> DataFrame:
-    """Save the cleaned archive as ``readings/side=train`` and ``side=test``, and describe them."""
+    """Save the cleaned archive as the tables ``train`` and ``test``, and describe them."""
     output = output or fresh_folder(spark, "split")
     cleaned = quality.drop_missing_target(Tables(spark, data_dir).weather)
-    dated = cleaned.where(F.isnotnull("date")).withColumn("side", side(split_year))
-    save_table(dated, f"{output}/readings", "side")
-    report = save_table(split.split_report(cleaned, split_year), f"{output}/report")
+    train, test = split.split_by_year(cleaned, split_year)
+    *_, report = together(
+        spark,
+        lambda: save_table(train, f"{output}/train"),
+        lambda: save_table(test, f"{output}/test"),
+        lambda: save_table(split.split_report(cleaned, split_year), f"{output}/report"),
+    )
     for name in split.empty_sides(report.collect()):
         log.warning("the %s side of the split at %d has no rows", name, split_year)
     return report

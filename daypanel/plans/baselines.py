@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from daypanel.columns import READING_KEY, SERIES, TARGET
 from daypanel.functions import scores
 from daypanel.functions.dates import is_train, side
-from daypanel.operators import baselines
-from daypanel.operators.daily import daily_minima
+from daypanel.operators import baselines, verification
+from daypanel.operators.daily import series_minima
 from daypanel.plans.features import network_features
 from daypanel.sources.tables import Tables
 
@@ -26,7 +26,8 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the naive forecasts on the train and the test side."""
     rows = network_features(spark, data_dir).withColumn("side", side())
-    return baselines.score_forecasts(rows, ["side"]).select("model", "side", "n_rows", *scores.METRICS)
+    scored = baselines.score_forecasts(rows, ["side"])
+    return scored.select("model", "side", "n_rows", *scores.METRICS)
 
 
 def baseline_metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,22 +44,34 @@ def baseline_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling means of 1 to 30 days tried as forecasts, to choose the window's width."""
-    return baselines.sweep_widths(daily_minima(Tables(spark, data_dir).weather))
+    return baselines.sweep_widths(series_minima(Tables(spark, data_dir).weather))
 
 
 def climatology_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a series' usual value for the month forecasts better than persistence."""
-    return baselines.score_climatology(daily_minima(Tables(spark, data_dir).weather))
+    return baselines.score_climatology(series_minima(Tables(spark, data_dir).weather))
+
+
+def lead_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days ahead persistence still forecasts better than the usual value for the month."""
+    return verification.errors_by_lead(series_minima(Tables(spark, data_dir).weather))
+
+
+def frost_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of the naive forecasts as frost warnings, by continent."""
+    test = network_features(spark, data_dir).where(~is_train())
+    return verification.frost_skill(test, ["continent"])
 
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rolling-mean forecast of every series, carried a week ahead."""
-    return baselines.extend_rolling_mean(daily_minima(Tables(spark, data_dir).weather))
+    last_week = series_minima(Tables(spark, data_dir).weather, n_latest=7)
+    return baselines.extend_rolling_mean(last_week, horizon=7, width=7)
 
 
 def smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential smoothing tuned for each series: a stronger yardstick than persistence."""
-    return baselines.tune_smoothing(daily_minima(Tables(spark, data_dir).weather))
+    return baselines.tune_smoothing(series_minima(Tables(spark, data_dir).weather))
 
 
 def per_station_regression(spark: SparkSession, data_dir: str) -> DataFrame:

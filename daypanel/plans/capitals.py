@@ -16,15 +16,23 @@ from daypanel.functions import scores
 from daypanel.functions.dates import side
 from daypanel.models import one_hot
 from daypanel.models.boosting import Trees
+from daypanel.models.tuning import tune_and_fit
 from daypanel.operators.quality import null_counts
 from daypanel.operators.split import check_split, split_by_year
-from daypanel.plans.staged import ForecastRun, run, tune_and_fit
+from daypanel.operators.verification import gain_significance
+from daypanel.plans.staged import NAIVE_COLUMNS, ForecastRun, run
 from daypanel.sources.csv_files import hand_over
-from daypanel.sources.storage import fresh_folder, small_table
+from daypanel.sources.storage import fresh_folder, materialize, save_table, small_table
 from daypanel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+# Parts of a configuration document, by section.
+Sections = Mapping[str, Mapping[str, Any]]
+
+# The candidate of the default grid that gives a usable model soonest.
+QUICK_TREES = Trees(max_iter=50, max_depth=5, step_size=0.1)
+
 # A broader study: more capitals, a forecast three days ahead, longer windows and a later split.
 WIDE_STUDY = {
     "data": {"top_n_cities": 25},
@@ -34,10 +42,10 @@ WIDE_STUDY = {
 
 
 def configuration(
-    spark: SparkSession, data_dir: str, output: str | None = None, **sections: Mapping[str, Any]
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> dict[str, Any]:
-    """The configuration document for the Parquet tables in ``data_dir``, amended by ``sections``."""
-    tables = Tables(spark, data_dir)
+    """The configuration for the Parquet tables in ``data_dir``, as amended by ``sections``."""
+    tables, sections = Tables(spark, data_dir), sections or {}
     data = {
         "raw_weather_path": tables.path("daily_weather"),
         "cities_path": tables.path("cities"),
@@ -49,14 +57,14 @@ def configuration(
 
 
 def _run_to(
-    stage: str, spark: SparkSession, data_dir: str, output: str | None, **sections: Mapping[str, Any]
+    stage: str, spark: SparkSession, data_dir: str, output: str | None, sections: Sections | None
 ) -> ForecastRun:
-    return run(spark, configuration(spark, data_dir, output, **sections), stage, with_earlier=True)
+    return run(spark, configuration(spark, data_dir, output, sections), stage, with_earlier=True)
 
 
 def comparison(forecast: ForecastRun) -> DataFrame:
-    """For a run of all stages: each side and metric, with the model beside the naive forecasts."""
-    sides, document = (forecast.outcomes[stage].report for stage in ("features", "evaluate"))
+    """For an evaluated run: each side and metric, with the model beside the naive forecasts."""
+    sides, document = forecast.report("features"), forecast.report("evaluate")
     models = document["models"]
     return small_table(
         forecast.spark,
@@ -103,35 +111,37 @@ def describe_stages(
 
 def features_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cohort's model table, one row per reading, marked as train or test."""
-    return _run_to("features", spark, data_dir, output).table("features")
+    return _run_to("features", spark, data_dir, output, None).table("features")
 
 
 def configured_run(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    sections: Mapping[str, Mapping[str, Any]] = WIDE_STUDY,
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections = WIDE_STUDY
 ) -> DataFrame:
-    """The model table under other settings than the defaults."""
-    return _run_to("features", spark, data_dir, output, **sections).table("features")
+    """The cohort's model table under other settings than the defaults."""
+    return _run_to("features", spark, data_dir, output, sections).table("features")
 
 
 def train_stage(
-    spark: SparkSession, data_dir: str, output: str | None = None, **sections: Mapping[str, Any]
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """Tune, refit and save the cohort's model; return the cross-validated error of each candidate."""
-    return _run_to("train", spark, data_dir, output, **sections).table("train")
-
-
-def _only_candidate(trees: Trees) -> dict[str, list]:
-    return {f"{name}_grid": [value] for name, value in trees._asdict().items()}
+    """Tune, refit and save the cohort's model; return each candidate's cross-validated error."""
+    return _run_to("train", spark, data_dir, output, sections).table("train")
 
 
 def evaluate_stage(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = Trees(50, 5, 0.1)
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
 ) -> DataFrame:
     """Save a model of the given size, reload it and score every row beside the naive forecasts."""
-    return _run_to("evaluate", spark, data_dir, output, model=_only_candidate(trees)).table("evaluate")
+    only_candidate = {f"{name}_grid": [value] for name, value in trees._asdict().items()}
+    return _run_to("evaluate", spark, data_dir, output, {"model": only_candidate}).table("evaluate")
+
+
+def model_gain_significance(
+    spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
+) -> DataFrame:
+    """Whether the cohort model's gain over each naive forecast on test days is beyond chance."""
+    test = evaluate_stage(spark, data_dir, output, trees).where(F.col("side") == TEST)
+    return gain_significance(test, "prediction", NAIVE_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
@@ -141,19 +151,21 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: Trees = Trees(
 
 
 def csv_handoff_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, **sections: Mapping[str, Any]
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
     """Hand the model table over as CSV, then tune and score from the reloaded rows alone."""
-    forecast = _run_to("features", spark, data_dir, output, **sections)
+    forecast = _run_to("features", spark, data_dir, output, sections)
     features = forecast.table("features").drop("side")
     if gaps := null_counts(features).where("n_null > 0").collect():
         raise StageError(f"the model table has nulls in {[gap.column_name for gap in gaps]}")
-    reloaded = hand_over(features, forecast.path("features_csv"))
+    reloaded = hand_over(features, forecast.path("handoff/features_csv"))
 
     split_year = forecast.settings.split.split_year
     train, test = split_by_year(reloaded, split_year)
     log.info("sides: %s", check_split(train, test))
-    model, _ = tune_and_fit(train, forecast.settings.model)
-    log.info("importances: %s", one_hot.numeric_importances(model))
+    model, candidates = tune_and_fit(materialize(train), forecast.settings.model)
+    save_table(candidates, forecast.path("handoff/candidates"))
+    save_table(one_hot.importance_table(spark, model), forecast.path("handoff/importances"))
+    persistence = scores.mae(PREVIOUS_MIN).alias("persistence_mae")
     sides = model.transform(reloaded).groupBy(side(split_year).alias("side"))
-    return sides.agg(*_extent(), scores.mae(PREVIOUS_MIN).alias("persistence_mae"), *scores.metrics())
+    return sides.agg(*_extent(), persistence, *scores.metrics())

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.columns import CALENDAR, HISTORY, LAGS, READING_KEY, ROLLING, SERIES, TARGET, TREND
-from daypanel.functions.dates import calendar_parts
+from daypanel.functions.dates import calendar_parts, is_train
 from daypanel.functions.nulls import all_present
 from daypanel.operators import features
-from daypanel.operators.daily import coldest_reading_per_day, daily_minima
+from daypanel.operators.daily import coldest_reading_per_day, series_days, series_minima
 from daypanel.operators.geography import add_geography, register_entries
 from daypanel.operators.quality import drop_missing_target
 from daypanel.operators.revisions import known_and_final_minima
+from daypanel.settings import HistorySettings
 from daypanel.sources.csv_files import hand_over
 from daypanel.sources.storage import fresh_folder, save_table
 from daypanel.sources.tables import Tables
@@ -23,7 +24,8 @@ log = logging.getLogger(__name__)
 
 
 def enriched_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all cleaned readings with their geography as a table divided by year."""
+    """Publish all cleaned readings with their geography as ``readings``, divided by year."""
+    output = output or fresh_folder(spark, "enriched")
     tables = Tables(spark, data_dir)
     entries = register_entries(tables.cities, tables.countries)
     dropped = Observation()
@@ -33,7 +35,7 @@ def enriched_readings(spark: SparkSession, data_dir: str, output: str | None = N
         F.count_if(F.isnull("iso3")).alias("no_register_entry"),
     )
     kept = enriched.where(all_present(TARGET, "iso3")).withColumn("year", F.year("date"))
-    saved = save_table(kept, output or fresh_folder(spark, "enriched"), "year")
+    saved = save_table(kept, f"{output}/readings", "year")
     log.info("rows dropped: %s", dropped.get)
     return saved
 
@@ -43,21 +45,38 @@ def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return coldest_reading_per_day(Tables(spark, data_dir).weather)
 
 
-def network_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_features(
+    spark: SparkSession, data_dir: str, settings: HistorySettings = HistorySettings()
+) -> DataFrame:
     """The model table of the whole network: geography, calendar and history by series and day."""
     tables = Tables(spark, data_dir)
-    return features.day_features(tables.weather, register_entries(tables.cities, tables.countries))
+    entries = register_entries(tables.cities, tables.countries)
+    return features.day_features(tables.weather, entries, settings)
+
+
+def full_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network's model table without the early days whose rolling windows are not yet full."""
+    return network_features(spark, data_dir, HistorySettings(min_periods=HistorySettings().reach))
+
+
+def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The train side of the model table. Features only look back, so later readings stay behind."""
+    tables = Tables(spark, data_dir)
+    entries = register_entries(tables.cities, tables.countries)
+    return features.day_features(tables.weather.where(is_train()), entries)
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the network's model table as a CSV folder, and return it as read back from there."""
-    return hand_over(network_features(spark, data_dir), output or fresh_folder(spark, "export"))
+    """Export the network's model table to ``features_csv`` and return it as read back."""
+    output = output or fresh_folder(spark, "export")
+    return hand_over(network_features(spark, data_dir), f"{output}/features_csv")
 
 
 def lag_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned reading with its calendar parts, the previous reading and the trend."""
     readings = drop_missing_target(Tables(spark, data_dir).weather).drop("season")
-    return features.add_reading_history(readings).select(*READING_KEY, TARGET, *CALENDAR, *LAGS, TREND)
+    described = features.add_reading_history(readings)
+    return described.select(*READING_KEY, TARGET, *CALENDAR, *LAGS, TREND)
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +88,13 @@ def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, rolling means and trend over true calendar days, so that gaps are not bridged."""
-    return features.calendar_history(daily_minima(Tables(spark, data_dir).weather))
+    return features.calendar_history(series_minima(Tables(spark, data_dir).weather))
 
 
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs for forecasting the day after each series' latest reading."""
-    inputs = features.next_day_inputs(station_days(spark, data_dir))
-    dated = inputs.withColumns(calendar_parts("forecast_date"))
+    days = series_days(Tables(spark, data_dir).weather, n_latest=HistorySettings().reach)
+    dated = features.next_day_inputs(days).withColumns(calendar_parts("forecast_date"))
     return dated.select(*SERIES, "forecast_date", "season", *CALENDAR, *HISTORY)
 
 

@@ -14,7 +14,7 @@ from daypanel.models.vectors import VectorLayout, index_labels
 from daypanel.operators.cohort import capital_series
 from daypanel.operators.geography import register_entries
 from daypanel.operators.split import split_by_year
-from daypanel.plans.features import network_features, next_day_features
+from daypanel.plans.features import network_features, next_day_features, train_features
 from daypanel.sources.storage import fresh_folder, materialize, save_table
 from daypanel.sources.tables import Tables
 from daypanel.sources.versioned import VersionedTable
@@ -57,15 +57,16 @@ def next_day_forecast(
 ) -> DataFrame:
     """Forecast each series' next day from all history, and file it under series and date.
 
-    Forecasts of other dates stay in the table at ``output``; a rerun replaces its own.
+    Forecasts of other dates stay in the table ``forecasts``; a rerun replaces its own.
     """
     features = _saved_features(spark, data_dir)
     model = NetworkModel.fit(features, trees)
     key = [*SERIES, "forecast_date"]
     issued = experiments.forecast_next_day(model, features, next_day_features(spark, data_dir))
     issued = materialize(issued.select(*key, PREVIOUS_MIN, SHORT_MEAN, "prediction"))
-    path = output or fresh_folder(spark, "forecasts")
-    VersionedTable(spark, path, F.year("forecast_date"), issued.schema).swap(issued.select(key), issued)
+    path = f"{output or fresh_folder(spark, 'next-day')}/forecasts"
+    forecasts = VersionedTable(spark, path, F.year("forecast_date"), issued.schema)
+    forecasts.swap(issued.select(key), issued)
     return issued
 
 
@@ -81,10 +82,11 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, trees: Trees = Tr
     return experiments.ablate(_saved_features(spark, data_dir), trees)
 
 
-def time_blocked_validation(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
+def time_blocked_validation(
+    spark: SparkSession, data_dir: str, trees: Trees = Trees()
+) -> DataFrame:
     """Cross-validation on three blocks of time; random folds flatter a model of daily weather."""
-    train = materialize(network_features(spark, data_dir).where(is_train()))
-    return experiments.validate_on_time_blocks(train, trees)
+    return experiments.validate_on_time_blocks(materialize(train_features(spark, data_dir)), trees)
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.columns import READING_KEY, SERIES
+from daypanel.concurrency import together
 from daypanel.operators import revisions
+from daypanel.operators.daily import series_minima
 from daypanel.sources import register_lines
 from daypanel.sources.storage import fresh_folder, materialize, save_table
 from daypanel.sources.tables import Tables
@@ -21,11 +23,12 @@ def _untouched(rows: DataFrame, change_id: str) -> DataFrame:
     return rows.withColumns({"origin": F.lit("kept"), change_id: F.lit(None).cast("long")})
 
 
-def _load_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+def _load_lines(lines: DataFrame, output: str) -> list[DataFrame]:
     parsed = register_lines.parse_lines(lines)
-    return (
-        save_table(register_lines.accepted_changes(parsed), f"{output}/accepted"),
-        save_table(register_lines.rejected_lines(parsed), f"{output}/quarantine"),
+    return together(
+        lines.sparkSession,
+        lambda: save_table(register_lines.accepted_changes(parsed), f"{output}/accepted"),
+        lambda: save_table(register_lines.rejected_lines(parsed), f"{output}/quarantine"),
     )
 
 
@@ -40,13 +43,14 @@ def city_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
-def city_register_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def city_register_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the accepted lines into the station register. The last line about a series counts."""
     output = output or fresh_folder(spark, "register")
     tables = Tables(spark, data_dir)
     register = VersionedTable(spark, f"{output}/register")
-    if not register.exists():
-        register.replace(_untouched(tables.cities, "line_id"))
+    register.initialise(lambda: _untouched(tables.cities, "line_id"))
     accepted, _ = _load_lines(tables.city_lines, output)
     changes = revisions.latest_per_key(accepted, SERIES, ["line_id"])
     register.replace(revisions.upsert(register.read(), changes, SERIES))
@@ -58,11 +62,13 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     output = output or fresh_folder(spark, "archive")
     tables = Tables(spark, data_dir)
     archive = VersionedTable(spark, f"{output}/archive", F.year("date"))
-    if not archive.exists():
-        archive.replace(_untouched(tables.weather, "report_id"))
-    save_table(revisions.unkeyed_reports(tables.feed), f"{output}/quarantine")
-
-    winners = materialize(revisions.winning_reports(tables.feed))
+    feed = tables.feed
+    *_, winners = together(
+        spark,
+        lambda: archive.initialise(lambda: _untouched(tables.weather, "report_id")),
+        lambda: save_table(revisions.unkeyed_reports(feed), f"{output}/quarantine"),
+        lambda: materialize(revisions.winning_reports(feed)),
+    )
     years = archive.partitions_of(winners)
     merged = revisions.upsert(archive.read(years), winners, READING_KEY, F.col("withdrawn"))
     archive.replace(merged, years)
@@ -73,11 +79,16 @@ def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     """Bring the saved features up to date with the feed, and return what had to change."""
     output = output or fresh_folder(spark, "features")
     tables = Tables(spark, data_dir)
-    features = VersionedTable(spark, output, F.year("date"))
-    if not features.exists():
-        features.replace(revisions.minimum_features(tables.weather))
+    features = VersionedTable(spark, f"{output}/features", F.year("date"))
 
-    winners = materialize(revisions.winning_reports(tables.feed))
+    def from_archive() -> DataFrame:
+        return revisions.minimum_features(series_minima(tables.weather))
+
+    _, winners = together(
+        spark,
+        lambda: features.initialise(from_archive),
+        lambda: materialize(revisions.winning_reports(tables.feed)),
+    )
     changes = materialize(revisions.feature_changes(features.read(), tables.weather, winners))
     current = changes.where(F.col("outcome") != "removed").drop("outcome")
     features.swap(changes.select(*READING_KEY), current)

@@ -13,12 +13,14 @@ from daypanel.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
-def saved_model_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The test scores of every model of every run. Unreadable runs are listed at ``output``."""
-    output = output or fresh_folder(spark, "unreadable-runs")
+def saved_model_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The test scores of every model of every run. Broken documents go to ``unreadable``."""
+    path = f"{output or fresh_folder(spark, 'past-runs')}/unreadable"
     parsed = results.parse_documents(Tables(spark, data_dir).run_documents)
-    if n_unreadable := save_table(results.unreadable_runs(parsed), output).count():
-        log.warning("%d runs have no readable document; they are listed at %s", n_unreadable, output)
+    if n_unreadable := save_table(results.unreadable_runs(parsed), path).count():
+        log.warning("%d runs have no readable document; they are listed at %s", n_unreadable, path)
     return results.compare_models(parsed)
 
 

@@ -3,36 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daypanel.columns import HISTORY, NUMERIC_INPUTS, TARGET
-from daypanel.functions.dates import is_train
 from daypanel.operators import distributions, seasonality
-from daypanel.operators.daily import daily_minima
+from daypanel.operators.daily import series_minima
 from daypanel.operators.split import balanced_sample
-from daypanel.plans.features import network_features
+from daypanel.plans.features import network_features, train_features
 from daypanel.sources.tables import Tables
 
 
-def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return network_features(spark, data_dir).where(is_train())
-
-
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' monthly minima as trend, seasonal pattern and remainder."""
-    return seasonality.decompose(daily_minima(Tables(spark, data_dir).weather))
+    return seasonality.decompose(series_minima(Tables(spark, data_dir).weather))
 
 
 def annual_harmonics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly temperature wave of each series with a year of readings or more."""
-    return seasonality.fit_annual_wave(daily_minima(Tables(spark, data_dir).weather))
+    return seasonality.fit_annual_wave(series_minima(Tables(spark, data_dir).weather))
 
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each series' minimum follows earlier days, as a guide to the lags."""
-    return seasonality.autocorrelation(daily_minima(Tables(spark, data_dir).weather))
+    return seasonality.autocorrelation(series_minima(Tables(spark, data_dir).weather))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How redundant the numeric features are, and how closely each follows the target."""
-    return distributions.pairwise_correlations(_train_rows(spark, data_dir), [*NUMERIC_INPUTS, TARGET])
+    train = train_features(spark, data_dir)
+    return distributions.pairwise_correlations(train, [*NUMERIC_INPUTS, TARGET])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +38,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cuts that divide each numeric feature's train values into 32 bins."""
-    return distributions.quantile_cuts(_train_rows(spark, data_dir), NUMERIC_INPUTS)
+    return distributions.quantile_cuts(train_features(spark, data_dir), NUMERIC_INPUTS)
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +53,4 @@ def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 100 train days per series, for an affordable parameter search."""
-    return balanced_sample(_train_rows(spark, data_dir))
+    return balanced_sample(train_features(spark, data_dir))

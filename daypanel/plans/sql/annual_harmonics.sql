@@ -5,7 +5,8 @@ WITH terms AS (
     FROM ${daily_minima}
     QUALIFY count(*) OVER (PARTITION BY station_id, city_name) >= 365
 ), rests AS (
-    SELECT *, s - c * regr_slope(s, c) OVER (PARTITION BY station_id, city_name) AS s_rest FROM terms
+    SELECT *, s - c * regr_slope(s, c) OVER (PARTITION BY station_id, city_name) AS s_rest
+    FROM terms
 ), sines AS (
     SELECT *, regr_slope(y, s_rest) OVER (PARTITION BY station_id, city_name) AS b FROM rests
 ), fitted AS (

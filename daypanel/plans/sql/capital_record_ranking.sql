@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT c.station_id, c.city_name, count(w.station_id) AS n_rows, count(min_temp_c) AS n_with_target
+    SELECT c.station_id, c.city_name, count(w.station_id) AS n_rows,
+        count(min_temp_c) AS n_with_target
     FROM ${capital_series} c
     LEFT JOIN daily_weather w ON w.station_id = c.station_id AND w.city_name = c.city_name
     GROUP BY 1, 2

@@ -1,6 +1,7 @@
 WITH paired AS (
     SELECT k.iso3, capital, station_id, city_name = capital AS same,
-        lower(nfc_normalize(trim(city_name, ' '))) = lower(nfc_normalize(trim(capital, ' '))) AS near
+        lower(nfc_normalize(trim(city_name, ' '))) = lower(nfc_normalize(trim(capital, ' ')))
+            AS near
     FROM countries k LEFT JOIN cities c ON c.iso3 = k.iso3 AND station_id IS NOT NULL
     WHERE k.iso3 IS NOT NULL AND capital IS NOT NULL
 )

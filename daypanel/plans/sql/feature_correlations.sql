@@ -5,7 +5,8 @@ WITH names AS (
         'rolling_7d_min_temp', 'rolling_30d_min_temp', 'temp_trend', 'min_temp_c'
     ]) AS feature
 ), cells AS (
-    UNPIVOT (SELECT * EXCLUDE (season, region, continent) FROM ${network_features} WHERE year < 2010)
+    UNPIVOT (SELECT * EXCLUDE (season, region, continent) FROM ${network_features}
+        WHERE year < 2010)
     ON COLUMNS(* EXCLUDE (station_id, city_name, date))::DOUBLE INTO NAME feature VALUE value
 ), measured AS (
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(*) AS n,

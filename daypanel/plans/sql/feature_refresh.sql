@@ -14,7 +14,8 @@ WITH minima AS (
     WINDOW w AS (PARTITION BY version, station_id, city_name ORDER BY date)
 )
 SELECT station_id, city_name, date,
-    CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'changed' END AS outcome,
+    CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'changed' END
+        AS outcome,
     n.v[1] AS min_temp_c, n.v[2] AS prev_day_min_temp, n.v[3] AS rolling_7d_min_temp,
     n.v[4] AS rolling_30d_min_temp, n.v[5] AS temp_trend
 FROM (FROM features WHERE version = 'old') o

@@ -5,7 +5,8 @@ WITH series AS (
 )
 SELECT s.*, coalesce(n, 0) AS n_joined,
     CASE WHEN NOT EXISTS (FROM cities c WHERE c.station_id = s.station_id) THEN 'unknown_station'
-        WHEN NOT EXISTS (FROM cities c WHERE c.station_id = s.station_id AND c.city_name = s.city_name)
+        WHEN NOT EXISTS (FROM cities c
+            WHERE c.station_id = s.station_id AND c.city_name = s.city_name)
             THEN 'unknown_name'
         WHEN n IS NULL THEN 'no_country'
         WHEN n > n_rows THEN 'multiplied'

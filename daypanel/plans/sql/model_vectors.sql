@@ -15,9 +15,11 @@ SELECT station_id, city_name, date,
         ),
         0
     ) AS 'scaled_\1',
-    (SELECT slot FROM slots WHERE column_name = 'city_name' AND label = city_name) AS city_name_slot,
+    (SELECT slot FROM slots
+        WHERE column_name = 'city_name' AND label = city_name) AS city_name_slot,
     (SELECT slot FROM slots WHERE column_name = 'season' AND label = season) AS season_slot,
     (SELECT slot FROM slots WHERE column_name = 'region' AND label = region) AS region_slot,
-    (SELECT slot FROM slots WHERE column_name = 'continent' AND label = continent) AS continent_slot,
+    (SELECT slot FROM slots
+        WHERE column_name = 'continent' AND label = continent) AS continent_slot,
     (SELECT 11 + count(*)::INT FROM slots) AS vector_size
 FROM ${network_features}

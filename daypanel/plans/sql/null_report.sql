@@ -8,5 +8,6 @@ WITH enriched AS (
     SELECT 'after_cleaning' AS stage, count(*) AS n_rows, count(COLUMNS(*))
     FROM enriched WHERE min_temp_c IS NOT NULL
 )
-SELECT stage, column_name, n_rows, n_rows - n_filled AS n_null, n_null / nullif(n_rows, 0) AS null_share
+SELECT stage, column_name, n_rows, n_rows - n_filled AS n_null,
+    n_null / nullif(n_rows, 0) AS null_share
 FROM (UNPIVOT filled ON COLUMNS(* EXCLUDE (stage, n_rows)) INTO NAME column_name VALUE n_filled)

@@ -1,7 +1,8 @@
 WITH histories AS (
     SELECT if(year(date) < 2010, 'train', 'test') AS side, min_temp_c,
         list_reverse(list(min_temp_c) OVER (
-            PARTITION BY station_id, city_name ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING
+            PARTITION BY station_id,
+                city_name ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING
         )) AS latest_first
     FROM ${daily_minima}
 ), errors AS (

@@ -13,6 +13,7 @@ WITH months AS (
     GROUP BY 1, 2, 3
 )
 SELECT *,
-    avg(month_mean - trend) OVER (PARTITION BY station_id, city_name, month(month_start)) AS seasonal,
+    avg(month_mean - trend) OVER (PARTITION BY station_id, city_name, month(month_start))
+        AS seasonal,
     month_mean - trend - seasonal AS remainder
 FROM trends

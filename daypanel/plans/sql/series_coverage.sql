@@ -1,5 +1,6 @@
 WITH numbered AS (
-    SELECT *, date - row_number() OVER (PARTITION BY station_id, city_name ORDER BY date)::INT AS run
+    SELECT *,
+        date - row_number() OVER (PARTITION BY station_id, city_name ORDER BY date)::INT AS run
     FROM ${daily_minima}
 ), runs AS (
     SELECT *, count(*) OVER (PARTITION BY station_id, city_name, run) AS run_length FROM numbered

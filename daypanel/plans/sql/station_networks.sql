@@ -3,7 +3,8 @@ WITH RECURSIVE links AS MATERIALIZED (
 ), reached AS (
     SELECT station_id, station_id AS origin FROM ${station_positions}
     UNION
-    SELECT neighbour_id, origin FROM reached JOIN links USING (station_id) WHERE origin < neighbour_id
+    SELECT neighbour_id, origin
+    FROM reached JOIN links USING (station_id) WHERE origin < neighbour_id
 ), members AS (
     SELECT station_id, min(origin) AS network_id FROM reached GROUP BY 1
 )

@@ -1,6 +1,7 @@
 WITH sided AS (
     SELECT *,
-        CASE WHEN date IS NULL THEN 'undated' WHEN year(date) < 2010 THEN 'train' ELSE 'test' END AS side
+        CASE WHEN date IS NULL THEN 'undated' WHEN year(date) < 2010 THEN 'train' ELSE 'test' END
+            AS side
     FROM daily_weather WHERE min_temp_c IS NOT NULL
 ), marked AS (
     SELECT *, count(DISTINCT side) OVER (PARTITION BY station_id, city_name) AS n_sides FROM sided

@@ -20,19 +20,20 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.columns import PREVIOUS_MIN, TARGET, TEST, TRAIN
+from daypanel.columns import TARGET, TEST, TRAIN
+from daypanel.concurrency import side_by_side, together
 from daypanel.errors import SettingsError, StageError
-from daypanel.functions import scores
 from daypanel.functions.dates import side
-from daypanel.models.one_hot import fit_one_hot_model, numeric_importances, tree_settings
-from daypanel.models.tuning import best_candidate, cross_validate, grid
+from daypanel.functions.nulls import count_nulls
+from daypanel.models.one_hot import numeric_importances, tree_settings
+from daypanel.models.tuning import tune_and_fit
 from daypanel.operators.baselines import NAIVE_FORECASTS, score_forecasts, stack_forecasts
-from daypanel.operators.cohort import capital_series, cohort_readings, top_series
+from daypanel.operators.cohort import capital_series, choose_cohort, cohort_readings
 from daypanel.operators.features import reading_features
 from daypanel.operators.geography import register_entries
-from daypanel.operators.quality import count_rows, drop_missing_target, null_counts
+from daypanel.operators.quality import count_rows, drop_missing_target
 from daypanel.operators.split import check_split
-from daypanel.settings import Settings, TuningSettings, parse_settings
+from daypanel.settings import Settings, parse_settings
 from daypanel.sources import storage
 from daypanel.sources.csv_files import read_register
 from daypanel.sources.results import results_document
@@ -49,6 +50,9 @@ STAGES = {
     "evaluate": ("features", "train"),
 }
 
+# The column of the evaluate stage's table that holds each naive forecast.
+NAIVE_COLUMNS = {name: name.lower() for name in NAIVE_FORECASTS}
+
 
 class Outcome(NamedTuple):
     """Whether a stage's earlier output was kept, and what the stage reported when it ran."""
@@ -57,29 +61,6 @@ class Outcome(NamedTuple):
     report: dict[str, Any]
 
 
-def tune_and_fit(train: DataFrame, settings: TuningSettings) -> tuple[PipelineModel, DataFrame]:
-    """Refit the best candidate on all of ``train``; return it and the table of all candidates.
-
-    A grid of one candidate leaves nothing to choose, so that one is not cross-validated.
-    """
-    best, *rivals = grid(settings)
-    tried = {best: None}
-    if rivals:
-        tried = cross_validate(train, settings)
-        best = best_candidate(tried, settings.cv_metric)
-    for candidate, score in tried.items():
-        log.info("%s: cross-validated %s %s", candidate, settings.cv_metric, score)
-    log.info("chosen: %s", best)
-    n_train, persistence_mae = train.agg(F.count("*"), scores.mae(PREVIOUS_MIN)).first()
-    candidates = storage.small_table(
-        train.sparkSession,
-        [(*trees, n_train, persistence_mae, score, trees == best) for trees, score in tried.items()],
-        "max_iter int, max_depth int, step_size double, n_train long, persistence_mae double,"
-        f" cv_{settings.cv_metric} double, is_best boolean",
-    )
-    return fit_one_hot_model(train, best, settings.seed), candidates
-
-
 class ForecastRun:
     """The stages of one run and their saved outputs. ``outcomes`` tells what has been done."""
 
@@ -96,6 +77,10 @@ class ForecastRun:
         self._finished(stage)
         return self.spark.read.parquet(self.path(stage))
 
+    def report(self, stage: str) -> dict[str, Any]:
+        """What ``stage`` reported when it ran."""
+        return self._finished(stage)["report"]
+
     def model(self) -> PipelineModel:
         """The model that the train stage saved."""
         self._finished("train")
@@ -120,7 +105,8 @@ class ForecastRun:
         """All that a stage's output depends on, other than earlier stages."""
         data = self.settings.data
         if stage == "ingest":
-            if absent := [path for path in data.input_paths if not storage.exists(self.spark, path)]:
+            absent = [path for path in data.input_paths if not storage.exists(self.spark, path)]
+            if absent:
                 raise SettingsError(f"no input at {', '.join(absent)}")
             files = storage.files_digest(self.spark, list(data.input_paths))
             return asdict(data) | {"output_path": None, "files": files}
@@ -144,44 +130,46 @@ class ForecastRun:
         """The record of ``stage``. Raises if there is none or an earlier stage ran again since."""
         record = self._record(stage)
         if record is None:
-            raise StageError(f"stage '{stage}' has no finished output at {self.path(stage)}; run it")
+            raise StageError(f"run stage '{stage}' first: no finished output at {self.path(stage)}")
         for source, attempt in record["sources"].items():
             if self._record(source) and self._finished(source)["attempt"] != attempt:
                 raise StageError(f"stage '{stage}' is older than stage '{source}'; run it again")
         return record
 
-    def _read_inputs(self) -> dict[str, DataFrame]:
-        data = self.settings.data
-        return {
-            table: read_register(self.spark, path, table)
-            if table != "daily_weather" and data.register_format == "csv"
-            else conform(self.spark.read.parquet(path), table)
-            for table, path in zip(("daily_weather", "cities", "countries"), data.input_paths)
-        }
+    def _read_input(self, table: str, path: str) -> DataFrame:
+        if table != "daily_weather" and self.settings.data.register_format == "csv":
+            return read_register(self.spark, path, table)
+        return conform(self.spark.read.parquet(path), table)
 
     def _ingest(self) -> dict[str, Any]:
-        inputs = self._read_inputs()
-        weather, cities, countries = inputs.values()
+        data = self.settings.data
+        paths = dict(zip(("daily_weather", "cities", "countries"), data.input_paths))
+        inputs = side_by_side(self.spark, lambda name: self._read_input(name, paths[name]), paths)
+        weather, cities, countries = inputs
         entries = register_entries(cities, countries)
         capitals = capital_series(entries)
-        cohort = storage.materialize(top_series(weather, capitals, self.settings.data.top_n_cities))
-
-        cleaning = Observation()
-        enriched = cohort_readings(weather, entries, cohort)
-        enriched = enriched.observe(cleaning, F.count_if(F.isnull(TARGET)).alias("n_dropped"))
-        saved = storage.save_table(drop_missing_target(enriched), self.path("ingest"))
+        cohort, loaded = together(
+            self.spark,
+            lambda: choose_cohort(weather, capitals, data.top_n_cities),
+            lambda: count_rows(dict(zip(paths, inputs), capitals=capitals)),
+        )
 
-        counts = null_counts(saved).collect()
-        nulls = {column.column_name: column.n_null for column in counts if column.n_null}
+        # Rows are counted on their way to the table, which spares a second pass.
+        before, after = Observation(), Observation()
+        enriched = cohort_readings(weather, entries, cohort).observe(before, count_nulls(TARGET))
+        cleaned = drop_missing_target(enriched).observe(
+            after, F.count("*").alias("n_rows"), *map(count_nulls, enriched.columns)
+        )
+        storage.save_table(cleaned, self.path("ingest"))
+        nulls = {name: count for name, count in after.get.items() if count and name != "n_rows"}
         if nulls:
             log.warning("nulls remain after cleaning: %s", nulls)
-        loaded = count_rows(inputs | {"capitals": capitals})
         return {
             "capital_series": loaded.pop("capitals"),
             "rows_loaded": loaded,
-            "cohort": [series.asDict() for series in cohort.collect()],
-            "rows_without_target": cleaning.get["n_dropped"],
-            "rows_saved": counts[0].n_rows,
+            "cohort": [series.asDict() for series in cohort],
+            "rows_without_target": before.get[TARGET],
+            "rows_saved": after.get["n_rows"],
             "nulls": nulls,
         }
 
@@ -190,7 +178,7 @@ class ForecastRun:
         rows = rows.withColumn("side", side(self.settings.split.split_year))
         saved = storage.save_table(rows, self.path("features"), "side")
         sides = check_split(*(saved.where(F.col("side") == name) for name in (TRAIN, TEST)))
-        n_ingested = self._finished("ingest")["report"]["rows_saved"]
+        n_ingested = self.report("ingest")["rows_saved"]
         return {"rows_incomplete": n_ingested - sum(s["n_rows"] for s in sides.values()), **sides}
 
     def _baselines(self) -> dict[str, Any]:
@@ -207,11 +195,11 @@ class ForecastRun:
 
     def _evaluate(self) -> dict[str, Any]:
         model = self.model()
-        naive = [F.col(column).alias(name.lower()) for name, column in NAIVE_FORECASTS.items()]
+        naive = [F.col(NAIVE_FORECASTS[name]).alias(saved) for name, saved in NAIVE_COLUMNS.items()]
         scored = model.transform(self.table("features"))
         scored = scored.select("city_name", "date", "side", TARGET, *naive, "prediction")
         saved = storage.save_table(scored, self.path("evaluate"))
-        forecasts = {"GBT": "prediction"} | {name: name.lower() for name in NAIVE_FORECASTS}
+        forecasts = {"GBT": "prediction"} | NAIVE_COLUMNS
         document = results_document(
             tree_settings(model)._asdict(),
             score_forecasts(saved, ["side"], forecasts).collect(),
@@ -232,7 +220,8 @@ def run(
 
     Stages that finished before on the same settings and inputs are skipped, unless ``force``.
     """
-    settings = configuration if isinstance(configuration, Settings) else parse_settings(configuration)
+    is_parsed = isinstance(configuration, Settings)
+    settings = configuration if is_parsed else parse_settings(configuration)
     if stage != "all" and stage not in STAGES:
         raise SettingsError(f"unknown stage {stage!r}; choose from all, {', '.join(STAGES)}")
     wanted = set(STAGES) if stage == "all" else {stage}

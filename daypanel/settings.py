@@ -24,6 +24,10 @@ def _is_whole(value: Any, least: int) -> bool:
     return type(value) is int and value >= least
 
 
+def _is_rate(value: Any) -> bool:
+    return type(value) in (int, float) and 0 < value <= 1
+
+
 def _expect_whole(section: Any, *names: str, least: int = 1) -> None:
     for name in names:
         value = getattr(section, name)
@@ -111,7 +115,7 @@ class TuningSettings:
         rules = {
             "max_iter_grid": ("whole numbers from 1 up", lambda v: _is_whole(v, 1)),
             "max_depth_grid": ("whole numbers from 0 to 30", lambda v: _is_whole(v, 0) and v <= 30),
-            "step_size_grid": ("numbers in (0, 1]", lambda v: type(v) in (int, float) and 0 < v <= 1),
+            "step_size_grid": ("numbers above 0 and up to 1", _is_rate),
         }
         for name, (wanted, allowed) in rules.items():
             grid = getattr(self, name)

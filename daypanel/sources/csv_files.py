@@ -1,4 +1,4 @@
-"""CSV folders with headers, always read under a declared schema."""
+"""CSV folders with headers, always read under declared types and value for value."""
 
 from __future__ import annotations
 
@@ -24,9 +24,17 @@ _DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so files are kept small.
 ROWS_PER_FILE = 1_000_000
 
+_MALFORMED = "_malformed"
+
 
 def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
+    """A reader that checks headers and keeps line breaks and empty text inside quotes.
+
+    Spark takes quoted empty text for null unless null is given another spelling. One that occurs
+    nowhere keeps the two apart, since a field with nothing in it is null under any spelling.
+    """
+    reader = spark.read.options(**_DIALECT)
+    return reader.options(enforceSchema=False, multiLine=True, nullValue=uuid4().hex)
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
@@ -39,13 +47,8 @@ def write_csv(rows: DataFrame, folder: str) -> int:
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """Read what :func:`write_csv` wrote, value for value.
-
-    Spark takes quoted empty text for null unless null is given another spelling. One that occurs
-    nowhere keeps the two apart, since a field with nothing in it is null under any spelling.
-    """
-    reader = _reader(spark).options(multiLine=True, lineSep="\n", nullValue=uuid4().hex)
-    return reader.csv(folder, schema=schema)
+    """Read what :func:`write_csv` wrote."""
+    return _reader(spark).csv(folder, schema=schema, mode="FAILFAST", lineSep="\n")
 
 
 def hand_over(rows: DataFrame, folder: str) -> DataFrame:
@@ -59,23 +62,29 @@ def hand_over(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_register(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the hand-kept register ``table`` from CSV files with one record on each line.
+    """Read the hand-kept register ``table`` from a CSV file or folder.
 
     Columns are found by their header and take their declared types, so ids keep their leading
-    zeros. Raises if a required column is absent or holds a value that is not of its type.
+    zeros. Raises if a required column is absent or holds a value that is not of its type, or if a
+    record has the wrong number of fields, as after an unclosed quote.
     """
-    text = _reader(spark).option("mode", "PERMISSIVE").csv(path, inferSchema=False)
+    header = _reader(spark).csv(path).columns
+    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*header, _MALFORMED)])
+    text = _reader(spark).csv(path, schema=as_text, columnNameOfCorruptRecord=_MALFORMED)
     typed = {
         name: F.col(name).try_cast(kind)
         for name, kind in REQUIRED[table].items()
-        if name in text.columns and kind != T.StringType()
+        if name in header and kind != T.StringType()
     }
     register = conform(text.withColumns(typed), table)
-    if typed:
-        misfits = text.agg(
-            *(F.min(F.when(value.isNull(), F.col(name))).alias(name) for name, value in typed.items())
-        ).first()
-        for name, value in misfits.asDict().items():
-            if value is not None:
-                raise SchemaError(f"{table}: {name} is mistyped (it holds {value!r})")
+
+    faults = {"a record is malformed": F.col(_MALFORMED)} | {
+        f"{name} is mistyped": F.when(value.isNull(), F.nullif(name, F.lit("")))
+        for name, value in typed.items()
+    }
+    # Spark counts the fields of a record only if all of them are read.
+    examples = text.agg(*map(F.min, faults.values()), F.max(F.hash("*"))).first()
+    for fault, example in zip(faults, examples):
+        if example is not None:
+            raise SchemaError(f"{table}: {fault}: {example!r:.200}")
     return register

@@ -110,7 +110,7 @@ def schema_report(tables: dict[str, DataFrame]) -> DataFrame:
             )
             for finding in compare_schema(tables[table].schema, table)
         ]
-        counted = tables[table].agg(F.count("*").alias("n_rows"))
-        return counted.select(F.lit(table).alias("table_name"), F.inline(F.array(findings)), "n_rows")
+        counted = tables[table].agg(F.lit(table).alias("table_name"), F.count("*").alias("n_rows"))
+        return counted.select("table_name", F.inline(F.array(findings)), "n_rows")
 
     return reduce(DataFrame.union, map(describe, tables))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daypanel.columns import GEOGRAPHY, READING, READING_KEY, TARGET
+from daypanel.concurrency import together
 from daypanel.functions.dates import day_of, month_number
 from daypanel.functions.nulls import all_present
 from daypanel.operators.geography import add_geography
@@ -49,7 +50,7 @@ class DeliveryJob(StreamJob):
 class CleanReadings(DeliveryJob):
     """Appends each usable report to ``readings``, once for every register entry of its series.
 
-    The other reports go to ``set_aside`` with the reason.
+    The other reports go to ``set_aside``, each once and with the reason.
     """
 
     def __init__(self, spark: SparkSession, output: str, entries: DataFrame):
@@ -68,9 +69,13 @@ class CleanReadings(DeliveryJob):
             .when(F.isnull("iso3"), "no_register_entry")
         )
         enriched = add_geography(reports.where("is_new").select(*FEED.names), self.entries, "left")
-        self.readings.append(enriched.where(reason.isNull()).drop("withdrawn"), batch_id)
+        usable = enriched.where(reason.isNull()).drop("withdrawn")
         refused = enriched.where(reason.isNotNull()).select(*FEED.names, reason.alias("reason"))
-        self.set_aside.append(refused, batch_id)
+        together(
+            self.spark,
+            lambda: self.readings.append(usable, batch_id),
+            lambda: self.set_aside.append(refused.distinct(), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.readings.read()
@@ -125,10 +130,10 @@ def merge_spells(spells: DataFrame, silence_hours: int) -> DataFrame:
     """Join each station's spells that overlap or lie at most ``silence_hours`` apart."""
     in_order = Window.partitionBy("station_id").orderBy("first_received", "last_received")
     heard_until = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = F.col("first_received") - heard_until > F.make_dt_interval(hours=F.lit(silence_hours))
+    allowed = F.make_dt_interval(hours=F.lit(silence_hours))
     silence = F.lead("first_received").over(in_order) - F.col("last_received")
     return (
-        spells.withColumn("after_silence", after_silence)
+        spells.withColumn("after_silence", F.col("first_received") - heard_until > allowed)
         .withColumn("spell", F.count_if("after_silence").over(in_order))
         .groupBy("station_id", "spell")
         .agg(

@@ -129,7 +129,8 @@ def _feed(chance: random.Random, weather: list[tuple]) -> list[tuple]:
     reports = []
     for station, city, date in subjects:
         for _ in range(chance.choice([1, 1, 2, 3])):
-            delay = timedelta(hours=chance.choice([20, 36, 36, 90]), microseconds=chance.randrange(2))
+            hours, microseconds = chance.choice([20, 36, 36, 90]), chance.randrange(2)
+            delay = timedelta(hours=hours, microseconds=microseconds)
             received = max(date or datetime.min, datetime(2013, 1, 20)) + delay
             values = _reading(chance, station, city, date or received)[3:]
             reports.append((received, chance.random() < 0.15, station, city, date, *values))
@@ -163,7 +164,8 @@ def _documents() -> list[str | None]:
     misshapen = {"best_params": [], "models": [{"test": {}}], "feature_importance": {"0": {}}}
     cut_off = [whole[:-1], whole[: len(whole) // 2], f"{whole} {whole}", f"{whole}]", f"[{whole}]"]
     bare = [None, "", " ", "{}", "null", "7", "{'models': {'a': {}}}"]
-    return [whole, whole, f" {whole}\n", json.dumps(mistyped), json.dumps(misshapen), *cut_off, *bare]
+    readable = [whole, whole, f" {whole}\n", json.dumps(mistyped), json.dumps(misshapen)]
+    return [*readable, *cut_off, *bare]
 
 
 def tables() -> dict[str, list[tuple]]:

@@ -1,21 +1,13 @@
-"""Every job that has a statement in ``daypanel/plans/sql`` returns exactly that statement's rows."""
-
-from importlib import import_module
-from pkgutil import iter_modules
+"""Every job with a statement in ``daypanel/plans/sql`` returns exactly that statement's rows."""
 
 import pytest
 
-from daypanel import plans
-from daypanel.plans import sql
+from daypanel.errors import SplitError
+from daypanel.plans import catalog, sql
 from tests.support import assert_same_rows, query
 
-MODULES = [import_module(found.name) for found in iter_modules(plans.__path__, "daypanel.plans.")]
-JOBS = {
-    name: job
-    for module in MODULES
-    for name, job in vars(module).items()
-    if getattr(job, "__module__", None) == module.__name__ and sql.has_statement(name)
-}
+JOBS = {name: job for name, job in catalog.jobs().items() if sql.has_statement(name)}
+NEED_BOTH_SIDES = ("features_stage", "configured_run")
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -28,3 +20,14 @@ def test_on_awkward_rows_with_heavy_keys_and_no_broadcasts(spark, awkward_dir, a
     expected = query(awkward_dir, sql.statement(name))
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_BOTH_SIDES])
+def test_on_empty_tables(spark, empty_dir, name):
+    assert_same_rows(JOBS[name](spark, empty_dir), query(empty_dir, sql.statement(name)))
+
+
+@pytest.mark.parametrize("name", NEED_BOTH_SIDES)
+def test_a_run_on_empty_tables_says_what_is_missing(spark, empty_dir, name):
+    with pytest.raises(SplitError, match="no train and no test rows"):
+        JOBS[name](spark, empty_dir)
