@@ -14,6 +14,11 @@ def day_of(column: str = "date") -> Column:
     return F.col(column).cast("date")
 
 
+def week_number(column: str = "date") -> Column:
+    """Weeks counted from 1970, so that consecutive weeks differ by one."""
+    return F.floor(F.unix_date(day_of(column)) / 7)
+
+
 def month_number(column: str = "date") -> Column:
     """Months counted from the year 0, so that consecutive months differ by one."""
     return F.year(column) * 12 + F.month(column) - 1

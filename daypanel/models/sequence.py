@@ -35,7 +35,7 @@ HIDDEN = 16
 UNIT_DEGREES = 5.0
 
 _INPUTS = CHANNELS + HIDDEN + 1
-_N_WEIGHTS = _INPUTS * HIDDEN + HIDDEN + 1
+N_WEIGHTS = _INPUTS * HIDDEN + HIDDEN + 1
 _MINIBATCH = 128
 _FEWEST_TASK_ROWS = 5_000
 
@@ -100,7 +100,7 @@ def _descend(
             velocity = 0.9 * velocity + slope / max(1.0, np.linalg.norm(slope))
             weights -= rate * velocity
         n_rows += len(targets)
-    slots = np.arange(_N_WEIGHTS)
+    slots = np.arange(N_WEIGHTS)
     yield pa.record_batch({"slot": slots, "value": weights, "n_rows": np.full_like(slots, n_rows)})
 
 
@@ -125,7 +125,7 @@ class SequenceModel:
         shuffled = shuffled.repartition(max(1, min(cores, n_rows // _FEWEST_TASK_ROWS)), "lot")
         examples = checkpoint(shuffled.sortWithinPartitions("lot").drop("lot"))
 
-        weights = np.random.default_rng(seed).normal(0, 0.1, _N_WEIGHTS)
+        weights = np.random.default_rng(seed).normal(0, 0.1, N_WEIGHTS)
         mean = F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")
         for epoch in range(epochs):
             descend = partial(_descend, weights, rate * (1 - epoch / epochs))

@@ -1,71 +1,43 @@
 """The state of the atmosphere at each station, from a gridded reanalysis.
 
-The grid is a table with one row per ``date``, ``grid_lat`` and ``grid_lon``, its points at whole
-multiples of a step in degrees. Longitudes may run from -180 or from 0. Its values are ``FIELDS``.
+The grid is a table by ``date``, ``grid_lat`` and ``grid_lon``, its points at whole multiples of a
+step in degrees. Longitudes may run from -180 or from 0. Its values are ``FIELDS``.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.functions.nulls import all_present
+from daypanel.functions.dates import day_of
 
 # Pressure, relative humidity, and the wind's components towards the east and the north.
 FIELDS = ("pressure_hpa", "humidity_pct", "wind_east_ms", "wind_north_ms")
 
-# The corners of a grid square, as steps north and east from its south-western one.
-_CORNERS = tuple(product((0, 1), repeat=2))
-
-
-def _squares(grid: DataFrame, step: float, n_columns: int) -> DataFrame:
-    """One row per grid square and day, with each field as an array over the square's corners."""
-    row, column = (F.round(F.col(axis) / step).cast("long") for axis in ("grid_lat", "grid_lon"))
-    owners = [
-        F.struct((row - north).alias("_row"), F.pmod(column - east, n_columns).alias("_column"))
-        for north, east in _CORNERS
-    ]
-    corners = grid.where(all_present("date", "grid_lat", "grid_lon")).select(
-        F.col("date").cast("date"), *FIELDS, F.posexplode(F.array(owners)).alias("corner", "square")
-    )
-
-    def by_corner(field: str) -> Column:
-        values = (F.when(F.col("corner") == slot, F.col(field)) for slot in range(len(_CORNERS)))
-        return F.array(*map(F.avg, values)).alias(field)
 
-    return corners.groupBy("square._row", "square._column", "date").agg(*map(by_corner, FIELDS))
+def nearest_point(latitude: str, longitude: str, step: float) -> dict[str, Column]:
+    """The ``grid_row`` and ``grid_column`` of the point nearest to a position."""
+    row, column = (F.floor(F.col(axis) / step + 0.5) for axis in (latitude, longitude))
+    return {"grid_row": row, "grid_column": F.pmod(column, round(360 / step))}
 
 
-def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float = 1.0) -> DataFrame:
+def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float) -> DataFrame:
     """Add the day before's pressure, humidity and wind to rows with a position and a ``date``.
 
-    Values are interpolated bilinearly from the corners of the row's grid square that have one, and
-    are null if none has. Wind is interpolated by components; its direction is where it blows from,
-    in degrees clockwise from north. The corners are gathered on the grid's side, so each row takes
-    part in a single join, and the date in its key spreads a crowded square over many tasks.
+    They are the day's means at the nearest grid point, so the grid may be daily or finer, and null
+    where it has nothing. Wind is averaged by components; its direction is where it blows from, in
+    degrees clockwise from north. The date in the key spreads a crowded point over many tasks.
     """
-    n_columns = round(360 / step)
-    y, x = F.col("latitude") / step, F.col("longitude") / step
-    up, across = y - F.floor(y), x - F.floor(x)
-    weights = [
-        (up if north else 1 - up) * (across if east else 1 - across) for north, east in _CORNERS
-    ]
-    blended = {
-        name: F.try_divide(
-            sum(F.zeroifnull(F.col(name)[i] * weight) for i, weight in enumerate(weights)),
-            sum(F.nvl2(F.col(name)[i], weight, F.lit(0.0)) for i, weight in enumerate(weights)),
-        )
-        for name in FIELDS
-    }
-    squares = _squares(grid, step, n_columns).withColumn("date", F.date_add("date", 1))
-    located = days.withColumns({"_row": F.floor(y), "_column": F.pmod(F.floor(x), n_columns)})
-    joined = located.join(squares, ["_row", "_column", "date"], "left").withColumns(blended)
+    point = nearest_point("grid_lat", "grid_lon", step)
+    key = [*point, "date"]
+    yesterday = grid.withColumns(point | {"date": F.date_add(day_of(), 1)})
+    means = yesterday.groupBy(key).agg(*(F.avg(name).alias(name) for name in FIELDS))
+    located = days.withColumns(nearest_point("latitude", "longitude", step))
 
     speed = F.hypot("wind_east_ms", "wind_north_ms")
     origin = (F.degrees(F.atan2("wind_east_ms", "wind_north_ms")) + 180) % 360
-    return joined.select(
+    # Both sides grow with the data, so a low size estimate must not lead to a broadcast.
+    return located.join(means.hint("merge"), key, "left").select(
         *days.columns,
         F.col("pressure_hpa").alias("prev_day_pressure_hpa"),
         F.col("humidity_pct").alias("prev_day_humidity_pct"),

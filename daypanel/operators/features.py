@@ -99,6 +99,13 @@ def add_day_history(days: DataFrame, settings: HistorySettings = HistorySettings
     return _add_history(days, along_series(), settings).drop(*FILLED)
 
 
+def _complete_rows(rows: DataFrame, settings: HistorySettings, keep: Sequence[str]) -> DataFrame:
+    # A dated row with a trend has these too. Left untested, they cost nothing where unused.
+    implied = CALENDAR + (ROLLING if settings.min_periods == 1 else ())
+    complete = all_present(*(name for name in FEATURE_TABLE if name not in implied))
+    return rows.where(complete).selectExpr(*keep, *FEATURE_TABLE)
+
+
 def reading_features(
     enriched: DataFrame, settings: HistorySettings = HistorySettings(), keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -107,8 +114,7 @@ def reading_features(
     Rows that lack a value are dropped only once they have served as history for the others.
     """
     needed = enriched.select(*dict.fromkeys((*SERIES, *_ROW_ORDER, *keep)))
-    described = add_reading_history(needed, settings)
-    return described.select(*keep, *FEATURE_TABLE).where(all_present(*FEATURE_TABLE))
+    return _complete_rows(add_reading_history(needed, settings), settings, keep)
 
 
 def day_features(
@@ -120,10 +126,7 @@ def day_features(
     """
     days = add_day_history(series_days(readings), settings)
     placed = days.join(one_place_per_series(entries), list(SERIES)).withColumns(calendar_parts())
-    # A row with a trend has these too. Untested, they are not computed for a job that ignores them.
-    implied = CALENDAR + (ROLLING if settings.min_periods == 1 else ())
-    complete = all_present(*(name for name in FEATURE_TABLE if name not in implied))
-    return placed.selectExpr("station_id", *FEATURE_TABLE).where(complete)
+    return _complete_rows(placed, settings, keep=["station_id"])
 
 
 def calendar_history(minima: DataFrame, settings: HistorySettings = HistorySettings()) -> DataFrame:

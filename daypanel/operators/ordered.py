@@ -21,9 +21,8 @@ def cut_into_blocks(rows: DataFrame, heavy: HeavyKeys, order: Sequence[Column |
     The input partition breaks ties, so even a mass of identical rows is parted. Range bounds
     differ from run to run, so the blocks are saved: all later steps must see the same cut.
     """
-    n_blocks = min(sum(heavy.parts.values()), shuffle_width(rows.sparkSession))
     placed = rows.where(heavy.matches).withColumn("_origin", F.spark_partition_id())
-    ranged = placed.repartitionByRange(n_blocks, *order, "_origin")
+    ranged = placed.repartitionByRange(sum(heavy.parts.values()), *order, "_origin")
     return materialize(ranged.drop("_origin").withColumn("_block", F.spark_partition_id()))
 
 
@@ -60,6 +59,8 @@ def with_trailing(
     own = blocks.unionByName(rows.where(~heavy.matches).withColumn("_block", F.lit(0)))
     borrowed = _lead_in(blocks, keys, order, reach).withColumn("_own", F.lit(False))
     padded = own.withColumn("_own", F.lit(True)).unionByName(borrowed)
+    # Similar rows compress so well that Spark would take the blocks for small and merge them again.
+    padded = padded.repartition(shuffle_width(rows.sparkSession), *keys, "_block")
     window = Window.partitionBy(*keys, "_block").orderBy("_own", *order)
     return describe(padded, window).where("_own").drop("_block", "_own")
 

@@ -84,12 +84,12 @@ def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     def from_archive() -> DataFrame:
         return revisions.minimum_features(series_minima(tables.weather))
 
-    _, winners = together(
-        spark,
-        lambda: features.initialise(from_archive),
-        lambda: materialize(revisions.winning_reports(tables.feed)),
-    )
-    changes = materialize(revisions.feature_changes(features.read(), tables.weather, winners))
+    def from_feed() -> DataFrame:
+        winners = materialize(revisions.winning_reports(tables.feed))
+        return materialize(revisions.reported_minima(tables.weather, winners))
+
+    _, revised = together(spark, lambda: features.initialise(from_archive), from_feed)
+    changes = materialize(revisions.feature_changes(features.read(), revised))
     current = changes.where(F.col("outcome") != "removed").drop("outcome")
     features.swap(changes.select(*READING_KEY), current)
     return changes

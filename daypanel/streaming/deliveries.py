@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from daypanel.columns import GEOGRAPHY, READING, READING_KEY, TARGET
 from daypanel.concurrency import together
-from daypanel.functions.dates import day_of, month_number
+from daypanel.functions.dates import day_of, month_number, week_number
 from daypanel.functions.nulls import all_present
 from daypanel.operators.geography import add_geography
 from daypanel.sources.storage import materialize
-from daypanel.streaming.base import FEED, StreamJob, station_bucket, week_of
+from daypanel.streaming.base import FEED, StreamJob
 
 
 class DeliveryJob(StreamJob):
@@ -26,7 +26,7 @@ class DeliveryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = self.table("seen", week_of("received_at"), FEED[:2])
+        self.seen = self.table("seen", week_number("received_at"), FEED[:2])
 
     @abstractmethod
     def take(self, reports: DataFrame, batch_id: int, scratch: str) -> None:
@@ -93,7 +93,9 @@ class DeliveryCounts(DeliveryJob):
         super().__init__(spark, output)
         counts = ", ".join(f"{name} long" for name in self.COUNTS)
         self.by_station = self.table(
-            "by_station", week_of("received_day"), f"received_day date, station_id string, {counts}"
+            "by_station",
+            week_number("received_day"),
+            f"received_day date, station_id string, {counts}",
         )
         self.daily = self.table("daily", None, f"received_day date, {counts}, n_stations long")
 
@@ -158,8 +160,7 @@ class StationSpells(DeliveryJob):
         self.silence_hours = silence_hours
         self.spells = self.table(
             "spells",
-            station_bucket(),
-            "station_id string, first_received timestamp_ntz, last_received timestamp_ntz,"
+            schema="station_id string, first_received timestamp_ntz, last_received timestamp_ntz,"
             " n_reports long, silent_seconds long",
         )
 
@@ -173,10 +174,9 @@ class StationSpells(DeliveryJob):
             F.max("received_at").alias("last_received"),
             F.count("*").alias("n_reports"),
         )
-        buckets = self.spells.partitions_of(fresh)
-        known = self.spells.read(buckets).drop("silent_seconds")
+        known = self.spells.read().drop("silent_seconds")
         merged = merge_spells(known.union(pieces.drop("slot")), self.silence_hours)
-        self.spells.replace(self.spells.clustered(merged), buckets, batch_id)
+        self.spells.replace(merged, batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.spells.read()

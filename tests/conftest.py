@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, fronts
 from tests.support import AS_IF_HUGE, settings, write_tables
 
 
@@ -36,6 +36,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), n_files=3, **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def fronts_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("fronts"), **fronts.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

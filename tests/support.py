@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -12,11 +15,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from daypanel.operators.skew import BROADCAST_BYTES, HEAVY_KEY_ROWS
 from daypanel.plans.sql import expand
 from daypanel.sources.schemas import REQUIRED, declared_schema
+from daypanel.sources.storage import small_table
 
 # Settings under which a small table takes the paths meant for a huge one.
 AS_IF_HUGE = {HEAVY_KEY_ROWS: 150, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
@@ -96,3 +101,36 @@ def assert_same_rows(
 def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     """The rows as plain tuples, sorted by ``order`` or else by all columns."""
     return [tuple(row) for row in rows.orderBy(*(order or rows.columns)).collect()]
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], table: str = "daily_weather") -> DataFrame:
+    """``rows`` under the declared schema of ``table``."""
+    return small_table(spark, rows, declared_schema(table).toDDL())
+
+
+def series(
+    minima: Iterable[float | None], station: str = "001", start: datetime = datetime(2020, 1, 1)
+) -> list[tuple]:
+    """Readings on consecutive days. The mean is 2 degrees above the minimum, the maximum 5."""
+    return [
+        (station, "Town", start + timedelta(days=day), "Winter", low)
+        + ((None, None) if low is None else (low + 2, low + 5))
+        for day, low in enumerate(minima)
+    ]
+
+
+def column(rows: DataFrame, name: str, order: str = "date") -> list:
+    """The values of one column, sorted by another."""
+    return [row[name] for row in rows.orderBy(order).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of ``rows`` in their fullest partition."""
+    sizes = Counter(rows.select(F.spark_partition_id()).collect()).values()
+    return max(sizes) / sum(sizes)
