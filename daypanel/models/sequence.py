@@ -8,6 +8,7 @@ weights leave the cluster.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -37,6 +38,8 @@ UNIT_DEGREES = 5.0
 _INPUTS = CHANNELS + HIDDEN + 1
 N_WEIGHTS = _INPUTS * HIDDEN + HIDDEN + 1
 _MINIBATCH = 128
+
+# A task takes steps on at least this many rows per epoch, passing over them again if it must.
 _FEWEST_TASK_ROWS = 5_000
 
 
@@ -88,13 +91,13 @@ def gradient(weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray) ->
 
 
 def _descend(
-    start: np.ndarray, rate: float, batches: Iterator[pa.RecordBatch]
+    start: np.ndarray, rate: float, passes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """One task's share of an epoch: momentum descent over its rows, from the common weights."""
     weights, velocity, n_rows = start.copy(), np.zeros_like(start), 0
     for batch in batches:
         sequences, targets = _as_tensor(batch["sequence"]), batch["departure"].to_numpy()
-        for first in range(0, len(targets), _MINIBATCH):
+        for first in passes * list(range(0, len(targets), _MINIBATCH)):
             chosen = slice(first, first + _MINIBATCH)
             slope = gradient(weights, sequences[chosen], targets[chosen])
             velocity = 0.9 * velocity + slope / max(1.0, np.linalg.norm(slope))
@@ -127,8 +130,9 @@ class SequenceModel:
 
         weights = np.random.default_rng(seed).normal(0, 0.1, N_WEIGHTS)
         mean = F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")
+        passes = math.ceil(_FEWEST_TASK_ROWS / n_rows)
         for epoch in range(epochs):
-            descend = partial(_descend, weights, rate * (1 - epoch / epochs))
+            descend = partial(_descend, weights, rate * (1 - epoch / epochs), passes)
             moved = examples.mapInArrow(descend, "slot long, value double, n_rows long")
             averaged = sorted(moved.groupBy("slot").agg(mean).collect())
             weights = np.array([value for _, value in averaged])

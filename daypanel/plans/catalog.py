@@ -15,20 +15,20 @@ Job = Callable[..., DataFrame]
 
 
 def _is_job(function: Job) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    required = [each.name for each in parameters if each.default is each.empty]
-    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function, eval_str=True)
+    required = [name for name, each in signature.parameters.items() if each.default is each.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function of this package that needs only a session and a data folder."""
+    """Every public function of this package that makes a table from a session and a data folder."""
     modules = (import_module(m.name) for m in iter_modules(plans.__path__, f"{plans.__name__}."))
     return {
         name: function
         for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__
-        if _is_job(function)
+        if not name.startswith("_") and _is_job(function)
     }
 
 

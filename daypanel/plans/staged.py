@@ -41,6 +41,8 @@ from daypanel.sources.schemas import conform
 
 log = logging.getLogger(__name__)
 
+INPUT_TABLES = ("daily_weather", "cities", "countries")
+
 # The stages in running order, each with the stages whose output it reads.
 STAGES = {
     "ingest": (),
@@ -93,8 +95,10 @@ class ForecastRun:
         record = None if force else self._record(stage)
         reused = record is not None and (record["basis"], record["sources"]) == (basis, sources)
         if not reused:
+            # Faulty inputs must fail here, while the last output still counts as finished.
+            inputs = self._open_inputs() if stage == "ingest" else ()
             storage.write_json(self.spark, self._record_path(stage), None)
-            report = getattr(self, f"_{stage}")()
+            report = getattr(self, f"_{stage}")(*inputs)
             record = {"attempt": uuid4().hex, "basis": basis, "sources": sources, "report": report}
             storage.write_json(self.spark, self._record_path(stage), record)
         log.info("%s %s: %s", stage, "reused" if reused else "finished", record["report"])
@@ -136,22 +140,26 @@ class ForecastRun:
                 raise StageError(f"stage '{stage}' is older than stage '{source}'; run it again")
         return record
 
-    def _read_input(self, table: str, path: str) -> DataFrame:
-        if table != "daily_weather" and self.settings.data.register_format == "csv":
-            return read_register(self.spark, path, table)
-        return conform(self.spark.read.parquet(path), table)
-
-    def _ingest(self) -> dict[str, Any]:
+    def _open_inputs(self) -> list[DataFrame]:
+        """The ``INPUT_TABLES``, once they are known to hold the required columns."""
         data = self.settings.data
-        paths = dict(zip(("daily_weather", "cities", "countries"), data.input_paths))
-        inputs = side_by_side(self.spark, lambda name: self._read_input(name, paths[name]), paths)
+        paths = dict(zip(INPUT_TABLES, data.input_paths))
+
+        def read(table: str) -> DataFrame:
+            if table != "daily_weather" and data.register_format == "csv":
+                return read_register(self.spark, paths[table], table)
+            return conform(self.spark.read.parquet(paths[table]), table)
+
+        return side_by_side(self.spark, read, INPUT_TABLES)
+
+    def _ingest(self, *inputs: DataFrame) -> dict[str, Any]:
         weather, cities, countries = inputs
         entries = register_entries(cities, countries)
         capitals = capital_series(entries)
         cohort, loaded = together(
             self.spark,
-            lambda: choose_cohort(weather, capitals, data.top_n_cities),
-            lambda: count_rows(dict(zip(paths, inputs), capitals=capitals)),
+            lambda: choose_cohort(weather, capitals, self.settings.data.top_n_cities),
+            lambda: count_rows(dict(zip(INPUT_TABLES, inputs), capitals=capitals)),
         )
 
         # Rows are counted on their way to the table, which spares a second pass.

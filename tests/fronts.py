@@ -6,11 +6,13 @@ every station swings with a period of four days, which its own history gives awa
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import datetime, timedelta
 
-# Forty days in each of three train years and two test years.
-DAYS = [datetime(year, 3, 1) + timedelta(day) for year in range(2007, 2012) for day in range(40)]
+# Forty days in each of three train years and two test years. Each year starts a day later, so
+# that the calendar does not give the swing away.
+DAYS = [datetime(2007 + n, 3, 1 + n) + timedelta(day) for n in range(5) for day in range(40)]
 SWING = (4, 0, -4, 0)
 
 COUNTRIES = [
@@ -31,8 +33,11 @@ STATIONS = [
 ]
 
 
-def tables() -> dict[str, list[tuple]]:
-    """One continent has no train rows and one a single train row. A few readings are odd."""
+def tables(spell_degrees: float = 0.0) -> dict[str, list[tuple]]:
+    """One continent has no train rows and one a single train row. A few readings are odd.
+
+    With ``spell_degrees``, long warm and cold spells take each station through the others' climate.
+    """
     chance = random.Random(11)
     front = [chance.gauss(0, 1.5) for _ in DAYS]
     weather, cities = [], []
@@ -40,7 +45,8 @@ def tables() -> dict[str, list[tuple]]:
         cities.append((station, city, iso3, 0.0, 0.8 * place))
         for day in days:
             number = DAYS.index(day)
-            low = round(usual + SWING[number % 4] + front[number - place], 1)
+            spell = spell_degrees * math.sin(number / 9)
+            low = round(usual + spell + SWING[number % 4] + front[number - place], 1)
             season = "Spring" if day.day > 20 else "Winter"
             weather.append((station, city, day, season, low, low + 4, low + 9))
     weather += weather[:10]

@@ -47,7 +47,8 @@ def test_joined_vectors_equal_those_of_mllib(spark, fronts_dir, features, tmp_pa
 
 @pytest.mark.parametrize(("metric", "fold_by"), [("mae", "random"), ("r2", "time")])
 def test_tuning_equals_fitting_every_candidate_on_every_fold(features, metric, fold_by):
-    train = features.where(is_train())
+    # Splits by place tie, and only for the lone row of this station does it matter which is taken.
+    train = features.where(is_train()).where("station_id != '006'")
     settings = TuningSettings((2, 4), (2,), (0.1,), 2, fold_by, metric)
     found = tuning.cross_validate(train, settings)
 

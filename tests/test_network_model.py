@@ -119,8 +119,10 @@ def test_each_year_is_judged_by_all_earlier_years(spark, fronts_dir, table):
     assert all(row.model_mae < min(row.model_rmse, row.persistence_mae) for row in found)
 
 
-def test_a_model_of_capitals_carries_over_to_other_stations(spark, fronts_dir, table):
-    found = forecasts.noncapital_transfer(spark, fronts_dir, TREES).toPandas()
+def test_a_model_of_capitals_carries_over_to_other_stations(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **fronts.tables(spell_degrees=15))
+    table = query(data_dir, sql.statement("network_features")).to_pandas()
+    found = forecasts.noncapital_transfer(spark, data_dir, TREES).toPandas()
     fitted = table[table.station_id.isin(["001", "003"]) & (table.year < 2010)]
     assert set(found.station_id) == {"002", "004", "005", "006"}
     assert list(found.constant_prediction.unique()) == pytest.approx([fitted[TARGET].mean()])

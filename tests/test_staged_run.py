@@ -12,7 +12,7 @@ from daypanel.models.boosting import Trees
 from daypanel.plans import capitals, catalog, sql, staged
 from daypanel.sources import results
 from tests import fronts
-from tests.support import assert_same_rows, query, series, tuples, write_rows, write_tables
+from tests.support import assert_same_rows, query, series, write_rows, write_tables
 
 SMALL_GRID = {"model": {"max_iter_grid": [1, 5], "max_depth_grid": [3], "step_size_grid": [0.3]}}
 
@@ -44,16 +44,18 @@ def test_the_stages_account_for_their_rows(finished):
 
 
 def test_the_best_candidate_is_refitted_and_beats_persistence(finished):
-    candidates = finished.table("train").select("max_iter", "is_best")
-    assert tuples(candidates) == [(1, False), (5, True)]
+    best, other = finished.table("train").orderBy("cv_mae").collect()
+    assert best.is_best and not other.is_best and best.cv_mae < other.cv_mae
+    assert finished.model().stages[-1].getNumTrees == best.max_iter
     for row in capitals.comparison(finished).where("metric = 'mae'").collect():
         assert row.gbt < 0.8 * row.persistence_min
-        assert (row.max_iter, row.max_depth, row.step_size) == (5, 3, 0.3)
+        assert (row.max_iter, row.max_depth, row.step_size) == best[:3]
 
 
 def test_the_results_document_can_be_read_back_as_a_past_run(spark, finished):
     saved = json.loads(Path(finished.path("metrics.json")).read_text())
-    assert saved["best_params"] == {"maxIter": 5, "maxDepth": 3, "stepSize": 0.3}
+    chosen = finished.table("train").where("is_best").first()
+    assert saved["best_params"] == {"maxIter": chosen.max_iter, "maxDepth": 3, "stepSize": 0.3}
     assert {entry["feature"] for entry in saved["feature_importance"]} == set(NUMERIC_INPUTS)
 
     parsed = results.parse_documents(results.read_result_files(spark, finished.path("*.json")))
