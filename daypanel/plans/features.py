@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import CALENDAR, HISTORY, LAGS, READING_KEY, ROLLING, SERIES, TARGET, TREND
 from daypanel.functions.dates import calendar_parts, is_train
-from daypanel.functions.nulls import all_present
+from daypanel.functions.nulls import all_present, count_nulls
 from daypanel.operators import features
 from daypanel.operators.daily import coldest_reading_per_day, series_days, series_minima
 from daypanel.operators.geography import add_geography, register_entries
@@ -17,26 +17,27 @@ from daypanel.operators.quality import drop_missing_target
 from daypanel.operators.revisions import known_and_final_minima
 from daypanel.settings import HistorySettings
 from daypanel.sources.csv_files import hand_over
-from daypanel.sources.storage import fresh_folder, save_table
+from daypanel.sources.storage import fresh_folder, save_table, write_json
 from daypanel.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 
 def enriched_readings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish all cleaned readings with their geography as ``readings``, divided by year."""
+    """Publish all cleaned readings with their geography as ``readings``, divided by year.
+
+    ``dropped.json`` tells how many readings were left out, and why.
+    """
     output = output or fresh_folder(spark, "enriched")
     tables = Tables(spark, data_dir)
-    entries = register_entries(tables.cities, tables.countries)
-    dropped = Observation()
-    enriched = add_geography(tables.weather, entries, "left").observe(
-        dropped,
-        F.count_if(F.isnull(TARGET) & F.isnotnull("iso3")).alias("no_target"),
-        F.count_if(F.isnull("iso3")).alias("no_register_entry"),
-    )
-    kept = enriched.where(all_present(TARGET, "iso3")).withColumn("year", F.year("date"))
-    saved = save_table(kept, f"{output}/readings", "year")
-    log.info("rows dropped: %s", dropped.get)
+    cleaning, joining = Observation(), Observation()
+    cleaned = drop_missing_target(tables.weather.observe(cleaning, count_nulls(TARGET)))
+    enriched = add_geography(cleaned, register_entries(tables.cities, tables.countries), "left")
+    registered = enriched.observe(joining, count_nulls("iso3")).where(all_present("iso3"))
+    saved = save_table(registered.withColumn("year", F.year("date")), f"{output}/readings", "year")
+    dropped = {"no_target": cleaning.get[TARGET], "no_register_entry": joining.get["iso3"]}
+    write_json(spark, f"{output}/dropped.json", dropped)
+    log.info("readings dropped: %s", dropped)
     return saved
 
 
