@@ -11,19 +11,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from daypanel.operators.skew import HeavyKeys, find_heavy_keys, shuffle_width
+from daypanel.operators.skew import HeavyKeys, find_heavy_keys, shuffle_width, with_position
 from daypanel.sources.storage import materialize
 
 
 def cut_into_blocks(rows: DataFrame, heavy: HeavyKeys, order: Sequence[Column | str]) -> DataFrame:
     """The rows of heavy keys with a ``_block`` number that never falls along ``order``.
 
-    The input partition breaks ties, so even a mass of identical rows is parted. Range bounds
-    differ from run to run, so the blocks are saved: all later steps must see the same cut.
+    Even a mass of identical rows is parted. Range bounds differ from run to run, so the blocks are
+    saved: all later steps must see the same cut.
     """
-    placed = rows.where(heavy.matches).withColumn("_origin", F.spark_partition_id())
-    ranged = placed.repartitionByRange(sum(heavy.parts.values()), *order, "_origin")
-    return materialize(ranged.drop("_origin").withColumn("_block", F.spark_partition_id()))
+    placed = with_position(rows.where(heavy.matches), order)
+    ranged = placed.repartitionByRange(sum(heavy.parts.values()), *order, "_position")
+    return materialize(ranged.drop("_position").withColumn("_block", F.spark_partition_id()))
 
 
 def _lead_in(blocks: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int) -> DataFrame:

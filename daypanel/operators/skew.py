@@ -85,6 +85,16 @@ def find_heavy_keys(rows: DataFrame, key: Column) -> HeavyKeys:
     return HeavyKeys(key, {k.key: math.ceil(k.size / limit) for k in found if k.size > limit})
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Add a ``_position`` that tells even identical rows apart.
+
+    Each partition is sorted first, by ``order`` and then by all columns. A task that is run again
+    after losing its executor thus numbers the rows alike, in whatever order they reach it.
+    """
+    in_order = rows.sortWithinPartitions(*order, *rows.columns)
+    return in_order.withColumn("_position", F.monotonically_increasing_id())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` as it would lie in memory and compare with the broadcast limit."""
     row_bytes = F.lit(16 + 8 * len(table.columns)).cast("long")
@@ -101,9 +111,8 @@ def salted_join(
 ) -> DataFrame:
     """Join with the heavy keys of ``rows`` spread over many tasks: 'inner', 'left', 'semi', 'anti'.
 
-    Only the rows of ``other`` with a heavy key are repeated. The salt comes from a row's text and
-    its input partition: that also parts identical rows, and a retried task deals them alike again.
-    The keys must have the same types on both sides.
+    Rows of a heavy key are dealt in turn to its parts, and only the rows of ``other`` with such a
+    key are repeated. The keys must have the same types on both sides.
     """
     heavy = find_heavy_keys(rows, F.xxhash64(*keys))
     if not heavy:
@@ -111,9 +120,9 @@ def salted_join(
 
     parts = F.map_from_arrays(F.lit(list(heavy.parts)), F.lit(list(heavy.parts.values())))
     n_salts = F.coalesce(parts[heavy.key], F.lit(1))
-    text = [name for name, kind in rows.dtypes if kind == "string"]
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*text), n_salts) + F.spark_partition_id())
-    salted = salted.withColumn("_salt", F.col("_salt") % n_salts)
+    dealt = with_position(rows.where(heavy.matches))
+    dealt = dealt.select(*rows.columns, (F.col("_position") % n_salts).cast("int").alias("_salt"))
+    salted = rows.where(~heavy.matches).withColumn("_salt", F.lit(0)).union(dealt)
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -11,11 +11,11 @@ from tests.support import assert_same_rows, largest_share, physical_plan, settin
 pytestmark = pytest.mark.usefixtures("as_if_huge")
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
+@pytest.fixture(scope="module", params=[1, 8], ids=["one file", "eight files"])
+def rows(spark, request):
     """Half of the rows are identical, a sixth have a null key, and the rest have light keys."""
     return materialize(
-        spark.range(0, 6000, numPartitions=8).selectExpr(
+        spark.range(0, 6000, numPartitions=request.param).selectExpr(
             "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 3 > 0 THEN string(id % 101) END AS key",
             "if(id % 2 = 0, 5, id * 7 % 1000) AS value",
         )
@@ -37,6 +37,11 @@ def test_large_keys_of_equal_size_are_not_heavy(spark):
     assert not skew.find_heavy_keys(spark.range(100_000), F.col("id") % 200)
 
 
+def test_positions_do_not_depend_on_the_order_of_arrival(rows):
+    arrivals = (materialize(rows.coalesce(1).sortWithinPartitions(F.rand(n))) for n in (1, 2))
+    assert_same_rows(*(skew.with_position(each).repartition("_position") for each in arrivals))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_gives_the_rows_of_a_plain_one(rows, lookup, how):
     assert_same_rows(skew.salted_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
