@@ -39,7 +39,8 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 

@@ -44,13 +44,13 @@ WIDE_STUDY = {
 def configuration(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> dict[str, Any]:
-    """The configuration for the Parquet tables in ``data_dir``, as amended by ``sections``."""
+    """The configuration for the tables in ``data_dir``, as amended by ``sections``."""
     tables, sections = Tables(spark, data_dir), sections or {}
     data = {
         "raw_weather_path": tables.path("daily_weather"),
         "cities_path": tables.path("cities"),
         "countries_path": tables.path("countries"),
-        "register_format": "parquet",
+        "register_format": tables.file_format("cities"),
         "output_path": output or fresh_folder(spark, "forecast"),
     }
     return {**sections, "data": {**data, **sections.get("data", {})}}
@@ -109,6 +109,20 @@ def describe_stages(
     return reduce(DataFrame.union, lines)
 
 
+def forecast_full_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
+) -> DataFrame:
+    """Run all stages, from the raw files to a tuned model's scores beside the naive forecasts."""
+    return comparison(_run_to("all", spark, data_dir, output, sections))
+
+
+def ingest_stage(
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
+) -> DataFrame:
+    """The cleaned readings of the ten capital series with most records, with their geography."""
+    return _run_to("ingest", spark, data_dir, output, sections).table("ingest")
+
+
 def features_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cohort's model table, one row per reading, marked as train or test."""
     return _run_to("features", spark, data_dir, output, None).table("features")

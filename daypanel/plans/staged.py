@@ -35,13 +35,12 @@ from daypanel.operators.quality import count_rows, drop_missing_target
 from daypanel.operators.split import check_split
 from daypanel.settings import Settings, parse_settings
 from daypanel.sources import storage
-from daypanel.sources.csv_files import read_register
 from daypanel.sources.results import results_document
-from daypanel.sources.schemas import conform
+from daypanel.sources.tables import REGISTERS, read_table, require_inputs
 
 log = logging.getLogger(__name__)
 
-INPUT_TABLES = ("daily_weather", "cities", "countries")
+INPUT_TABLES = ("daily_weather", *REGISTERS)
 
 # The stages in running order, each with the stages whose output it reads.
 STAGES = {
@@ -109,9 +108,7 @@ class ForecastRun:
         """All that a stage's output depends on, other than earlier stages."""
         data = self.settings.data
         if stage == "ingest":
-            absent = [path for path in data.input_paths if not storage.exists(self.spark, path)]
-            if absent:
-                raise SettingsError(f"no input at {', '.join(absent)}")
+            require_inputs(self.spark, *data.input_paths)
             files = storage.files_digest(self.spark, list(data.input_paths))
             return asdict(data) | {"output_path": None, "files": files}
         if stage == "features":
@@ -146,9 +143,8 @@ class ForecastRun:
         paths = dict(zip(INPUT_TABLES, data.input_paths))
 
         def read(table: str) -> DataFrame:
-            if table != "daily_weather" and data.register_format == "csv":
-                return read_register(self.spark, paths[table], table)
-            return conform(self.spark.read.parquet(paths[table]), table)
+            file_format = data.register_format if table in REGISTERS else "parquet"
+            return read_table(self.spark, paths[table], table, file_format)
 
         return side_by_side(self.spark, read, INPUT_TABLES)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,6 +62,26 @@ def hand_over(rows: DataFrame, folder: str) -> DataFrame:
     return reloaded
 
 
+def _as_text(spark: SparkSession, path: str) -> DataFrame:
+    names = (*_reader(spark).csv(path).columns, _MALFORMED)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return _reader(spark).csv(path, schema=schema, columnNameOfCorruptRecord=_MALFORMED)
+
+
+def _typed_columns(text: DataFrame, table: str) -> dict[str, Column]:
+    return {
+        name: F.col(name).try_cast(kind)
+        for name, kind in REQUIRED[table].items()
+        if name in text.columns and kind != T.StringType()
+    }
+
+
+def read_unchecked(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """All columns that the header names, those of ``table`` under their declared types."""
+    text = _as_text(spark, path)
+    return text.withColumns(_typed_columns(text, table)).drop(_MALFORMED)
+
+
 def read_register(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the hand-kept register ``table`` from a CSV file or folder.
 
@@ -69,14 +89,8 @@ def read_register(spark: SparkSession, path: str, table: str) -> DataFrame:
     zeros. Raises if a required column is absent or holds a value that is not of its type, or if a
     record has the wrong number of fields, as after an unclosed quote.
     """
-    header = _reader(spark).csv(path).columns
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in (*header, _MALFORMED)])
-    text = _reader(spark).csv(path, schema=as_text, columnNameOfCorruptRecord=_MALFORMED)
-    typed = {
-        name: F.col(name).try_cast(kind)
-        for name, kind in REQUIRED[table].items()
-        if name in header and kind != T.StringType()
-    }
+    text = _as_text(spark, path)
+    typed = _typed_columns(text, table)
     register = conform(text.withColumns(typed), table)
 
     faults = {"a record is malformed": F.col(_MALFORMED)} | {

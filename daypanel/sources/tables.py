@@ -1,4 +1,7 @@
-"""The input tables, kept as ``<name>.parquet`` files or folders under one data folder."""
+"""The input tables, kept as ``<name>.parquet`` files or folders under one data folder.
+
+The two hand-kept registers may instead both be there as ``<name>.csv``.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,26 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daypanel.errors import SettingsError
+from daypanel.sources import csv_files
 from daypanel.sources.schemas import conform
+from daypanel.sources.storage import exists
+
+REGISTERS = ("cities", "countries")
+
+
+def require_inputs(spark: SparkSession, *paths: str) -> None:
+    """Raise unless there is something at each of ``paths``."""
+    if absent := [path for path in paths if not exists(spark, path)]:
+        raise SettingsError(f"no input at {', '.join(absent)}")
+
+
+def read_table(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
+    """The required columns of ``table`` from 'csv' or 'parquet' files. Raises if any is faulty."""
+    require_inputs(spark, path)
+    if file_format == "csv":
+        return csv_files.read_register(spark, path, table)
+    return conform(spark.read.parquet(path), table)
 
 
 class Tables:
@@ -16,15 +38,23 @@ class Tables:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
+    def file_format(self, table: str) -> str:
+        """'csv' or 'parquet'."""
+        is_csv = table in REGISTERS and exists(self.spark, f"{self.data_dir}/cities.csv")
+        return "csv" if is_csv else "parquet"
+
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        """The file or folder that holds the table."""
+        return f"{self.data_dir}/{table}.{self.file_format(table)}"
 
     def unchecked(self, table: str) -> DataFrame:
         """The table as stored."""
+        if self.file_format(table) == "csv":
+            return csv_files.read_unchecked(self.spark, self.path(table), table)
         return self.spark.read.parquet(self.path(table))
 
     def _checked(self, table: str) -> DataFrame:
-        return conform(self.unchecked(table), table)
+        return read_table(self.spark, self.path(table), table, self.file_format(table))
 
     @cached_property
     def weather(self) -> DataFrame:

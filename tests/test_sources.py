@@ -6,11 +6,13 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from daypanel.errors import SchemaError
+from daypanel.errors import SchemaError, SettingsError
 from daypanel.operators.quality import null_counts
+from daypanel.plans import audits, capitals
 from daypanel.plans.features import enriched_readings
 from daypanel.sources import csv_files, schemas, storage
-from tests.support import assert_same_rows, frame, series, tuples
+from daypanel.sources.tables import REGISTERS, Tables
+from tests.support import assert_same_rows, frame, query, series, tuples
 
 HEADER = "station_id,city_name,iso3,latitude,longitude"
 
@@ -111,3 +113,14 @@ def test_published_readings_lie_by_year_and_account_for_the_rest(spark, awkward_
     dropped = storage.read_json(spark, f"{tmp_path}/dropped.json")
     assert [dropped] == query(awkward_dir, expected).to_pylist()
     assert (tmp_path / "readings" / "year=2009").is_dir()
+
+
+def test_jobs_find_registers_that_are_kept_as_csv(spark, awkward_dir, tmp_path):
+    given = Tables(spark, awkward_dir)
+    given.weather.write.parquet(f"{tmp_path}/daily_weather.parquet")
+    with pytest.raises(SettingsError, match="no input at .*cities"):
+        audits.join_loss_report(spark, str(tmp_path))
+    for name in REGISTERS:
+        csv_files.write_csv(given.unchecked(name), f"{tmp_path}/{name}.csv")
+    for job in (audits.raw_schema_report, audits.join_loss_report, capitals.ingest_stage):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, awkward_dir))
