@@ -20,8 +20,6 @@ NAIVE_FORECASTS = {
     "Rolling_7d_mean": SHORT_MEAN,
 }
 
-SMOOTHING_ALPHAS = tuple(tenths / 10 for tenths in range(1, 11))
-
 
 def stack_forecasts(rows: DataFrame, forecasts: Mapping[str, str] = NAIVE_FORECASTS) -> DataFrame:
     """Repeat each row for every forecast, adding its name as ``model`` and its ``prediction``."""
@@ -160,60 +158,6 @@ def extend_rolling_mean(minima: DataFrame, horizon: int = 7, width: int = 7) ->
     )
 
 
-def _smooth(values: Column, level: Column, alpha: Column) -> Column:
-    """Walk ``values`` from a starting level; return the final level and the summed misses."""
-
-    def state(level: Column, missed: Column) -> Column:
-        return F.struct(level.alias("level"), missed.alias("missed"))
-
-    def step(before: Column, value: Column) -> Column:
-        moved = alpha * value + (1 - alpha) * before.level
-        return state(moved, before.missed + F.abs(value - before.level))
-
-    return F.aggregate(values, state(level, F.lit(0.0)), step)
-
-
-def tune_smoothing(
-    minima: DataFrame, alphas: Sequence[float] = SMOOTHING_ALPHAS, split_year: int = SPLIT_YEAR
-) -> DataFrame:
-    """Choose each series' exponential smoothing factor on train days and score it on test days.
-
-    Smoothing is a recurrence, so it folds over an array of the series' daily minima, whose length
-    the calendar bounds. Test days are walked only with the chosen factor.
-    """
-    series = minima.groupBy(*SERIES).agg(
-        F.sort_array(F.collect_list(F.struct("date", TARGET)))[TARGET].alias("values"),
-        (F.count_if(is_train(split_year)) - 1).alias("n_train"),
-        F.count_if(~is_train(split_year)).alias("n_test"),
-    )
-    n_train, n_test = F.col("n_train").cast("int"), F.col("n_test").cast("int")
-    trials = F.transform(
-        F.lit(sorted(alphas)),
-        lambda alpha: _smooth(F.slice("values", 2, n_train), F.col("values")[0], alpha).withField(
-            "alpha", alpha
-        ),
-    )
-    lowest = F.array_min("trials.missed")
-    best = F.filter("trials", lambda trial: (trial.missed - lowest) / n_train <= scores.TIE)[0]
-    test_values = F.slice("values", n_train + 2, n_test)
-    tested = _smooth(test_values, F.col("best.level"), F.col("best.alpha"))
-    return (
-        series.where(n_train > 0)
-        .withColumn("trials", trials)
-        .withColumn("best", best)
-        .withColumn("tested", tested)
-        .select(
-            *SERIES,
-            "best.alpha",
-            "n_train",
-            "n_test",
-            (F.col("best.missed") / n_train).alias("train_mae"),
-            F.try_divide("tested.missed", n_test).alias("test_mae"),
-            F.col("tested.level").alias("next_prediction"),
-        )
-    )
-
-
 def fit_lines(
     features: DataFrame,
     predictor: str = PREVIOUS_AVG,

@@ -131,24 +131,23 @@ def day_features(
 
 def calendar_history(minima: DataFrame, settings: HistorySettings = HistorySettings()) -> DataFrame:
     """History counted in calendar days, so that a gap shows as a null or as a low count."""
-
-    def days_before(first: int, last: int) -> WindowSpec:
-        return _along_calendar().rangeBetween(-first, -last)
-
-    def minimum(days_ago: int) -> Column:
-        return F.min(TARGET).over(days_before(days_ago, days_ago))
-
-    frames = [days_before(width, 1) for width in settings.widths]
-    return minima.withColumn("day_number", F.unix_date("date")).select(
+    calendar = _along_calendar()
+    counts = ("n_days_7", "n_days_30")
+    framed = {
+        name: F.sum(TARGET).over(calendar.rangeBetween(-days_ago, -days_ago))
+        for name, days_ago in ((PREVIOUS_MIN, settings.lag_days), ("earlier", settings.trend_lag))
+    }
+    for mean, count, width in zip(ROLLING, counts, settings.widths):
+        frame = calendar.rangeBetween(-width, -1)
+        framed |= {f"{mean}_sum": F.sum(TARGET).over(frame), count: F.count("*").over(frame)}
+    days = minima.withColumn("day_number", F.unix_date("date")).withColumns(framed)
+    return days.select(
         *READING_KEY,
         TARGET,
-        minimum(settings.lag_days).alias(PREVIOUS_MIN),
-        *(F.avg(TARGET).over(frame).alias(name) for name, frame in zip(ROLLING, frames)),
-        (minimum(settings.lag_days) - minimum(settings.trend_lag)).alias(TREND),
-        *(
-            F.count(TARGET).over(frame).cast("int").alias(name)
-            for name, frame in zip(("n_days_7", "n_days_30"), frames)
-        ),
+        PREVIOUS_MIN,
+        *(F.try_divide(f"{mean}_sum", count).alias(mean) for mean, count in zip(ROLLING, counts)),
+        (F.col(PREVIOUS_MIN) - F.col("earlier")).alias(TREND),
+        *(F.col(count).cast("int") for count in counts),
     )
 
 

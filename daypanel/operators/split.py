@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -97,9 +97,9 @@ def split_report(readings: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame
     return per_series.agg(F.array(summaries).alias("sides")).select(F.inline("sides"))
 
 
-def with_random_fold(rows: DataFrame, n_folds: int, seed: int) -> DataFrame:
-    """Add a ``fold`` drawn from a hash of the row, so that reruns and copies of a row agree."""
-    lot = F.xxhash64(F.lit(seed), *rows.columns)
+def with_random_fold(rows: DataFrame, n_folds: int, seed: int, by: Sequence[str] = ()) -> DataFrame:
+    """Add a ``fold`` drawn from a hash of the columns ``by``, or of all. Reruns draw the same."""
+    lot = F.xxhash64(F.lit(seed), *(by or rows.columns))
     return rows.withColumn("fold", F.pmod(lot, n_folds).cast("int"))
 
 

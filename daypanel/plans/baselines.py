@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daypanel.columns import READING_KEY, SERIES, TARGET
 from daypanel.functions import scores
 from daypanel.functions.dates import is_train, side
-from daypanel.operators import baselines, verification
+from daypanel.operators import baselines, smoothing, verification
 from daypanel.operators.daily import series_minima
 from daypanel.plans.features import network_features
 from daypanel.sources.tables import Tables
@@ -71,7 +71,7 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential smoothing tuned for each series: a stronger yardstick than persistence."""
-    return baselines.tune_smoothing(series_minima(Tables(spark, data_dir).weather))
+    return smoothing.tune_smoothing(series_minima(Tables(spark, data_dir).weather))
 
 
 def per_station_regression(spark: SparkSession, data_dir: str) -> DataFrame:

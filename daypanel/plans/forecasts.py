@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from daypanel.columns import PREVIOUS_MIN, READING_KEY, SERIES, SHORT_MEAN, TARGET
 from daypanel.functions.dates import is_train, side
 from daypanel.models import experiments
-from daypanel.models.boosting import Trees
+from daypanel.models.boosting import SEED, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.models.vectors import VectorLayout, index_labels
 from daypanel.operators.cohort import capital_series
 from daypanel.operators.geography import register_entries
-from daypanel.operators.split import split_by_year
+from daypanel.operators.split import split_by_year, with_random_fold, with_time_fold
 from daypanel.plans.features import network_features, next_day_features, train_features
+from daypanel.plans.spatial import station_networks
 from daypanel.sources.storage import fresh_folder, materialize, save_table
 from daypanel.sources.tables import Tables
 from daypanel.sources.versioned import VersionedTable
@@ -83,10 +84,24 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, trees: Trees = Tr
 
 
 def time_blocked_validation(
-    spark: SparkSession, data_dir: str, trees: Trees = Trees()
+    spark: SparkSession, data_dir: str, trees: Trees = Trees(), n_folds: int = 3
 ) -> DataFrame:
-    """Cross-validation on three blocks of time; random folds flatter a model of daily weather."""
-    return experiments.validate_on_time_blocks(materialize(train_features(spark, data_dir)), trees)
+    """Cross-validation on blocks of time, since random folds flatter a model of daily weather."""
+    train = materialize(train_features(spark, data_dir))
+    return experiments.hold_out_folds(with_time_fold(train, n_folds), trees)
+
+
+def network_holdout_validation(
+    spark: SparkSession, data_dir: str, trees: Trees = Trees(), n_folds: int = 3
+) -> DataFrame:
+    """Cross-validation on whole station networks: the error to expect at a new place.
+
+    A station is held out together with its near twins, which would otherwise stand in for it.
+    """
+    networks = station_networks(spark, data_dir)
+    folds = with_random_fold(networks, n_folds, SEED, ["network_id"]).select("station_id", "fold")
+    train = train_features(spark, data_dir).join(materialize(folds), "station_id")
+    return experiments.hold_out_folds(materialize(train), trees).drop("first_date", "last_date")
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:

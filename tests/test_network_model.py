@@ -111,6 +111,22 @@ def test_each_block_of_time_is_judged_by_the_other_two(spark, fronts_dir, table)
         assert row.model_mae < row.persistence_mae == pytest.approx(mae(own, PREVIOUS_MIN))
 
 
+def test_twin_stations_are_held_out_together(spark, tmp_path):
+    tables = fronts.tables(spell_degrees=15)
+    single = write_tables(tmp_path / "single", **tables)
+    for name in ("daily_weather", "cities"):
+        tables[name] += [(f"{station} twin", *rest) for station, *rest in tables[name]]
+    twinned = write_tables(tmp_path / "twinned", **tables)
+
+    before, after = (
+        forecasts.network_holdout_validation(spark, folder, TREES, n_folds=2).toPandas()
+        for folder in (single, twinned)
+    )
+    assert list(after.n_rows) == list(2 * before.n_rows)
+    assert list(after.persistence_mae) == pytest.approx(before.persistence_mae)
+    assert (after.model_mae < after.constant_mae).all()
+
+
 def test_each_year_is_judged_by_all_earlier_years(spark, fronts_dir, table):
     found = forecasts.walk_forward_backtest(spark, fronts_dir, TREES).collect()
     assert [row[:3] for row in found] == [
