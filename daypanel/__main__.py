@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -34,6 +35,10 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:<28} {catalog.purpose(job)}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(catalog.jobs()[options.job]))
+
+
 def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
     folders = {"output": options.output} if catalog.saves_tables(job) else {}
@@ -56,8 +61,12 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="say what each job does").set_defaults(command=_list)
 
-    job = commands.add_parser("run", help="run one job and show its first rows")
-    job.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from 'list'")
+    named = argparse.ArgumentParser(add_help=False)
+    named.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="a name from 'list'")
+    describe = commands.add_parser("describe", parents=[named], help="say more about one job")
+    describe.set_defaults(command=_describe)
+
+    job = commands.add_parser("run", parents=[named], help="run one job and show its first rows")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="a folder for the job's tables and its whole result")
     job.set_defaults(command=_run)

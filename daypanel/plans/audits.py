@@ -22,13 +22,21 @@ log = logging.getLogger(__name__)
 
 
 def raw_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the archive and both registers with the columns and types that the jobs need."""
+    """Compare the archive and both registers with the columns and types that the jobs need.
+
+    Run it on a new delivery before anything costly. Each required or present column gets a row,
+    with the status 'ok', 'missing', 'mistyped' or 'extra'. Nothing is raised.
+    """
     tables = Tables(spark, data_dir)
     return schema_report({n: tables.unchecked(n) for n in ("daily_weather", "cities", "countries")})
 
 
 def reading_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort the readings into the tables ``clean`` and ``quarantine``, and return the latter."""
+    """Sort the readings into the tables ``clean`` and ``quarantine``, and return the latter.
+
+    Every reading lands in exactly one of them. ``reasons`` names all rules that a reading breaks: a
+    missing name, date or target, impossible or disordered temperatures, an unknown season.
+    """
     output = output or fresh_folder(spark, "validation")
     checked = quality.with_faults(Tables(spark, data_dir).weather)
     sound = F.col("reasons") == ""
@@ -41,19 +49,31 @@ def reading_validation(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls in each column of the archive: as loaded, with geography, and after cleaning."""
+    """Nulls in each column of the archive: as loaded, with geography, and after cleaning.
+
+    A null in any model input costs the whole row later on, so this shows where training rows will
+    be lost. There is one row per stage and column, even for empty tables.
+    """
     tables = Tables(spark, data_dir)
     return quality.nulls_by_stage(tables.weather, register_entries(tables.cities, tables.countries))
 
 
 def row_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where rows are lost and gained on the way from the archive to the cohort's two sides."""
+    """Where rows are lost and gained on the way from the archive to the cohort's two sides.
+
+    Ten rows, one per step of the ingest and features stages, each with the rows and series that are
+    left. A count that rises points to repeated register keys.
+    """
     tables = Tables(spark, data_dir)
     return quality.cohort_funnel(tables.weather, tables.cities, tables.countries)
 
 
 def register_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that a register repeats. Each one multiplies readings when geography is added."""
+    """The keys that a register repeats. Each one multiplies readings when geography is added.
+
+    ``n_versions`` is 1 where the rows merely repeat each other, and more where they disagree about
+    what they add. Sound registers give no rows.
+    """
     tables = Tables(spark, data_dir)
     stations = quality.repeated_keys(tables.cities, SERIES, ["latitude", "longitude", "iso3"])
     nations = quality.repeated_keys(tables.countries, ["iso3"], ["region", "continent"])
@@ -66,57 +86,96 @@ def register_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether adding geography keeps, drops or multiplies each series, and why."""
+    """Whether adding geography keeps, drops or multiplies each series, and why.
+
+    One row per series of the archive, with its rows before and after the join. ``status`` tells
+    which register to mend.
+    """
     tables = Tables(spark, data_dir)
     return quality.join_outcomes(tables.weather, tables.cities, tables.countries)
 
 
 def capital_record_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All capital series by number of records, as a guide to the size of the cohort."""
+    """All capital series by number of records, as a guide to the size of the cohort.
+
+    Records are counted before cleaning, just as when the cohort is chosen; ``n_with_target`` shows
+    how many of them can be used. Capitals without readings come last.
+    """
     tables = Tables(spark, data_dir)
     capitals = cohort.capital_series(register_entries(tables.cities, tables.countries))
     return cohort.rank_by_records(tables.weather, capitals)
 
 
 def top_stations_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's ten series with most records: a cohort that reaches beyond capitals."""
+    """Each country's ten series with most records: a cohort that reaches beyond capitals.
+
+    ``share`` is a series' part of all readings registered to its country. Ties go to the lower key.
+    """
     tables = Tables(spark, data_dir)
     return cohort.top_per_country(tables.weather, register_entries(tables.cities, tables.countries))
 
 
 def capitals_without_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capitals that no cohort can include, and the stations missed only by their spelling."""
+    """The capitals that no cohort can include, and the stations missed only by their spelling.
+
+    Names must match exactly, so a stray blank or another Unicode form drops a capital without
+    notice. ``near_station_id`` names a station that would match but for that.
+    """
     tables = Tables(spark, data_dir)
     return cohort.unmatched_capitals(tables.cities, tables.countries)
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long and how complete each series is, on both sides of the split."""
+    """How long and how complete each series is, on both sides of the split.
+
+    One row per series with a usable day. ``coverage`` is the share of days with a minimum between
+    its first and its last, and ``longest_run`` its longest stretch without a hole.
+    """
     return continuity.coverage(series_minima(Tables(spark, data_dir).weather))
 
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holes in each series, after which the previous row is not the previous day."""
+    """The holes in each series, after which the previous row is not the previous day.
+
+    One row per hole, with its first and last missing day and the minima on either side. A large
+    step between those two passes straight into the lag features.
+    """
     return continuity.gaps(series_minima(Tables(spark, data_dir).weather))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of a week or more in which a series repeats one minimum, as a stuck sensor does."""
+    """The runs of a week or more in which a series repeats one minimum, as a stuck sensor does.
+
+    One row per run, with its first and last day and the value. Persistence is perfect on such days,
+    so they make every baseline look better than it is.
+    """
     return anomalies.stuck_runs(series_minima(Tables(spark, data_dir).weather))
 
 
 def climate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minima that do not fit their series' month, such as those given in Fahrenheit."""
+    """The minima that do not fit their series' month, such as those given in Fahrenheit.
+
+    Range checks pass these values, yet under squared error a few of them can steer a model. One row
+    per suspect day, with the month's median and the likely cause.
+    """
     return anomalies.climate_outliers(series_minima(Tables(spark, data_dir).weather))
 
 
 def leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often history counted by rows would come from the same day, or be older than a day."""
+    """How often history counted by rows would come from the same day, or be older than a day.
+
+    One row per series. Where ``n_same_day`` is high, the cohort's features have seen the day that
+    they forecast and its scores flatter; the network's model table has no such rows.
+    """
     return continuity.lag_ages(series_minima(Tables(spark, data_dir).weather))
 
 
 def causality_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on all data that the daily features cannot see the future, by disturbing the future."""
+    """Show on all data that the daily features cannot see the future, by disturbing the future.
+
+    Features are built twice, once with all temperatures from 2010 on raised by 100 degrees. For
+    each feature and period, ``n_changed`` counts the rows that moved: none may before 2010.
+    """
     tables = Tables(spark, data_dir)
     entries = register_entries(tables.cities, tables.countries)
     return continuity.look_ahead_check(tables.weather, lambda rows: day_features(rows, entries))
@@ -125,7 +184,11 @@ def causality_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_split(
     spark: SparkSession, data_dir: str, output: str | None = None, split_year: int = SPLIT_YEAR
 ) -> DataFrame:
-    """Save the cleaned archive as the tables ``train`` and ``test``, and describe them."""
+    """Save the cleaned archive as the tables ``train`` and ``test``, and describe them.
+
+    Returns three rows, for 'train', 'test' and the 'undated' readings that belong to neither.
+    Overlapping sides raise; an empty side is logged as a warning.
+    """
     output = output or fresh_folder(spark, "split")
     cleaned = quality.drop_missing_target(Tables(spark, data_dir).weather)
     train, test = split.split_by_year(cleaned, split_year)

@@ -12,7 +12,11 @@ from daypanel.sources.tables import Tables
 
 
 def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three naive forecasts and their errors for every series and day."""
+    """The three naive forecasts and their errors for every series and day.
+
+    They repeat the previous minimum, the previous mean, or the mean of the last seven minima. All
+    three cover the same days, and ``error`` is positive where one was too warm.
+    """
     return baselines.stack_forecasts(network_features(spark, data_dir)).select(
         *READING_KEY,
         "model",
@@ -24,56 +28,95 @@ def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores of the naive forecasts on the train and the test side."""
+    """The scores of the naive forecasts on the train and the test side.
+
+    MAE, RMSE and R² over all rows of the network. A model is worth its cost only if it beats these.
+    """
     rows = network_features(spark, data_dir).withColumn("side", side())
     scored = baselines.score_forecasts(rows, ["side"])
     return scored.select("model", "side", "n_rows", *scores.METRICS)
 
 
 def baseline_metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test scores of the naive forecasts in each series, with the winners marked."""
+    """The test scores of the naive forecasts in each series, with the winners marked.
+
+    The best simple forecast differs between steady and changeable climates. One row per series and
+    forecast; tied forecasts all win.
+    """
     test = network_features(spark, data_dir).where(~is_train())
     return baselines.mark_best(baselines.score_forecasts(test, SERIES), SERIES)
 
 
 def baseline_error_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test errors of the naive forecasts by continent, region and season, with subtotals."""
+    """The test errors of the naive forecasts by continent, region and season, with subtotals.
+
+    ``depth`` runs from 0 for the whole network to 3 for one season in one region, and columns below
+    that depth are null. Subtotals weigh every row alike.
+    """
     test = network_features(spark, data_dir).where(~is_train())
     return baselines.error_rollup(test, ["continent", "region", "season"])
 
 
 def rolling_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling means of 1 to 30 days tried as forecasts, to choose the window's width."""
+    """Rolling means of 1 to 30 days tried as forecasts, to choose the window's width.
+
+    One row per width and side, all scored on the same days. Only the train side decides which width
+    ``is_chosen``.
+    """
     return baselines.sweep_widths(series_minima(Tables(spark, data_dir).weather))
 
 
 def climatology_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a series' usual value for the month forecasts better than persistence."""
+    """Whether a series' usual value for the month forecasts better than persistence.
+
+    Usual values are learned from the train days alone. One row per series, scored on the test days
+    whose month has one.
+    """
     return baselines.score_climatology(series_minima(Tables(spark, data_dir).weather))
 
 
 def lead_time_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days ahead persistence still forecasts better than the usual value for the month."""
+    """How many days ahead persistence still forecasts better than the usual value for the month.
+
+    One row per lead time, with both errors over the same test days. Where ``skill`` falls below 0,
+    the latest reading has stopped being the better guide.
+    """
     return verification.errors_by_lead(series_minima(Tables(spark, data_dir).weather))
 
 
 def frost_warning_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits, misses and false alarms of the naive forecasts as frost warnings, by continent."""
+    """Hits, misses and false alarms of the naive forecasts as frost warnings, by continent.
+
+    Many users of a minimum only ask whether it will freeze, which a mean error does not answer. One
+    row per forecast and continent, over the test days.
+    """
     test = network_features(spark, data_dir).where(~is_train())
     return verification.frost_skill(test, ["continent"])
 
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rolling-mean forecast of every series, carried a week ahead."""
+    """The rolling-mean forecast of every series, carried a week ahead.
+
+    Seven rows per series, from the day after its latest reading. Each forecast serves as history
+    for the next.
+    """
     last_week = series_minima(Tables(spark, data_dir).weather, n_latest=7)
     return baselines.extend_rolling_mean(last_week, horizon=7, width=7)
 
 
 def smoothing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exponential smoothing tuned for each series: a stronger yardstick than persistence."""
+    """Exponential smoothing tuned for each series: a stronger yardstick than persistence.
+
+    One row per series with two train days or more: the chosen factor ``alpha``, its errors on both
+    sides, and the forecast for the next day.
+    """
     return smoothing.tune_smoothing(series_minima(Tables(spark, data_dir).weather))
 
 
 def per_station_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A straight line on yesterday's mean temperature for each series, scored on its test days."""
+    """A straight line on yesterday's mean temperature for each series, scored on its test days.
+
+    The trees lean mostly on that one feature, so this shows how much of their gain two numbers per
+    station give. Series with under 30 train days or a constant predictor are left out.
+    """
     return baselines.fit_lines(network_features(spark, data_dir))

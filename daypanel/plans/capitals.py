@@ -112,40 +112,64 @@ def describe_stages(
 def forecast_full_run(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """Run all stages, from the raw files to a tuned model's scores beside the naive forecasts."""
+    """Run all stages, from the raw files to a tuned model's scores beside the naive forecasts.
+
+    Returns one row per side and metric. The stages' tables, the model and ``metrics.json`` are
+    saved under ``output``; ``sections`` overrides settings, by section of the configuration.
+    """
     return comparison(_run_to("all", spark, data_dir, output, sections))
 
 
 def ingest_stage(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """The cleaned readings of the ten capital series with most records, with their geography."""
+    """The cleaned readings of the ten capital series with most records, with their geography.
+
+    Readings without a minimum are dropped, and nothing else is changed. A series that the registers
+    list twice gets each of its readings twice.
+    """
     return _run_to("ingest", spark, data_dir, output, sections).table("ingest")
 
 
 def features_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The cohort's model table, one row per reading, marked as train or test."""
+    """The cohort's model table, one row per reading, marked as train or test.
+
+    History counts back by rows within a series. Rows with any null are then dropped, and so at
+    least the first two of each series. The ingest stage runs first unless it has finished before.
+    """
     return _run_to("features", spark, data_dir, output, None).table("features")
 
 
 def configured_run(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections = WIDE_STUDY
 ) -> DataFrame:
-    """The cohort's model table under other settings than the defaults."""
+    """The cohort's model table under other settings than the defaults.
+
+    ``sections`` holds the settings that differ. Column names stay the same whatever the lags and
+    widths, so later stages need no change.
+    """
     return _run_to("features", spark, data_dir, output, sections).table("features")
 
 
 def train_stage(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """Tune, refit and save the cohort's model; return each candidate's cross-validated error."""
+    """Tune, refit and save the cohort's model; return each candidate's cross-validated error.
+
+    By default twelve candidates are tried on three folds of the train rows. ``persistence_mae``
+    stands beside them as the yardstick.
+    """
     return _run_to("train", spark, data_dir, output, sections).table("train")
 
 
 def evaluate_stage(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
 ) -> DataFrame:
-    """Save a model of the given size, reload it and score every row beside the naive forecasts."""
+    """Save a model of the given size, reload it and score every row beside the naive forecasts.
+
+    Also writes ``metrics.json``. To evaluate a model that was tuned before, run the evaluate stage
+    of :func:`daypanel.plans.staged.run` on that run's folder instead.
+    """
     only_candidate = {f"{name}_grid": [value] for name, value in trees._asdict().items()}
     return _run_to("evaluate", spark, data_dir, output, {"model": only_candidate}).table("evaluate")
 
@@ -153,13 +177,21 @@ def evaluate_stage(
 def model_gain_significance(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
 ) -> DataFrame:
-    """Whether the cohort model's gain over each naive forecast on test days is beyond chance."""
+    """Whether the cohort model's gain over each naive forecast on test days is beyond chance.
+
+    A gain of a few percent can be the luck of a few weeks. One row per naive forecast, with the
+    mean daily gain in degrees and its standard error.
+    """
     test = evaluate_stage(spark, data_dir, output, trees).where(F.col("side") == TEST)
     return gain_significance(test, "prediction", NAIVE_COLUMNS)
 
 
 def feature_importance(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """What the cohort's model relies on: the importance of each number and of each label."""
+    """What the cohort's model relies on: the importance of each number and of each label.
+
+    One row per slot of the model's vector; the importances sum to 1. The numbers are also ranked
+    among themselves.
+    """
     train = features_stage(spark, data_dir).where(F.col("side") == TRAIN)
     return one_hot.importance_table(spark, one_hot.fit_one_hot_model(train, trees))
 
@@ -167,7 +199,11 @@ def feature_importance(spark: SparkSession, data_dir: str, trees: Trees = Trees(
 def csv_handoff_run(
     spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """Hand the model table over as CSV, then tune and score from the reloaded rows alone."""
+    """Hand the model table over as CSV, then tune and score from the reloaded rows alone.
+
+    For teams that pass features on as files. Returns each side's extent and scores. The CSV folder,
+    the candidates and the importances are saved under ``handoff``.
+    """
     forecast = _run_to("features", spark, data_dir, output, sections)
     features = forecast.table("features").drop("side")
     if gaps := null_counts(features).where("n_null > 0").collect():

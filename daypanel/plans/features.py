@@ -42,21 +42,32 @@ def enriched_readings(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with one reading per series and day, so that earlier rows are earlier days."""
+    """The archive with one reading per series and day, so that earlier rows are earlier days.
+
+    The coldest reading stands for its day. ``n_readings`` and ``conflicting`` show where there was
+    a choice to make.
+    """
     return coldest_reading_per_day(Tables(spark, data_dir).weather)
 
 
 def network_features(
     spark: SparkSession, data_dir: str, settings: HistorySettings = HistorySettings()
 ) -> DataFrame:
-    """The model table of the whole network: geography, calendar and history by series and day."""
+    """The model table of the whole network: geography, calendar and history by series and day.
+
+    One row per registered series and day, without nulls. No feature draws on a temperature of its
+    own day or a later one. All models of the network start from this table.
+    """
     tables = Tables(spark, data_dir)
     entries = register_entries(tables.cities, tables.countries)
     return features.day_features(tables.weather, entries, settings)
 
 
 def full_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The network's model table without the early days whose rolling windows are not yet full."""
+    """The network's model table without the early days whose rolling windows are not yet full.
+
+    Use it where a mean of two days must not pass for a mean of thirty.
+    """
     return network_features(spark, data_dir, HistorySettings(min_periods=HistorySettings().reach))
 
 
@@ -68,42 +79,70 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the network's model table to ``features_csv`` and return it as read back."""
+    """Export the network's model table to ``features_csv`` and return it as read back.
+
+    For tools that cannot read Parquet. Text, dates and numbers survive unchanged, a second export
+    replaces the first, and the job fails unless as many rows come back as were written.
+    """
     output = output or fresh_folder(spark, "export")
     return hand_over(network_features(spark, data_dir), f"{output}/features_csv")
 
 
 def lag_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned reading with its calendar parts, the previous reading and the trend."""
+    """Every cleaned reading with its calendar parts, the previous reading and the trend.
+
+    No reading is merged or dropped: undated ones come first in their series, and a series' first
+    rows have nulls for the history that they lack.
+    """
     readings = drop_missing_target(Tables(spark, data_dir).weather).drop("season")
     described = features.add_reading_history(readings)
     return described.select(*READING_KEY, TARGET, *CALENDAR, *LAGS, TREND)
 
 
 def rolling_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every cleaned reading with the means of the 7 and 30 before it, partial windows marked."""
+    """Every cleaned reading with the means of the 7 and 30 before it, partial windows marked.
+
+    The reading itself never counts. Early in a series the means are over fewer rows, which
+    ``full_7`` and ``full_30`` show.
+    """
     readings = drop_missing_target(Tables(spark, data_dir).weather).select(*READING_KEY, TARGET)
     described = features.add_reading_history(readings)
     return described.select(*readings.columns, *ROLLING, "full_7", "full_30")
 
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lag, rolling means and trend over true calendar days, so that gaps are not bridged."""
+    """Lag, rolling means and trend over true calendar days, so that gaps are not bridged.
+
+    One row per series and day. A lag is null if its very day is missing, and ``n_days_7`` and
+    ``n_days_30`` tell how many days each mean rests on.
+    """
     return features.calendar_history(series_minima(Tables(spark, data_dir).weather))
 
 
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs for forecasting the day after each series' latest reading."""
+    """The inputs for forecasting the day after each series' latest reading.
+
+    One row per series, built just as the model table is. Check ``forecast_date``: a station that
+    fell silent long ago still has its row.
+    """
     days = series_days(Tables(spark, data_dir).weather, n_latest=HistorySettings().reach)
     dated = features.next_day_inputs(days).withColumns(calendar_parts("forecast_date"))
     return dated.select(*SERIES, "forecast_date", "season", *CALENDAR, *HISTORY)
 
 
 def point_in_time_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yesterday's minimum as known at noon beside its final value, to expose hindsight."""
+    """Yesterday's minimum as known at noon beside its final value, to expose hindsight.
+
+    A model trained on corrected values has seen better inputs than it will get in service. One row
+    per series and reported day; ``hindsight`` marks where the two differ.
+    """
     return known_and_final_minima(Tables(spark, data_dir).feed)
 
 
 def city_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The interaction of city and season: the mean minimum of both over strictly earlier days."""
+    """The interaction of city and season: the mean minimum of both over strictly earlier days.
+
+    All stations of a city are pooled. One row per city, season and day; ``prior_mean`` is safe to
+    use as a feature, ``day_mean`` is not.
+    """
     return features.expanding_mean(Tables(spark, data_dir).weather, ["city_name", "season"])

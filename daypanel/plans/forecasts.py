@@ -26,12 +26,20 @@ def _saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The index of every label of the text features, and the labels that training never saw."""
+    """The index of every label of the text features, and the labels that training never saw.
+
+    The commonest label of a column in training has index 0. Unseen labels share the index ``width``
+    and get a one-hot block of zeros, so many such rows mean that a model is due for a refit.
+    """
     return index_labels(network_features(spark, data_dir), is_train())
 
 
 def model_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save each row's one-hot vector and the layout fitted on train rows; return it spelled out."""
+    """Save each row's one-hot vector and the layout fitted on train rows; return it spelled out.
+
+    The eleven scaled numbers come first, then one block per text feature. A ``_slot`` column gives
+    the place of its block's 1, and is null for a label unseen in training.
+    """
     output = output or fresh_folder(spark, "vectors")
     features = _saved_features(spark, data_dir)
     layout = VectorLayout.fit(features.where(is_train()))
@@ -43,7 +51,11 @@ def model_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
 def network_model_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = Trees()
 ) -> DataFrame:
-    """Fit one model on all train rows, save it, and save its forecast for every series and day."""
+    """Fit one model on all train rows, save it, and save its forecast for every series and day.
+
+    ``output`` gets ``model``, for :meth:`NetworkModel.load`, and ``predictions``. Each row keeps
+    the previous minimum, so that any slice can be compared with persistence.
+    """
     output = output or fresh_folder(spark, "network-model")
     features = _saved_features(spark, data_dir)
     model = NetworkModel.fit(features.where(is_train()), trees)
@@ -72,21 +84,33 @@ def next_day_forecast(
 
 
 def model_skill_by_region(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """In which regions the model beats the naive forecasts on test days, and by how much."""
+    """In which regions the model beats the naive forecasts on test days, and by how much.
+
+    One model is fitted for the whole network. ``skill`` is the share of persistence's error that it
+    removes in a region; where that is negative, persistence serves better.
+    """
     train, test = split_by_year(_saved_features(spark, data_dir))
     scored = NetworkModel.fit(train, trees).score(test)
     return experiments.skill_by_group(scored, ["continent", "region"])
 
 
 def feature_group_ablation(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """What each group of features is worth, found by fitting again without it."""
+    """What each group of features is worth, found by fitting again without it.
+
+    Importances are shared among features that say the same; leaving a group out shows what only it
+    can tell. One row per variant, with the rise in test error over 'all'.
+    """
     return experiments.ablate(_saved_features(spark, data_dir), trees)
 
 
 def time_blocked_validation(
     spark: SparkSession, data_dir: str, trees: Trees = Trees(), n_folds: int = 3
 ) -> DataFrame:
-    """Cross-validation on blocks of time, since random folds flatter a model of daily weather."""
+    """Cross-validation on blocks of time, since random folds flatter a model of daily weather.
+
+    With random folds, the days just before and after a held-out day are in training. One row per
+    block of train days; the test side is never touched.
+    """
     train = materialize(train_features(spark, data_dir))
     return experiments.hold_out_folds(with_time_fold(train, n_folds), trees)
 
@@ -105,12 +129,20 @@ def network_holdout_validation(
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """The errors that retraining every New Year would have given."""
+    """The errors that retraining every New Year would have given.
+
+    One row per year from 2010 on, each from a fresh model of all earlier years. Errors that do not
+    fall with more history speak against frequent retraining.
+    """
     return experiments.walk_forward(_saved_features(spark, data_dir), trees)
 
 
 def noncapital_transfer(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """Forecasts at all other stations by a model that has seen only capitals."""
+    """Forecasts at all other stations by a model that has seen only capitals.
+
+    Shows whether results for capitals say anything about other places. One row per test day, beside
+    persistence and the capitals' mean minimum.
+    """
     tables = Tables(spark, data_dir)
     capitals = materialize(capital_series(register_entries(tables.cities, tables.countries)))
     scored = experiments.transfer(_saved_features(spark, data_dir), capitals, trees)
@@ -118,7 +150,11 @@ def noncapital_transfer(spark: SparkSession, data_dir: str, trees: Trees = Trees
 
 
 def per_continent_models(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """Test forecasts from a separate model for each continent."""
+    """Test forecasts from a separate model for each continent.
+
+    Compare them with those of the one network model to see whether splitting pays. Continents
+    without train rows get no forecasts.
+    """
     scored = experiments.fit_per_group(_saved_features(spark, data_dir), "continent", trees)
     return scored.select(
         *READING_KEY, "continent", TARGET, "n_train", "constant_prediction", "prediction"
@@ -126,6 +162,10 @@ def per_continent_models(spark: SparkSession, data_dir: str, trees: Trees = Tree
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
-    """Train and test error tree by tree, to see how many trees pay off."""
+    """Train and test error tree by tree, to see how many trees pay off.
+
+    One row per size of the ensemble, all from one fit. Test error that rises while train error
+    falls is overfitting.
+    """
     train, test = split_by_year(_saved_features(spark, data_dir))
     return experiments.error_by_size(NetworkModel.fit(train, trees), train, test)

@@ -33,7 +33,11 @@ def _load_lines(lines: DataFrame, output: str) -> list[DataFrame]:
 
 
 def city_csv_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse delivered register lines into ``accepted`` and ``quarantine``; return every status."""
+    """Parse delivered register lines into ``accepted`` and ``quarantine``; return every status.
+
+    A line is refused as 'malformed', 'no_key', 'bad_number' or 'out_of_range', and kept with its
+    file name and raw text so that it can be mended. Blank and header lines are skipped.
+    """
     output = output or fresh_folder(spark, "register-lines")
     accepted, rejected = _load_lines(Tables(spark, data_dir).city_lines, output)
     return (
@@ -46,7 +50,11 @@ def city_csv_load(spark: SparkSession, data_dir: str, output: str | None = None)
 def city_register_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the accepted lines into the station register. The last line about a series counts."""
+    """Merge the accepted lines into the station register. The last line about a series counts.
+
+    Returns the whole register, each row marked 'kept', 'updated' or 'inserted'. An update replaces
+    all rows of its series, so it also mends a repeated key.
+    """
     output = output or fresh_folder(spark, "register")
     tables = Tables(spark, data_dir)
     register = VersionedTable(spark, f"{output}/register")
@@ -58,7 +66,11 @@ def city_register_upsert(
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge new, late, corrected and withdrawn readings into the archive's reported years."""
+    """Merge new, late, corrected and withdrawn readings into the archive's reported years.
+
+    The last report received about a reading counts. Returns the whole archive, each row marked
+    'kept', 'updated' or 'inserted'. Reports without a whole key go to ``quarantine``.
+    """
     output = output or fresh_folder(spark, "archive")
     tables = Tables(spark, data_dir)
     archive = VersionedTable(spark, f"{output}/archive", F.year("date"))
@@ -76,7 +88,11 @@ def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring the saved features up to date with the feed, and return what had to change."""
+    """Bring the saved features up to date with the feed, and return what had to change.
+
+    One corrected reading moves the features of up to thirty later days. Afterwards the table equals
+    a full rebuild, so a second refresh returns no rows.
+    """
     output = output or fresh_folder(spark, "features")
     tables = Tables(spark, data_dir)
     features = VersionedTable(spark, f"{output}/features", F.year("date"))

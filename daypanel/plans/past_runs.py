@@ -16,7 +16,11 @@ log = logging.getLogger(__name__)
 def saved_model_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """The test scores of every model of every run. Broken documents go to ``unreadable``."""
+    """The test scores of every model of every run. Broken documents go to ``unreadable``.
+
+    One row per run and model, ranked by MAE within the run and with the run's chosen tree settings.
+    Absent, mistyped and infinite values are null.
+    """
     path = f"{output or fresh_folder(spark, 'past-runs')}/unreadable"
     parsed = results.parse_documents(Tables(spark, data_dir).run_documents)
     if n_unreadable := save_table(results.unreadable_runs(parsed), path).count():
@@ -25,5 +29,9 @@ def saved_model_comparison(
 
 
 def saved_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten leading features of every run."""
+    """The ten leading features of every run.
+
+    Shows whether the models keep relying on the same inputs. Ranks follow the order in each
+    document; unreadable documents give no rows.
+    """
     return results.leading_features(results.parse_documents(Tables(spark, data_dir).run_documents))

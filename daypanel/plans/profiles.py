@@ -11,46 +11,81 @@ from daypanel.sources.tables import Tables
 
 
 def seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' monthly minima as trend, seasonal pattern and remainder."""
+    """Each series' monthly minima as trend, seasonal pattern and remainder.
+
+    One row per series and month. The trend needs six months on either side, so this explains
+    history and must not be used as a feature.
+    """
     return seasonality.decompose(series_minima(Tables(spark, data_dir).weather))
 
 
 def annual_harmonics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The yearly temperature wave of each series with a year of readings or more."""
+    """The yearly temperature wave of each series with a year of readings or more.
+
+    Three numbers per series sum up its climate: the level and the two Fourier terms. ``rmse`` is
+    the weather that remains for a forecast to explain.
+    """
     return seasonality.fit_annual_wave(series_minima(Tables(spark, data_dir).weather))
 
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each series' minimum follows earlier days, as a guide to the lags."""
+    """How strongly each series' minimum follows earlier days, as a guide to the lags.
+
+    One row per series and lag from a day to a year, counted in calendar days and given only where
+    it rests on thirty pairs or more.
+    """
     return seasonality.autocorrelation(series_minima(Tables(spark, data_dir).weather))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How redundant the numeric features are, and how closely each follows the target."""
+    """How redundant the numeric features are, and how closely each follows the target.
+
+    One row for each pair of columns, over the train rows. A constant column gives null.
+    """
     train = train_features(spark, data_dir)
     return distributions.pairwise_correlations(train, [*NUMERIC_INPUTS, TARGET])
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each test year's temperatures lie from those of training, by continent."""
+    """How far each test year's temperatures lie from those of training, by continent.
+
+    Trees cannot forecast beyond what they have seen, so drift is the cue to refit. One row per
+    continent, year and feature, with the shift in mean and the Kolmogorov-Smirnov distance.
+    """
     return distributions.yearly_drift(network_features(spark, data_dir), [*HISTORY, TARGET])
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cuts that divide each numeric feature's train values into 32 bins."""
+    """The cuts that divide each numeric feature's train values into 32 bins.
+
+    That is the resolution at which the trees see a feature, and a yardstick for later data. A cut's
+    rank is off by at most 0.05 percent of the rows.
+    """
     return distributions.quantile_cuts(train_features(spark, data_dir), NUMERIC_INPUTS)
 
 
 def approx_error_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An uncertainty band around persistence by region and month, and how often it holds."""
+    """An uncertainty band around persistence by region and month, and how often it holds.
+
+    The band runs from the 5th to the 95th percentile of train residuals, so ``coverage`` on test
+    days should be near 0.9. The percentiles are estimates; the counts are exact.
+    """
     return distributions.residual_bands(network_features(spark, data_dir), ["region", "month"])
 
 
 def approx_reporting_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many stations and station-days deliver a minimum, by month, by year and in all."""
+    """How many stations and station-days deliver a minimum, by month, by year and in all.
+
+    Shows the network growing or thinning out. Distinct counts are estimates with a standard error
+    under one percent; ``n_rows`` is exact.
+    """
     return distributions.reporting_stations(Tables(spark, data_dir).weather)
 
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 100 train days per series, for an affordable parameter search."""
+    """A repeatable sample of 100 train days per series, for an affordable parameter search.
+
+    Long series would otherwise rule the search. ``weight`` is the number of days that a drawn day
+    stands for.
+    """
     return balanced_sample(train_features(spark, data_dir))

@@ -64,6 +64,11 @@ def test_rolling_means_of_any_width_are_plain_means_without_nulls(spark, minima,
             assert row[name] == (pytest.approx(fmean(known), abs=1e-12) if known else None)
 
 
+def test_a_window_of_ten_years_is_as_exact_as_a_short_one(spark):
+    found = described(spark, series(map(float, range(4000))), rolling_window_30d=3653)
+    assert column(found, LONG_MEAN)[-1] == fmean(range(3999 - 3653, 3999))
+
+
 def test_a_wild_value_leaves_no_trace_once_out_of_the_window(spark):
     found = described(spark, series([1e18] + [0.1] * 40))
     assert column(found, LONG_MEAN)[31:] == pytest.approx([0.1] * 10, abs=1e-15)

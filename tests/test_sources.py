@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from daypanel.errors import SchemaError, SettingsError
 from daypanel.operators.quality import null_counts
-from daypanel.plans import audits, capitals
+from daypanel.plans import audits, capitals, sql
 from daypanel.plans.features import enriched_readings
 from daypanel.sources import csv_files, schemas, storage
 from daypanel.sources.tables import REGISTERS, Tables
@@ -102,16 +102,8 @@ def test_a_temporary_folder_goes_and_takes_nothing_else_along(spark):
 
 def test_published_readings_lie_by_year_and_account_for_the_rest(spark, awkward_dir, tmp_path):
     enriched_readings(spark, awkward_dir, str(tmp_path))
-    expected = """
-        SELECT count(*) FILTER (min_temp_c IS NULL) AS no_target,
-            count(min_temp_c) FILTER (known IS NULL) AS no_register_entry
-        FROM daily_weather LEFT JOIN (
-            SELECT DISTINCT station_id, city_name, 1 AS known
-            FROM cities JOIN countries USING (iso3)
-        ) USING (station_id, city_name)
-    """
     dropped = storage.read_json(spark, f"{tmp_path}/dropped.json")
-    assert [dropped] == query(awkward_dir, expected).to_pylist()
+    assert [dropped] == query(awkward_dir, sql.statement("dropped_readings")).to_pylist()
     assert (tmp_path / "readings" / "year=2009").is_dir()
 
 
