@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.columns import TARGET
@@ -35,6 +35,12 @@ class Trees(NamedTuple):
     step_size: float = 0.1
 
 
+def training_partitions(spark: SparkSession, n_rows: int, n_fits: int = 1) -> int:
+    """Over how many tasks to spread the rows of one of ``n_fits`` fits that run at once."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / n_fits)
+    return max(1, min(cores, n_rows // _FEWEST_TASK_ROWS), n_rows // _MOST_TASK_ROWS)
+
+
 def training_set(
     rows: DataFrame, inputs: Sequence[str], encoder: Transformer, n_rows: int, n_fits: int = 1
 ) -> DataFrame:
@@ -44,8 +50,7 @@ def training_set(
     which rows it is given and not on how they were stored. The checkpoint spares the hundreds of
     passes of a fit from ever recomputing them.
     """
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / n_fits)
-    n_partitions = max(1, min(cores, n_rows // _FEWEST_TASK_ROWS), n_rows // _MOST_TASK_ROWS)
+    n_partitions = training_partitions(rows.sparkSession, n_rows, n_fits)
     content = [*inputs, TARGET]
     weighted = rows.groupBy(*content).agg(F.count("*").cast("double").alias("weight"))
     arranged = weighted.repartition(n_partitions, *content).sortWithinPartitions(*content)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import SHORT_MEAN, TARGET, TEMPERATURES
 from daypanel.errors import SplitError
+from daypanel.models.boosting import training_partitions
 from daypanel.operators.features import along_series
 from daypanel.sources.storage import checkpoint
 
@@ -40,7 +41,7 @@ N_WEIGHTS = _INPUTS * HIDDEN + HIDDEN + 1
 _MINIBATCH = 128
 
 # A task takes steps on at least this many rows per epoch, passing over them again if it must.
-_FEWEST_TASK_ROWS = 5_000
+_FEWEST_EPOCH_ROWS = 5_000
 
 
 def with_sequences(days: DataFrame) -> DataFrame:
@@ -121,16 +122,15 @@ class SequenceModel:
         n_rows = train.count()
         if n_rows == 0:
             raise SplitError("there are no rows to fit a model on")
-        cores = train.sparkSession.sparkContext.defaultParallelism
         departure = ((F.col(TARGET) - F.col(SHORT_MEAN)) / UNIT_DEGREES).alias("departure")
         lot = F.xxhash64(F.lit(seed), "station_id", "city_name", "date").alias("lot")
         shuffled = train.select("sequence", departure, lot)
-        shuffled = shuffled.repartition(max(1, min(cores, n_rows // _FEWEST_TASK_ROWS)), "lot")
+        shuffled = shuffled.repartition(training_partitions(train.sparkSession, n_rows), "lot")
         examples = checkpoint(shuffled.sortWithinPartitions("lot").drop("lot"))
 
         weights = np.random.default_rng(seed).normal(0, 0.1, N_WEIGHTS)
         mean = F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")
-        passes = math.ceil(_FEWEST_TASK_ROWS / n_rows)
+        passes = math.ceil(_FEWEST_EPOCH_ROWS / n_rows)
         for epoch in range(epochs):
             descend = partial(_descend, weights, rate * (1 - epoch / epochs), passes)
             moved = examples.mapInArrow(descend, "slot long, value double, n_rows long")

@@ -165,13 +165,17 @@ def train_stage(
 def evaluate_stage(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
 ) -> DataFrame:
-    """Save a model of the given size, reload it and score every row beside the naive forecasts.
+    """Score every row with the saved model, beside the naive forecasts, and write ``metrics.json``.
 
-    Also writes ``metrics.json``. To evaluate a model that was tuned before, run the evaluate stage
-    of :func:`daypanel.plans.staged.run` on that run's folder instead.
+    The model is the one that the train stage has left under ``output``. Only if there is none is
+    one of the size ``trees`` fitted and saved first, without tuning.
     """
     only_candidate = {f"{name}_grid": [value] for name, value in trees._asdict().items()}
-    return _run_to("evaluate", spark, data_dir, output, {"model": only_candidate}).table("evaluate")
+    forecast = _run_to("features", spark, data_dir, output, {"model": only_candidate})
+    if not forecast.is_finished("train"):
+        forecast.execute("train")
+    forecast.execute("evaluate")
+    return forecast.table("evaluate")
 
 
 def model_gain_significance(

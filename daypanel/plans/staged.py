@@ -71,6 +71,7 @@ class ForecastRun:
         self.outcomes: dict[str, Outcome] = {}
 
     def path(self, name: str) -> str:
+        """Where the output of that name lies."""
         return f"{self.settings.data.output_path.rstrip('/')}/{name}"
 
     def table(self, stage: str) -> DataFrame:
@@ -78,6 +79,14 @@ class ForecastRun:
         self._finished(stage)
         return self.spark.read.parquet(self.path(stage))
 
+    def is_finished(self, stage: str) -> bool:
+        """Whether ``stage`` has complete output, made from what the earlier stages now hold."""
+        try:
+            self._finished(stage)
+        except StageError:
+            return False
+        return True
+
     def report(self, stage: str) -> dict[str, Any]:
         """What ``stage`` reported when it ran."""
         return self._finished(stage)["report"]

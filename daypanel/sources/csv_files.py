@@ -63,9 +63,12 @@ def hand_over(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _as_text(spark: SparkSession, path: str) -> DataFrame:
-    names = (*_reader(spark).csv(path).columns, _MALFORMED)
+    """Every field as text. Large files are shared among tasks, unless a record spans lines."""
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    reader = _reader(spark).option("multiLine", not open_quotes.isEmpty())
+    names = (*reader.csv(path).columns, _MALFORMED)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return _reader(spark).csv(path, schema=schema, columnNameOfCorruptRecord=_MALFORMED)
+    return reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MALFORMED)
 
 
 def _typed_columns(text: DataFrame, table: str) -> dict[str, Column]:

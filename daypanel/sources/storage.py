@@ -20,9 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from daypanel.errors import SettingsError
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -33,6 +35,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file."""
     files, location = _locate(spark, path)
     return files.isFile(location)
 

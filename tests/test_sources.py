@@ -12,7 +12,7 @@ from daypanel.plans import audits, capitals, sql
 from daypanel.plans.features import enriched_readings
 from daypanel.sources import csv_files, schemas, storage
 from daypanel.sources.tables import REGISTERS, Tables
-from tests.support import assert_same_rows, frame, query, series, tuples
+from tests.support import assert_same_rows, frame, largest_share, query, series, settings, tuples
 
 HEADER = "station_id,city_name,iso3,latitude,longitude"
 
@@ -45,6 +45,14 @@ def test_a_register_is_read_by_header_with_ids_as_text(spark, tmp_path):
     assert tuples(found) == [("007", 'A, "B"', "AAA", None, 2.0)]
 
 
+def test_one_large_register_file_is_read_by_several_tasks(spark, tmp_path):
+    lines = [HEADER, *(f'{number:05},"",AAA,1,2' for number in range(1000))]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        found = register(spark, tmp_path, "\n".join(lines))
+        assert largest_share(found) < 0.3
+        assert tuples(found) == [(f"{number:05}", "", "AAA", 1, 2) for number in range(1000)]
+
+
 @pytest.mark.parametrize(
     ("text", "message"),
     [

@@ -73,6 +73,12 @@ def test_evaluation_runs_alone_from_the_saved_model(spark, finished, monkeypatch
     assert_same_rows(again.table("evaluate"), before)
 
 
+def test_the_evaluation_job_keeps_a_tuned_model(spark, fronts_dir, finished, monkeypatch):
+    monkeypatch.delattr(staged, "tune_and_fit")
+    scored = capitals.evaluate_stage(spark, fronts_dir, finished.settings.data.output_path)
+    assert scored.count() == finished.table("features").count()
+
+
 def test_handing_over_as_csv_changes_no_score(spark, fronts_dir, finished):
     handed = capitals.csv_handoff_run(spark, fronts_dir, sections=SMALL_GRID)
     direct = capitals.comparison(finished).where("metric = 'mae'")
