@@ -2,25 +2,29 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs a number of passes that grows with the logarithm of a chain's length, not with the length.
+The edges of a star's centre are spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daypanel.operators.skew import salted_join
 from daypanel.sources.storage import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the least node of its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = salted_join(edges, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(node.alias("high"), F.col("least").alias("low"))
+    joined = salted_join(edges, least, ["high"])
+    return joined.select(node.alias("high"), F.col("least").alias("low"))
 
 
 def _only_stars(edges: DataFrame) -> bool:
@@ -39,5 +43,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = materialize(edges.where("high > low").distinct())
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges).distinct())
     return edges.toDF("node", "component")

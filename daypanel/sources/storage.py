@@ -48,17 +48,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in files.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any, replace: bool = True) -> None:
-    """Write one small JSON file. Without ``replace``, an existing file is an error."""
-    content = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False, default=str)
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its store spelled out, for readers that do not know the cluster's default."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file at ``path``, or of all files under it."""
+    files, location = _locate(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, replace: bool = True) -> None:
+    """Write one small file. Without ``replace``, an existing file is an error."""
     files, location = _locate(spark, path)
     stream = files.create(location, replace)
     try:
-        stream.write(content.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any, replace: bool = True) -> None:
+    """Write one small JSON file. Without ``replace``, an existing file is an error."""
+    content = json.dumps(document, indent=2, ensure_ascii=False, allow_nan=False, default=str)
+    write_bytes(spark, path, content.encode(), replace)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON file; None if it is absent or was not written to its end."""
     files, location = _locate(spark, path)
@@ -135,11 +152,13 @@ def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, folder: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, by way of a table in the shared folder."""
     spark = rows.sparkSession
     path = f"{folder}/{uuid4().hex}" if folder else fresh_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
