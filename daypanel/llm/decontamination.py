@@ -125,12 +125,12 @@ def _digest() -> Column:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_containment: float = 0.75
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, and the ``item_ids`` found with their ``containments``.
+    """Per row: ``doc_id``, ``contaminated``, the ``item_ids`` found and their ``containments``.
 
     ``benchmark`` holds ``item_id`` and ``text``. Words are the lower-cased runs of letters and
-    digits. A document is contaminated if it holds at least ``min_containment`` of an item's distinct
-    shingles, which is checked on the shingles themselves. Items are listed by falling containment,
-    and ties by falling id.
+    digits. A document is contaminated if it holds at least ``min_containment`` of an item's
+    distinct shingles, which is checked on the shingles themselves. Items are listed by falling
+    containment, and ties by falling id.
 
     A text with fewer words than a shingle is one shingle, so such an item matches only a document
     of the very same words. Null and wordless texts match nothing, on either side. Ids may be null

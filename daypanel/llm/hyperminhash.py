@@ -31,7 +31,9 @@ _LENDERS = _LENDERS.reshape(N_BUCKETS, N_BUCKETS).argsort(axis=1)
 def band_width(similarity: float, max_miss: float = 2e-6) -> int:
     """The most registers per band at which sets this similar still nearly always share a band."""
     widths = range(1, N_BUCKETS + 1)
-    return max((w for w in widths if (1 - similarity**w) ** (N_BUCKETS // w) <= max_miss), default=1)
+    return max(
+        (w for w in widths if (1 - similarity**w) ** (N_BUCKETS // w) <= max_miss), default=1
+    )
 
 
 def lowest_estimate(similarity: float) -> float:
@@ -51,8 +53,8 @@ def _chain(columns: list[np.ndarray]) -> np.ndarray:
 class ShingleSets:
     """The sets of word shingles of some texts, as sorted 64-bit hashes, and their sketches.
 
-    A to Z are lower-cased. A text with fewer words than a shingle is one shingle; without words, its
-    set is empty.
+    A to Z are lower-cased. A text with fewer words than a shingle is one shingle; without words,
+    its set is empty.
     """
 
     def __init__(self, texts: pa.Array, shingle_words: int):
@@ -104,8 +106,8 @@ class ShingleSets:
     def bands(self, width: int) -> np.ndarray:
         """One key for every ``width`` registers of each set.
 
-        Empty buckets borrow from filled ones (Shrivastava, "Optimal Densification", 2017). Otherwise
-        short texts would share bands just by being empty in the same places.
+        Empty buckets borrow from filled ones (Shrivastava, "Optimal Densification", 2017).
+        Otherwise short texts would share bands just by being empty in the same places.
         """
         filled = self.registers.ravel() > 0
         tagged = (self.registers | np.arange(N_BUCKETS, dtype=np.uint64) << 16).ravel()

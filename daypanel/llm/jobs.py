@@ -83,7 +83,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return with_checksums(pack_documents(read_documents(spark, data_dir), PACKING_END_ID)).drop("ids")
+    return with_checksums(
+        pack_documents(read_documents(spark, data_dir), PACKING_END_ID)
+    ).drop("ids")
 
 
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, with all columns, whose language is found with at least ``min_score``."""
+    """The rows of ``docs``, with all columns, whose language has at least ``min_score``."""
     found = model.predict(docs.sparkSession)
     return docs.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score))

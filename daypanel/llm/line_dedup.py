@@ -20,8 +20,6 @@ from daypanel.llm.expressions import BLANK_RUN, BLANKS, ids_and_texts, indexes,
 from daypanel.operators.skew import join_lookup, salted_join
 from daypanel.sources.storage import materialize
 
-_ADDED = ("n_removed_lines", "removed_runs")
-
 
 @dataclass(frozen=True)
 class _RunLength:
@@ -147,15 +145,12 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
         numbers = F.array_except(indexes(F.size(lines)), "removed")
         return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
 
-    row, removed = F.col("row"), F.coalesce("removed", F.array())
-    cleaned = let(F.split(row["text"], "\n"), remaining)
-    text = F.when(F.col("removed").isNull(), row["text"]).otherwise(cleaned)
-    return joined.select(
-        *(
-            (text if name.lower() == "text" else row[name]).alias(name)
-            for name in docs.columns
-            if name.lower() not in _ADDED
-        ),
-        F.size(removed).cast("long").alias("n_removed_lines"),
-        _as_spans(removed).alias("removed_runs"),
+    removed, cleaned = F.coalesce("removed", F.array()), let(F.split("row.text", "\n"), remaining)
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(cleaned)
+    row = (
+        F.col("row")
+        .withField("text", text)
+        .withField("n_removed_lines", F.size(removed).cast("long"))
+        .withField("removed_runs", _as_spans(removed))
     )
+    return joined.select(row.alias("row")).select("row.*")

@@ -6,9 +6,9 @@ matched, so that the difference means just that: they share a vocabulary, an ord
 the background's counts are scaled to the size of the target, and each document's own counts are
 taken out of both before it is scored.
 
-Neither model is ever in one place. Documents are packed into chunks, and each chunk sends the counts
-of its distinct n-grams to the shards that own them. A shard adds up and answers with the totals.
-However frequent an n-gram is, it costs one entry for each chunk.
+Neither model is ever in one place. Documents are packed into chunks, and each chunk sends the
+counts of its distinct n-grams to the shards that own them. A shard adds up and answers with the
+totals. However frequent an n-gram is, it costs one entry for each chunk.
 """
 
 from __future__ import annotations
@@ -67,7 +67,9 @@ def _vocabulary(target: DataFrame, min_share: float, chunk_bytes: int) -> np.nda
 
     There cannot be more than 1 / ``min_share`` of them, whatever the size of the corpus.
     """
-    counted = map_batches(target, partial(_count_words, chunk_bytes=chunk_bytes), "word long, n long")
+    counted = map_batches(
+        target, partial(_count_words, chunk_bytes=chunk_bytes), "word long, n long"
+    )
     counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
     fewest = max(2, min_share * counts.agg(total("n")).first()[0])
     return np.sort(counts.where(F.col("n") >= fewest).select("word").toArrow()["word"].to_numpy())
@@ -219,10 +221,11 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``is_target``, ``n_tokens``, both losses and their difference ``score``.
 
-    The target is the documents whose ``doc_id`` is in ``target_ids``. Losses are mean bits per word,
-    and a lower score is more like the target. ``by_token`` adds each word's ``token_differences``.
-    Words lie between blanks. Those that occur once in the target, or make up less than ``min_share``
-    of it, count as one unknown word in both models. ``chunk_bytes`` bounds the memory of a task.
+    The target is the documents whose ``doc_id`` is in ``target_ids``. Losses are mean bits per
+    word, and a lower score is more like the target. ``by_token`` adds each word's
+    ``token_differences``. Words lie between blanks. Those that occur once in the target, or make up
+    less than ``min_share`` of it, count as one unknown word in both models. ``chunk_bytes`` bounds
+    the memory of a task.
 
     A null or wordless text has null losses and a null score. A long text is scored whole. Every row
     is counted and scored, also with a null or repeated id, and equal rows get equal scores. Without
@@ -247,7 +250,9 @@ def cross_entropy_difference(
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(row, answers, models, by_token)
 
-    asked = map_batches(chunks, partial(_ask, models=models), f"{_ANSWERS}, keys binary, n_keys long")
+    asked = map_batches(
+        chunks, partial(_ask, models=models), f"{_ANSWERS}, keys binary, n_keys long"
+    )
     answers = asked.groupBy("shard").applyInArrow(_answer, _ANSWERS)
     scores = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, _SCORES)
     return scores if by_token else scores.drop("token_differences")

@@ -77,8 +77,8 @@ class _Search:
     def tiles(self, members: DataFrame) -> DataFrame:
         """Deal the members of each hub into tiles in which every probe meets every other member.
 
-        Probes fill the first blocks and the other members the rest. A tile is a block of probes with
-        itself or with a later block. A gathering that fits into one block is one tile.
+        Probes fill the first blocks and the other members the rest. A tile is a block of probes
+        with itself or with a later block. A gathering that fits into one block is one tile.
         """
 
         def blocks(chosen: Column) -> Column:
@@ -109,7 +109,7 @@ class _Search:
         )
 
     def links(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Confirmed links between the components of probes and of the other members of their hub."""
+        """Confirmed links between the components of probes and of their hub's other members."""
 
         def link(tile: pa.Table) -> pa.Table:
             return self.link(tile)
@@ -136,9 +136,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is the one ``kept``.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets is ``min_similarity`` or
-    more. The component is the least id that can be reached over links. Every link is confirmed on
-    the full sets, and one that lies exactly at the threshold is missed about once in a million.
+    Two documents are linked if the Jaccard similarity of their shingle sets is ``min_similarity``
+    or more. The component is the least id that can be reached over links. Every link is confirmed
+    on the full sets, and one that lies exactly at the threshold is missed about once in a million.
     ``block_bytes`` bounds the memory of a task.
 
     A null or wordless text has no shingles and no links; a text shorter than a shingle is one

@@ -42,7 +42,7 @@ class _Open(NamedTuple):
 
 
 def _recipes(total: int, largest: int, depth: int, present: set[int]) -> Iterator[tuple[int, ...]]:
-    """All falling tuples of up to ``depth`` present bins that add up to ``total``, padded with 0."""
+    """The falling tuples of up to ``depth`` present bins with this total, padded with 0."""
     if total == 0:
         yield (0,) * depth
     elif depth:

@@ -46,8 +46,8 @@ def _cut(batches: Batches, vocabulary: str, end_id: int, window: int) -> Batches
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in an order that does not depend on partitions.
 
-    The n pieces of a length are dealt to about √n groups, so no window sees more than about √n rows.
-    The broadcast has one row for each length, at most as many as the window has tokens.
+    The n pieces of a length are dealt to about √n groups, so no window sees more than about √n
+    rows. The broadcast has one row for each length, at most as many as the window has tokens.
     """
     shares = ((length, math.isqrt(count)) for length, count in histogram.items())
     n_groups = small_table(pieces.sparkSession, shares, "length long, n_groups long")
@@ -75,12 +75,13 @@ def pack_documents(
 
     Columns: ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, the
     ``ids`` as little-endian unsigned 32-bit integers, ``sequence_id`` and ``offset``. Sequences are
-    numbered from 0 and filled without gaps. ``depth`` and ``n_bins`` size the least-squares problem.
+    numbered from 0 and filled without gaps. ``depth`` and ``n_bins`` size the least-squares
+    problem.
 
-    Every document ends with ``end_id``; a null or empty text is that id alone. A long one gives full
-    windows and one remainder. Pieces of equal length are placed by a hash of their id, so the result
-    is repeatable. Rows with a null or repeated id are each packed, other columns are ignored, and an
-    empty table gives no rows.
+    Every document ends with ``end_id``; a null or empty text is that id alone. A long one gives
+    full windows and one remainder. Pieces of equal length are placed by a hash of their id, so the
+    result is repeatable. Rows with a null or repeated id are each packed, other columns are
+    ignored, and an empty table gives no rows.
     """
     cut = partial(_cut, vocabulary=vocabulary_file(vocabulary), end_id=end_id, window=window)
     pieces = materialize(map_batches(ids_and_texts(docs), cut, _PIECES), compression="zstd")

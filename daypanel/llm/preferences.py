@@ -108,9 +108,9 @@ def format_preferences(
     mask for each completion. Only rows with the ``status`` 'ok' teach a preference: 'identical'
     sides do not differ, and with 'no_answer' a completion lacks a turn of the trained role.
 
-    Roles are compared in lower case without outer spaces, and texts exactly and in full. A null side
-    has no turns, a null role is 'unknown' and a null text is empty. Rows with a null or repeated id
-    are each formatted, other columns are ignored, and an empty table gives no rows.
+    Roles are compared in lower case without outer spaces, and texts exactly and in full. A null
+    side has no turns, a null role is 'unknown' and a null text is empty. Rows with a null or
+    repeated id are each formatted, other columns are ignored, and an empty table gives no rows.
     """
     sides = pairs.select(F.col("conv_id").cast("long"), *map(_tidy, _SIDES))
     agree = F.zip_with(*_SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))

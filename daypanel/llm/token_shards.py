@@ -133,11 +133,12 @@ def write_token_shards(
     """Encode every text, append ``end_id``, and write the ids to ``folder`` by rising ``doc_id``.
 
     A shard takes about ``shard_bytes`` of text, which bounds the memory of a task. The folder must
-    not hold an index yet, and must lie in a store that Arrow reaches: a shared disk, HDFS, S3 or GCS.
+    not hold an index yet, and must lie in a store that Arrow reaches: a shared disk, HDFS, S3 or
+    GCS.
 
-    A null or empty text is the end id alone. A long text is never divided among shards. Rows without
-    an id come first. Every row of a repeated id is written, in the order of the texts' hashes. Other
-    columns are ignored, and an empty table gives an empty index.
+    A null or empty text is the end id alone. A long text is never divided among shards. Rows
+    without an id come first. Every row of a repeated id is written, in the order of the texts'
+    hashes. Other columns are ignored, and an empty table gives an empty index.
     """
     spark = docs.sparkSession
     if exists(spark, f"{folder}/index"):
@@ -166,8 +167,8 @@ def read_token_shards(
 ) -> DataFrame:
     """Per document: ``doc_id``, its ``start`` among all ids, ``n_tokens`` and the ``ids``.
 
-    The ids are little-endian unsigned 32-bit integers. Shards are decoded in parallel, and a damaged
-    one fails the job. A range of ``doc_id`` opens only the shards and blocks that hold it.
+    The ids are little-endian unsigned 32-bit integers. Shards are decoded in parallel, and a
+    damaged one fails the job. A range of ``doc_id`` opens only the shards and blocks that hold it.
     """
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     needed = index.where((F.col("last_id") >= first_id) & (F.col("first_id") <= last_id))

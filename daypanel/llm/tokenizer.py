@@ -88,7 +88,7 @@ class Encoder:
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids as unsigned 32-bit numbers, ``end_id`` after each text, and the count per text."""
+        """All ids as unsigned 32-bit numbers, ``end_id`` after each text; and their counts."""
         ids = self.encode(texts)
         lengths = ids.value_lengths().to_numpy().astype(np.int64)
         ended = np.insert(ids.flatten().to_numpy().view("<u4"), offsets_of(lengths)[1:], end_id)

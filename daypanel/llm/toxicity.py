@@ -56,8 +56,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1.
 
-        The sample holds at most ``max_rows`` whole texts of ``max_bytes`` in all, up to half of them
-        toxic. Without any labelled text the model finds nothing toxic.
+        The sample holds at most ``max_rows`` whole texts of ``max_bytes`` in all, up to half of
+        them toxic. Without any labelled text the model finds nothing toxic.
         """
         marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
         marked = marked.where("label IN (0, 1)").join(docs.select("doc_id", "lang"), "doc_id")
@@ -88,9 +88,9 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per row: ``doc_id``, a ``score`` from 0 to 1, its language's ``threshold`` and ``flagged``.
 
-    ``docs`` needs a column ``lang``, given or predicted; a null or unknown language gets the default
-    threshold, and a score equal to the threshold is flagged. The network that is broadcast has a
-    fixed size of 32 MiB.
+    ``docs`` needs a column ``lang``, given or predicted; a null or unknown language gets the
+    default threshold, and a score equal to the threshold is flagged. The network that is broadcast
+    has a fixed size of 32 MiB.
 
     A null text is scored as an empty one, and a long text is read to its end. Rows with a null or
     repeated id are each scored, other columns are ignored, and an empty table gives no rows.
