@@ -31,14 +31,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the runs of lines that occur earlier, and the documents that this leaves blank.
 
-    ``n_chars`` follows the new text. Rows that lose no line, null and empty ones too, stay as they are.
+    ``n_chars`` follows the new text. Rows that lose no line, null and empty ones too, stay as they
+    are.
     """
     rows = remove_repeated_runs(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.col("n_removed_lines") == 0
     shortened = F.col("row").withField("text", F.col("text"))
-    shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    shortened = shortened.withField(
+        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
+    )
     kept = rows.where(untouched | (F.btrim("text", F.lit(BLANKS)) != ""))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(shortened).alias("row")).select("row.*")
+    return kept.select(
+        F.when(untouched, F.col("row")).otherwise(shortened).alias("row")
+    ).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
