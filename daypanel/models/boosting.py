@@ -16,7 +16,7 @@ from daypanel.settings import TuningSettings
 from daypanel.sources.storage import checkpoint
 
 SEED = TuningSettings.seed
-MAX_BINS = 32
+NUMERIC_BINS = 32
 
 # Each level of each tree is a Spark job. Below the first size a task costs more to start than to
 # run; above the second a partition no longer sits comfortably in an executor's cache.
@@ -26,6 +26,9 @@ _MOST_TASK_ROWS = 2_000_000
 # Trees between two checkpoints of the residuals. Every task carries all trees since the last one.
 _CHECKPOINT_TREES = 4
 
+# Spark's increasing ids start at a multiple of this in every partition.
+_ROWS_PER_PARTITION_ID = 2**33
+
 
 class Trees(NamedTuple):
     """The size and learning rate of an ensemble. Tuple order puts the simpler one first."""
@@ -41,6 +44,12 @@ def training_partitions(spark: SparkSession, n_rows: int, n_fits: int = 1) -> in
     return max(1, min(cores, n_rows // _FEWEST_TASK_ROWS), n_rows // _MOST_TASK_ROWS)
 
 
+def _n_bins(encoded: DataFrame) -> int:
+    """MLlib needs a bin for every label of a categorical slot."""
+    slots = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
+    return max([NUMERIC_BINS, *(len(slot.get("vals", ())) for slot in slots)])
+
+
 def training_set(
     rows: DataFrame, inputs: Sequence[str], encoder: Transformer, n_rows: int, n_fits: int = 1
 ) -> DataFrame:
@@ -52,9 +61,15 @@ def training_set(
     """
     n_partitions = training_partitions(rows.sparkSession, n_rows, n_fits)
     content = [*inputs, TARGET]
-    weighted = rows.groupBy(*content).agg(F.count("*").cast("double").alias("weight"))
-    arranged = weighted.repartition(n_partitions, *content).sortWithinPartitions(*content)
-    return checkpoint(encoder.transform(arranged).select("features", TARGET, "weight"))
+    groups = rows.select(*content).repartition(n_partitions, *content).groupBy(*content)
+    weighted = groups.agg(F.count("*").cast("double").alias("weight"))
+    encoded = encoder.transform(weighted.sortWithinPartitions(*content))
+
+    # MLlib refuses more bins than rows. Weightless copies of one row add rows and change no fit.
+    is_first = F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID == 0
+    copies = F.array_repeat(F.lit(0.0), is_first.cast("int") * _n_bins(encoded))
+    padded = encoded.withColumn("weights", F.array_prepend(copies, F.col("weight")))
+    return checkpoint(padded.select("features", TARGET, F.explode("weights").alias("weight")))
 
 
 def fit_trees(training: DataFrame, trees: Trees = Trees(), seed: int = SEED) -> GBTRegressionModel:
@@ -65,7 +80,7 @@ def fit_trees(training: DataFrame, trees: Trees = Trees(), seed: int = SEED) ->
         maxIter=trees.max_iter,
         maxDepth=trees.max_depth,
         stepSize=trees.step_size,
-        maxBins=MAX_BINS,
+        maxBins=_n_bins(training),
         checkpointInterval=_CHECKPOINT_TREES,
         seed=seed,
     ).fit(training)
