@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daypanel.columns import PREVIOUS_MIN, TARGET
@@ -23,6 +23,15 @@ from daypanel.sources.storage import materialize
 SIGNALS = ("above_week", "above_month", "rise")
 HOPS = 2
 
+# A greater difference is a placeholder or a wrong unit. Signals and fitted changes are held to
+# this, so that one such reading cannot rule a least-squares fit. Every day is still used and
+# scored.
+_WIDEST_DEGREES = 25.0
+
+
+def _held(difference: Column) -> Column:
+    return F.greatest(F.least(difference, F.lit(_WIDEST_DEGREES)), F.lit(-_WIDEST_DEGREES))
+
 
 def _signals_at(hop: int) -> list[str]:
     return [f"{signal}_{hop}" for signal in SIGNALS]
@@ -47,7 +56,7 @@ def propagate(minima: DataFrame, neighbours: DataFrame, hops: int = HOPS) -> Dat
         after.alias(TARGET),
         today.alias(PREVIOUS_MIN),
         F.lead("date").over(days).isNull().alias("is_next_day"),
-        *(signal.alias(name) for signal, name in zip(signals, _signals_at(0))),
+        *(_held(signal).alias(name) for signal, name in zip(signals, _signals_at(0))),
     )
     for hop in range(1, hops + 1):
         rows = materialize(rows)
@@ -67,7 +76,7 @@ def fit_readout(train: DataFrame, hops: int = HOPS) -> PipelineModel:
         VectorAssembler(inputCols=inputs, outputCol="features"),
         LinearRegression(labelCol="change", predictionCol="step", solver="normal", regParam=1e-4),
     ]
-    change = F.col(TARGET) - F.col(PREVIOUS_MIN)
+    change = _held(F.col(TARGET) - F.col(PREVIOUS_MIN))
     return Pipeline(stages=stages).fit(train.withColumn("change", change))
 
 

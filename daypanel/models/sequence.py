@@ -1,14 +1,13 @@
 """A recurrent network that forecasts a day's minimum from the series' preceding days.
 
-Spark builds the sequences with a window and trains in data-parallel epochs: each task takes
-gradient steps on its own rows, one Arrow batch at a time, and an aggregate averages the tasks'
-weights (Zinkevich et al., "Parallelized Stochastic Gradient Descent", 2010). Only the averaged
-weights leave the cluster.
+Spark builds the sequences with a window and deals them into batches by a hash of their key. For
+each step, every task adds up the gradients of its share of one batch, an aggregate adds up the
+tasks' sums, and Adam (Kingma and Ba, 2015) moves the weights. A sum does not depend on how it is
+divided, so neither do the weights. Only the summed gradient leaves the cluster.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -20,11 +19,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.columns import SHORT_MEAN, TARGET, TEMPERATURES
+from daypanel.columns import READING_KEY, SHORT_MEAN, TARGET, TEMPERATURES
 from daypanel.errors import SplitError
-from daypanel.models.boosting import training_partitions
 from daypanel.operators.features import along_series
-from daypanel.sources.storage import checkpoint
+from daypanel.sources.storage import save_table, temporary_folder
 
 # Send this module's functions along with the tasks, so that executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,10 +36,9 @@ UNIT_DEGREES = 5.0
 
 _INPUTS = CHANNELS + HIDDEN + 1
 N_WEIGHTS = _INPUTS * HIDDEN + HIDDEN + 1
-_MINIBATCH = 128
 
-# A task takes steps on at least this many rows per epoch, passing over them again if it must.
-_FEWEST_EPOCH_ROWS = 5_000
+# How slowly Adam forgets earlier gradients and their squares.
+_DECAYS = np.array([[0.8], [0.99]])
 
 
 def with_sequences(days: DataFrame) -> DataFrame:
@@ -91,21 +88,25 @@ def gradient(weights: np.ndarray, sequences: np.ndarray, targets: np.ndarray) ->
     return np.concatenate([by_cell.ravel(), misses @ seen[STEPS, :, CHANNELS:]])
 
 
-def _descend(
-    start: np.ndarray, rate: float, passes: int, batches: Iterator[pa.RecordBatch]
+def _sum_gradients(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's share of an epoch: momentum descent over its rows, from the common weights."""
-    weights, velocity, n_rows = start.copy(), np.zeros_like(start), 0
+    """One task's share of a step."""
+    total, n_rows = np.zeros_like(weights), 0
     for batch in batches:
         sequences, targets = _as_tensor(batch["sequence"]), batch["departure"].to_numpy()
-        for first in passes * list(range(0, len(targets), _MINIBATCH)):
-            chosen = slice(first, first + _MINIBATCH)
-            slope = gradient(weights, sequences[chosen], targets[chosen])
-            velocity = 0.9 * velocity + slope / max(1.0, np.linalg.norm(slope))
-            weights -= rate * velocity
+        total += len(targets) * gradient(weights, sequences, targets)
         n_rows += len(targets)
     slots = np.arange(N_WEIGHTS)
-    yield pa.record_batch({"slot": slots, "value": weights, "n_rows": np.full_like(slots, n_rows)})
+    yield pa.record_batch({"slot": slots, "total": total, "n_rows": np.full_like(slots, n_rows)})
+
+
+def _mean_gradient(weights: np.ndarray, examples: DataFrame) -> np.ndarray:
+    sums = examples.mapInArrow(
+        partial(_sum_gradients, weights), "slot long, total double, n_rows long"
+    )
+    means = sums.groupBy("slot").agg(F.sum("total") / F.sum("n_rows"))
+    return np.array([mean for _, mean in sorted(means.collect())])
 
 
 @dataclass(frozen=True)
@@ -116,26 +117,33 @@ class SequenceModel:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, epochs: int = 8, rate: float = 0.05, seed: int = 42
+        cls,
+        train: DataFrame,
+        steps: int = 60,
+        n_batches: int = 12,
+        rate: float = 0.05,
+        seed: int = 42,
     ) -> SequenceModel:
-        """Fit on all of ``train``: rows of :func:`with_sequences` with target and weekly mean."""
-        n_rows = train.count()
-        if n_rows == 0:
-            raise SplitError("there are no rows to fit a model on")
-        departure = ((F.col(TARGET) - F.col(SHORT_MEAN)) / UNIT_DEGREES).alias("departure")
-        lot = F.xxhash64(F.lit(seed), "station_id", "city_name", "date").alias("lot")
-        shuffled = train.select("sequence", departure, lot)
-        shuffled = shuffled.repartition(training_partitions(train.sparkSession, n_rows), "lot")
-        examples = checkpoint(shuffled.sortWithinPartitions("lot").drop("lot"))
+        """Fit on all of ``train``: rows of :func:`with_sequences` with target and weekly mean.
 
+        The batches take turns, so the rows are read ``steps / n_batches`` times.
+        """
+        departure = ((F.col(TARGET) - F.col(SHORT_MEAN)) / UNIT_DEGREES).alias("departure")
+        lot = F.pmod(F.xxhash64(F.lit(seed), *READING_KEY), min(n_batches, steps)).alias("lot")
         weights = np.random.default_rng(seed).normal(0, 0.1, N_WEIGHTS)
-        mean = F.sum(F.col("value") * F.col("n_rows")) / F.sum("n_rows")
-        passes = math.ceil(_FEWEST_EPOCH_ROWS / n_rows)
-        for epoch in range(epochs):
-            descend = partial(_descend, weights, rate * (1 - epoch / epochs), passes)
-            moved = examples.mapInArrow(descend, "slot long, value double, n_rows long")
-            averaged = sorted(moved.groupBy("slot").agg(mean).collect())
-            weights = np.array([value for _, value in averaged])
+        moments = np.zeros((2, N_WEIGHTS))
+        with temporary_folder(train.sparkSession) as scratch:
+            examples = save_table(train.select("sequence", departure, lot), scratch, "lot")
+            lots = sorted(examples.agg(F.collect_set("lot")).first()[0])
+            if not lots:
+                raise SplitError("there are no rows to fit a model on")
+            for step in range(steps):
+                slope = _mean_gradient(
+                    weights, examples.where(F.col("lot") == lots[step % len(lots)])
+                )
+                moments = _DECAYS * moments + (1 - _DECAYS) * [slope, slope**2]
+                mean, square = moments / (1 - _DECAYS ** (step + 1))
+                weights = weights - rate * (1 - step / steps) * mean / (np.sqrt(square) + 1e-6)
         return cls(weights)
 
     def score(self, rows: DataFrame, name: str = "prediction") -> DataFrame:

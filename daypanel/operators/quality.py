@@ -30,13 +30,6 @@ def drop_missing_target(rows: DataFrame, target: str = TARGET) -> DataFrame:
     return rows.where(all_present(target))
 
 
-def blank_impossible(readings: DataFrame) -> DataFrame:
-    """Turn temperatures that cannot occur, such as placeholders, into nulls."""
-    return readings.withColumns(
-        {name: F.when(F.col(name).between(COLDEST, HOTTEST), F.col(name)) for name in TEMPERATURES}
-    )
-
-
 def with_faults(readings: DataFrame) -> DataFrame:
     """Add ``reasons``: the rules that a reading breaks, joined by commas; empty if it is sound."""
     low, mean, high = map(F.col, TEMPERATURES)

@@ -11,7 +11,7 @@ from daypanel.operators.daily import daily_minima, series_days
 from daypanel.operators.features import add_day_history
 from daypanel.plans import challengers
 from tests import fronts
-from tests.support import assert_same_rows, frame, series
+from tests.support import assert_same_rows, frame, series, write_tables
 
 
 def test_the_gradient_equals_finite_differences_of_the_loss():
@@ -37,6 +37,23 @@ def test_a_sequence_holds_nothing_of_its_own_day(spark):
     assert sorted(sequences(0.0).collect()) == sorted(sequences(50.0).collect())
 
 
+def test_the_number_of_partitions_changes_no_weight(spark):
+    days = series_days(frame(spark, series(np.random.default_rng(1).normal(0, 3, 300).tolist())))
+    train = sequence.with_sequences(add_day_history(days)).dropna(subset="rolling_7d_min_temp")
+    one, eight = (sequence.SequenceModel.fit(train.repartition(n), 6, 3).weights for n in (1, 8))
+    assert one == pytest.approx(eight, abs=1e-9)
+
+
+def test_a_placeholder_reading_is_scored_like_any_other(spark, tmp_path):
+    tables = fronts.tables()
+    for day in (fronts.DAYS[20], fronts.DAYS[-5]):
+        tables["daily_weather"].append(("002", "Second", day, "Spring", -99.9, -99.9, -99.9))
+    found = challengers.station_graph_forecast(spark, write_tables(tmp_path, **tables)).toPandas()
+    spoiled, sound = (found.set_index("station_id").loc[station] for station in ("002", "004"))
+    assert spoiled.n_test == sound.n_test == 80
+    assert spoiled.persistence_mae > sound.persistence_mae + 2 > sound.graph_mae + 2
+
+
 def test_graph_signals_hold_nothing_of_the_day_that_they_forecast(spark):
     neighbours = spark.sql(
         "VALUES ('a', 'b', 5d), ('b', 'a', 5d) AS t(station_id, neighbour_id, distance_km)"
