@@ -1,7 +1,8 @@
 """Keeping the register, the archive and the features up to date.
 
-Each job keeps its own copy under ``output`` as a versioned table, made on the first run. Input
-tables are never written to, a stopped job leaves the last version readable, and a rerun is safe.
+Each job keeps its own copy under ``output``, made on the first run, and after that writes only what
+has changed. Input tables are never written to, a stopped job leaves the last version readable, and
+a rerun changes nothing.
 """
 
 from __future__ import annotations
@@ -14,15 +15,23 @@ from daypanel.concurrency import together
 from daypanel.operators import revisions
 from daypanel.operators.daily import series_minima
 from daypanel.sources import register_lines
+from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import fresh_folder, materialize, save_table
 from daypanel.sources.tables import Tables
-from daypanel.sources.versioned import VersionedTable
 
 
 def _untouched(rows: DataFrame, change_id: str) -> DataFrame:
     return rows.withColumns({"origin": F.lit("kept"), change_id: F.lit(None).cast("long")})
 
 
+def _merge(table: RevisedTable, changes: DataFrame, change_id: str) -> DataFrame:
+    """Apply the saved ``changes``, one for each key, and return the whole table."""
+    current = table.read(matching=changes.select(table.key))
+    pending = materialize(revisions.pending_changes(current, changes, table.key, change_id))
+    table.revise(pending.where("NOT withdrawn").select(current.columns), pending.where("withdrawn"))
+    return table.read()
+
+
 def _load_lines(lines: DataFrame, output: str) -> list[DataFrame]:
     parsed = register_lines.parse_lines(lines)
     return together(
@@ -57,34 +66,30 @@ def city_register_upsert(
     """
     output = output or fresh_folder(spark, "register")
     tables = Tables(spark, data_dir)
-    register = VersionedTable(spark, f"{output}/register")
+    register = RevisedTable(spark, f"{output}/register", SERIES)
     register.initialise(lambda: _untouched(tables.cities, "line_id"))
     accepted, _ = _load_lines(tables.city_lines, output)
     changes = revisions.latest_per_key(accepted, SERIES, ["line_id"])
-    register.replace(revisions.upsert(register.read(), changes, SERIES))
-    return register.read()
+    return _merge(register, materialize(changes.withColumn("withdrawn", F.lit(False))), "line_id")
 
 
 def archive_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge new, late, corrected and withdrawn readings into the archive's reported years.
+    """Merge new, late, corrected and withdrawn readings into the archive.
 
     The last report received about a reading counts. Returns the whole archive, each row marked
     'kept', 'updated' or 'inserted'. Reports without a whole key go to ``quarantine``.
     """
     output = output or fresh_folder(spark, "archive")
     tables = Tables(spark, data_dir)
-    archive = VersionedTable(spark, f"{output}/archive", F.year("date"))
+    archive = RevisedTable(spark, f"{output}/archive", READING_KEY, F.year("date"))
     feed = tables.feed
     *_, winners = together(
         spark,
         lambda: archive.initialise(lambda: _untouched(tables.weather, "report_id")),
-        lambda: save_table(revisions.unkeyed_reports(feed), f"{output}/quarantine"),
+        lambda: save_table(revisions.unkeyed_reports(feed).distinct(), f"{output}/quarantine"),
         lambda: materialize(revisions.winning_reports(feed)),
     )
-    years = archive.partitions_of(winners)
-    merged = revisions.upsert(archive.read(years), winners, READING_KEY, F.col("withdrawn"))
-    archive.replace(merged, years)
-    return archive.read()
+    return _merge(archive, winners, "report_id")
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -95,7 +100,7 @@ def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
     """
     output = output or fresh_folder(spark, "features")
     tables = Tables(spark, data_dir)
-    features = VersionedTable(spark, f"{output}/features", F.year("date"))
+    features = RevisedTable(spark, f"{output}/features", READING_KEY, F.year("date"))
 
     def from_archive() -> DataFrame:
         return revisions.minimum_features(series_minima(tables.weather))
@@ -106,6 +111,6 @@ def feature_refresh(spark: SparkSession, data_dir: str, output: str | None = Non
 
     _, revised = together(spark, lambda: features.initialise(from_archive), from_feed)
     changes = materialize(revisions.feature_changes(features.read(), revised))
-    current = changes.where(F.col("outcome") != "removed").drop("outcome")
-    features.swap(changes.select(*READING_KEY), current)
+    removed = F.col("outcome") == "removed"
+    features.revise(changes.where(~removed).drop("outcome"), changes.where(removed))
     return changes

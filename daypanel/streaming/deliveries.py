@@ -13,6 +13,7 @@ from daypanel.concurrency import together
 from daypanel.functions.dates import day_of, month_number, week_number
 from daypanel.functions.nulls import all_present
 from daypanel.operators.geography import add_geography
+from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import materialize
 from daypanel.streaming.base import FEED, StreamJob
 
@@ -152,20 +153,24 @@ class StationSpells(DeliveryJob):
     """Keeps each station's spells of activity and the silences between them.
 
     Reports within one slot of the allowed silence always share a spell, so a batch is first reduced
-    to one piece per station and slot. However busy a station is, few pieces reach its window.
+    to one piece per station and slot. However busy a station is, few pieces reach its window. A
+    batch reads the buckets of its own stations, and writes only the spells that it changes.
     """
 
     def __init__(self, spark: SparkSession, output: str, silence_hours: int = 48):
         super().__init__(spark, output)
         self.silence_hours = silence_hours
-        self.spells = self.table(
-            "spells",
-            schema="station_id string, first_received timestamp_ntz, last_received timestamp_ntz,"
+        self.spells = RevisedTable(
+            spark,
+            f"{output}/spells",
+            ["station_id", "first_received"],
+            self.station_bucket(),
+            "station_id string, first_received timestamp_ntz, last_received timestamp_ntz,"
             " n_reports long, silent_seconds long",
         )
 
     def take(self, reports: DataFrame, batch_id: int, scratch: str) -> None:
-        if self.spells.has_batch(batch_id):
+        if self.spells.changes.has_batch(batch_id):
             return
         hour = F.unix_date(day_of("received_at")) * 24 + F.hour("received_at")
         fresh = reports.where("is_new")
@@ -174,9 +179,11 @@ class StationSpells(DeliveryJob):
             F.max("received_at").alias("last_received"),
             F.count("*").alias("n_reports"),
         )
-        known = self.spells.read().drop("silent_seconds")
-        merged = merge_spells(known.union(pieces.drop("slot")), self.silence_hours)
-        self.spells.replace(merged, batch_id=batch_id)
+        known = materialize(self.spells.read(fresh.select("station_id").distinct()), scratch)
+        joined = known.drop("silent_seconds").union(pieces.drop("slot"))
+        merged = materialize(merge_spells(joined, self.silence_hours), scratch)
+        absorbed = known.join(merged, self.spells.key, "anti")
+        self.spells.revise(merged.subtract(known), absorbed, batch_id)
 
     def result(self) -> DataFrame:
         return self.spells.read()

@@ -59,6 +59,11 @@ def write_tables(folder: Path, n_files: int = 1, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def rows_in_files(folder: Path) -> int:
+    """The number of rows in all Parquet files under ``folder``, whether still in use or not."""
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("part-*.parquet"))
+
+
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

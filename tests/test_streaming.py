@@ -9,10 +9,19 @@ from daypanel.plans import sql, streams
 from daypanel.sources import versioned
 from daypanel.sources.versioned import VersionedTable
 from daypanel.streaming.base import arriving_files
-from daypanel.streaming.corrections import CurrentReadings
+from daypanel.streaming.corrections import CurrentReadings, NextDayInputs
 from daypanel.streaming.deliveries import StationSpells
 from tests import awkward
-from tests.support import assert_same_rows, frame, query, series, tuples, write_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    query,
+    rows_in_files,
+    series,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 START = datetime(2013, 1, 1)
 
@@ -61,7 +70,9 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(spark, tmp_path, monkey
 def test_only_a_newer_report_revives_a_withdrawn_reading(spark, tmp_path):
     job = CurrentReadings(spark, str(tmp_path / "output"))
     unkeyed = report(9, 0, reading=("001", None, START, None, None, None, None))
-    batches = [[report(2, 10, withdrawn=True), unkeyed], [report(1, 5)], [report(3, 11)]]
+    batches = [
+        [report(2, 10, withdrawn=True), unkeyed, unkeyed], [report(1, 5), unkeyed], [report(3, 11)]
+    ]
     standing = []
     for number, batch in enumerate(batches):
         write_rows(tmp_path / "feed" / f"{number}.parquet", "weather_feed", batch)
@@ -69,6 +80,21 @@ def test_only_a_newer_report_revives_a_withdrawn_reading(spark, tmp_path):
         standing.append(tuples(current.select("report_id")))
     assert standing == [[], [], [(3,)]]
     assert tuples(job.quarantine.read().select("report_id")) == [(9,)]
+    job.compact()
+    assert tuples(job.winners.read().select("report_id")) == [(3,)]
+
+
+@pytest.mark.parametrize(("kind", "n_written"), [(NextDayInputs, 3), (StationSpells, 2)])
+def test_a_small_batch_writes_a_few_rows_however_much_is_stored(spark, tmp_path, kind, n_written):
+    readings = [row for station in range(300) for row in series([1.0] * 20, f"{station:03}")]
+    output, scratch = tmp_path / "output", str(tmp_path / "scratch")
+    job = kind(spark, str(output), *([frame(spark, readings)] if kind is NextDayInputs else []))
+    history = [report(number, 0, reading=reading) for number, reading in enumerate(readings)]
+    job.apply(frame(spark, history, "weather_feed"), 0, scratch)
+    stored = rows_in_files(output)
+    for batch_id in (1, 2):
+        job.apply(frame(spark, [report(-batch_id, batch_id)], "weather_feed"), batch_id, scratch)
+        assert rows_in_files(output) == stored + batch_id * n_written
 
 
 def test_a_late_report_closes_a_silence(spark, tmp_path):
