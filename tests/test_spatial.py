@@ -46,6 +46,35 @@ def test_dividing_crowded_cubes_finds_what_all_pairs_would(spark, crowded_dir, s
     assert_same_rows(search(stations, direct_comparisons=400), expected)
 
 
+def test_a_crowd_within_a_metre_is_searched_exactly_and_in_linear_work(spark, tmp_path):
+    chance = random.Random(8)
+    cities = [
+        (
+            f"{chance.random():.9f}",
+            "Town",
+            "AAA",
+            48 + 9e-6 * chance.random(),
+            9e-6 * chance.random(),
+        )
+        for _ in range(4000)
+    ]
+    half, whole = (write_tables(tmp_path / str(n), cities=cities[:n]) for n in (2000, 4000))
+    fewer, more = (spatial.station_positions(Tables(spark, each).cities) for each in (half, whole))
+    expected = query(half, sql.statement("nearest_stations"))
+    assert_same_rows(spatial.nearest_neighbours(fewer), expected)
+    before, after = (spatial.search_nearest(s, 4, 100.0).compared.count() for s in (fewer, more))
+    assert after < 3 * before and after < 4000**2 / 10
+
+
+def test_positions_that_only_longitude_parts_at_the_pole_are_divided_too(spark, tmp_path):
+    cities = [(f"{number}", "Town", "AAA", 90.0, number / 10) for number in range(600)]
+    data_dir = write_tables(tmp_path, cities=cities)
+    stations = spatial.station_positions(Tables(spark, data_dir).cities)
+    expected = query(data_dir, sql.statement("nearest_stations"))
+    assert_same_rows(spatial.nearest_neighbours(stations), expected)
+    assert spatial.search_nearest(stations, 4, 100.0).compared.count() < 600**2 / 5
+
+
 def test_components_of_a_long_shuffled_chain_and_a_pair(spark):
     chain = random.Random(1).sample(range(10, 140), 130)
     links = small_table(spark, [*zip(chain, chain[1:]), (2, 1), (5, 5)], "a long, b long")
