@@ -63,12 +63,20 @@ def hand_over(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text. Large files are shared among tasks, unless a record spans lines."""
+    """Every field as text. A large file is shared among tasks, unless a record spans lines."""
+    file = F.col("_metadata.file_path")
     open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    reader = _reader(spark).option("multiLine", not open_quotes.isEmpty())
-    names = (*reader.csv(path).columns, _MALFORMED)
+    spanning = open_quotes.select(file).agg(F.collect_set("file_path")).first()[0]
+    names = (*_reader(spark).csv(path).columns, _MALFORMED)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return reader.csv(path, schema=schema, columnNameOfCorruptRecord=_MALFORMED)
+
+    def read(whole_files: bool) -> DataFrame:
+        reader = _reader(spark).options(multiLine=whole_files, columnNameOfCorruptRecord=_MALFORMED)
+        return reader.csv(path, schema=schema)
+
+    if not spanning:
+        return read(False)
+    return read(False).where(~file.isin(spanning)).union(read(True).where(file.isin(spanning)))
 
 
 def _typed_columns(text: DataFrame, table: str) -> dict[str, Column]:
@@ -79,10 +87,18 @@ def _typed_columns(text: DataFrame, table: str) -> dict[str, Column]:
     }
 
 
+def _misfit(name: str, typed: Column) -> Column:
+    """The text of a field that is neither empty nor of its declared type."""
+    return F.when(typed.isNull(), F.nullif(name, F.lit("")))
+
+
 def read_unchecked(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """All columns that the header names, those of ``table`` under their declared types."""
+    """All columns that the header names. One takes its declared type if all its values have it."""
     text = _as_text(spark, path)
-    return text.withColumns(_typed_columns(text, table)).drop(_MALFORMED)
+    if typed := _typed_columns(text, table):
+        misfits = text.agg(*(F.count(_misfit(*column)) for column in typed.items())).first()
+        text = text.withColumns({name: typed[name] for name, n in zip(typed, misfits) if n == 0})
+    return text.drop(_MALFORMED)
 
 
 def read_register(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -97,8 +113,7 @@ def read_register(spark: SparkSession, path: str, table: str) -> DataFrame:
     register = conform(text.withColumns(typed), table)
 
     faults = {"a record is malformed": F.col(_MALFORMED)} | {
-        f"{name} is mistyped": F.when(value.isNull(), F.nullif(name, F.lit("")))
-        for name, value in typed.items()
+        f"{name} is mistyped": _misfit(name, value) for name, value in typed.items()
     }
     # Spark counts the fields of a record only if all of them are read.
     examples = text.agg(*map(F.min, faults.values()), F.max(F.hash("*"))).first()

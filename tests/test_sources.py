@@ -67,6 +67,24 @@ def test_a_faulty_register_is_refused(spark, tmp_path, text, message):
         register(spark, tmp_path, text)
 
 
+def test_a_line_break_in_one_file_leaves_the_others_divisible(spark, tmp_path):
+    lines = [HEADER, *(f"{number:05},Town,AAA,1,2" for number in range(1000))]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    (tmp_path / "two lines.csv").write_text(f'{HEADER}\nX,"Two\nLines",AAA,1,2\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        found = csv_files.read_register(spark, str(tmp_path), "cities")
+        assert largest_share(found) < 0.3
+        assert tuples(found.groupBy("city_name").count()) == [("Town", 1000), ("Two\nLines", 1)]
+
+
+def test_the_schema_report_finds_a_mistyped_column_in_a_csv_register(spark, tmp_path):
+    frame(spark, []).write.parquet(f"{tmp_path}/daily_weather.parquet")
+    (tmp_path / "cities.csv").write_text(f"{HEADER}\n1,A,AAA,north,\n2,B,AAA,4,5\n")
+    (tmp_path / "countries.csv").write_text("iso3,capital,region,continent\n")
+    faults = audits.raw_schema_report(spark, str(tmp_path)).where("status != 'ok'")
+    assert tuples(faults) == [("cities", "latitude", "number", "text", "mistyped", 2)]
+
+
 def test_schema_faults_are_listed_by_the_report_and_raised_on_loading(spark):
     cities = spark.sql("SELECT 7 AS station_id, 'A' AS City_Name, 'AAA' AS iso3, 1 AS latitude")
     report = schemas.schema_report({"cities": cities})
