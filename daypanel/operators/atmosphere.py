@@ -25,13 +25,15 @@ def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float) -> Da
     """Add the day before's pressure, humidity and wind to rows with a position and a ``date``.
 
     They are the day's means at the nearest grid point, so the grid may be daily or finer, and null
-    where it has nothing. Wind is averaged by components; its direction is where it blows from, in
-    degrees clockwise from north. The date in the key spreads a crowded point over many tasks.
+    where it has nothing. Each time of day counts once, however many rows it has. Wind is averaged
+    by components; its direction is where it blows from, in degrees clockwise from north. The date
+    in the key spreads a crowded point over many tasks.
     """
     point = nearest_point("grid_lat", "grid_lon", step)
     key = [*point, "date"]
-    yesterday = grid.withColumns(point | {"date": F.date_add(day_of(), 1)})
-    means = yesterday.groupBy(key).agg(*(F.avg(name).alias(name) for name in FIELDS))
+    averages = [F.avg(name).alias(name) for name in FIELDS]
+    yesterday = grid.withColumns(point | {"time": F.col("date"), "date": F.date_add(day_of(), 1)})
+    means = yesterday.groupBy(*key, "time").agg(*averages).groupBy(key).agg(*averages)
     located = days.withColumns(nearest_point("latitude", "longitude", step))
 
     speed = F.hypot("wind_east_ms", "wind_north_ms")

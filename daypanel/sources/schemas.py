@@ -42,6 +42,15 @@ REQUIRED: dict[str, dict[str, T.DataType]] = {
     },
     "city_lines": {"line_id": _ID, "file_name": _TEXT, "line_text": _TEXT},
     "run_documents": {"run_id": _ID, "saved_at": _TIME, "body": _TEXT},
+    "reanalysis": {
+        "date": _TIME,
+        "grid_lat": _NUMBER,
+        "grid_lon": _NUMBER,
+        "pressure_hpa": _NUMBER,
+        "humidity_pct": _NUMBER,
+        "wind_east_ms": _NUMBER,
+        "wind_north_ms": _NUMBER,
+    },
 }
 
 _KINDS = {

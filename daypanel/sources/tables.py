@@ -85,3 +85,8 @@ class Tables:
     def run_documents(self) -> DataFrame:
         """The results documents of earlier runs."""
         return self._checked("run_documents")
+
+    @cached_property
+    def reanalysis(self) -> DataFrame:
+        """Pressure, humidity and wind on a grid."""
+        return self._checked("reanalysis")

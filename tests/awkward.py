@@ -168,8 +168,20 @@ def _documents() -> list[str | None]:
     return [*readable, *cut_off, *bare]
 
 
+def _reanalysis(chance: random.Random) -> list[tuple]:
+    def value(middle: float) -> float | None:
+        return None if chance.random() < 0.1 else chance.gauss(middle, 5)
+
+    rows = [
+        (datetime(2009, 12, 1) + timedelta(hours=hours), *point, *map(value, (1010, 80, 0, 0)))
+        for point in [(50.0, 10.0), (-17.5, -180.0), (90.0, 0.0), (None, 0.0)]
+        for hours in chance.choices(range(0, 1200, 12), k=100)
+    ]
+    return [*rows, *rows[:20], (None, 50.0, 10.0, 990.0, 101.0, 0.0, 0.0)]
+
+
 def tables() -> dict[str, list[tuple]]:
-    """All six tables. One series holds over a third of the readings, many of them identical."""
+    """All the tables. One series holds over a third of the readings, many of them identical."""
     chance = random.Random(7)
     weather = _weather(chance)
     return {
@@ -179,4 +191,5 @@ def tables() -> dict[str, list[tuple]]:
         "weather_feed": _feed(chance, weather),
         "city_lines": [(number, "delivery.csv", text) for number, text in enumerate(LINES)],
         "run_documents": [(n, datetime(2013, 1, 1), body) for n, body in enumerate(_documents())],
+        "reanalysis": _reanalysis(chance),
     }
