@@ -34,14 +34,14 @@ def daily_minima(readings: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
     )
 
 
-def coldest_reading_per_day(readings: DataFrame) -> DataFrame:
+def coldest_reading_per_day(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Keep one whole reading per series and day: the one with the lowest minimum.
 
     Ties go to the lowest mean, maximum and season, nulls last. ``conflicting`` marks the days
-    whose readings disagree about the minimum.
+    whose readings disagree about the minimum. With ``by``, one is kept for each of its values.
     """
     ranking = ", ".join([TARGET, *(f"{name} IS NULL, {name}" for name in _PREFERENCE[1:])])
-    days = usable_readings(readings).groupBy(*READING_KEY)
+    days = usable_readings(readings).groupBy(*READING_KEY, *by)
     days = days.agg(
         F.expr(f"min(struct({ranking})) AS kept"),
         F.max(TARGET).alias("warmest"),
@@ -49,6 +49,7 @@ def coldest_reading_per_day(readings: DataFrame) -> DataFrame:
     )
     return days.selectExpr(
         *READING_KEY,
+        *by,
         *(f"kept.{name} AS {name}" for name in ("season", *TEMPERATURES)),
         "n_readings",
         f"warmest > kept.{TARGET} AS conflicting",

@@ -177,13 +177,15 @@ def with_next_day(days: DataFrame) -> DataFrame:
     return extended.withColumns({"date": F.date_add("date", ahead.cast("int")), **unknown})
 
 
-def latest_days(days: DataFrame, n_days: int) -> DataFrame:
+def latest_days(days: DataFrame, n_days: int, series: Sequence[str] = SERIES) -> DataFrame:
     """The last ``n_days`` rows of each series, with ``age`` 1 for the latest."""
-    age = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("date")))
+    age = F.row_number().over(Window.partitionBy(*series).orderBy(F.desc("date")))
     return days.withColumn("age", age).where(F.col("age") <= n_days)
 
 
-def next_day_inputs(days: DataFrame, settings: HistorySettings = HistorySettings()) -> DataFrame:
+def next_day_inputs(
+    days: DataFrame, settings: HistorySettings = HistorySettings(), series: Sequence[str] = SERIES
+) -> DataFrame:
     """The history features that the day after each series' latest row would get.
 
     If ``days`` has a season, that of the latest row is carried over.
@@ -193,7 +195,7 @@ def next_day_inputs(days: DataFrame, settings: HistorySettings = HistorySettings
         return F.max(F.when(F.col("age") == age, F.col(column)))
 
     carried = [at_age("season", 1).alias("season")] if "season" in days.columns else []
-    recent = latest_days(days, settings.reach).groupBy(*SERIES)
+    recent = latest_days(days, settings.reach, series).groupBy(*series)
     return recent.agg(
         F.date_add(F.max("date"), 1).alias("forecast_date"),
         *carried,

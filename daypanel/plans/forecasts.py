@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daypanel.columns import PREVIOUS_MIN, READING_KEY, SERIES, SHORT_MEAN, TARGET
+from daypanel.columns import HISTORY, PREVIOUS_MIN, READING_KEY, SERIES, SHORT_MEAN, TARGET
 from daypanel.functions.dates import is_train, side
+from daypanel.functions.scores import mae
 from daypanel.models import experiments
 from daypanel.models.boosting import SEED, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.models.vectors import VectorLayout, index_labels
 from daypanel.operators.cohort import capital_series
+from daypanel.operators.daily import daily_minima
 from daypanel.operators.geography import register_entries
+from daypanel.operators.replay import replayed_inputs
+from daypanel.operators.revisions import overlay, winning_reports
 from daypanel.operators.split import split_by_year, with_random_fold, with_time_fold
 from daypanel.plans.features import network_features, next_day_features, train_features
 from daypanel.plans.spatial import station_networks
@@ -20,6 +26,8 @@ from daypanel.sources.storage import fresh_folder, materialize, save_table
 from daypanel.sources.tables import Tables
 from daypanel.sources.versioned import VersionedTable
 
+FORECAST_KEY = [*SERIES, "forecast_date"]
+
 
 def _saved_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(network_features(spark, data_dir))
@@ -65,6 +73,15 @@ def network_model_predictions(
     return save_table(scored, f"{output}/predictions")
 
 
+def _file_forecasts(issued: DataFrame, output: str) -> DataFrame:
+    """Put forecasts in the table ``forecasts``, replacing any for the same series and date."""
+    issued = materialize(issued)
+    year = F.year("forecast_date")
+    table = VersionedTable(issued.sparkSession, f"{output}/forecasts", year, issued.schema)
+    table.swap(issued.select(FORECAST_KEY), issued)
+    return issued
+
+
 def next_day_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = Trees()
 ) -> DataFrame:
@@ -74,13 +91,43 @@ def next_day_forecast(
     """
     features = _saved_features(spark, data_dir)
     model = NetworkModel.fit(features, trees)
-    key = [*SERIES, "forecast_date"]
     issued = experiments.forecast_next_day(model, features, next_day_features(spark, data_dir))
-    issued = materialize(issued.select(*key, PREVIOUS_MIN, SHORT_MEAN, "prediction"))
-    path = f"{output or fresh_folder(spark, 'next-day')}/forecasts"
-    forecasts = VersionedTable(spark, path, F.year("forecast_date"), issued.schema)
-    forecasts.swap(issued.select(key), issued)
-    return issued
+    issued = issued.select(*FORECAST_KEY, PREVIOUS_MIN, SHORT_MEAN, "prediction")
+    return _file_forecasts(issued, output or fresh_folder(spark, "next-day"))
+
+
+def daily_forecast_replay(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: Trees = Trees(),
+    first_day: date = date(2013, 1, 1),
+) -> DataFrame:
+    """Each day's forecasts as issued at noon from the reports in hand, beside the final readings.
+
+    This is the error to expect in service, where inputs come late and uncorrected. One model is
+    fitted on all days before ``first_day``. The table ``forecasts`` holds one row per series and
+    date however often the job runs, and ``daily_errors`` the count and errors of each day.
+    """
+    output, tables = output or fresh_folder(spark, "replay"), Tables(spark, data_dir)
+    replayed = F.col("date") >= first_day
+    features = materialize(network_features(spark, data_dir).where(~replayed))
+    inputs = replayed_inputs(tables.weather, tables.feed, first_day)
+    issued = experiments.forecast_next_day(NetworkModel.fit(features, trees), features, inputs)
+
+    winners = materialize(winning_reports(tables.feed.where(replayed)))
+    final = daily_minima(overlay(tables.weather.where(replayed), winners))
+    verified = issued.join(final.withColumnRenamed("date", "forecast_date"), FORECAST_KEY, "left")
+    verified = verified.select(*FORECAST_KEY, "season", *HISTORY, "prediction", TARGET)
+    verified = _file_forecasts(verified, output)
+    daily_errors = verified.groupBy("forecast_date").agg(
+        F.count("*").alias("n_forecasts"),
+        F.count(TARGET).alias("n_verified"),
+        mae("prediction").alias("model_mae"),
+        mae(PREVIOUS_MIN).alias("persistence_mae"),
+    )
+    save_table(daily_errors, f"{output}/daily_errors")
+    return verified
 
 
 def model_skill_by_region(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:

@@ -1,5 +1,7 @@
 """The network's model and the experiments on it, judged on held-out days."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,12 +66,26 @@ def test_neither_test_rows_nor_row_order_influence_the_fit(spark, predictions, t
     assert_same_rows(refitted.where(is_train()), predictions.where(is_train()))
 
 
-def test_a_column_with_many_labels_is_learned_saved_and_open_to_new_ones(spark, tmp_path):
+@pytest.mark.parametrize("n_cities", [1, 5, 200])
+def test_text_columns_are_categories_of_one_width_however_many_cities(spark, n_cities):
+    rows = spark.range(n_cities).selectExpr(
+        "string(id) city_name", "string(id % 40) region", "1d latitude", f"double(id) {TARGET}"
+    )
+    model = NetworkModel.fit(rows, Trees(1, 2, 0.1), ["latitude", "city_name", "region"])
+    kinds = model.encode(rows).schema["features"].metadata["ml_attr"]["attrs"]
+    assert {kind: [slot["idx"] for slot in slots] for kind, slots in kinds.items()} == {
+        "numeric": [0],
+        "nominal": [1, 2, 3, 4],
+    }
+
+
+def test_many_cities_are_learned_saved_and_open_to_new_ones(spark, tmp_path):
     rows = spark.range(4000).selectExpr("string(id % 100) city_name", f"id % 100 % 7d {TARGET}")
-    NetworkModel.fit(rows, TREES, ["city_name"]).save(spark, str(tmp_path))
-    unseen = spark.sql("SELECT 'new', 3d")
-    scored = NetworkModel.load(spark, str(tmp_path)).score(rows.union(unseen)).toPandas()
+    NetworkModel.fit(rows, Trees(5, 7, 0.5), ["city_name"]).save(spark, str(tmp_path))
+    model = NetworkModel.load(spark, str(tmp_path))
+    scored = model.score(rows).toPandas()
     assert (scored.prediction - scored[TARGET]).abs().max() < 0.01
+    assert -1 < model.score(spark.sql("SELECT 'new' AS city_name")).first().prediction < 7
 
 
 def test_missing_rows_and_a_missing_model_are_reported(spark, empty_dir, tmp_path):
@@ -162,6 +178,26 @@ def test_a_second_forecast_of_a_date_replaces_the_first(spark, fronts_dir, tmp_p
         assert forecast[station] == pytest.approx(usual + fronts.SWING[len(days) % 4], abs=3)
 
 
+def test_a_replay_issues_each_forecast_once_from_what_was_known(spark, held_out, tmp_path):
+    tables, output = fronts.tables(), str(tmp_path / "output")
+    day = datetime(2010, 3, 10)
+    late_correction = (1, datetime(2012, 1, 1), False, "001", "First", day, "Winter", 30, 34, 39)
+    data_dir = write_tables(tmp_path / "data", weather_feed=[late_correction], **tables)
+    for trees in (Trees(1, 1, 0.1), TREES):
+        issued = forecasts.daily_forecast_replay(spark, data_dir, output, trees, date(2010, 1, 1))
+    assert_same_rows(VersionedTable(spark, f"{output}/forecasts").read(), issued)
+
+    found = issued.withColumnRenamed("forecast_date", "date").toPandas()
+    both = found.merge(held_out, on=["station_id", "date"], suffixes=("", "_in_archive"))
+    assert len(both) > 300 and "005" not in set(found.station_id)
+    assert list(both.prediction) == pytest.approx(list(both.prediction_in_archive), abs=0.5)
+    assert list(both[both[TARGET] != both[f"{TARGET}_in_archive"]][TARGET]) == [30]
+
+    errors = spark.read.parquet(f"{output}/daily_errors").toPandas().set_index("forecast_date")
+    assert errors.n_forecasts.sum() == len(found)
+    assert errors.model_mae[day.date()] == pytest.approx(mae(found[found.date == day.date()]))
+
+
 def test_a_stream_scores_like_a_batch_and_resumes(spark, fronts_dir, predictions, tmp_path):
     expected = predictions.where("side = 'test'").drop("side")
     assert_same_rows(streams.stream_scoring(spark, fronts_dir, str(tmp_path), TREES), expected)
