@@ -9,11 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from daypanel.errors import DaypanelError
-from daypanel.plans import catalog
+from daypanel.errors import DaypanelError, SettingsError
+from daypanel.plans import catalog, studies
 from daypanel.plans.capitals import comparison
 from daypanel.plans.staged import STAGES, run
-from daypanel.settings import read_settings
+from daypanel.settings import read_sections, read_settings
 from daypanel.sources.storage import save_table
 
 log = logging.getLogger("daypanel")
@@ -41,13 +41,24 @@ def _describe(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs()[options.job]
-    folders = {"output": options.output} if catalog.saves_tables(job) else {}
-    result = job(_session(), options.data, **folders)
+    given = {"output": options.output} if catalog.takes(job, "output") else {}
+    if options.config:
+        if not catalog.takes(job, "sections"):
+            raise SettingsError(f"{options.job} takes no configuration")
+        given["sections"] = read_sections(options.config)
+    result = job(_session(), options.data, **given)
     if options.output:
         result = save_table(result, f"{options.output}/result")
     result.show(truncate=40)
 
 
+def _compare(options: argparse.Namespace) -> None:
+    folders = {folder: folder for folder in options.folders}
+    for report in (studies.compare_runs, studies.leading_features):
+        rows = report(_session(), folders)
+        rows.orderBy(rows.columns).show(10 * len(folders), truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="daypanel", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -69,7 +80,12 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("run", parents=[named], help="run one job and show its first rows")
     job.add_argument("--data", required=True, help="the folder of input tables")
     job.add_argument("--output", help="a folder for the job's tables and its whole result")
+    job.add_argument("--config", help="a configuration file, for the jobs of the capital cohort")
     job.set_defaults(command=_run)
+
+    compare = commands.add_parser("compare", help="compare finished forecast runs")
+    compare.add_argument("folders", nargs="+", metavar="FOLDER", help="the output folder of a run")
+    compare.set_defaults(command=_compare)
     return parser
 
 

@@ -103,15 +103,9 @@ def best_candidate(scores: dict[Trees, float], metric: str = "mae") -> Trees:
 
 
 def tune_and_fit(train: DataFrame, settings: TuningSettings) -> tuple[PipelineModel, DataFrame]:
-    """Refit the best candidate on all of ``train``; return it and the table of all candidates.
-
-    A grid of one candidate leaves nothing to choose, so that one is not cross-validated.
-    """
-    best, *rivals = grid(settings)
-    tried = {best: None}
-    if rivals:
-        tried = cross_validate(train, settings)
-        best = best_candidate(tried, settings.cv_metric)
+    """Refit the best candidate on all of ``train``; return it and the table of all candidates."""
+    tried = cross_validate(train, settings)
+    best = best_candidate(tried, settings.cv_metric)
     for candidate, score in tried.items():
         log.info("%s: cross-validated %s %s", candidate, settings.cv_metric, score)
     log.info("chosen: %s", best)

@@ -21,6 +21,7 @@ from daypanel.operators.quality import null_counts
 from daypanel.operators.split import check_split, split_by_year
 from daypanel.operators.verification import gain_significance
 from daypanel.plans.staged import NAIVE_COLUMNS, ForecastRun, run
+from daypanel.settings import parse_settings
 from daypanel.sources.csv_files import hand_over
 from daypanel.sources.storage import fresh_folder, materialize, save_table, small_table
 from daypanel.sources.tables import Tables
@@ -30,9 +31,6 @@ log = logging.getLogger(__name__)
 # Parts of a configuration document, by section.
 Sections = Mapping[str, Mapping[str, Any]]
 
-# The candidate of the default grid that gives a usable model soonest.
-QUICK_TREES = Trees(max_iter=50, max_depth=5, step_size=0.1)
-
 # A broader study: more capitals, a forecast three days ahead, longer windows and a later split.
 WIDE_STUDY = {
     "data": {"top_n_cities": 25},
@@ -51,9 +49,10 @@ def configuration(
         "cities_path": tables.path("cities"),
         "countries_path": tables.path("countries"),
         "register_format": tables.file_format("cities"),
-        "output_path": output or fresh_folder(spark, "forecast"),
+        **sections.get("data", {}),
     }
-    return {**sections, "data": {**data, **sections.get("data", {})}}
+    output = output or data.get("output_path") or fresh_folder(spark, "forecast")
+    return {**sections, "data": data | {"output_path": output}}
 
 
 def _run_to(
@@ -131,13 +130,15 @@ def ingest_stage(
     return _run_to("ingest", spark, data_dir, output, sections).table("ingest")
 
 
-def features_stage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def features_stage(
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
+) -> DataFrame:
     """The cohort's model table, one row per reading, marked as train or test.
 
     History counts back by rows within a series. Rows with any null are then dropped, and so at
     least the first two of each series. The ingest stage runs first unless it has finished before.
     """
-    return _run_to("features", spark, data_dir, output, None).table("features")
+    return _run_to("features", spark, data_dir, output, sections).table("features")
 
 
 def configured_run(
@@ -163,41 +164,45 @@ def train_stage(
 
 
 def evaluate_stage(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
     """Score every row with the saved model, beside the naive forecasts, and write ``metrics.json``.
 
-    The model is the one that the train stage has left under ``output``. Only if there is none is
-    one of the size ``trees`` fitted and saved first, without tuning.
+    Rows and model are those that the features and train stages have left under ``output``, under
+    whatever settings. Neither is ever rebuilt, and the job fails if one of them is missing.
     """
-    only_candidate = {f"{name}_grid": [value] for name, value in trees._asdict().items()}
-    forecast = _run_to("features", spark, data_dir, output, {"model": only_candidate})
-    if not forecast.is_finished("train"):
-        forecast.execute("train")
-    forecast.execute("evaluate")
-    return forecast.table("evaluate")
+    return run(
+        spark, configuration(spark, data_dir, output, sections), "evaluate"
+    ).table("evaluate")
 
 
 def model_gain_significance(
-    spark: SparkSession, data_dir: str, output: str | None = None, trees: Trees = QUICK_TREES
+    spark: SparkSession, data_dir: str, output: str | None = None, sections: Sections | None = None
 ) -> DataFrame:
-    """Whether the cohort model's gain over each naive forecast on test days is beyond chance.
+    """Whether the tuned model's gain over each naive forecast on test days is beyond chance.
 
     A gain of a few percent can be the luck of a few weeks. One row per naive forecast, with the
-    mean daily gain in degrees and its standard error.
+    mean daily gain in degrees and its standard error. A model saved under ``output`` is tested as
+    it is; if there is none, the stages up to it run first.
     """
-    test = evaluate_stage(spark, data_dir, output, trees).where(F.col("side") == TEST)
+    forecast = ForecastRun(spark, parse_settings(configuration(spark, data_dir, output, sections)))
+    evaluated = run(spark, forecast.settings, "evaluate", not forecast.is_finished("train"))
+    test = evaluated.table("evaluate").where(F.col("side") == TEST)
     return gain_significance(test, "prediction", NAIVE_COLUMNS)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: Trees = Trees()) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, trees: Trees = Trees(), sections: Sections | None = None
+) -> DataFrame:
     """What the cohort's model relies on: the importance of each number and of each label.
 
     One row per slot of the model's vector; the importances sum to 1. The numbers are also ranked
     among themselves.
     """
-    train = features_stage(spark, data_dir).where(F.col("side") == TRAIN)
-    return one_hot.importance_table(spark, one_hot.fit_one_hot_model(train, trees))
+    forecast = _run_to("features", spark, data_dir, None, sections)
+    train = forecast.table("features").where(F.col("side") == TRAIN)
+    model = one_hot.fit_one_hot_model(train, trees, forecast.settings.model.seed)
+    return one_hot.importance_table(spark, model)
 
 
 def csv_handoff_run(

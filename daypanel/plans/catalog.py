@@ -37,6 +37,6 @@ def purpose(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def saves_tables(job: Job) -> bool:
-    """Whether the job takes an ``output`` folder for tables of its own."""
-    return "output" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    """Whether the job has this parameter, such as an ``output`` folder or settings ``sections``."""
+    return parameter in inspect.signature(job).parameters

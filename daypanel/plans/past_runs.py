@@ -1,4 +1,8 @@
-"""Tables over the results documents of earlier runs."""
+"""Tables over the results documents of earlier runs.
+
+The data folder holds either the table ``run_documents``, or the runs' own output folders at any
+depth. A run of the second kind is named by the path of its ``metrics.json``.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +11,20 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from daypanel.sources import results
-from daypanel.sources.storage import fresh_folder, save_table
-from daypanel.sources.tables import Tables
+from daypanel.sources.storage import exists, fresh_folder, save_table
+from daypanel.sources.tables import Tables, require_inputs
 
 log = logging.getLogger(__name__)
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = Tables(spark, data_dir)
+    if exists(spark, tables.path("run_documents")):
+        return results.parse_documents(tables.run_documents)
+    require_inputs(spark, data_dir)
+    return results.parse_documents(results.read_result_files(spark, data_dir))
+
+
 def saved_model_comparison(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -22,7 +34,7 @@ def saved_model_comparison(
     Absent, mistyped and infinite values are null.
     """
     path = f"{output or fresh_folder(spark, 'past-runs')}/unreadable"
-    parsed = results.parse_documents(Tables(spark, data_dir).run_documents)
+    parsed = _documents(spark, data_dir)
     if n_unreadable := save_table(results.unreadable_runs(parsed), path).count():
         log.warning("%d runs have no readable document; they are listed at %s", n_unreadable, path)
     return results.compare_models(parsed)
@@ -34,4 +46,4 @@ def saved_top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows whether the models keep relying on the same inputs. Ranks follow the order in each
     document; unreadable documents give no rows.
     """
-    return results.leading_features(results.parse_documents(Tables(spark, data_dir).run_documents))
+    return results.leading_features(_documents(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
 from typing import Any, NamedTuple
 from uuid import uuid4
@@ -25,7 +25,8 @@ from daypanel.concurrency import side_by_side, together
 from daypanel.errors import SettingsError, StageError
 from daypanel.functions.dates import side
 from daypanel.functions.nulls import count_nulls
-from daypanel.models.one_hot import numeric_importances, tree_settings
+from daypanel.models.boosting import Trees
+from daypanel.models.one_hot import fit_one_hot_model, numeric_importances, tree_settings
 from daypanel.models.tuning import tune_and_fit
 from daypanel.operators.baselines import NAIVE_FORECASTS, score_forecasts, stack_forecasts
 from daypanel.operators.cohort import capital_series, choose_cohort, cohort_readings
@@ -33,7 +34,7 @@ from daypanel.operators.features import reading_features
 from daypanel.operators.geography import register_entries
 from daypanel.operators.quality import count_rows, drop_missing_target
 from daypanel.operators.split import check_split
-from daypanel.settings import Settings, parse_settings
+from daypanel.settings import Settings, parse_document, parse_settings
 from daypanel.sources import storage
 from daypanel.sources.results import results_document
 from daypanel.sources.tables import REGISTERS, read_table, require_inputs
@@ -51,8 +52,9 @@ STAGES = {
     "evaluate": ("features", "train"),
 }
 
-# The column of the evaluate stage's table that holds each naive forecast.
+# The column of the evaluate stage's table that holds each forecast.
 NAIVE_COLUMNS = {name: name.lower() for name in NAIVE_FORECASTS}
+FORECAST_COLUMNS = {"GBT": "prediction"} | NAIVE_COLUMNS
 
 
 class Outcome(NamedTuple):
@@ -98,7 +100,22 @@ class ForecastRun:
 
     def execute(self, stage: str, force: bool = False) -> Outcome:
         """Run ``stage``, unless it has finished before on the same settings and inputs."""
-        basis = json.loads(json.dumps(self._basis(stage)))
+        return self._attempt(stage, self._basis(stage), getattr(self, f"_{stage}"), force)
+
+    def fit_untuned(self, trees: Trees) -> Outcome:
+        """In place of the train stage, fit and save a model whose settings are already known."""
+
+        def fit() -> dict[str, Any]:
+            model = fit_one_hot_model(self._train_rows(), trees, self.settings.model.seed)
+            schema = "max_iter int, max_depth int, step_size double"
+            return self._save_model(model, storage.small_table(self.spark, [trees], schema))
+
+        return self._attempt("train", {"untuned": trees, "seed": self.settings.model.seed}, fit)
+
+    def _attempt(
+        self, stage: str, basis: Any, work: Callable[..., dict[str, Any]], force: bool = False
+    ) -> Outcome:
+        basis = json.loads(json.dumps(basis))
         sources = {name: self._finished(name)["attempt"] for name in STAGES[stage]}
         record = None if force else self._record(stage)
         reused = record is not None and (record["basis"], record["sources"]) == (basis, sources)
@@ -106,7 +123,7 @@ class ForecastRun:
             # Faulty inputs must fail here, while the last output still counts as finished.
             inputs = self._open_inputs() if stage == "ingest" else ()
             storage.write_json(self.spark, self._record_path(stage), None)
-            report = getattr(self, f"_{stage}")(*inputs)
+            report = work(*inputs)
             record = {"attempt": uuid4().hex, "basis": basis, "sources": sources, "report": report}
             storage.write_json(self.spark, self._record_path(stage), record)
         log.info("%s %s: %s", stage, "reused" if reused else "finished", record["report"])
@@ -199,9 +216,13 @@ class ForecastRun:
         kept = forecasts.select("city_name", "date", "side", "model", TARGET, "prediction")
         return {"rows_saved": storage.save_table(kept, self.path("baselines")).count()}
 
+    def _train_rows(self) -> DataFrame:
+        return self.table("features").where(F.col("side") == TRAIN).drop("side")
+
     def _train(self) -> dict[str, Any]:
-        train = self.table("features").where(F.col("side") == TRAIN).drop("side")
-        model, candidates = tune_and_fit(train, self.settings.model)
+        return self._save_model(*tune_and_fit(self._train_rows(), self.settings.model))
+
+    def _save_model(self, model: PipelineModel, candidates: DataFrame) -> dict[str, Any]:
         model.write().overwrite().save(self.path("model"))
         storage.save_table(candidates, self.path("train"))
         return {"candidates": [candidate.asDict() for candidate in candidates.collect()]}
@@ -212,29 +233,38 @@ class ForecastRun:
         scored = model.transform(self.table("features"))
         scored = scored.select("city_name", "date", "side", TARGET, *naive, "prediction")
         saved = storage.save_table(scored, self.path("evaluate"))
-        forecasts = {"GBT": "prediction"} | NAIVE_COLUMNS
         document = results_document(
             tree_settings(model)._asdict(),
-            score_forecasts(saved, ["side"], forecasts).collect(),
+            score_forecasts(saved, ["side"], FORECAST_COLUMNS).collect(),
             numeric_importances(model),
         )
         storage.write_json(self.spark, self.path("metrics.json"), document)
         return document
 
 
+def _settings(spark: SparkSession, configuration: Settings | Mapping[str, Any] | str) -> Settings:
+    if isinstance(configuration, Settings):
+        return configuration
+    if not isinstance(configuration, str):
+        return parse_settings(configuration)
+    if (content := storage.read_bytes(spark, configuration)) is None:
+        raise SettingsError(f"no configuration file at {configuration}")
+    return parse_settings(parse_document(content.decode(), configuration))
+
+
 def run(
     spark: SparkSession,
-    configuration: Settings | Mapping[str, Any],
+    configuration: Settings | Mapping[str, Any] | str,
     stage: str = "all",
     with_earlier: bool = False,
     force: bool = False,
 ) -> ForecastRun:
     """Run all stages, or one alone, or one ``with_earlier`` stages that it depends on.
 
+    The configuration may be the path of a file in any store that Spark reaches.
     Stages that finished before on the same settings and inputs are skipped, unless ``force``.
     """
-    is_parsed = isinstance(configuration, Settings)
-    settings = configuration if is_parsed else parse_settings(configuration)
+    settings = _settings(spark, configuration)
     if stage != "all" and stage not in STAGES:
         raise SettingsError(f"unknown stage {stage!r}; choose from all, {', '.join(STAGES)}")
     wanted = set(STAGES) if stage == "all" else {stage}

@@ -169,12 +169,9 @@ def parse_settings(document: Mapping[str, Any]) -> Settings:
     return Settings(**sections)
 
 
-def read_settings(path: str) -> Settings:
-    """Read a configuration document from a local JSON file or, with PyYAML, a YAML file."""
-    file = Path(path)
-    if not file.is_file():
-        raise SettingsError(f"no configuration file at {path}")
-    if file.suffix == ".json":
+def parse_document(text: str, path: str) -> Any:
+    """The content of the configuration file ``path``: JSON or, with PyYAML, YAML."""
+    if path.endswith(".json"):
         parse, syntax_error = json.loads, json.JSONDecodeError
     else:
         try:
@@ -183,6 +180,22 @@ def read_settings(path: str) -> Settings:
             raise SettingsError("YAML needs PyYAML; a .json configuration works without") from error
         parse, syntax_error = yaml.safe_load, yaml.YAMLError
     try:
-        return parse_settings(parse(file.read_text(encoding="utf-8")))
+        return parse(text)
     except syntax_error as error:
         raise SettingsError(f"{path} is not readable: {error}") from error
+
+
+def read_sections(path: str) -> dict[str, Mapping[str, Any]]:
+    """The sections of a local configuration file, which may leave out the data paths."""
+    if not Path(path).is_file():
+        raise SettingsError(f"no configuration file at {path}")
+    document = parse_document(Path(path).read_text(encoding="utf-8"), str(path)) or {}
+    _expect(isinstance(document, Mapping), "the configuration", "a mapping", document)
+    for name, section in document.items():
+        _expect(isinstance(section or {}, Mapping), f"section '{name}'", "a mapping", section)
+    return {name: section or {} for name, section in document.items()}
+
+
+def read_settings(path: str) -> Settings:
+    """Read and check a complete local configuration file."""
+    return parse_settings(read_sections(path))

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from daypanel.columns import TEST, TRAIN
 from daypanel.functions.scores import METRICS
 
 # The document's names for the tree settings, by the names that tables use.
@@ -21,6 +22,10 @@ DOCUMENT_SCHEMA = """STRUCT<
         test: STRUCT<mae: VARIANT, rmse: VARIANT, r2: VARIANT>>>,
     feature_importance: ARRAY<STRUCT<feature: VARIANT, importance: VARIANT>>>"""
 
+# Spark's parser also takes these spellings of infinity, which no document may have outside a
+# string.
+_ODD_INFINITY = r'\A(?:"(?:[^"\\]++|\\.)*+"|(?!INF|\+I)[^"])*+(?:INF|\+I)'
+
 
 def results_document(
     best: Mapping[str, Any], scored: Iterable[Row], importances: Iterable[tuple[str, float]]
@@ -37,8 +42,9 @@ def results_document(
 
 
 def read_result_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Load the documents matching ``pattern`` as a table of runs, each named by its path."""
-    return spark.read.text(pattern, wholetext=True).select(
+    """Every ``metrics.json`` at or below ``pattern`` as a table of runs, each named by its path."""
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="metrics.json")
+    return reader.text(pattern, wholetext=True).select(
         F.col("_metadata.file_path").alias("run_id"),
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("body"),
@@ -65,6 +71,7 @@ def parse_documents(runs: DataFrame) -> DataFrame:
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
     parsed = runs.withColumn("values", F.from_json(wrapped, "ARRAY<VARIANT>", options))
     complete = F.get("values", 1).try_cast("string") == end_mark
+    complete &= ~F.col("body").rlike(_ODD_INFINITY)
     document = F.when(complete, F.try_variant_get(F.get("values", 0), "$", DOCUMENT_SCHEMA))
     return parsed.withColumn("document", document).drop("values")
 
@@ -75,6 +82,33 @@ def unreadable_runs(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnull("document")).select("run_id", "saved_at", reason)
 
 
+def _best_parameters() -> list[Column]:
+    best = F.col("document.best_params")
+    return [
+        _leaf(best["maxIter"], "BIGINT", "int").alias("max_iter"),
+        _leaf(best["maxDepth"], "BIGINT", "int").alias("max_depth"),
+        _number(best["stepSize"]).alias("step_size"),
+    ]
+
+
+def scores_by_metric(parsed: DataFrame, models: Iterable[str]) -> DataFrame:
+    """One row per run, side and metric, with a column for each of ``models``."""
+    scored = F.col("document.models")
+    lines = (
+        F.struct(
+            F.lit(side).alias("side"),
+            F.lit(metric).alias("metric"),
+            *(_number(scored[model][side][metric]).alias(model.lower()) for model in models),
+        )
+        for side in (TRAIN, TEST)
+        for metric in METRICS
+    )
+    leader = _leaf(F.get("document.feature_importance", 0)["feature"], "STRING", "string")
+    return parsed.select(
+        "run_id", F.inline(F.array(*lines)), *_best_parameters(), leader.alias("top_feature")
+    )
+
+
 def compare_models(parsed: DataFrame, side: str = "test") -> DataFrame:
     """One row per run and model with its scores on ``side``, ranked by MAE within the run."""
 
@@ -83,14 +117,11 @@ def compare_models(parsed: DataFrame, side: str = "test") -> DataFrame:
         model = F.translate(member["key"], "_", " ").alias("model")
         return F.struct(mae.isNull().alias("unscored"), mae, model, rmse, r2)
 
-    best = F.col("document.best_params")
     models = F.sort_array(F.transform(F.map_entries("document.models"), ranked_scores))
     return parsed.select("run_id", "document", F.posexplode(models).alias("slot", "scores")).select(
         "run_id",
         *(f"scores.{name}" for name in ("model", *METRICS)),
-        _leaf(best["maxIter"], "BIGINT", "int").alias("max_iter"),
-        _leaf(best["maxDepth"], "BIGINT", "int").alias("max_depth"),
-        _number(best["stepSize"]).alias("step_size"),
+        *_best_parameters(),
         (F.col("slot") + 1).alias("mae_rank"),
     )
 

@@ -76,20 +76,26 @@ def write_json(spark: SparkSession, path: str, document: Any, replace: bool = Tr
     write_bytes(spark, path, content.encode(), replace)
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read one small JSON file; None if it is absent or was not written to its end."""
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """Read one small file; None if it is absent."""
     files, location = _locate(spark, path)
     if not files.exists(location):
         return None
     stream = files.open(location)
     try:
-        return json.loads(stream.readAllBytes())
-    except ValueError:
-        return None
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read one small JSON file; None if it is absent or was not written to its end."""
+    try:
+        return json.loads(read_bytes(spark, path) or b"null")
+    except ValueError:
+        return None
+
+
 def files_digest(spark: SparkSession, paths: list[str]) -> str:
     """A value that changes when a file under ``paths`` is added, removed or rewritten.
 

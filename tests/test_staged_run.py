@@ -9,7 +9,7 @@ from daypanel.__main__ import main
 from daypanel.columns import NUMERIC_INPUTS
 from daypanel.errors import SchemaError, SettingsError, StageError
 from daypanel.models.boosting import Trees
-from daypanel.plans import capitals, catalog, sql, staged
+from daypanel.plans import capitals, catalog, past_runs, sql, staged, studies
 from daypanel.sources import results
 from tests import fronts
 from tests.support import assert_same_rows, query, series, write_rows, write_tables
@@ -79,6 +79,57 @@ def test_the_evaluation_job_keeps_a_tuned_model(spark, fronts_dir, finished, mon
     assert scored.count() == finished.table("features").count()
 
 
+def test_evaluating_leaves_rows_and_model_of_other_settings_alone(spark, fronts_dir, tmp_path):
+    sections = {"features": {"lag_days": 2, "trend_lag": 3}, "split": {"split_year": 2011}}
+    capitals.features_stage(spark, fronts_dir, str(tmp_path), sections)
+    with pytest.raises(StageError, match="run stage 'train' first"):
+        capitals.evaluate_stage(spark, fronts_dir, str(tmp_path))
+    document = capitals.configuration(spark, fronts_dir, str(tmp_path), sections)
+    staged.run(spark, document, "features").fit_untuned(Trees(2, 2, 0.3))
+
+    def files():
+        saved = [*tmp_path.glob("features/**/*"), *tmp_path.glob("model/**/*")]
+        return {path: path.stat().st_mtime_ns for path in saved}
+
+    before = files()
+    scored = capitals.evaluate_stage(spark, fronts_dir, str(tmp_path))
+    assert {row.date.year for row in scored.where("side = 'test'").collect()} == {2011}
+    assert capitals.model_gain_significance(spark, fronts_dir, str(tmp_path)).first().n_days == 40
+    assert files() == before
+
+
+def test_experiments_are_compared_from_their_own_documents(spark, fronts_dir, finished, tmp_path):
+    lone = {"max_iter_grid": [2], "max_depth_grid": [2], "step_size_grid": [0.2], "num_folds": 2}
+    experiments = {"usual": SMALL_GRID, "late": {"split": {"split_year": 2011}, "model": lone}}
+    found = studies.experiment_comparison(spark, fronts_dir, str(tmp_path), experiments)
+    usual = found.where("experiment = 'usual'").drop("experiment", "top_feature")
+    assert_same_rows(usual, capitals.comparison(finished))
+
+    late = found.where("experiment = 'late' AND side = 'test'").first()
+    assert (late.n_rows, late.max_iter, late.max_depth, late.step_size) == (80, 2, 2, 0.2)
+    assert spark.read.parquet(f"{tmp_path}/late/train").first().cv_mae > 0
+    leading = spark.read.parquet(f"{tmp_path}/leading_features").where("experiment = 'late'")
+    assert leading.count() == 10
+    assert leading.where("feature_rank = 1").first().feature == late.top_feature
+
+
+def test_finished_runs_are_compared_from_the_command_line(spark, finished, tmp_path, capsys):
+    folder = finished.settings.data.output_path
+    assert main(["compare", folder]) == 0
+    assert "persistence_min" in capsys.readouterr().out
+    assert main(["compare", folder, str(tmp_path)]) == 1
+    assert past_runs.saved_model_comparison(spark, folder).count() == 4
+    assert past_runs.saved_top_features(spark, folder).count() == 10
+
+
+def test_a_job_takes_a_configuration_from_the_command_line(spark, fronts_dir, tmp_path):
+    (tmp_path / "one.json").write_text(json.dumps({"data": {"top_n_cities": 1}}))
+    options = ["--data", fronts_dir, "--output", str(tmp_path), "--config", f"{tmp_path}/one.json"]
+    assert main(["run", "features_stage", *options]) == 0
+    assert spark.read.parquet(f"{tmp_path}/result").select("city_name").distinct().count() == 1
+    assert main(["run", "series_gaps", *options]) == 1
+
+
 def test_handing_over_as_csv_changes_no_score(spark, fronts_dir, finished):
     handed = capitals.csv_handoff_run(spark, fronts_dir, sections=SMALL_GRID)
     direct = capitals.comparison(finished).where("metric = 'mae'")
@@ -89,7 +140,7 @@ def test_handing_over_as_csv_changes_no_score(spark, fronts_dir, finished):
 
 
 def test_a_clear_gain_is_significant(spark, fronts_dir):
-    found = capitals.model_gain_significance(spark, fronts_dir, trees=Trees(5, 3, 0.3)).collect()
+    found = capitals.model_gain_significance(spark, fronts_dir, sections=SMALL_GRID).collect()
     assert len(found) == 3
     assert all(row.n_days == 80 and row.mean_gain > 0 and row.is_significant for row in found)
 
