@@ -49,7 +49,8 @@ def yearly_drift(
     """Mean shift and exact Kolmogorov-Smirnov distance of each test year from the train rows.
 
     Values are counted first. The cumulative counts behind the distance are then summed within
-    one-degree bands and offset by the bands below, so no task sorts a whole distribution.
+    one-degree bands and offset by the bands below, so no task sorts a whole distribution. A group
+    without train rows has nothing to drift from, and gives no rows.
     """
     test_year = F.when(~is_train(split_year), F.year("date")).alias("year")
     values = rows.unpivot([by, test_year], list(columns), "feature", "value")
@@ -75,7 +76,7 @@ def yearly_drift(
         "band",
         *(F.sum(n).over(whole).alias(f"{n}_all") for n in sides),
         *((F.sum(n).over(whole.orderBy("band")) - F.col(n)).alias(f"{n}_below") for n in sides),
-    )
+    ).where("n_train_all > 0")
     in_band = Window.partitionBy(*group, "band").orderBy("value")
 
     def share_so_far(n: str) -> Column:

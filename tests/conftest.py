@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
