@@ -64,14 +64,13 @@ def _winnow(hashed: DataFrame, length: _RunLength) -> DataFrame:
         growing = [ahead[: last + 1] for last in range(length.min_lines)]
         return F.coalesce(*(F.when(length.is_run(w), F.array_min(F.array(*w)).at) for w in growing))
 
-    def around(at: Column) -> Column:
-        return F.array(*(F.get("lines", at + step) for step in range(-reach, reach + 1)))
+    def anchor(at: Column) -> Column:
+        lines = (F.get("lines", at + step) for step in range(-reach, reach + 1))
+        context = F.array(*(line.dropFields("key", "at") for line in lines))
+        return F.struct(F.get("lines", at).key.alias("fingerprint"), context.alias("around"))
 
     selected = F.array_distinct(F.array_compact(F.transform("lines", minimum)))
-    anchors = hashed.select(
-        "doc_id", "digest", F.explode(F.transform(selected, around)).alias("around")
-    )
-    return anchors.withColumn("fingerprint", F.col("around")[reach].key)
+    return hashed.select("doc_id", "digest", F.inline(F.transform(selected, anchor)))
 
 
 def _extend(anchors: DataFrame, length: _RunLength) -> DataFrame:
@@ -99,13 +98,15 @@ def _later_lines(docs: DataFrame, length: _RunLength) -> DataFrame:
     )
     anchors = _winnow(materialize(hashed), length)
     shared = materialize(anchors.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    runs = materialize(_extend(salted_join(anchors, shared, ["fingerprint"], "semi"), length))
+    # Both sides of these joins grow with the corpus, so neither is ever to be broadcast.
+    matched = salted_join(anchors, shared.hint("merge"), ["fingerprint"], "semi")
+    runs = materialize(_extend(matched, length))
 
     match = ["fingerprint", "run"]
     position = F.struct("doc_id", "digest", "first_line")
     earliest = materialize(runs.groupBy(*match).agg(F.min(position).alias("earliest")))
     return materialize(
-        salted_join(runs, earliest, match)
+        salted_join(runs, earliest.hint("merge"), match)
         .where(position > F.col("earliest"))
         .select("doc_id", "digest", F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy("doc_id", "digest")
