@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from daypanel.sources.storage import fresh_folder, write_bytes
+from daypanel.sources.storage import fresh_folder, full_uri, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,7 +38,7 @@ def ship_library(spark: SparkSession) -> None:
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
     path = f"{fresh_folder(spark, 'library')}.zip"
     write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    spark.sparkContext.addPyFile(full_uri(spark, path))
     _shipped.add(spark.sparkContext)
 
 

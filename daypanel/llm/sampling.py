@@ -27,7 +27,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     chance = F.pmod(F.xxhash64("digest"), F.lit(2**52)) / 2**52
     candidates = (
         texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"))
-        .join(labels, "doc_id")
+        .join(labels.distinct(), "doc_id")
         .groupBy("digest", "n_bytes")
         .agg(*(F.max(name).alias(name) for name in carried))
         .withColumn("draw", chance * label_size[F.col("label")] if sizes else chance)

@@ -60,7 +60,8 @@ class ToxicityModel:
         them toxic. Without any labelled text the model finds nothing toxic.
         """
         marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        marked = marked.where("label IN (0, 1)").join(docs.select("doc_id", "lang"), "doc_id")
+        marked = marked.where("label IN (0, 1)").distinct()
+        marked = marked.join(docs.select("doc_id", "lang"), "doc_id")
         sample = labelled_sample(docs, marked, max_rows, max_bytes)
         texts = hash_texts(sample["text"].combine_chunks())
         toxic, languages = sample["label"].to_numpy(), sample["lang"].to_numpy()
