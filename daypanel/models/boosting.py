@@ -16,7 +16,7 @@ from daypanel.settings import TuningSettings
 from daypanel.sources.storage import checkpoint
 
 SEED = TuningSettings.seed
-NUMERIC_BINS = 32
+_NUMERIC_BINS = 32
 
 # Each level of each tree is a Spark job. Below the first size a task costs more to start than to
 # run; above the second a partition no longer sits comfortably in an executor's cache.
@@ -47,7 +47,7 @@ def training_partitions(spark: SparkSession, n_rows: int, n_fits: int = 1) -> in
 def _n_bins(encoded: DataFrame) -> int:
     """MLlib needs a bin for every label of a categorical slot."""
     slots = encoded.schema["features"].metadata["ml_attr"]["attrs"].get("nominal", [])
-    return max([NUMERIC_BINS, *(len(slot.get("vals", ())) for slot in slots)])
+    return max([_NUMERIC_BINS, *(len(slot.get("vals", ())) for slot in slots)])
 
 
 def training_set(

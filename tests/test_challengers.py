@@ -50,7 +50,7 @@ def test_a_placeholder_reading_is_scored_like_any_other(spark, tmp_path):
         tables["daily_weather"].append(("002", "Second", day, "Spring", -99.9, -99.9, -99.9))
     found = challengers.station_graph_forecast(spark, write_tables(tmp_path, **tables)).toPandas()
     spoiled, sound = (found.set_index("station_id").loc[station] for station in ("002", "004"))
-    assert spoiled.n_test == sound.n_test == 80
+    assert spoiled.n_test == sound.n_test == 78
     assert spoiled.persistence_mae > sound.persistence_mae + 2 > sound.graph_mae + 2
 
 

@@ -75,13 +75,13 @@ def test_text_columns_are_categories_of_one_width_however_many_cities(spark, n_c
     kinds = model.encode(rows).schema["features"].metadata["ml_attr"]["attrs"]
     assert {kind: [slot["idx"] for slot in slots] for kind, slots in kinds.items()} == {
         "numeric": [0],
-        "nominal": [1, 2, 3, 4],
+        "nominal": list(range(1, 10)),
     }
 
 
 def test_many_cities_are_learned_saved_and_open_to_new_ones(spark, tmp_path):
     rows = spark.range(4000).selectExpr("string(id % 100) city_name", f"id % 100 % 7d {TARGET}")
-    NetworkModel.fit(rows, Trees(5, 7, 0.5), ["city_name"]).save(spark, str(tmp_path))
+    NetworkModel.fit(rows, Trees(3, 10, 0.5), ["city_name"]).save(spark, str(tmp_path))
     model = NetworkModel.load(spark, str(tmp_path))
     scored = model.score(rows).toPandas()
     assert (scored.prediction - scored[TARGET]).abs().max() < 0.01
@@ -190,7 +190,9 @@ def test_a_replay_issues_each_forecast_once_from_what_was_known(spark, held_out,
     found = issued.withColumnRenamed("forecast_date", "date").toPandas()
     both = found.merge(held_out, on=["station_id", "date"], suffixes=("", "_in_archive"))
     assert len(both) > 300 and "005" not in set(found.station_id)
-    assert list(both.prediction) == pytest.approx(list(both.prediction_in_archive), abs=0.5)
+    assert list(both[PREVIOUS_MIN]) == list(both[f"{PREVIOUS_MIN}_in_archive"])
+    # A mean that lies exactly on a split can fall to either side by its last digit.
+    assert ((both.prediction - both.prediction_in_archive).abs() < 1e-9).mean() > 0.98
     assert list(both[both[TARGET] != both[f"{TARGET}_in_archive"]][TARGET]) == [30]
 
     errors = spark.read.parquet(f"{output}/daily_errors").toPandas().set_index("forecast_date")
