@@ -56,6 +56,17 @@ def coldest_reading_per_day(readings: DataFrame, by: Sequence[str] = ()) -> Data
     )
 
 
+def deduplicate_days(readings: DataFrame) -> DataFrame:
+    """The rows of :func:`coldest_reading_per_day`, for a whole archive.
+
+    Choosing a whole reading takes a sort. Only for heavy stations does it pay to sort before the
+    shuffle as well as after it, since the others have about one reading a day to begin with.
+    """
+    heavy = find_heavy_keys(readings, F.col("station_id"))
+    light = coldest_reading_per_day(readings.where(~heavy.matches).repartition(*SERIES))
+    return light.union(coldest_reading_per_day(readings.where(heavy.matches)))
+
+
 def series_days(readings: DataFrame, n_latest: int | None = None) -> DataFrame:
     """Each day's coldest reading and ``n_readings``, laid out for further work along the series.
 

@@ -11,7 +11,7 @@ from daypanel.columns import CALENDAR, HISTORY, LAGS, READING_KEY, ROLLING, SERI
 from daypanel.functions.dates import calendar_parts, is_train
 from daypanel.functions.nulls import all_present, count_nulls
 from daypanel.operators import features
-from daypanel.operators.daily import coldest_reading_per_day, series_days, series_minima
+from daypanel.operators.daily import deduplicate_days, series_days, series_minima
 from daypanel.operators.geography import add_geography, register_entries
 from daypanel.operators.quality import drop_missing_target
 from daypanel.operators.revisions import known_and_final_minima
@@ -47,7 +47,7 @@ def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     The coldest reading stands for its day. ``n_readings`` and ``conflicting`` show where there was
     a choice to make.
     """
-    return coldest_reading_per_day(Tables(spark, data_dir).weather)
+    return deduplicate_days(Tables(spark, data_dir).weather)
 
 
 def network_features(

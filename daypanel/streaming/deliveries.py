@@ -179,7 +179,8 @@ class StationSpells(DeliveryJob):
             F.max("received_at").alias("last_received"),
             F.count("*").alias("n_reports"),
         )
-        known = materialize(self.spells.read(fresh.select("station_id").distinct()), scratch)
+        stations = materialize(fresh.select("station_id").distinct(), scratch)
+        known = materialize(self.spells.read(matching=stations), scratch)
         joined = known.drop("silent_seconds").union(pieces.drop("slot"))
         merged = materialize(merge_spells(joined, self.silence_hours), scratch)
         absorbed = known.join(merged, self.spells.key, "anti")

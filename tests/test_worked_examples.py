@@ -259,7 +259,10 @@ def data_dir(tmp_path_factory):
 def test_the_rows_worked_out_by_hand(spark, data_dir, job):
     condition, columns, expected = EXAMPLES[job]
     found = tuples(job(spark, data_dir).where(condition).select(*columns.split()))
-    assert found == [pytest.approx(row) for row in expected]
+    assert found == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in expected
+    ]
 
 
 def test_lines_and_correlations_need_thirty_days_that_vary(spark, tmp_path):
