@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -12,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from daypanel.errors import SettingsError
-from daypanel.llm.batches import as_lists, offsets_of, text_slices
+from daypanel.llm.batches import offsets_of, text_slices
 from daypanel.llm.expressions import BLANKS
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -22,6 +24,11 @@ ENCODE_BYTES = 12 * 2**20
 
 _REMEMBERED_BYTES = 64 * 2**20
 
+# Most words are Latin letters with perhaps some marks after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_MARKS = ".,:;!?#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+
 
 def vocabulary_file(path: str | None = None) -> str:
     """``path``, or the default vocabulary in the folder that ``TOKENIZER_DIR`` names.
@@ -35,11 +42,19 @@ def vocabulary_file(path: str | None = None) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
+def _id_lists(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.ListArray:
+    parts = [pa.array([], pa.list_(pa.int32()))]
+    for part in text_slices(texts):
+        parts.append(pa.array(map(ids_of, part.to_pylist()), parts[0].type))
+    return pa.concat_arrays(parts)
+
+
 class Encoder:
     """Gives exactly the library's ids, without added special tokens.
 
     If a vocabulary drops white space, the ids of a text are those of its words in turn. The library
-    is then asked only for words that it has not seen lately, which is several times faster.
+    is then asked only for words that it has not seen lately, and plain words go straight to its
+    subword model. That is many times faster, and is used only if it reproduces a test text.
     """
 
     def __init__(self, path: str, markers_as_text: bool = False):
@@ -47,22 +62,33 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = markers_as_text
-        self._by_word = self._drops_white_space()
+        self._subwords = self._tokenizer.model.tokenize
+        self._spelling = {ord(char): self._as_prepared(char) for char in _LETTERS + _MARKS}
+        self._by_word = self._words_give_the_same_ids()
         self._words = pa.array([], pa.string())
-        self._ids = self._ask_library(self._words)
-
-    def _drops_white_space(self) -> bool:
-        probe = "".join(f"{blank}It's{blank}a  1{blank}2.{blank}." for blank in BLANKS)
-        whole, by_word = (self._ask_library(pa.array(each)) for each in ([probe], probe.split()))
-        return whole.flatten() == by_word.flatten()
-
-    def _ask_library(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], pa.list_(pa.int32()))]
-        for part in text_slices(texts):
-            found = self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)
-            ids = np.fromiter(chain.from_iterable(each.ids for each in found), np.int32)
-            parts.append(as_lists(ids, np.fromiter(map(len, found), np.int64)))
-        return pa.concat_arrays(parts)
+        self._ids = _id_lists(self._words, self._word_ids)
+
+    def _as_prepared(self, char: str) -> str:
+        """A character as the library hands it to its subword model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            char = normalizer.normalize_str(char)
+        return char if splitter is None else "".join(p for p, _ in splitter.pre_tokenize_str(char))
+
+    def _words_give_the_same_ids(self) -> bool:
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        words = [_LETTERS + _MARKS, "It's", "a", "12", ".", *(f"Éa{m}" for m in _MARKS), *added]
+        probe = "".join(f" {blank}{blank.join(words)}" for blank in BLANKS)
+        return self._text_ids(probe) == list(chain(*map(self._word_ids, probe.split())))
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._text_ids(word)
+        pieces = (piece.translate(self._spelling) for piece in plain.groups() if piece)
+        return [token.id for piece in pieces for token in self._subwords(piece)]
 
     def marker_id(self, marker: str) -> int:
         """The id of a special token."""
@@ -73,12 +99,12 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text may be null."""
         if not self._by_word:
-            return self._ask_library(texts)
+            return _id_lists(texts, self._text_ids)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         n_known = len(self._words)
         coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
         self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._ask_library(self._words[n_known:])])
+        self._ids = pa.concat_arrays([self._ids, _id_lists(self._words[n_known:], self._word_ids)])
         by_word = self._ids.take(coded.indices[n_known:])
 
         # Frequent words turn up early, so the older half is the better one to remember.

@@ -17,7 +17,7 @@ from daypanel.llm.token_shards import read_token_shards, write_token_shards
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, unpack
 
 ROWS = ODD_ROWS + [(number * 7 % 200, prose(number, 5 * number)) for number in range(200)]
-TRICKY = " \t\n\x0b\x1c\x85'saΣİ1.\u0301<|>"
+TRICKY = " \t\n\x0b\x1c\x85'saAÉßÿΣİ1.,!#\u0301<|>"
 
 
 def skewed(count):
