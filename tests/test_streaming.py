@@ -29,7 +29,7 @@ START = datetime(2013, 1, 1)
 LAST_TABLES = {
     "stream_ingest_clean": "seen",
     "stream_report_upsert": "winners",
-    "stream_next_day_features": "inputs",
+    "stream_next_day_features": "inputs/changes",
     "stream_baseline_errors": "errors",
     "stream_delivery_report": "seen",
     "stream_station_outages": "seen",
