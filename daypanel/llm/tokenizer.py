@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -20,9 +20,10 @@ from daypanel.llm.expressions import BLANKS
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 # Each call of ``encode`` looks through all remembered words once, so it pays to pass this much.
-ENCODE_BYTES = 12 * 2**20
+ENCODE_BYTES = 6 * 2**20
 
 _REMEMBERED_BYTES = 64 * 2**20
+_ID_LIST = pa.list_(pa.int32())
 
 # Most words are Latin letters with perhaps some marks after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
@@ -42,10 +43,10 @@ def vocabulary_file(path: str | None = None) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
 
 
-def _id_lists(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.ListArray:
-    parts = [pa.array([], pa.list_(pa.int32()))]
+def _id_lists(texts: pa.Array, ids_of: Callable[[str], Sequence[int]]) -> pa.ListArray:
+    parts = [pa.array([], _ID_LIST)]
     for part in text_slices(texts):
-        parts.append(pa.array(map(ids_of, part.to_pylist()), parts[0].type))
+        parts.append(pa.array(map(ids_of, part.to_pylist()), _ID_LIST))
     return pa.concat_arrays(parts)
 
 
@@ -62,11 +63,11 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = markers_as_text
-        self._subwords = self._tokenizer.model.tokenize
+        split = self._tokenizer.model.tokenize
+        self._subword_ids = lru_cache(2**16)(lambda piece: tuple([t.id for t in split(piece)]))
         self._spelling = {ord(char): self._as_prepared(char) for char in _LETTERS + _MARKS}
         self._by_word = self._words_give_the_same_ids()
-        self._words = pa.array([], pa.string())
-        self._ids = _id_lists(self._words, self._word_ids)
+        self._remembered: list[pa.RecordBatch] = []
 
     def _as_prepared(self, char: str) -> str:
         """A character as the library hands it to its subword model."""
@@ -84,11 +85,34 @@ class Encoder:
     def _text_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _word_ids(self, word: str) -> Sequence[int]:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._text_ids(word)
-        pieces = (piece.translate(self._spelling) for piece in plain.groups() if piece)
-        return [token.id for piece in pieces for token in self._subwords(piece)]
+        letters, marks = plain[1].translate(self._spelling), plain[2].translate(self._spelling)
+        return self._subword_ids(letters) + self._subword_ids(marks)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words, without a copy or a hash table of all that is remembered."""
+        known = pa.chunked_array([part["word"] for part in self._remembered], pa.string())
+        places = pc.index_in(known, words)
+        recalled = pa.chunked_array([part["ids"] for part in self._remembered], _ID_LIST)
+        recalled, found = recalled.filter(places.is_valid()), places.drop_null().to_numpy()
+
+        missing = np.delete(np.arange(len(words)), found)
+        new_words = words.take(missing)
+        new_ids = _id_lists(new_words, self._word_ids)
+        self._remember(pa.record_batch({"word": new_words, "ids": new_ids}))
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(words))
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(order)
+
+    def _remember(self, entries: pa.RecordBatch) -> None:
+        """When full, keep the older parts: frequent words turn up early."""
+        if self._remembered and self._remembered[-1].nbytes < _REMEMBERED_BYTES // 64:
+            entries = pa.concat_batches([self._remembered.pop(), entries])
+        self._remembered.append(entries)
+        while sum(part.nbytes for part in self._remembered) > _REMEMBERED_BYTES:
+            del self._remembered[len(self._remembered) // 2]
 
     def marker_id(self, marker: str) -> int:
         """The id of a special token."""
@@ -101,21 +125,15 @@ class Encoder:
         if not self._by_word:
             return _id_lists(texts, self._text_ids)
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, _id_lists(self._words[n_known:], self._word_ids)])
-        by_word = self._ids.take(coded.indices[n_known:])
-
-        # Frequent words turn up early, so the older half is the better one to remember.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
+        coded = words.values.dictionary_encode()
+        by_word = self._look_up(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def encode_documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids as unsigned 32-bit numbers, ``end_id`` after each text; and their counts."""
         ids = self.encode(texts)
+        # A worker outlives its task, and would keep all that Arrow has freed from the executor.
+        pa.default_memory_pool().release_unused()
         lengths = ids.value_lengths().to_numpy().astype(np.int64)
         ended = np.insert(ids.flatten().to_numpy().view("<u4"), offsets_of(lengths)[1:], end_id)
         return ended, lengths + 1
