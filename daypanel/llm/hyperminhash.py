@@ -54,7 +54,7 @@ class ShingleSets:
     """The sets of word shingles of some texts, as sorted 64-bit hashes, and their sketches.
 
     A to Z are lower-cased. A text with fewer words than a shingle is one shingle; without words,
-    its set is empty.
+    its set is empty. ``hashes`` holds all sets in turn, and ``owners`` the text of each hash.
     """
 
     def __init__(self, texts: pa.Array, shingle_words: int):
@@ -70,17 +70,17 @@ class ShingleSets:
             one_text.sort()
         owners = owners_of(counts)
         distinct = run_starts(hashes) | run_starts(owners)
-        self._hashes, self._owners = hashes[distinct], owners[distinct]
-        self.sizes = np.bincount(self._owners, minlength=len(texts))
+        self.hashes, self.owners = hashes[distinct], owners[distinct]
+        self.sizes = np.bincount(self.owners, minlength=len(texts))
         self._offsets = offsets_of(self.sizes)
 
     def __getitem__(self, text: int) -> np.ndarray:
-        return self._hashes[self._offsets[text] : self._offsets[text + 1]]
+        return self.hashes[self._offsets[text] : self._offsets[text + 1]]
 
     def identities(self) -> np.ndarray:
         """128 bits for each set, equal for equal sets."""
-        sums = np.zeros((2, len(self._hashes) + 1), np.uint64)
-        np.cumsum([self._hashes, scramble(self._hashes)], axis=1, out=sums[:, 1:])
+        sums = np.zeros((2, len(self.hashes) + 1), np.uint64)
+        np.cumsum([self.hashes, scramble(self.hashes)], axis=1, out=sums[:, 1:])
         return np.diff(sums[:, self._offsets]).T
 
     def jaccard(self, one: int, other: int) -> float:
@@ -93,9 +93,9 @@ class ShingleSets:
     @cached_property
     def registers(self) -> np.ndarray:
         """``N_BUCKETS`` registers for each set; 0 stands for an empty bucket."""
-        cells = self._owners * N_BUCKETS + (self._hashes >> (64 - BUCKET_BITS)).view(np.int64)
+        cells = self.owners * N_BUCKETS + (self.hashes >> (64 - BUCKET_BITS)).view(np.int64)
         least = run_starts(cells)
-        rest = self._hashes[least] << BUCKET_BITS >> (64 - _FLOAT_BITS) | 1
+        rest = self.hashes[least] << BUCKET_BITS >> (64 - _FLOAT_BITS) | 1
         fraction, exponent = np.frexp(rest.astype(np.float64))
         mantissa = ((2 * fraction - 1) * 2**MANTISSA_BITS).astype(np.uint16)
         leading_zeros = (_FLOAT_BITS - exponent).astype(np.uint16)

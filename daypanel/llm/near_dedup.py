@@ -4,9 +4,10 @@
 2. The registers are banded. All documents that share a band gather around its least id, the *hub*.
 3. A small gathering is settled in one task: pairs are screened by their estimated similarity and
    confirmed on their full sets. In a large one, the members are compared only with the hub.
-4. Members of large gatherings that this left outside their hub's group are compared with all other
-   members, block against block. So nothing is capped, yet a million close copies cost about a
-   million comparisons.
+4. Texts of large gatherings with too many shingles of their own cannot be linked to any other, and
+   leave. That disperses a crowd which shares no more than a passage.
+5. The members that remain outside their hub's group are compared with all other members, block
+   against block. So nothing is capped, yet a million close copies cost about a million comparisons.
 
 No step emits pairs. A task sees two blocks at most, and returns fewer links than it has documents.
 """
@@ -14,6 +15,7 @@ No step emits pairs. A task sees two blocks at most, and returns fewer links tha
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.llm.batches import Batches, as_blobs, as_lists, map_batches, slices
+from daypanel.llm.batches import Batches, as_blobs, as_lists, joined_bytes, map_batches, slices
 from daypanel.llm.expressions import ids_and_texts
 from daypanel.llm.hyperminhash import ShingleSets, band_width, lowest_estimate
 from daypanel.operators.components import connected_components
@@ -33,6 +35,10 @@ _SKETCHES = "doc_id long, weight long, n_shingles long, identity binary, bands a
 # A document weighs this much besides its text, which bounds the number of documents in a block.
 _DOCUMENT_BYTES = 8192
 
+# A shingle, a text that holds it, and its share of that text if no other text is known to hold it.
+_CLAIM = np.dtype([("shingle", "u8"), ("digest", "i8"), ("share", "f8")])
+_BLOCKS_PER_SHARD = 8
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -55,6 +61,29 @@ class _Search:
                 }
             )
 
+    def claim_shingles(self, batches: Batches, n_shards: int) -> Batches:
+        """Send each distinct shingle of a slice to its shard once, however many texts hold it."""
+        for batch in slices(batches):
+            sets = ShingleSets(batch["text"], self.shingle_words)
+            shingles, first, counts = np.unique(sets.hashes, return_index=True, return_counts=True)
+            owners = sets.owners[first]
+            digests, shares = batch["digest"].to_numpy()[owners], (counts == 1) / sets.sizes[owners]
+            claims = np.rec.fromarrays([shingles, digests, shares], dtype=_CLAIM)
+            shards, sizes = np.unique((shingles >> 32) * n_shards >> 32, return_counts=True)
+            blobs = as_blobs(claims, sizes)
+            yield pa.record_batch({"shard": shards.view(np.int64), "claims": blobs})
+
+    def without_loners(self, texts: DataFrame, weight: int) -> DataFrame:
+        """Drop the texts that share too few shingles with all others together to match any one."""
+        n_shards = -(-weight // (_BLOCKS_PER_SHARD * self.block_bytes))
+        keyed = texts.withColumn("digest", F.xxhash64("text"))
+        claim = partial(self.claim_shingles, n_shards=n_shards)
+        shards = map_batches(keyed, claim, "shard long, claims binary").groupBy("shard")
+        shares = shards.applyInArrow(_uncontested, "digest long, share double").groupBy("digest")
+        own = shares.agg(F.sum("share").alias("own"))
+        loners = own.where(F.col("own") > 1 - self.min_similarity + 1e-9)
+        return keyed.join(loners, "digest", "anti").drop("digest")
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Join up the components of a tile, comparing each left row with the right rows."""
         tile = tile.sort_by("is_right")
@@ -119,6 +148,15 @@ class _Search:
         return grouped.applyInArrow(link, "node long, component long")
 
 
+def _uncontested(shard: pa.Table) -> pa.Table:
+    """Per text, the share of it that lies in this shard and in no other text."""
+    claims = joined_bytes(shard["claims"]).view(_CLAIM)
+    _, first, counts = np.unique(claims["shingle"], return_index=True, return_counts=True)
+    sole = claims[first[counts == 1]]
+    digests, texts = np.unique(sole["digest"], return_inverse=True)
+    return pa.table({"digest": digests, "share": np.bincount(texts, sole["share"]).astype(float)})
+
+
 def _with_least_id(rows: DataFrame, key: str, name: str) -> DataFrame:
     """The rows whose ``key`` several documents share, with the least of their ids as ``name``."""
     ends = rows.groupBy(key).agg(F.min("doc_id").alias(name), F.max("doc_id").alias("last"))
@@ -168,8 +206,13 @@ def near_duplicate_groups(
     weights = members.groupBy("hub").agg(F.sum("weight").alias("weight"))
     large = materialize(weights.where(F.col("weight") > block_bytes).select("hub"))
     if not large.isEmpty():
-        crowds = _relabel(salted_join(members, large, ["hub"], "semi"), "hub", components)
-        crowds = materialize(_relabel(materialize(crowds.distinct()), "component", components))
+        crowds = materialize(salted_join(members, large, ["hub"], "semi"))
+        weight = crowds.select("doc_id", "weight").distinct().agg(F.sum("weight")).first()[0]
+        texts = materialize(texts.join(crowds.select("doc_id"), "doc_id", "semi"))
+        texts = materialize(search.without_loners(texts, weight))
+        crowds = materialize(crowds.join(texts.select("doc_id"), "doc_id", "semi"))
+        for column in ("hub", "component"):
+            crowds = materialize(_relabel(crowds, column, components).distinct())
         links = search.links(crowds.withColumn("is_probe", F.expr("component != hub")), texts)
         groups = _relabel(materialize(groups), "component_id", connected_components(links))
     return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

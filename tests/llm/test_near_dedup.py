@@ -85,6 +85,14 @@ def test_a_crowd_around_one_hub_is_dealt_into_small_tiles_in_linear_number(spark
     assert n_rows < 21_000 and largest < 200
 
 
+def test_a_crowd_that_shares_only_a_passage_is_dispersed_without_comparisons(spark):
+    rows = [(n, f"{prose(1, 60)} {numbers(100 * n, 100 * n + 40)}") for n in range(10, 3000)]
+    rows += [(1, numbers(0, 7)), (2, numbers(0, 8)), (3, numbers(20, 26)), (4, numbers(20, 27))]
+    texts = documents(spark, rows).select("doc_id", "text")
+    left = near_dedup._Search(5, 0.75, 2**20).without_loners(texts, weight=30_000_000)
+    assert {row.doc_id for row in left.collect()} == {1, 2, 3}
+
+
 @pytest.mark.parametrize("n_shingles", [4, 40, 4000])
 def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(n_shingles):
     starts = range(0, 200 * 5000, 5000)
