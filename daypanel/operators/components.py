@@ -15,7 +15,7 @@ from daypanel.sources.storage import materialize
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the least node of its neighbourhood."""
     least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    joined = salted_join(edges, least, ["low"], "left")
+    joined = salted_join(edges, materialize(least), ["low"], "left")
     return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
