@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,6 +11,27 @@ from tests.support import AS_IF_HUGE, settings, write_tables
 # The tests run thousands of tiny jobs, on which the JVM's optimising compiler only costs time.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
+CASES_AT_ONCE = 6
+OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run the cases of a test marked ``side_by_side`` together, on the fixtures of the first.
+
+    One tiny job leaves most cores idle. Each case still passes or fails under its own name.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in signature(test).parameters}
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -11,11 +11,13 @@ NEED_BOTH_SIDES = ("features_stage", "configured_run")
 
 
 @pytest.mark.parametrize("name", JOBS)
+@pytest.mark.side_by_side
 def test_on_the_sample_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), query(sample_dir, sql.statement(name)))
 
 
 @pytest.mark.parametrize("name", JOBS)
+@pytest.mark.side_by_side
 def test_on_awkward_rows_with_heavy_keys_and_no_broadcasts(spark, awkward_dir, as_if_huge, name):
     expected = query(awkward_dir, sql.statement(name))
     assert expected.num_rows > 0
@@ -23,6 +25,7 @@ def test_on_awkward_rows_with_heavy_keys_and_no_broadcasts(spark, awkward_dir, a
 
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_BOTH_SIDES])
+@pytest.mark.side_by_side
 def test_on_empty_tables(spark, empty_dir, name):
     assert_same_rows(JOBS[name](spark, empty_dir), query(empty_dir, sql.statement(name)))
 
