@@ -1,5 +1,7 @@
 """Jobs on a few made-up rows whose results were worked out by hand, and rest on no SQL."""
 
+import json
+import math
 from datetime import date, datetime
 
 import pytest
@@ -8,6 +10,7 @@ from daypanel.plans import (
     audits,
     baselines,
     features,
+    forecasts,
     maintenance,
     past_runs,
     profiles,
@@ -73,8 +76,12 @@ BODIES = [
     '{"models": {"A": {"test": {"mae": +INF}}}}',
     '{"models": {"A": {"test": {"mae": 1}}}',
     None,
+    json.dumps({"feature_importance": [{"feature": f, "importance": 0.5} for f in "kjihgfedcba"]}),
 ]
 
+# The weight of a station half a degree from a grid point on the equator.
+FAR = 55.597463**-2
+
 # Per job: the rows to look at, the columns, and what they must hold.
 EXAMPLES = {
     features.station_days: (
@@ -239,9 +246,228 @@ EXAMPLES = {
         "run_id model mae r2 mae_rank",
         [(0, "+INF", 1, None, 1), (0, "A b", 2, None, 2)],
     ),
+    past_runs.saved_top_features: (
+        "feature_rank NOT BETWEEN 2 AND 9",
+        "run_id feature_rank feature",
+        [(4, 1, "k"), (4, 10, "b")],
+    ),
+    features.enriched_readings: (
+        "min_temp_c IN (3, 5, 10, 99) OR min_temp_c IS NULL",
+        "min_temp_c longitude is_capital year",
+        [(10, 0.5, False, 2010), (10, 0.6, False, 2010), (99, 0, True, None)],
+    ),
+    features.feature_csv_export: (
+        "true",
+        "station_id date rolling_7d_min_temp",
+        [("1", day(-1), 1), ("1", day(0), 2), ("1", day(3), 1.75), ("2", day(2), 15)],
+    ),
+    features.train_features: ("true", "station_id date min_temp_c", [("1", day(-1), 4)]),
+    features.lag_trend_features: (
+        "min_temp_c IN (0, 1, 2, 5, 7, 99)",
+        "min_temp_c year prev_day_min_temp temp_trend",
+        [
+            (0, 2009, 99, None),
+            (1, 2010, 6, 2),
+            (2, 2009, 0, -99),
+            (5, 2010, None, None),
+            (7, 2010, 1, -5),
+            (99, None, None, None),
+        ],
+    ),
+    features.rolling_means: (
+        "min_temp_c IN (0, 1, 5, 7, 99) OR full_7",
+        "min_temp_c rolling_7d_min_temp",
+        [(0, 99), (1, 111 / 5), (5, None), (7, 112 / 6), (99, None)],
+    ),
+    audits.null_report: (
+        "column_name IN ('city_name', 'min_temp_c')",
+        "stage column_name n_rows n_null",
+        [
+            ("after_cleaning", "city_name", 13, 0),
+            ("after_cleaning", "min_temp_c", 13, 0),
+            ("enriched", "city_name", 14, 0),
+            ("enriched", "min_temp_c", 14, 1),
+            ("raw", "city_name", 13, 1),
+            ("raw", "min_temp_c", 13, 1),
+        ],
+    ),
+    audits.row_funnel: (
+        "step_no NOT IN (3, 4, 5)",
+        "step_no n_rows n_series",
+        [(1, 13, 4), (2, 8, 1), (6, 7, 1), (7, 5, 1), (8, 5, 1), (9, 3, 1), (10, 2, 1)],
+    ),
+    audits.temporal_split: (
+        "true",
+        "side n_rows share last_date n_series n_series_only",
+        [
+            ("test", 7, 7 / 11, at(3), 4, 3),
+            ("train", 4, 4 / 11, at(-1, 12), 1, 0),
+            ("undated", 1, None, None, 1, 0),
+        ],
+    ),
+    audits.causality_check: (
+        "n_changed > 0 AND (period != 'after' OR feature IN ('min_temp_c', 'temp_trend'))",
+        "period feature n_rows n_changed",
+        [("after", "min_temp_c", 2, 2), ("after", "temp_trend", 2, 1), ("on", "min_temp_c", 1, 1)],
+    ),
+    baselines.baseline_predictions: (
+        "model = 'Persistence_avg'",
+        "station_id date side prediction error",
+        [
+            ("1", day(-1), "train", 3, -1),
+            ("1", day(0), "test", 5, 4),
+            ("1", day(3), "test", 2, -5),
+            ("2", day(2), "test", 21, -9),
+        ],
+    ),
+    baselines.baseline_metrics_by_station: (
+        "is_best OR model = 'Persistence_min'",
+        "station_id model mae r2 is_best",
+        [
+            ("1", "Persistence_min", 4.5, 1 - 45 / 18, False),
+            ("1", "Rolling_7d_mean", 3.125, 1 - (1 + 5.25**2) / 18, True),
+            ("2", "Persistence_avg", 9, None, True),
+            ("2", "Persistence_min", 10, None, False),
+        ],
+    ),
+    baselines.baseline_error_rollup: (
+        "model = 'Persistence_min' AND depth != 2",
+        "depth continent season n_rows bias",
+        [
+            (0, None, None, 3, -13 / 3),
+            (1, "Alpha", None, 2, -1.5),
+            (1, "Beta", None, 1, -10),
+            (3, "Alpha", "Winter", 2, -1.5),
+            (3, "Beta", "Winter", 1, -10),
+        ],
+    ),
+    baselines.rolling_width_sweep: (
+        "width = 2 OR is_chosen",
+        "width side n_days mae",
+        [(1, "test", 4, 7.25), (1, "train", 2, 2), (2, "test", 4, 7.875), (2, "train", 2, 2.5)],
+    ),
+    baselines.smoothing_baseline: (
+        "true",
+        "station_id alpha n_train n_test train_mae test_mae next_prediction",
+        [("1", 1, 2, 2, 2, 4.5, 7)],
+    ),
+    forecasts.category_index: (
+        "column_name IN ('city_name', 'season')",
+        "label n_train n_test seen label_index width",
+        [("Capital", 1, 2, True, 0, 1), ("Port", 0, 1, False, 1, 1), ("Winter", 1, 3, True, 0, 1)],
+    ),
+    forecasts.model_vectors: (
+        "date > '2010-01-01'",
+        "station_id scaled_year city_name_slot season_slot continent_slot vector_size",
+        [("1", 0, 11, 12, 14, 15), ("2", 0, None, 12, None, 15)],
+    ),
+    spatial.grid_interpolation: (
+        "date = '2010-01-03'",
+        "grid_lat grid_lon n_stations min_temp_c",
+        [(0, 0, 2, (5 + 30 * FAR) / (1 + FAR)), (0, 1, 1, 30.0)],
+    ),
+    spatial.station_networks: (
+        "true",
+        "station_id network_id n_stations n_links",
+        [("1", "1", 1, 0), ("2", "2", 1, 0), ("4", "4", 1, 0)],
+    ),
+    streams.stream_ingest_clean: (
+        "true",
+        "report_id min_temp_c continent",
+        [(1, -1, "Alpha"), (2, -2, "Alpha"), (3, 8, "Alpha"), (6, 3, "Alpha")],
+    ),
+    streams.stream_report_upsert: (
+        "true",
+        "date min_temp_c report_id",
+        [(at(0), -2, 2), (at(1), 3, 6), (at(4), 8, 3)],
+    ),
+    streams.stream_next_day_features: (
+        "true",
+        "station_id forecast_date prev_day_min_temp rolling_7d_min_temp temp_trend",
+        [("1", day(5), 8, 22 / 6, 1), ("2", day(3), 30, 20, 10), ("9", day(1), 3, 3, None)],
+    ),
+    streams.stream_station_outages: (
+        "true",
+        "first_received last_received n_reports silent_seconds",
+        [(at(1, 11), at(1, 12), 2, 84 * 3600), (at(5), at(5), 4, None)],
+    ),
+}
+
+ANGLES = [2 * math.pi * number / 365.25 for number in range(365)]
+WAVE = [1 + 3 * math.cos(angle) + 4 * math.sin(angle) for angle in ANGLES]
+MONTHS = [datetime(2009 + number // 12, 1 + number % 12, 1) for number in range(13)]
+
+# January has the normal 2, and February has none.
+TWO_WINTERS = series([1, 3], start=MONTHS[0]) + series([4, 5], start=at(0))
+TWO_WINTERS += series([9, 9], start=at(40))
+
+# Jobs that need readings of their own: those readings, and then an example as above.
+OWN_EXAMPLES = {
+    features.full_window_features: (
+        series(range(32)),
+        "true",
+        "min_temp_c rolling_7d_min_temp rolling_30d_min_temp",
+        [(30, 26, 14.5), (31, 27, 15.5)],
+    ),
+    profiles.annual_harmonics: (
+        series(WAVE, "year", datetime(2000, 1, 1)) + series(WAVE[1:], "short"),
+        "true",
+        "station_id mean_level cos_coef sin_coef amplitude",
+        [("year", 1.0, 3.0, 4.0, 5.0)],
+    ),
+    profiles.seasonal_decomposition: (
+        [reading(*ONE, *month) for month in zip(MONTHS, [24, *[0] * 5, 12, *[0] * 6])],
+        "trend IS NOT NULL OR seasonal IS NOT NULL",
+        "month_start trend seasonal remainder",
+        [(date(2009, 7, 1), 2.0, 10.0, 0.0)],
+    ),
+    profiles.feature_correlations: (
+        series([0, 1, 0, 1, 0, 50], start=at(-5)),
+        "feature_a = 'min_temp_c' AND feature_b IN ('prev_day_min_temp', 'year')",
+        "feature_b n_rows correlation",
+        [("prev_day_min_temp", 3, -1.0), ("year", 3, None)],
+    ),
+    audits.stuck_sensor_runs: (
+        series([5, 5, 5, None, 5, 5, 5, 5, 1, *[5] * 6], start=at(0)),
+        "true",
+        "first_day last_day n_days min_temp_c",
+        [(day(0), day(7), 7, 5)],
+    ),
+    audits.climate_outliers: (
+        series([*[10] * 20, -99.9, 16, 30, 50]) + series([*[10] * 18, 50], "short"),
+        "true",
+        "min_temp_c usual_min_temp cause",
+        [(-99.9, 10, "impossible"), (30, 10, "unexplained"), (50, 10, "fahrenheit")],
+    ),
+    baselines.climatology_baseline: (
+        TWO_WINTERS,
+        "true",
+        "n_days climatology_mae bias persistence_mae",
+        [(2, 2.5, -2.5, 1)],
+    ),
+    baselines.lead_time_errors: (
+        TWO_WINTERS,
+        "true",
+        "lead_days n_days persistence_mae climatology_mae skill",
+        [(1, 1, 1, 3, 2 / 3)],
+    ),
+    baselines.frost_warning_skill: (
+        series([-1, -1, -1, -1, 0, -2, 3, 3], start=at(-3)),
+        "model = 'Persistence_min'",
+        "n_days n_hits n_misses n_false_alarms threat_score",
+        [(5, 1, 1, 2, 0.25)],
+    ),
 }
 
 
+def assert_holds(rows, condition, columns, expected):
+    found = tuples(rows.where(condition).select(*columns.split()))
+    assert found == [
+        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
+        for row in expected
+    ]
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_tables(
@@ -256,13 +482,20 @@ def data_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", EXAMPLES)
+@pytest.mark.side_by_side
 def test_the_rows_worked_out_by_hand(spark, data_dir, job):
-    condition, columns, expected = EXAMPLES[job]
-    found = tuples(job(spark, data_dir).where(condition).select(*columns.split()))
-    assert found == [
-        tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
-        for row in expected
-    ]
+    assert_holds(job(spark, data_dir), *EXAMPLES[job])
+
+
+@pytest.mark.parametrize("job", OWN_EXAMPLES)
+@pytest.mark.side_by_side
+def test_the_rows_worked_out_by_hand_from_longer_series(spark, tmp_path, job):
+    weather, *example = OWN_EXAMPLES[job]
+    cities = [(*key, "AAA", 0.0, 0.0) for key in {row[:2] for row in weather}]
+    data_dir = write_tables(
+        tmp_path / job.__name__, daily_weather=weather, cities=cities, countries=COUNTRIES
+    )
+    assert_holds(job(spark, data_dir), *example)
 
 
 def test_lines_and_correlations_need_thirty_days_that_vary(spark, tmp_path):
