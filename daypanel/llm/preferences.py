@@ -72,9 +72,9 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     Repeated rows count once. Turns with the same number are ordered by role and text, and those
     without a number come last. A row without an id is a conversation of its own.
     """
-    rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
-    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    rows = turns.select("conv_id", "turn", "role", "text")
+    alone = F.when(F.col("conv_id").isNull(), F.struct("turn", "role", "text"))
+    ordered = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
     plain = F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
     return rows.groupBy("conv_id", alone).agg(plain.alias("turns")).select("conv_id", "turns")
 
