@@ -28,6 +28,11 @@ class _RunLength:
     min_lines: int
     min_words: int
 
+    @property
+    def reach(self) -> int:
+        """How far a match is extended. Blank lines lie inside a run only if it has two lines."""
+        return max(self.min_lines, 2) - 1
+
     def is_run(self, lines: Sequence[Column]) -> Column:
         """Whether these consecutive lines, null beyond the ends of the text, make a run."""
         inside = lines[0].isNotNull() & lines[-1].isNotNull()
@@ -57,7 +62,7 @@ def _hashed_lines(length: _RunLength) -> Column:
 
 def _winnow(hashed: DataFrame, length: _RunLength) -> DataFrame:
     """One row for each selected line, with the lines ``around`` it that a run could reach."""
-    reach = length.min_lines - 1
+    reach = length.reach
 
     def minimum(_: Column, start: Column) -> Column:
         ahead = [F.get("lines", start + step) for step in range(length.min_lines)]
@@ -74,11 +79,11 @@ def _winnow(hashed: DataFrame, length: _RunLength) -> DataFrame:
 
 
 def _extend(anchors: DataFrame, length: _RunLength) -> DataFrame:
-    """Every run of up to ``min_lines`` lines through an anchor. Longer matches are their unions."""
-    reach = length.min_lines - 1
+    """Every run of up to ``reach`` + 1 lines through an anchor. Longer matches are their unions."""
+    reach = length.reach
     extensions = []
     for first in range(reach + 1):
-        for last in range(reach, first + length.min_lines):
+        for last in range(reach, first + reach + 1):
             lines = [F.col("around")[at] for at in range(first, last + 1)]
             run = F.struct(
                 F.xxhash64(*(line.check for line in lines)).alias("run"),
