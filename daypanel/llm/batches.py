@@ -24,10 +24,14 @@ SLICE_BYTES = 2**19
 # Every row counts this much besides its text, so that slices of empty texts are bounded too.
 _ROW_BYTES = 64
 
+# A batch on its way to Python is held several times outside the heap. Spark allows it 64 MiB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * 2**20
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on executors where it is not installed."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _shipped or not package.is_dir():
@@ -42,9 +46,16 @@ def ship_library(spark: SparkSession) -> None:
     _shipped.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session names a size of its own."""
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def map_batches(rows: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a step that calls into this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(step, schema)
 
 
@@ -60,8 +71,14 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:
-    """Like :func:`text_slices`, for batches with a column ``text``."""
-    return (batch[span] for batch in batches for span in _spans(batch["text"], max_bytes))
+    """Like :func:`text_slices`, for batches with a column ``text``. Small batches are joined."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        parts = [rows[span] for span in _spans(rows["text"], max_bytes)]
+        yield from parts[:-1]
+        unfinished = parts[-1:]
+    yield from unfinished
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

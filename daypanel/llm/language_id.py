@@ -25,7 +25,7 @@ from daypanel.llm.batches import (
     offsets_of,
     owners_of,
     positions_in,
-    ship_library,
+    prepare_workers,
     text_slices,
 )
 from daypanel.llm.expressions import ids_and_texts
@@ -134,7 +134,7 @@ class LanguageModel:
 
     def predict(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """:meth:`classify` as a column expression. The weights take 128 KiB for each language."""
-        ship_library(spark)
+        prepare_workers(spark)
         shared = spark.sparkContext.broadcast(self)
 
         @F.arrow_udf("struct<lang_pred: string, score: double>")

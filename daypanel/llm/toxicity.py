@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daypanel.llm.batches import ship_library, text_slices
+from daypanel.llm.batches import prepare_workers, text_slices
 from daypanel.llm.sampling import labelled_sample
 from daypanel.llm.text_cnn import TextCnn, hash_texts, sigmoid
 
@@ -96,7 +96,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text is scored as an empty one, and a long text is read to its end. Rows with a null or
     repeated id are each scored, other columns are ignored, and an empty table gives no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     network = docs.sparkSession.sparkContext.broadcast(model.network)
 
     @F.arrow_udf("double")
