@@ -28,6 +28,9 @@ _ROW_BYTES = 64
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 * 2**20
 
+# The least numbers that take two, three and up to ten bytes of seven bits.
+_VARINT_STEPS = np.array([2**bits for bits in range(7, 64, 7)], np.uint64)
+
 _shipped: WeakSet[SparkContext] = WeakSet()
 
 
@@ -126,3 +129,26 @@ def joined_bytes(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return np.empty(0, np.uint8)
     first, last = np.frombuffer(offsets, np.int64)[[values.offset, values.offset + len(values)]]
     return np.frombuffer(data, np.uint8)[first:last]
+
+
+def as_varints(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Like :func:`as_blobs` for integers, with seven bits to a byte: small ones take one byte."""
+    values = values.astype(np.uint64)
+    offsets = offsets_of(1 + np.searchsorted(_VARINT_STEPS, values, "right"))
+    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
+    while len(at):
+        more = values > 127
+        data[at] = values.astype(np.uint8) | more.view(np.uint8) << 7
+        at, values = at[more] + 1, values[more] >> 7
+    return as_blobs(data, np.diff(offsets[offsets_of(lengths)]))
+
+
+def joined_varints(blobs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The integers of all blobs of :func:`as_varints`, end to end."""
+    data = joined_bytes(blobs)
+    ends = np.flatnonzero(data < 128)
+    sizes, values = np.diff(ends, prepend=-1), data[ends].astype(np.int64)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
+    return values

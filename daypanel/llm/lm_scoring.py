@@ -8,7 +8,8 @@ taken out of both before it is scored.
 
 Neither model is ever in one place. Documents are packed into chunks, and each chunk sends the
 counts of its distinct n-grams to the shards that own them. A shard adds up and answers with the
-totals. However frequent an n-gram is, it costs one entry for each chunk.
+totals. However frequent an n-gram is, it costs one entry for each chunk. The vocabulary grows with
+the target, so it too lies in the shards: a prior exchange of the same kind gives words their ids.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,9 @@ from daypanel.llm.batches import (
     Batches,
     as_blobs,
     as_lists,
+    as_varints,
     joined_bytes,
+    joined_varints,
     map_batches,
     offsets_of,
     owners_of,
@@ -40,15 +43,25 @@ from daypanel.llm.batches import (
 from daypanel.llm.expressions import ids_and_texts
 from daypanel.llm.hashing import scramble, word_hashes
 from daypanel.operators.skew import join_lookup, shuffle_width
-from daypanel.sources.storage import materialize
+from daypanel.sources.storage import materialize, temporary_folder
 
 # Ids that are no words. 0 is the key of an n-gram that would start before its document.
 _START, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 
-_CHUNKS = (
-    "chunk long, doc_id array<long>, is_target array<boolean>, n_words array<long>, ids binary, "
+# A word has an id of its own if the target holds it this often, whatever the size of the target.
+_MIN_COUNT = 2
+
+# Up to this order, n-grams whose ids do not fit into one key are hashed to 64 bits, as words are.
+_MAX_HASHED_ORDER = 8
+
+_DOCUMENTS = (
+    "chunk long, doc_id array<long>, is_target array<boolean>, n_words array<long>, tokens binary, "
     "n_all long, n_target long"
 )
+_PACKED = f"{_DOCUMENTS}, numbers binary, words binary, in_target binary"
+_CHUNKS = f"{_DOCUMENTS}, ids binary"
+_WORDS = "chunk long, shard long, words binary, in_target binary, n_keys long"
+_IDS = "chunk long, shard long, ids binary, n_known long"
 _ANSWERS = "chunk long, shard long, in_all binary, in_target binary"
 _SCORES = (
     "doc_id long, is_target boolean, n_tokens long, target_loss double, background_loss double, "
@@ -56,52 +69,97 @@ _SCORES = (
 )
 
 
-def _count_words(batches: Batches, chunk_bytes: int) -> Batches:
-    for batch in slices(batches, chunk_bytes):
-        words, counts = np.unique(word_hashes(batch["text"])[0], return_counts=True)
-        yield pa.record_batch({"word": words.view(np.int64), "n": counts})
+def _rows(batches: Batches) -> Batches:
+    return (batch[at : at + 1] for batch in batches for at in range(len(batch)))
 
 
-def _vocabulary(target: DataFrame, min_share: float, chunk_bytes: int) -> np.ndarray:
-    """The hashes of the words that occur twice and make up ``min_share`` of the target or more.
+def _pack(batches: Batches, chunk_bytes: int) -> Batches:
+    """One row for each chunk. Its ``tokens`` number the words in order of first appearance.
 
-    There cannot be more than 1 / ``min_share`` of them, whatever the size of the corpus.
+    ``words`` are the sorted distinct hashes, with their ``numbers`` and their counts ``in_target``.
     """
-    counted = map_batches(
-        target, partial(_count_words, chunk_bytes=chunk_bytes), "word long, n long"
-    )
-    counts = materialize(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    fewest = max(2, min_share * counts.agg(total("n")).first()[0])
-    return np.sort(counts.where(F.col("n") >= fewest).select("word").toArrow()["word"].to_numpy())
-
-
-def _pack(batches: Batches, vocabulary: Broadcast, chunk_bytes: int) -> Batches:
-    """One row for each chunk: its documents as word ids, each led by the start id."""
-    known = pd.Index(vocabulary.value)
     for number, batch in enumerate(slices(batches, chunk_bytes)):
-        words, n_words = word_hashes(batch["text"])
-        found = known.get_indexer(words.view(np.int64))
-        ids = np.where(found < 0, _UNKNOWN, _FIRST_WORD + found).astype(np.int32)
-        ids = np.insert(ids, offsets_of(n_words)[:-1], _START)
+        hashes, n_words = word_hashes(batch["text"])
+        tokens, words = pd.factorize(hashes)
+        numbers = np.argsort(words)
+        is_target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), n_words)
+        in_target = np.bincount(tokens[is_target], minlength=len(words))
         yield pa.record_batch(
             {
                 "chunk": [TaskContext.get().partitionId() << 32 | number],
                 "doc_id": as_lists(batch["doc_id"], [len(batch)]),
                 "is_target": as_lists(batch["is_target"], [len(batch)]),
                 "n_words": as_lists(n_words, [len(batch)]),
-                "ids": as_blobs(ids, [len(ids)]),
-                "n_all": [len(words)],
-                "n_target": [n_words[batch["is_target"].to_numpy(zero_copy_only=False)].sum()],
+                "tokens": as_varints(tokens, [len(tokens)]),
+                "n_all": [len(tokens)],
+                "n_target": [is_target.sum()],
+                "numbers": as_varints(numbers, [len(words)]),
+                "words": as_blobs(words[numbers], [len(words)]),
+                "in_target": as_varints(in_target[numbers], [len(words)]),
+            }
+        )
+
+
+def _ask_ids(batches: Batches, n_shards: int) -> Batches:
+    """Each shard owns a range of hashes, so a chunk's sorted words are in the order of shards."""
+    for row in _rows(batches):
+        words = joined_bytes(row["words"]).view(np.uint64)
+        shards, sizes = np.unique((words >> 32) * n_shards >> 32, return_counts=True)
+        yield pa.record_batch(
+            {
+                "chunk": pa.repeat(row["chunk"][0], len(shards)),
+                "shard": shards.view(np.int64),
+                "words": as_blobs(words, sizes),
+                "in_target": as_varints(joined_varints(row["in_target"]), sizes),
+                "n_keys": sizes,
             }
         )
 
 
+def _give_ids(requests: pa.Table, n_shards: int) -> pa.Table:
+    """The ids of the words that each chunk sent to a shard. The shards take ids in turn."""
+    found = pd.factorize(joined_bytes(requests["words"]).view(np.int64), sort=True)[0]
+    known = np.bincount(found, joined_varints(requests["in_target"])) >= _MIN_COUNT
+    own_ids = _FIRST_WORD + requests["shard"][0].as_py() + (np.cumsum(known) - 1) * n_shards
+    ids = np.where(known, own_ids, _UNKNOWN)[found]
+    return (
+        requests.select(["chunk", "shard"])
+        .append_column("ids", as_varints(ids, requests["n_keys"].to_numpy()))
+        .append_column("n_known", pa.repeat(int(known.sum()), len(requests)))
+    )
+
+
+def _take_ids(row: pa.Table, answers: pa.Table) -> pa.Table:
+    """Give a chunk the ``ids`` for which the numbers in its ``tokens`` stand."""
+    numbers = joined_varints(row["numbers"])
+    ids = np.empty_like(numbers)
+    ids[numbers] = joined_varints(answers.sort_by("shard")["ids"])
+    return row.drop_columns("numbers").append_column("ids", as_varints(ids, [len(ids)]))
+
+
+def _identify_words(packed: DataFrame, n_shards: int, scratch: str) -> tuple[DataFrame, int, int]:
+    """The saved chunks with word ids, the size of the vocabulary, and a number above all ids."""
+
+    def give_ids(requests: pa.Table) -> pa.Table:
+        return _give_ids(requests, n_shards)
+
+    words = packed.select("chunk", "words", "in_target")
+    asked = map_batches(words, partial(_ask_ids, n_shards=n_shards), _WORDS)
+    answers = materialize(asked.groupBy("shard").applyInArrow(give_ids, _IDS), scratch)
+    sizes = answers.select("shard", "n_known").distinct()
+    n_known, most = sizes.agg(total("n_known"), F.zeroifnull(F.max("n_known"))).first()
+    paired = packed.drop("words", "in_target").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    chunks = materialize(paired.applyInArrow(_take_ids, _CHUNKS), compression="zstd")
+    return chunks, n_known, _FIRST_WORD + most * n_shards
+
+
 @dataclass(frozen=True)
 class _Models:
     """What every task must know of the two models. Their counts lie in the shards."""
 
     order: int
     smoothing: float
+    n_known: int
     n_ids: int
     n_all: int
     n_target: int
@@ -109,7 +167,7 @@ class _Models:
 
 
 class _Chunk:
-    """A row of :func:`_pack` with its distinct n-grams, ordered by the shard that owns them."""
+    """A chunk's documents, each led by the start id, and its distinct n-grams, ordered by shard."""
 
     def __init__(self, row: pa.Table | pa.RecordBatch, models: _Models):
         self.doc_ids = row["doc_id"][0].values
@@ -118,9 +176,15 @@ class _Chunk:
         self.docs, self.positions = owners_of(self.n_words + 1), positions_in(self.n_words + 1)
 
         keys = np.empty((models.order, len(self.docs)), np.int64)
-        keys[0] = joined_bytes(row["ids"]).view(np.int32)
+        ids = joined_varints(row["ids"])[joined_varints(row["tokens"])]
+        keys[0] = np.insert(ids, offsets_of(self.n_words)[:-1], _START)
         for n in range(1, models.order):
-            keys[n] = (np.roll(keys[n - 1], 1) * models.n_ids + keys[0]) * (self.positions >= n)
+            contexts = np.roll(keys[n - 1], 1)
+            if models.n_ids ** (n + 1) < 2**63:
+                contexts *= models.n_ids
+            else:
+                contexts = scramble(contexts.view(np.uint64)).view(np.int64)
+            keys[n] = (contexts + keys[0]) * (self.positions >= n)
         found, distinct = pd.factorize(keys.ravel())
 
         by_key = np.argsort(distinct)
@@ -134,7 +198,7 @@ class _Chunk:
 
     def counts(self, tokens: np.ndarray | slice) -> np.ndarray:
         """How often each n-gram ends at one of these tokens."""
-        return np.bincount(self.grams[:, tokens].ravel(), minlength=len(self.keys)).astype(np.int32)
+        return np.bincount(self.grams[:, tokens].ravel(), minlength=len(self.keys))
 
     def own_counts(self) -> np.ndarray:
         """How often the n-grams that end at each token occur in that token's document."""
@@ -142,8 +206,20 @@ class _Chunk:
         return np.bincount(pairs)[pairs].reshape(self.grams.shape)
 
 
+def _as_gaps(keys: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    """Parts of these sizes, each as its first key and the steps from there, which are shorter."""
+    gaps, firsts = np.diff(keys, prepend=0), offsets_of(sizes)[:-1]
+    gaps[firsts] = keys[firsts]
+    return as_varints(gaps, sizes)
+
+
+def _joined_keys(gaps: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    sums = offsets_of(joined_varints(gaps))
+    return sums[1:] - np.repeat(sums[offsets_of(sizes)[:-1]], sizes)
+
+
 def _ask(batches: Batches, models: _Models) -> Batches:
-    for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+    for row in _rows(batches):
         chunk = _Chunk(row, models)
         shards = np.flatnonzero(chunk.per_shard)
         sizes = chunk.per_shard[shards]
@@ -151,9 +227,9 @@ def _ask(batches: Batches, models: _Models) -> Batches:
             {
                 "chunk": pa.repeat(row["chunk"][0], len(shards)),
                 "shard": shards,
-                "in_all": as_blobs(chunk.counts(slice(None)), sizes),
-                "in_target": as_blobs(chunk.counts(chunk.is_target[chunk.docs]), sizes),
-                "keys": as_blobs(chunk.keys, sizes),
+                "in_all": as_varints(chunk.counts(slice(None)), sizes),
+                "in_target": as_varints(chunk.counts(chunk.is_target[chunk.docs]), sizes),
+                "keys": _as_gaps(chunk.keys, sizes),
                 "n_keys": sizes,
             }
         )
@@ -161,18 +237,18 @@ def _ask(batches: Batches, models: _Models) -> Batches:
 
 def _answer(requests: pa.Table) -> pa.Table:
     """Replace the counts that each chunk sent to a shard by their totals over all chunks."""
-    grams = pd.factorize(joined_bytes(requests["keys"]).view(np.int64))[0]
+    sizes = requests["n_keys"].to_numpy()
+    grams = pd.factorize(_joined_keys(requests["keys"], sizes))[0]
     answers = requests.select(["chunk", "shard"])
     for name in ("in_all", "in_target"):
-        totals = np.bincount(grams, joined_bytes(requests[name]).view(np.int32))
-        blobs = as_blobs(totals.astype(np.int64)[grams], requests["n_keys"].to_numpy())
-        answers = answers.append_column(name, blobs)
+        totals = np.bincount(grams, joined_varints(requests[name]))
+        answers = answers.append_column(name, as_varints(totals.astype(np.int64)[grams], sizes))
     return answers
 
 
 def _losses(counts: np.ndarray, n_tokens: np.ndarray, chunk: _Chunk, models: _Models) -> np.ndarray:
     """Bits for each token. Every order leans on the one below it as a Dirichlet prior."""
-    chances = (counts[0] + 1) / (n_tokens + models.n_ids - _UNKNOWN)
+    chances = (counts[0] + 1) / (n_tokens + models.n_known + 1)
     for n in range(1, models.order):
         contexts = np.roll(counts[n - 1], 1)
         refined = (counts[n] + models.smoothing * chances) / (contexts + models.smoothing)
@@ -185,7 +261,7 @@ def _score(row: pa.Table, answers: pa.Table, models: _Models, by_token: bool) ->
     own, own_words = chunk.own_counts(), chunk.n_words[chunk.docs]
     is_target = chunk.is_target[chunk.docs]
     in_all, in_target = (
-        joined_bytes(answers[name]).view(np.int64)[chunk.grams] for name in ("in_all", "in_target")
+        joined_varints(answers[name])[chunk.grams] for name in ("in_all", "in_target")
     )
     n_tokens = models.n_target - own_words * is_target
     scale = n_tokens / np.maximum(models.n_all - own_words, 1)
@@ -215,7 +291,6 @@ def cross_entropy_difference(
     target_ids: DataFrame,
     order: int = 2,
     smoothing: float = 1000.0,
-    min_share: float = 1e-6,
     by_token: bool = False,
     chunk_bytes: int = 4 * 2**20,
 ) -> DataFrame:
@@ -223,9 +298,8 @@ def cross_entropy_difference(
 
     The target is the documents whose ``doc_id`` is in ``target_ids``. Losses are mean bits per
     word, and a lower score is more like the target. ``by_token`` adds each word's
-    ``token_differences``. Words lie between blanks. Those that occur once in the target, or make up
-    less than ``min_share`` of it, count as one unknown word in both models. ``chunk_bytes`` bounds
-    the memory of a task.
+    ``token_differences``. Words lie between blanks. Those that occur less than twice in the target
+    count as one unknown word in both models. ``chunk_bytes`` bounds the memory of a task.
 
     A null or wordless text has null losses and a null score. A long text is scored whole. Every row
     is counted and scored, also with a null or repeated id, and equal rows get equal scores. Without
@@ -234,18 +308,16 @@ def cross_entropy_difference(
     spark = docs.sparkSession
     marks = target_ids.select(F.col("doc_id").cast("long"), F.lit(True).alias("is_target"))
     rows = join_lookup(ids_and_texts(docs), materialize(marks.distinct()), ["doc_id"], "left")
-    vocabulary = _vocabulary(rows.where("is_target").select("text"), min_share, chunk_bytes)
-    n_ids = _FIRST_WORD + len(vocabulary)
-    if not 1 < n_ids**order < 2**63:
-        raise SettingsError(f"order {order} is out of range for {len(vocabulary)} words")
-
-    shared = spark.sparkContext.broadcast(vocabulary)
-    pack = partial(_pack, vocabulary=shared, chunk_bytes=chunk_bytes)
-    chunks = map_batches(rows.fillna({"is_target": False}), pack, _CHUNKS)
-    chunks = materialize(chunks, compression="zstd")
-    n_all, n_target = chunks.agg(total("n_all"), total("n_target")).first()
-    n_shards = max(shuffle_width(spark), math.ceil(order * n_all / chunk_bytes))
-    models = _Models(order, smoothing, n_ids, n_all, n_target, n_shards)
+    pack = partial(_pack, chunk_bytes=chunk_bytes)
+    with temporary_folder(spark) as scratch:
+        packed = map_batches(rows.fillna({"is_target": False}), pack, _PACKED)
+        packed = materialize(packed, scratch, "zstd")
+        n_all, n_target = packed.agg(total("n_all"), total("n_target")).first()
+        n_shards = max(shuffle_width(spark), math.ceil(order * n_all / chunk_bytes))
+        chunks, n_known, n_ids = _identify_words(packed, n_shards, scratch)
+    if order < 1 or (order > _MAX_HASHED_ORDER and n_ids**order >= 2**63):
+        raise SettingsError(f"order {order} is out of range for {n_known} words")
+    models = _Models(order, smoothing, n_known, n_ids, n_all, n_target, n_shards)
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(row, answers, models, by_token)
