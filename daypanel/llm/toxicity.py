@@ -2,39 +2,62 @@
 
 A classifier knows the insults of some languages better than those of others, so one threshold
 would be too strict for the first and too lax for the second. The thresholds are therefore chosen
-by language, on labelled texts that the network was not trained on. The score itself depends on
+by language, on all labelled rows that the network was not trained on. The score itself depends on
 nothing but the text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.llm.batches import prepare_workers, text_slices
+from daypanel.llm.expressions import text_or_empty
 from daypanel.llm.sampling import labelled_sample
 from daypanel.llm.text_cnn import TextCnn, hash_texts, sigmoid
+from daypanel.operators.skew import join_lookup
+from daypanel.sources.storage import materialize, small_table
 
-# One sampled text in this many is set aside for choosing thresholds.
+# One sampled text in this many is not trained on, so even few labels leave some for thresholds.
 _CALIBRATION_STRIDE = 5
 
-# A threshold is chosen only from at least this many toxic and this many clean texts.
+# Rows are counted by their score, rounded to one part in this many.
+_SCORE_BINS = 10_000
+
+# A threshold is chosen only from at least this many toxic and this many clean rows.
 _MIN_PER_CLASS = 10
 _UNCALIBRATED = 0.7
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, fallback: float) -> float:
-    """The cut between two scores with the best F1; ``fallback`` if there is too little to go by."""
+def best_threshold(
+    scores: np.ndarray,
+    labels: np.ndarray,
+    fallback: float,
+    counts: np.ndarray | None = None,
+    class_sizes: np.ndarray | None = None,
+) -> float:
+    """The cut between two scores with the best F1; ``fallback`` if there is too little to go by.
+
+    Each entry stands for ``counts`` rows. With ``class_sizes``, the F1 is that of a population with
+    these numbers of clean and toxic rows.
+    """
+    weights = np.ones(len(scores)) if counts is None else counts
     values, groups = np.unique(scores, return_inverse=True)
-    if len(values) < 2 or np.bincount(labels, minlength=2).min() < _MIN_PER_CLASS:
+    per_class = np.bincount(labels, weights, minlength=2)
+    if len(values) < 2 or per_class.min() < _MIN_PER_CLASS:
         return fallback
-    n_flagged = len(scores) - np.cumsum(np.bincount(groups))[:-1]
-    n_caught = labels.sum() - np.cumsum(np.bincount(groups, labels))[:-1]
-    cut = np.argmax(n_caught / (n_flagged + labels.sum()))
+    if class_sizes is not None:
+        weights = weights * (class_sizes / per_class)[labels]
+    toxic = weights * labels
+    n_flagged = weights.sum() - np.cumsum(np.bincount(groups, weights))[:-1]
+    n_caught = toxic.sum() - np.cumsum(np.bincount(groups, toxic))[:-1]
+    cut = np.argmax(n_caught / (n_flagged + toxic.sum()))
     return float(values[cut : cut + 2].mean())
 
 
@@ -42,6 +65,50 @@ def _scores(network: TextCnn, texts: list[np.ndarray]) -> np.ndarray:
     return sigmoid(np.array([network.logit(words) for words in texts], np.float64))
 
 
+def _toxicity(spark: SparkSession, network: TextCnn, text: Column) -> Column:
+    prepare_workers(spark)
+    shared = spark.sparkContext.broadcast(network)
+
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        parts = (hash_texts(part) for part in text_slices(texts.fill_null("")))
+        return pa.array(np.concatenate([[], *(_scores(shared.value, part) for part in parts)]))
+
+    return toxicity(text)
+
+
+def _score_counts(
+    docs: DataFrame, marks: DataFrame, network: TextCnn, trained_on: pa.ChunkedArray
+) -> pd.DataFrame:
+    """The ``count`` of labelled rows by ``lang``, ``label`` and rounded ``score``.
+
+    Rows with a text that the network was ``trained_on``, copies too, are counted without a score.
+    """
+    spark = docs.sparkSession
+    digests = {sha256(text.as_buffer()).hexdigest() for text in trained_on}
+    trained = small_table(spark, [(d, True) for d in digests], "digest string, trained boolean")
+    marks = marks.groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    marks = materialize(marks.agg(F.max("label").alias("label")))
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), "lang")
+    rows = join_lookup(rows, marks, ["doc_id"]).withColumn("digest", F.sha2("text", 256))
+
+    unseen = F.col("trained").isNull()
+    bins = F.rint(_toxicity(spark, network, F.when(unseen, F.col("text"))) * _SCORE_BINS)
+    scored = rows.join(F.broadcast(trained), "digest", "left").select(
+        "lang", "label", F.when(unseen, bins / _SCORE_BINS).alias("score")
+    )
+    counts = scored.groupBy("lang", "label", "score").count().toArrow()
+    return counts.sort_by([(name, "ascending") for name in scored.columns]).to_pandas()
+
+
+def _calibrate(counts: pd.DataFrame, fallback: float) -> float:
+    """The best cut at the class mix of all these rows, which training draws on unevenly."""
+    class_sizes = np.bincount(counts["label"], counts["count"], minlength=2)
+    unseen = counts.dropna(subset="score")
+    scores, labels, sizes = (unseen[name].to_numpy() for name in ("score", "label", "count"))
+    return best_threshold(scores, labels, fallback, sizes, class_sizes)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The network, the thresholds of some languages, and the threshold for all others."""
@@ -56,28 +123,24 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from the documents for which ``labels`` (``doc_id``, ``toxic``) says 0 or 1.
 
-        The sample holds at most ``max_rows`` whole texts of ``max_bytes`` in all, up to half of
-        them toxic. Without any labelled text the model finds nothing toxic.
+        The network learns from at most ``max_rows`` whole texts of ``max_bytes`` in all, up to half
+        of them toxic. The thresholds come from every labelled row whose text it did not learn from.
+        Without any labelled text the model finds nothing toxic.
         """
-        marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
-        marked = marked.where("label IN (0, 1)").distinct()
-        marked = marked.join(docs.select("doc_id", "lang"), "doc_id")
+        marks = labels.select("doc_id", F.col("toxic").cast("int").alias("label"))
+        marks = marks.where("label IN (0, 1)").distinct()
+        marked = marks.join(docs.select("doc_id"), "doc_id")
         sample = labelled_sample(docs, marked, max_rows, max_bytes)
-        texts = hash_texts(sample["text"].combine_chunks())
-        toxic, languages = sample["label"].to_numpy(), sample["lang"].to_numpy()
+        texts, toxic = hash_texts(sample["text"].combine_chunks()), sample["label"].to_numpy()
 
         aside = np.arange(len(texts)) % _CALIBRATION_STRIDE == 0
         if np.bincount(toxic[aside], minlength=2).min() < _MIN_PER_CLASS:
             aside[:] = False
         network = TextCnn.fit([texts[at] for at in np.flatnonzero(~aside)], toxic[~aside])
 
-        scores = _scores(network, [texts[at] for at in np.flatnonzero(aside)])
-        toxic, languages = toxic[aside], languages[aside]
-        default = best_threshold(scores, toxic, _UNCALIBRATED)
-        thresholds = {
-            name: best_threshold(scores[languages == name], toxic[languages == name], default)
-            for name in set(languages) - {None}
-        }
+        counts = _score_counts(docs, marks, network, sample["text"].filter(pa.array(~aside)))
+        default = _calibrate(counts, _UNCALIBRATED)
+        thresholds = {name: _calibrate(own, default) for name, own in counts.groupby("lang")}
         return cls(network, thresholds, default)
 
     def threshold(self, language: Column) -> Column:
@@ -96,17 +159,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text is scored as an empty one, and a long text is read to its end. Rows with a null or
     repeated id are each scored, other columns are ignored, and an empty table gives no rows.
     """
-    prepare_workers(docs.sparkSession)
-    network = docs.sparkSession.sparkContext.broadcast(model.network)
-
-    @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        parts = (hash_texts(part) for part in text_slices(texts.fill_null("")))
-        return pa.array(np.concatenate([[], *(_scores(network.value, part) for part in parts)]))
-
     scored = docs.select(
         F.col("doc_id").cast("long"),
-        toxicity("text").alias("score"),
+        _toxicity(docs.sparkSession, model.network, F.col("text")).alias("score"),
         model.threshold(F.col("lang")).alias("threshold"),
     )
     return scored.withColumn("flagged", F.col("score") >= F.col("threshold"))
