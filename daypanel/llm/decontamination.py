@@ -14,7 +14,7 @@ those of the partitions that it is large enough to contain, and so grows with th
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,14 +30,30 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 _SURE_HITS = 3
 
 
+def _words() -> Column:
+    return split_words(F.lower("text"), _BETWEEN_WORDS)
+
+
 @dataclass(frozen=True)
 class _Containment:
+    """Besides its shingles, a text holds its windows of each of the ``short_widths``."""
+
     shingle_words: int
     threshold: float
+    short_widths: tuple[int, ...] = ()
 
     def _distinct(self, combine: Callable[..., Column]) -> Column:
-        words = split_words(F.lower("text"), _BETWEEN_WORDS)
-        return F.array_distinct(windows(words, self.shingle_words, combine, keep_short=True))
+        def every_width(words: Column) -> Column:
+            short = (windows(words, width, combine) for width in self.short_widths)
+            return F.concat(windows(words, self.shingle_words, combine, keep_short=True), *short)
+
+        return F.array_distinct(let(_words(), every_width))
+
+    def for_documents(self, benchmark: DataFrame) -> _Containment:
+        """With the widths of the items shorter than a shingle, to find those inside any text."""
+        widths = benchmark.select(F.size(_words()).alias("width"))
+        short = widths.where(F.col("width").between(1, self.shingle_words - 1)).distinct()
+        return replace(self, short_widths=tuple(sorted(row.width for row in short.collect())))
 
     def shingles(self) -> Column:
         return self._distinct(lambda *words: F.concat_ws(" ", *words))
@@ -90,6 +106,7 @@ def _sign_documents(texts: DataFrame, items: DataFrame, search: _Containment) ->
 def _matches(texts: DataFrame, benchmark: DataFrame, search: _Containment) -> DataFrame:
     """The verified ``matches`` of each distinct text that has any, the fullest first."""
     items = materialize(_sign_items(benchmark, search))
+    search = search.for_documents(benchmark)
     index = items.select("item", "min_hits", F.explode("signature").alias("minhash"))
     candidates = materialize(
         join_lookup(_sign_documents(texts, items, search), index, ["minhash"])
@@ -132,9 +149,9 @@ def find_contamination(
     distinct shingles, which is checked on the shingles themselves. Items are listed by falling
     containment, and ties by falling id.
 
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document
-    of the very same words. Null and wordless texts match nothing, on either side. Ids may be null
-    or repeated: every document row gets the verdict on its text, and repeated item rows count once.
+    An item with fewer words than a shingle is one shingle, found wherever a document has its words
+    in a row. Null and wordless texts match nothing, on either side. Ids may be null or repeated:
+    every document row gets the verdict on its text, and repeated item rows count once.
     Long texts are searched to their end, other columns are ignored, and either table may be empty.
     """
     texts = ids_and_texts(docs).select("*", _digest())

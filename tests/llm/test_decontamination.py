@@ -20,12 +20,12 @@ def benchmark(spark, items):
 
 
 def every_pair(rows, items, threshold):
-    def shingles(text):
-        return shingles_of(re.findall(r"[^\W_]+", (text or "").lower()))
+    def shingles(text, width=5):
+        return shingles_of(re.findall(r"[^\W_]+", (text or "").lower()), width)
 
     sets = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
     for doc_id, text in rows:
-        held = shingles(text)
+        held = set().union(*(shingles(text, width) for width in range(1, 6)))
         shares = [(len(held & item) / len(item), item_id) for item_id, item in sets]
         found = sorted((share for share in shares if share[0] >= threshold), reverse=True)
         yield doc_id, bool(found), [item_id for _, item_id in found], [share for share, _ in found]
@@ -61,7 +61,7 @@ def test_odd_rows_on_both_sides_and_the_end_of_a_long_text(spark):
     ) == in_order(expected)
     assert [
         doc_id for doc_id, contaminated, *_ in expected if contaminated
-    ] == [9004, 9005, None, 1]
+    ] == [9004, 9005, None, 1, 2]
 
     clean = drop_contaminated(docs, benchmark(spark, items))
     assert clean.columns == docs.columns
@@ -70,6 +70,16 @@ def test_odd_rows_on_both_sides_and_the_end_of_a_long_text(spark):
     )
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [(1, "a"), (2, "b c"), (3, "d e f"), (4, "g h i j"), (5, "k l m n o")]
+    rows = [(n, f"{prose(n, 30)} {text.upper()}, {prose(-n, n % 2 * 30)}") for n, text in items]
+    rows += [(6, "b c d"), (7, "c b d e x f g h i k l m n")]
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert in_order(found.collect()) == in_order(
+        [*((n, True, [n], [1.0]) for n, _ in items), (6, True, [2], [1.0]), (7, False, [], [])]
+    )
+
+
 def test_either_table_may_be_empty(spark):
     alone = find_contamination(documents(spark, [(1, "text")]), benchmark(spark, []))
     assert alone.collect() == [(1, False, [], [])]
