@@ -2,22 +2,33 @@
 
 It is a simplified graph convolution (Wu et al., "Simplifying Graph Convolutional Networks", 2019):
 each day's signals travel a few hops along the weighted edges, and one linear readout, shared by all
-stations, turns what reaches a station into its next minimum. A hop is one join and one aggregate.
+stations, turns what reaches a station into its next minimum.
+
+Signals take many times the room of the minima they come from, so they are never shuffled. Joins cut
+the graph into small tiles, and each tile gets the minima of all stations whose signals reach it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.columns import PREVIOUS_MIN, TARGET
 from daypanel.errors import SplitError
-from daypanel.operators.spatial import neighbour_means
+from daypanel.functions.geo import inverse_square_weight
+from daypanel.operators.skew import spread
 from daypanel.sources.storage import materialize
 
+# Send this module's functions along with the tasks, so that executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A day's minimum less the means of its week and month, and less the minimum of the day before.
 # Being differences, they mean the same at a warm station and at a cold one.
 SIGNALS = ("above_week", "above_month", "rise")
@@ -28,6 +39,17 @@ HOPS = 2
 # scored.
 _WIDEST_DEGREES = 25.0
 
+_RIDGE = 1e-4
+
+# A smaller variance is the rounding error of a constant column.
+_LEAST_VARIANCE = 1e-10
+
+# A crowd of stations around the same neighbours is dealt into tiles of about this many.
+_TILE_STATIONS = 32
+
+# Within a tile, the days of all stations are numbered in one row, each station this far on.
+_STATION_STRIDE = 2**33
+
 
 def _held(difference: Column) -> Column:
     return F.greatest(F.least(difference, F.lit(_WIDEST_DEGREES)), F.lit(-_WIDEST_DEGREES))
@@ -37,47 +59,131 @@ def _signals_at(hop: int) -> list[str]:
     return [f"{signal}_{hop}" for signal in SIGNALS]
 
 
-def propagate(minima: DataFrame, neighbours: DataFrame, hops: int = HOPS) -> DataFrame:
+def _tiles(neighbours: DataFrame, hops: int) -> DataFrame:
+    """Each station's own ``tile``, and all others that its signals reach within ``hops``.
+
+    Stations share a tile if the lowest id in their reach is the same, so most of their reach is.
+    """
+    links = neighbours.selectExpr("station_id AS member", "neighbour_id")
+    ends = neighbours.select(F.explode(F.array("station_id", "neighbour_id")).alias("station_id"))
+    reach = ends.distinct().withColumn("member", F.col("station_id"))
+    for _ in range(hops):
+        further = reach.join(links, "member").select("station_id", "neighbour_id")
+        reach = reach.union(further).distinct()
+    reach = materialize(reach)
+
+    anchors = reach.groupBy("station_id").agg(F.min("member").alias("anchor"))
+    share = F.pmod(F.xxhash64("station_id"), F.ceil(F.col("count") / _TILE_STATIONS))
+    homes = anchors.join(anchors.groupBy("anchor").count(), "anchor")
+    homes = homes.select("station_id", F.xxhash64("anchor", share).alias("tile"))
+    members = reach.join(homes, "station_id").groupBy("tile", "member")
+    members = members.agg(F.bool_or(F.col("member") == F.col("station_id")).alias("is_own"))
+    return members.withColumnRenamed("member", "station_id")
+
+
+def _own_signals(days: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """The ``SIGNALS`` of each of the ascending ``days``, from its own and earlier ``minima``."""
+    ends = np.arange(1, len(days) + 1)
+    signals = []
+    for width in (7, 30):
+        starts = np.searchsorted(days, days - width, side="right")
+        sums = np.add.reduceat(np.append(minima, 0), np.column_stack([starts, ends]).ravel())[::2]
+        signals.append(minima - sums / (ends - starts))
+    signals.append(np.where(np.roll(days, 1) == days - 1, minima - np.roll(minima, 1), 0))
+    return np.fmax(np.fmin(signals, _WIDEST_DEGREES), -_WIDEST_DEGREES)
+
+
+def _propagate_in_tile(tile: pa.Table, hops: int) -> pa.Table:
+    """The rows of :func:`propagate` for a tile's own stations, from one row per station in it."""
+    series = tile["days"].combine_chunks()
+    station = series.value_parent_indices().to_numpy()
+    dates, minima = (values.to_numpy() for values in series.flatten().flatten())
+    order = np.argsort(station * _STATION_STRIDE + dates, kind="stable")
+    dates, minima = dates[order], minima[order]
+    days = station * _STATION_STRIDE + dates
+
+    # Each edge is repeated for the days on which both of its ends have a minimum.
+    numbers = {name: number for number, name in enumerate(tile["station_id"].to_pylist())}
+    bounds = np.searchsorted(station, np.arange(len(tile) + 1))
+    pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    for number, edges in enumerate(tile["edges"].to_pylist()):
+        rows = np.arange(bounds[number], bounds[number + 1])
+        for edge in edges or ():
+            if edge["neighbour_id"] in numbers:
+                wanted = days[rows] + (numbers[edge["neighbour_id"]] - number) * _STATION_STRIDE
+                found = np.searchsorted(days, wanted) % len(days)
+                both = days[found] == wanted
+                pairs.append((rows[both], found[both], np.full(both.sum(), edge["weight"])))
+    receivers, senders, weights = map(np.concatenate, zip(*pairs))
+    shares = weights / np.bincount(receivers, weights, len(days))[receivers]
+
+    signals = list(_own_signals(days, minima))
+    for _ in range(hops):
+        sent = (shares * signal[senders] for signal in signals[-len(SIGNALS) :])
+        signals += [np.bincount(receivers, values, len(days)).astype(float) for values in sent]
+    names = [name for hop in range(hops + 1) for name in _signals_at(hop)]
+    columns = {
+        "station_id": tile["station_id"].take(station),
+        "date": pa.array(dates + 1, pa.date32()),
+        TARGET: pa.array(np.roll(minima, -1), mask=np.roll(days, -1) != days + 1),
+        PREVIOUS_MIN: minima,
+        "is_next_day": np.diff(station, append=-1) != 0,
+    }
+    return pa.table(columns | dict(zip(names, signals))).filter(tile["is_own"].take(station))
+
+
+def propagate(
+    minima: DataFrame, neighbours: DataFrame, hops: int = HOPS, n_days: int = 0
+) -> DataFrame:
     """From stations' daily minima, the inputs for forecasting the day after each of them.
 
     ``date`` is that next day, and the target its minimum, null if there is none. ``is_next_day``
-    marks a station's last row. Signals are 0 where no neighbour reported.
+    marks a station's last row. Signals are 0 where no neighbour reported. ``n_days``, about how
+    many rows ``minima`` has, sizes the tasks.
     """
-    days = Window.partitionBy("station_id").orderBy("day_number")
-    today = F.col(TARGET)
-    week, month, before, after = (
-        F.avg(TARGET).over(days.rangeBetween(*span))
-        for span in ((-6, 0), (-29, 0), (-1, -1), (1, 1))
-    )
-    signals = (today - week, today - month, F.zeroifnull(today - before))
-    rows = minima.withColumn("day_number", F.unix_date("date")).select(
-        "station_id",
-        F.date_add("date", 1).alias("date"),
-        after.alias(TARGET),
-        today.alias(PREVIOUS_MIN),
-        F.lead("date").over(days).isNull().alias("is_next_day"),
-        *(_held(signal).alias(name) for signal, name in zip(signals, _signals_at(0))),
+    day = F.struct(F.unix_date("date").alias("date"), TARGET)
+    series = minima.groupBy("station_id").agg(F.collect_list(day).alias("days"))
+    edge = F.struct("neighbour_id", inverse_square_weight("distance_km").alias("weight"))
+    edges = neighbours.groupBy("station_id").agg(F.collect_list(edge).alias("edges"))
+    members = materialize(_tiles(neighbours, hops).join(edges, "station_id", "left"))
+
+    alone = {"tile": F.xxhash64("station_id"), "is_own": F.lit(True)}
+    placed = series.join(members.hint("shuffle_hash"), "station_id", "left")
+    placed = placed.withColumns({name: F.coalesce(name, value) for name, value in alone.items()})
+    signals = [name for hop in range(hops + 1) for name in _signals_at(hop)]
+    schema = (
+        f"station_id string, date date, {TARGET} double, {PREVIOUS_MIN} double,"
+        f" is_next_day boolean, {', '.join(f'{name} double' for name in signals)}"
     )
-    for hop in range(1, hops + 1):
-        rows = materialize(rows)
-        passed_on = dict(zip(_signals_at(hop), _signals_at(hop - 1)))
-        arriving = neighbour_means(rows, neighbours, passed_on)
-        rows = rows.join(arriving.drop("n_neighbours"), ["station_id", "date"], "left")
-        rows = rows.fillna(0.0, _signals_at(hop))
-    return materialize(rows)
+    tiles = spread(placed, ["tile"], n_days).groupBy("tile")
+    return materialize(tiles.applyInArrow(lambda tile: _propagate_in_tile(tile, hops), schema))
 
 
 def fit_readout(train: DataFrame, hops: int = HOPS) -> PipelineModel:
-    """Fit the change of the minimum on the signals up to ``hops`` away; 0 ignores the graph."""
-    if train.isEmpty():
-        raise SplitError("there are no rows to fit a model on")
+    """Fit the change of the minimum on the signals up to ``hops`` away; 0 ignores the graph.
+
+    This is ridge regression on standardised columns. One aggregate gives all the moments it needs.
+    """
     inputs = [name for hop in range(hops + 1) for name in _signals_at(hop)]
-    stages = [
-        VectorAssembler(inputCols=inputs, outputCol="features"),
-        LinearRegression(labelCol="change", predictionCol="step", solver="normal", regParam=1e-4),
-    ]
-    change = _held(F.col(TARGET) - F.col(PREVIOUS_MIN))
-    return Pipeline(stages=stages).fit(train.withColumn("change", change))
+    columns = [*inputs, "change"]
+    rows = train.withColumn("change", _held(F.col(TARGET) - F.col(PREVIOUS_MIN)))
+    products = [F.array([F.avg(F.col(a) * F.col(b)) for b in columns]) for a in columns]
+    moments = F.count("*"), F.array(*map(F.avg, columns)), F.array(products)
+    n_rows, means, mean_products = rows.agg(*moments).first()
+    if n_rows == 0:
+        raise SplitError("there are no rows to fit a model on")
+
+    covariances = np.array(mean_products) - np.outer(means, means)
+    varies = np.diag(covariances) > _LEAST_VARIANCE
+    slopes = np.zeros(len(inputs))
+    if varies[-1]:
+        used = np.flatnonzero(varies[:-1])
+        among = covariances[np.ix_(used, used)]
+        penalty = _RIDGE / np.sqrt(covariances[-1, -1]) * np.diag(np.diag(among))
+        slopes[used] = np.linalg.solve(among + penalty, covariances[used, -1])
+    terms = [f"{slope:.17e} * {name}" for slope, name in zip(slopes, inputs)]
+    step = " + ".join([*terms, f"{means[-1] - slopes @ means[:-1]:.17e}"])
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {step} AS step FROM __THIS__")])
 
 
 def score(readout: PipelineModel, rows: DataFrame, name: str = "prediction") -> DataFrame:
