@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
 from daypanel.operators import skew
+from daypanel.plans import maintenance
 from tests.support import assert_same_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -79,3 +80,19 @@ def test_the_readout_equals_the_ridge_regression_of_mllib(spark, change):
     ridge = LinearRegression(labelCol="min_temp_c", predictionCol="step", regParam=1e-4)
     found, expected = graph.fit_readout(rows, 0), ridge.fit(vectors)
     assert_same_rows(*(fit.transform(vectors).select("id", "step") for fit in (found, expected)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2000])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_sparse_join_gives_the_rows_of_a_plain_one(spark, how, broadcast_bytes):
+    rows = spark.range(3000).selectExpr("nullif(string(id % 2000), '7') AS key", "id % 5 AS value")
+    lookup = spark.range(300).selectExpr("nullif(string(id % 250 * 9), '9') AS key", "id AS tag")
+    with settings(spark, {skew.BROADCAST_BYTES: broadcast_bytes}):
+        found = skew.join_sparse(rows, lookup, ["key"], how)
+    assert_same_rows(found, rows.join(lookup, "key", how))
+
+
+def test_a_refresh_is_the_same_when_its_reports_are_too_many_to_broadcast(spark, awkward_dir):
+    expected = maintenance.feature_refresh(spark, awkward_dir)
+    with small_tasks(spark, 1000), settings(spark, {skew.BROADCAST_BYTES: 0}):
+        assert_same_rows(maintenance.feature_refresh(spark, awkward_dir), expected)
