@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from daypanel.models import graph
 from daypanel.operators import skew
 from daypanel.plans import maintenance
+from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -37,6 +38,21 @@ def most_tasks(spark, job):
     return rows, max(stage.numTasks for stage in stages if stage)
 
 
+def rows_shuffled(rows):
+    """Compute ``rows`` and return how many rows each shuffle of their plan moved."""
+
+    def moved(step):
+        if step.nodeName() == "Exchange":
+            yield step.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(step.children().size()):
+            yield from moved(step.children().apply(number))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        planned = rows.select("*")
+        planned.collect()
+        return list(moved(planned._jdf.queryExecution().executedPlan()))
+
+
 def assert_tasks_grow_with_rows(spark, job, data_dir):
     expected = job(spark, data_dir).localCheckpoint()
     with small_tasks(spark, spark.read.parquet(f"{data_dir}/daily_weather.parquet").count()):
@@ -96,3 +112,13 @@ def test_a_refresh_is_the_same_when_its_reports_are_too_many_to_broadcast(spark,
     expected = maintenance.feature_refresh(spark, awkward_dir)
     with small_tasks(spark, 1000), settings(spark, {skew.BROADCAST_BYTES: 0}):
         assert_same_rows(maintenance.feature_refresh(spark, awkward_dir), expected)
+
+
+def test_unrevised_rows_stay_put_when_the_changes_are_too_many_to_broadcast(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), ["id"])
+    table.initialise(lambda: spark.range(20_000).selectExpr("id", "0 AS value"))
+    table.revise(spark.range(0, 20_000, 100).selectExpr("id", "1 AS value"))
+    with settings(spark, NO_BROADCAST | {skew.BROADCAST_BYTES: 2000}):
+        current = table.read()
+        assert sum(rows_shuffled(current)) < 2000
+        assert_same_rows(current, spark.range(20_000).selectExpr("id", "int(id % 100 = 0) value"))
