@@ -23,10 +23,17 @@ def stuck_runs(minima: DataFrame, min_days: int = 7) -> DataFrame:
 
     A stuck sensor makes persistence look perfect, and so flatters every baseline.
     """
-    is_new = ~F.lag(TARGET).over(along_series()).eqNullSafe(F.col(TARGET))
+    days = along_series()
+    edges = {
+        "is_first": ~F.lag(TARGET).over(days).eqNullSafe(F.col(TARGET)),
+        "is_last": ~F.lead(TARGET).over(days).eqNullSafe(F.col(TARGET)),
+    }
+    marked = minima.withColumns(edges)
+    if min_days > 1:
+        # Nearly every day is a run by itself, and would be a group of its own in the aggregate.
+        marked = marked.where("NOT (is_first AND is_last)")
     return (
-        minima.withColumn("is_new", is_new)
-        .withColumn("first_day", F.max(F.when(F.col("is_new"), F.col("date"))).over(along_series()))
+        marked.withColumn("first_day", F.max(F.when(F.col("is_first"), F.col("date"))).over(days))
         .groupBy(*SERIES, "first_day")
         .agg(
             F.max("date").alias("last_day"),

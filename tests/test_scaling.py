@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
 from daypanel.operators import skew
-from daypanel.plans import maintenance
+from daypanel.plans import audits, maintenance
 from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
 
@@ -122,3 +122,7 @@ def test_unrevised_rows_stay_put_when_the_changes_are_too_many_to_broadcast(spar
         current = table.read()
         assert sum(rows_shuffled(current)) < 2000
         assert_same_rows(current, spark.range(20_000).selectExpr("id", "int(id % 100 = 0) value"))
+
+
+def test_stuck_sensors_are_found_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, audits.stuck_sensor_runs, awkward_dir)
