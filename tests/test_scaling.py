@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
 from daypanel.operators import skew
-from daypanel.plans import audits, maintenance
+from daypanel.plans import audits, baselines, maintenance
 from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
 
@@ -126,3 +126,7 @@ def test_unrevised_rows_stay_put_when_the_changes_are_too_many_to_broadcast(spar
 
 def test_stuck_sensors_are_found_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, audits.stuck_sensor_runs, awkward_dir)
+
+
+def test_lead_times_are_judged_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, baselines.lead_time_errors, awkward_dir)
