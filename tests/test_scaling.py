@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
-from daypanel.operators import skew
+from daypanel.operators import skew, spatial
 from daypanel.plans import audits, baselines, maintenance
 from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
@@ -130,3 +130,25 @@ def test_stuck_sensors_are_found_in_tasks_of_bounded_size(spark, awkward_dir):
 
 def test_lead_times_are_judged_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, baselines.lead_time_errors, awkward_dir)
+
+
+@pytest.fixture
+def minima(spark):
+    """Five stations with 640 days each."""
+    return spark.range(3200).selectExpr(
+        "string(id div 640) AS station_id",
+        "date_from_unix_date(int(id % 640)) AS date",
+        "double(id % 640) AS min_temp_c",
+    )
+
+
+def test_days_reach_the_neighbours_in_stretches(spark, minima):
+    neighbours = spark.range(5).selectExpr(
+        "string(id) AS station_id", "string((id + 1) % 5) AS neighbour_id", "2d AS distance_km"
+    )
+    found = spatial.add_neighbour_lag(minima, neighbours)
+    assert sum(rows_shuffled(found)) < 320
+    expected = minima.selectExpr(
+        "*", "int(min_temp_c > 0) n_neighbours", "nullif(min_temp_c - 1, -1) neighbour_prev_min"
+    )
+    assert_same_rows(found, expected)
