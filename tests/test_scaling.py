@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
 from daypanel.operators import skew, spatial
-from daypanel.plans import audits, baselines, maintenance
+from daypanel.plans import audits, baselines, features, maintenance
 from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
 
@@ -152,3 +152,7 @@ def test_days_reach_the_neighbours_in_stretches(spark, minima):
         "*", "int(min_temp_c > 0) n_neighbours", "nullif(min_temp_c - 1, -1) neighbour_prev_min"
     )
     assert_same_rows(found, expected)
+
+
+def test_calendar_windows_are_built_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, features.calendar_window_features, awkward_dir)
