@@ -156,3 +156,7 @@ def test_days_reach_the_neighbours_in_stretches(spark, minima):
 
 def test_calendar_windows_are_built_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, features.calendar_window_features, awkward_dir)
+
+
+def test_outliers_are_found_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, audits.climate_outliers, awkward_dir)
