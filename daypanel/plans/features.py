@@ -78,14 +78,18 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.day_features(tables.weather.where(is_train()), entries)
 
 
-def feature_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def feature_csv_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
+) -> DataFrame:
     """Export the network's model table to ``features_csv`` and return it as read back.
 
     For tools that cannot read Parquet. Text, dates and numbers survive unchanged, a second export
     replaces the first, and the job fails unless as many rows come back as were written.
+    Plain text takes over ten times the room of Parquet, so the files are ``.csv.gz`` unless
+    ``compression`` is 'none'.
     """
     output = output or fresh_folder(spark, "export")
-    return hand_over(network_features(spark, data_dir), f"{output}/features_csv")
+    return hand_over(network_features(spark, data_dir), f"{output}/features_csv", compression)
 
 
 def lag_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:

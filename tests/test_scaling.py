@@ -1,5 +1,6 @@
 """Large tables get more tasks and fewer shuffled bytes, and give the rows that small ones give."""
 
+import gzip
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -160,3 +161,12 @@ def test_calendar_windows_are_built_in_tasks_of_bounded_size(spark, awkward_dir)
 
 def test_outliers_are_found_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, audits.climate_outliers, awkward_dir)
+
+
+def test_the_export_is_compressed_csv_with_headers(spark, fronts_dir, tmp_path):
+    reloaded = features.feature_csv_export(spark, fronts_dir, str(tmp_path))
+    assert_same_rows(reloaded, features.network_features(spark, fronts_dir))
+    stored = [file.read_bytes() for file in (tmp_path / "features_csv").glob("part-*")]
+    texts = [gzip.decompress(content) for content in stored]
+    assert all(text.startswith(b"station_id,city_name,date,") for text in texts)
+    assert 2 * sum(map(len, stored)) < sum(map(len, texts))
