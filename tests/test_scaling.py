@@ -170,3 +170,15 @@ def test_the_export_is_compressed_csv_with_headers(spark, fronts_dir, tmp_path):
     texts = [gzip.decompress(content) for content in stored]
     assert all(text.startswith(b"station_id,city_name,date,") for text in texts)
     assert 2 * sum(map(len, stored)) < sum(map(len, texts))
+
+
+def test_days_reach_the_grid_in_stretches(spark, minima):
+    weights = spark.range(5).selectExpr(
+        "string(id) station_id", "int(id div 5) grid_lat", "int(id div 5) grid_lon", "1d weight"
+    )
+    found = spatial.interpolate(minima, weights)
+    assert sum(rows_shuffled(found)) < 320
+    expected = minima.where("station_id = '0'").selectExpr(
+        "0 AS grid_lat", "0 AS grid_lon", "date", "5L AS n_stations", "min_temp_c"
+    )
+    assert_same_rows(found, expected)
