@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import graph
 from daypanel.operators import skew, spatial
-from daypanel.plans import audits, baselines, features, maintenance
+from daypanel.plans import audits, baselines, features, maintenance, profiles
 from daypanel.sources.revised import RevisedTable
 from tests.support import assert_same_rows, settings
 
@@ -182,3 +182,7 @@ def test_days_reach_the_grid_in_stretches(spark, minima):
         "0 AS grid_lat", "0 AS grid_lon", "date", "5L AS n_stations", "min_temp_c"
     )
     assert_same_rows(found, expected)
+
+
+def test_lags_are_correlated_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, profiles.lag_autocorrelation, awkward_dir)
