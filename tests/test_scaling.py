@@ -186,3 +186,7 @@ def test_days_reach_the_grid_in_stretches(spark, minima):
 
 def test_lags_are_correlated_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, profiles.lag_autocorrelation, awkward_dir)
+
+
+def test_normals_are_judged_in_tasks_of_bounded_size(spark, awkward_dir):
+    assert_tasks_grow_with_rows(spark, baselines.climatology_baseline, awkward_dir)
