@@ -12,6 +12,7 @@ from daypanel.models import graph
 from daypanel.operators import skew, spatial
 from daypanel.plans import audits, baselines, features, maintenance, profiles
 from daypanel.sources.revised import RevisedTable
+from daypanel.sources.storage import save_table
 from tests.support import assert_same_rows, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -190,3 +191,15 @@ def test_lags_are_correlated_in_tasks_of_bounded_size(spark, awkward_dir):
 
 def test_normals_are_judged_in_tasks_of_bounded_size(spark, awkward_dir):
     assert_tasks_grow_with_rows(spark, baselines.climatology_baseline, awkward_dir)
+
+
+def test_a_divided_table_is_written_without_a_sort(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "int(nullif(id % 7, 0)) AS year")
+    before = spark.conf.getAll
+    saved = save_table(rows, str(tmp_path), "year")
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert "WriteFiles" in write.physicalPlanDescription()
+    assert "Sort" not in write.physicalPlanDescription()
+    assert spark.conf.getAll == before
+    assert_same_rows(saved, rows)
