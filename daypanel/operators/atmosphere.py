@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.functions.dates import day_of
+from daypanel.functions.nulls import all_present
+from daypanel.operators.skew import spread
+from daypanel.operators.stretches import stretch_of
 
 # Pressure, relative humidity, and the wind's components towards the east and the north.
 FIELDS = ("pressure_hpa", "humidity_pct", "wind_east_ms", "wind_north_ms")
@@ -21,25 +24,37 @@ def nearest_point(latitude: str, longitude: str, step: float) -> dict[str, Colum
     return {"grid_row": row, "grid_column": F.pmod(column, round(360 / step))}
 
 
-def add_previous_atmosphere(days: DataFrame, grid: DataFrame, step: float) -> DataFrame:
+def add_previous_atmosphere(
+    days: DataFrame, grid: DataFrame, step: float, n_days: int = 0
+) -> DataFrame:
     """Add the day before's pressure, humidity and wind to rows with a position and a ``date``.
 
     They are the day's means at the nearest grid point, so the grid may be daily or finer, and null
     where it has nothing. Each time of day counts once, however many rows it has. Wind is averaged
-    by components; its direction is where it blows from, in degrees clockwise from north. The date
-    in the key spreads a crowded point over many tasks.
+    by components; its direction is where it blows from, in degrees clockwise from north. The
+    stretch of days in the key spreads a crowded point over many tasks, while successive days stay
+    together and compress well. ``n_days``, about how many rows ``days`` has, sizes the tasks.
     """
     point = nearest_point("grid_lat", "grid_lon", step)
-    key = [*point, "date"]
+    key = [*point, "stretch"]
+    n_rows = max(n_days, grid.count())
     averages = [F.avg(name).alias(name) for name in FIELDS]
     yesterday = grid.withColumns(point | {"time": F.col("date"), "date": F.date_add(day_of(), 1)})
-    means = yesterday.groupBy(*key, "time").agg(*averages).groupBy(key).agg(*averages)
-    located = days.withColumns(nearest_point("latitude", "longitude", step))
+    yesterday = yesterday.withColumn("stretch", stretch_of()).where(all_present(*key))
+    times = spread(yesterday, key, n_rows).groupBy(*key, "date", "time").agg(*averages)
+    means = times.groupBy(*key, "date").agg(*averages)
+    by_date = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*FIELDS))))
+    stretches = means.groupBy(key).agg(by_date.alias("by_date"))
+
+    place = nearest_point("latitude", "longitude", step) | {"stretch": stretch_of()}
+    located = spread(days.withColumns(place), key, n_rows)
+    # Both sides grow with the data, so a low size estimate must not lead to a broadcast.
+    joined = located.join(stretches.hint("merge"), key, "left")
+    of_day = F.try_element_at("by_date", "date")
 
     speed = F.hypot("wind_east_ms", "wind_north_ms")
     origin = (F.degrees(F.atan2("wind_east_ms", "wind_north_ms")) + 180) % 360
-    # Both sides grow with the data, so a low size estimate must not lead to a broadcast.
-    return located.join(means.hint("merge"), key, "left").select(
+    return joined.withColumns({name: of_day[name] for name in FIELDS}).select(
         *days.columns,
         F.col("pressure_hpa").alias("prev_day_pressure_hpa"),
         F.col("humidity_pct").alias("prev_day_humidity_pct"),

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from daypanel.models import graph
 from daypanel.operators import skew, spatial
 from daypanel.plans import audits, baselines, features, maintenance, profiles
+from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import save_table
 from tests.support import assert_same_rows, settings
@@ -203,3 +204,10 @@ def test_a_divided_table_is_written_without_a_sort(spark, tmp_path):
     assert "Sort" not in write.physicalPlanDescription()
     assert spark.conf.getAll == before
     assert_same_rows(saved, rows)
+
+
+def test_the_atmosphere_is_added_without_a_shuffle_for_the_positions(spark, awkward_dir):
+    with settings(spark, NO_BROADCAST):
+        # Readings by station, the stations, the grid, and features by grid point.
+        assert len(rows_shuffled(atmospheric_features(spark, awkward_dir))) == 4
+    assert_tasks_grow_with_rows(spark, atmospheric_features, awkward_dir)
