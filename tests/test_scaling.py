@@ -211,3 +211,10 @@ def test_the_atmosphere_is_added_without_a_shuffle_for_the_positions(spark, awkw
         # Readings by station, the stations, the grid, and features by grid point.
         assert len(rows_shuffled(atmospheric_features(spark, awkward_dir))) == 4
     assert_tasks_grow_with_rows(spark, atmospheric_features, awkward_dir)
+
+
+def test_the_look_ahead_check_shuffles_each_build_once(spark, fronts_dir):
+    n_rows = features.network_features(spark, fronts_dir).count()
+    with small_tasks(spark, n_rows):
+        moved = rows_shuffled(audits.causality_check(spark, fronts_dir))
+    assert sum(n_moved >= n_rows for n_moved in moved) == 2
