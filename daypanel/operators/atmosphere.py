@@ -40,9 +40,9 @@ def add_previous_atmosphere(
     n_rows = max(n_days, grid.count())
     averages = [F.avg(name).alias(name) for name in FIELDS]
     yesterday = grid.withColumns(point | {"time": F.col("date"), "date": F.date_add(day_of(), 1)})
-    yesterday = yesterday.withColumn("stretch", stretch_of()).where(all_present(*key))
-    times = spread(yesterday, key, n_rows).groupBy(*key, "date", "time").agg(*averages)
-    means = times.groupBy(*key, "date").agg(*averages)
+    times = yesterday.groupBy(*point, "date", "time").agg(*averages)
+    means = times.groupBy(*point, "date").agg(*averages).where(all_present(*point, "date"))
+    means = spread(means.withColumn("stretch", stretch_of()), key, n_rows)
     by_date = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*FIELDS))))
     stretches = means.groupBy(key).agg(by_date.alias("by_date"))
 

@@ -1,6 +1,7 @@
 """Large tables get more tasks and fewer shuffled bytes, and give the rows that small ones give."""
 
 import gzip
+import re
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -14,7 +15,7 @@ from daypanel.plans import audits, baselines, features, maintenance, profiles
 from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import save_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -208,8 +209,11 @@ def test_a_divided_table_is_written_without_a_sort(spark, tmp_path):
 
 def test_the_atmosphere_is_added_without_a_shuffle_for_the_positions(spark, awkward_dir):
     with settings(spark, NO_BROADCAST):
-        # Readings by station, the stations, the grid, and features by grid point.
-        assert len(rows_shuffled(atmospheric_features(spark, awkward_dir))) == 4
+        plan = physical_plan(atmospheric_features(spark, awkward_dir))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    # Readings by station, the stations, features by grid point, and the grid's three aggregates.
+    assert len(shuffled) == 6
+    assert sum("prev_day_min_temp" in columns for columns in shuffled) == 1
     assert_tasks_grow_with_rows(spark, atmospheric_features, awkward_dir)
 
 
