@@ -2,13 +2,15 @@
 
 It does far less work than fitting every candidate on every fold. Boosting adds trees one by one, so
 a shorter ensemble is the start of a longer one: only the longest is fitted, and the others are read
-off its error curve. Each fold is encoded once, by encodings fitted on its own training rows.
+off its error curve. Each fold is encoded once, by encodings fitted on its own training rows, and on
+many rows its candidates share every pass over them.
 """
 
 from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -22,7 +24,7 @@ from daypanel.columns import MODEL_INPUTS, PREVIOUS_MIN, TARGET
 from daypanel.concurrency import side_by_side
 from daypanel.errors import SplitError
 from daypanel.functions.scores import mae
-from daypanel.models.boosting import Trees, fit_trees, training_set
+from daypanel.models.boosting import Trees, fit_candidates, losses_by_size, training_set
 from daypanel.models.one_hot import fit_one_hot_model, one_hot_encoder
 from daypanel.operators.split import with_random_fold, with_time_fold
 from daypanel.settings import TuningSettings
@@ -47,12 +49,12 @@ def grid(settings: TuningSettings) -> list[Trees]:
 def _metric_by_size(ensemble: GBTRegressionModel, fold: _Fold, metric: str) -> list[float]:
     """The held-out metric of the first tree, of the first two, and so on."""
     loss = "absolute" if metric == "mae" else "squared"
-    losses = ensemble.evaluateEachIteration(fold.held_out, loss)
+    (losses,) = losses_by_size(ensemble, fold.held_out, loss)
     if metric == "rmse":
         return [math.sqrt(value) for value in losses]
     if metric == "r2":
         return [1 - value / fold.variance for value in losses]
-    return list(losses)
+    return losses
 
 
 def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, float]:
@@ -71,27 +73,26 @@ def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, fl
 
     n_trees = max(settings.max_iter_grid)
     longest = [trees for trees in reversed(grid(settings)) if trees.max_iter == n_trees]
-    trials = list(product(longest, sorted(sizes)))
-    n_fits = min(settings.parallelism, len(trials))
+    n_fits = min(settings.parallelism, len(longest) * len(sizes))
+    n_folds = min(settings.parallelism, len(sizes))
+    per_fold = settings.parallelism // n_folds
 
     def prepare(fold: int) -> _Fold:
         others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         n_rows = sum(size.n_rows for size in sizes.values()) - sizes[fold].n_rows
         encoder = one_hot_encoder().fit(others)
         training = training_set(others, MODEL_INPUTS, encoder, n_rows, n_fits)
-        held_out = encoder.transform(own).withColumn("weight", F.lit(1.0))
-        return _Fold(training, held_out, sizes[fold].variance)
+        return _Fold(training, encoder.transform(own), sizes[fold].variance)
 
-    folds = side_by_side(spark, prepare, sorted(sizes), settings.parallelism)
+    def try_all(number: int) -> dict[Trees, list[float]]:
+        fold = prepare(number)
+        ensembles = fit_candidates(fold.training, longest, settings.seed, n_folds, per_fold)
+        judge = partial(_metric_by_size, fold=fold, metric=settings.cv_metric)
+        return dict(zip(longest, side_by_side(spark, judge, ensembles, per_fold)))
 
-    def attempt(trial: tuple[Trees, int]) -> list[float]:
-        trees, fold = trial
-        ensemble = fit_trees(folds[fold].training, trees, settings.seed)
-        return _metric_by_size(ensemble, folds[fold], settings.cv_metric)
-
-    curves = dict(zip(trials, side_by_side(spark, attempt, trials, settings.parallelism)))
+    curves = side_by_side(spark, try_all, sorted(sizes), n_folds)
     return {
-        trees: fmean(curves[trees._replace(max_iter=n_trees), f][trees.max_iter - 1] for f in sizes)
+        trees: fmean(fold[trees._replace(max_iter=n_trees)][trees.max_iter - 1] for fold in curves)
         for trees in grid(settings)
     }
 

@@ -5,9 +5,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from daypanel.columns import HISTORY, TARGET
-from daypanel.models import histograms
+from daypanel.models import histograms, tuning
 from daypanel.models.boosting import PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
+from daypanel.settings import TuningSettings
 from daypanel.sources.storage import materialize
 from tests.support import settings
 
@@ -63,3 +64,12 @@ def test_packed_rows_give_the_forecasts_of_mllib(spark, rows, both_ways, monkeyp
     curves = (model.losses_by_size(scored, "absolute", "squared") for model in (found, expected))
     for curve, expected_curve in zip(*curves, strict=True):
         assert curve == pytest.approx(expected_curve)
+
+
+def test_the_candidates_of_a_fold_share_their_passes(rows, both_ways, monkeypatch):
+    grown, boost = [], histograms.boost
+    monkeypatch.setattr(histograms, "boost", lambda *job: grown.append(len(job[2])) or boost(*job))
+    grid = TuningSettings((1, 3), (1, 3), (0.1, 0.3), num_folds=2)
+    found, expected = both_ways(lambda: tuning.cross_validate(rows, grid))
+    assert grown == [4, 4]
+    assert found == pytest.approx(expected)
