@@ -1,16 +1,17 @@
 """Trees grown from packed histograms, against those that MLlib grows on the same rows."""
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from daypanel.columns import HISTORY, TARGET
-from daypanel.models import histograms, tuning
+from daypanel.models import experiments, histograms, one_hot, tuning
 from daypanel.models.boosting import PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.settings import TuningSettings
 from daypanel.sources.storage import materialize
-from tests.support import settings
+from tests.support import assert_same_rows, settings
 
 TREES = Trees(max_iter=3, max_depth=3, step_size=0.2)
 
@@ -73,3 +74,47 @@ def test_the_candidates_of_a_fold_share_their_passes(rows, both_ways, monkeypatc
     found, expected = both_ways(lambda: tuning.cross_validate(rows, grid))
     assert grown == [4, 4]
     assert found == pytest.approx(expected)
+
+
+def test_a_model_of_packed_rows_is_saved_with_the_same_forecasts(spark, rows, both_ways, tmp_path):
+    found, expected = both_ways(lambda: NetworkModel.fit(rows, Trees(2, 10, 0.2)))
+    found.save(spark, str(tmp_path))
+    reloaded = NetworkModel.load(spark, str(tmp_path))
+    assert forecasts(reloaded.score(rows)) == pytest.approx(forecasts(expected.score(rows)))
+    others = rows.withColumns({"region": F.lit("new"), "day": 1 - F.col("day")})
+    assert forecasts(reloaded.score(others)) == pytest.approx(forecasts(found.score(others)), 1e-12)
+
+
+@pytest.mark.parametrize("target", ["4d", "double(int(season) % 2)"])
+@pytest.mark.parametrize("n_ids", [1, 300])
+def test_packed_trees_stop_where_nothing_is_left_to_split(rows, both_ways, n_ids, target):
+    few = rows.where(F.col("id") < n_ids).withColumn(TARGET, F.expr(target))
+    found, expected = both_ways(lambda: forecasts(NetworkModel.fit(few, TREES).score(few)))
+    assert found == pytest.approx(expected)
+
+
+def test_packed_rows_give_the_importances_of_mllib(spark, rows, both_ways):
+    found, expected = both_ways(lambda: one_hot.fit_one_hot_model(rows, TREES))
+    assert_same_rows(*(one_hot.importance_table(spark, model) for model in (found, expected)))
+
+
+def test_a_cohort_model_of_packed_rows_is_saved_with_its_settings(rows, both_ways, tmp_path):
+    found, expected = both_ways(lambda: one_hot.fit_one_hot_model(rows, TREES))
+    found.write().overwrite().save(str(tmp_path))
+    reloaded = PipelineModel.load(str(tmp_path))
+    for model in (found, reloaded):
+        assert one_hot.tree_settings(model) == TREES
+        scored = forecasts(model.transform(rows))
+        assert scored == pytest.approx(forecasts(expected.transform(rows)))
+
+
+def test_a_model_of_packed_rows_carries_over_like_that_of_mllib(rows, both_ways):
+    features = rows.withColumn("station_id", F.expr("string(id % 3)"))
+    known = features.where("station_id != '0'").select("station_id", "city_name").distinct()
+    found, expected = both_ways(lambda: forecasts(experiments.transfer(features, known, TREES)))
+    assert len(found) > 1000
+    assert found == pytest.approx(expected)
+
+
+def test_yearly_refits_on_packed_rows_run_side_by_side(rows, both_ways):
+    assert_same_rows(*both_ways(lambda: experiments.walk_forward(rows, TREES)))
