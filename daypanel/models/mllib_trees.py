@@ -6,6 +6,7 @@ import json
 import time
 from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 from typing import Any
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daypanel.columns import TARGET
 from daypanel.models.histograms import Slot, Step, Tree, running_forecasts
 from daypanel.sources.storage import temporary_folder, write_bytes
 
@@ -114,28 +116,47 @@ class BatchedModel(GBTRegressionModel):
 
     def losses_by_size(self, dataset: DataFrame, losses: Sequence[str]) -> list[list[float]]:
         """Each mean error, 'absolute' or 'squared', after each tree, from one pass."""
-        slots, steps = self.slots, self.steps
+        columns = self.getFeaturesCol(), self.getLabelCol()
+        return error_curves(dataset, self.slots, [self.steps], losses, *columns)[0]
+
+
+def error_curves(
+    dataset: DataFrame,
+    slots: Sequence[Slot],
+    ensembles: Sequence[Sequence[Step]],
+    losses: Sequence[str],
+    features: str = "features",
+    target: str = TARGET,
+) -> list[list[list[float]]]:
+    """By ensemble and loss, the mean error after each tree. One pass serves them all."""
+    n_trees = sum(map(len, ensembles))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_rows, absolute, squared = np.zeros((3, n_trees))
+        for batch in batches:
+            targets = batch["target"].to_numpy()
+            n_rows += len(targets)
+            runs = (running_forecasts(slots, steps, batch["features"]) for steps in ensembles)
+            for tree, scores in enumerate(chain.from_iterable(runs)):
+                misses = np.abs(scores - targets)
+                absolute[tree] += misses.sum()
+                squared[tree] += misses @ misses
+        sums = {"n_rows": n_rows, "absolute": absolute, "squared": squared}
+        yield pa.record_batch({"tree": np.arange(n_trees), **sums})
+
+    rows = dataset.select(
+        vector_to_array(features).alias("features"), F.col(target).cast("double").alias("target")
+    )
+    sums = rows.mapInArrow(add_up, "tree long, n_rows double, absolute double, squared double")
+    means = sums.groupBy("tree").agg(*((F.sum(c) / F.sum("n_rows")).alias(c) for c in losses))
+    points = iter(sorted(means.collect()))
+    curves = [list(islice(points, len(steps))) for steps in ensembles]
+    return [[[point[loss] for point in curve] for loss in losses] for curve in curves]
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            n_rows, absolute, squared = np.zeros((3, len(steps)))
-            for batch in batches:
-                targets = batch["target"].to_numpy()
-                n_rows += len(targets)
-                for size, scores in enumerate(running_forecasts(slots, steps, batch["features"])):
-                    misses = np.abs(scores - targets)
-                    absolute[size] += misses.sum()
-                    squared[size] += misses @ misses
-            sums = {"n_rows": n_rows, "absolute": absolute, "squared": squared}
-            yield pa.record_batch({"size": np.arange(len(steps)), **sums})
-
-        rows = dataset.select(
-            vector_to_array(self.getFeaturesCol()).alias("features"),
-            F.col(self.getLabelCol()).cast("double").alias("target"),
-        )
-        sums = rows.mapInArrow(add_up, "size long, n_rows double, absolute double, squared double")
-        means = sums.groupBy("size").agg(*((F.sum(c) / F.sum("n_rows")).alias(c) for c in losses))
-        curve = sorted(means.collect())
-        return [[point[loss] for point in curve] for loss in losses]
+
+def as_steps(trees: Sequence[Tree], step_size: float) -> list[Step]:
+    """What each tree of an ensemble adds to its forecast."""
+    return [tree.step(number, step_size) for number, tree in enumerate(trees)]
 
 
 def as_model(
@@ -177,5 +198,5 @@ def as_model(
     model = BatchedModel(loaded._java_obj.copy(loaded._empty_java_param_map()))
     model._transfer_params_from_java()
     model.slots = slots
-    model.steps = [tree.step(number, learner.getStepSize()) for number, tree in enumerate(trees)]
+    model.steps = as_steps(trees, learner.getStepSize())
     return model

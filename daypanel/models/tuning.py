@@ -10,13 +10,11 @@ from __future__ import annotations
 
 import logging
 import math
-from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from daypanel.columns import MODEL_INPUTS, PREVIOUS_MIN, TARGET
 from daypanel.concurrency import side_by_side
 from daypanel.errors import SplitError
 from daypanel.functions.scores import mae
-from daypanel.models.boosting import Trees, fit_candidates, losses_by_size, training_set
+from daypanel.models.boosting import Trees, candidate_losses, training_set
 from daypanel.models.one_hot import fit_one_hot_model, one_hot_encoder
 from daypanel.operators.split import with_random_fold, with_time_fold
 from daypanel.settings import TuningSettings
@@ -46,10 +44,8 @@ def grid(settings: TuningSettings) -> list[Trees]:
     return [Trees(*combination) for combination in combinations]
 
 
-def _metric_by_size(ensemble: GBTRegressionModel, fold: _Fold, metric: str) -> list[float]:
-    """The held-out metric of the first tree, of the first two, and so on."""
-    loss = "absolute" if metric == "mae" else "squared"
-    (losses,) = losses_by_size(ensemble, fold.held_out, loss)
+def _metric_by_size(losses: list[float], fold: _Fold, metric: str) -> list[float]:
+    """The held-out metric of the first tree, of the first two, and so on, from their losses."""
     if metric == "rmse":
         return [math.sqrt(value) for value in losses]
     if metric == "r2":
@@ -76,6 +72,7 @@ def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, fl
     n_fits = min(settings.parallelism, len(longest) * len(sizes))
     n_folds = min(settings.parallelism, len(sizes))
     per_fold = settings.parallelism // n_folds
+    loss = "absolute" if settings.cv_metric == "mae" else "squared"
 
     def prepare(fold: int) -> _Fold:
         others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
@@ -86,9 +83,13 @@ def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, fl
 
     def try_all(number: int) -> dict[Trees, list[float]]:
         fold = prepare(number)
-        ensembles = fit_candidates(fold.training, longest, settings.seed, n_folds, per_fold)
-        judge = partial(_metric_by_size, fold=fold, metric=settings.cv_metric)
-        return dict(zip(longest, side_by_side(spark, judge, ensembles, per_fold)))
+        tried = candidate_losses(
+            fold.training, fold.held_out, longest, loss, settings.seed, n_folds, per_fold
+        )
+        return {
+            trees: _metric_by_size(losses, fold, settings.cv_metric)
+            for trees, losses in zip(longest, tried)
+        }
 
     curves = side_by_side(spark, try_all, sorted(sizes), n_folds)
     return {

@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from daypanel.columns import HISTORY, TARGET
-from daypanel.models import experiments, histograms, one_hot, tuning
+from daypanel.models import experiments, histograms, mllib_trees, one_hot, tuning
 from daypanel.models.boosting import PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.settings import TuningSettings
@@ -118,3 +118,11 @@ def test_a_model_of_packed_rows_carries_over_like_that_of_mllib(rows, both_ways)
 
 def test_yearly_refits_on_packed_rows_run_side_by_side(rows, both_ways):
     assert_same_rows(*both_ways(lambda: experiments.walk_forward(rows, TREES)))
+
+
+def test_the_candidates_of_a_fold_are_judged_without_becoming_models(rows, both_ways, monkeypatch):
+    monkeypatch.setattr(mllib_trees, "as_model", None)
+    grid = TuningSettings((1, 2), (1, 2), (0.3,), num_folds=2, cv_metric="rmse")
+    found, expected = both_ways(lambda: tuning.cross_validate(rows, grid))
+    assert len(set(found.values())) == 4
+    assert found == pytest.approx(expected)
