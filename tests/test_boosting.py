@@ -6,7 +6,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from daypanel.columns import HISTORY, TARGET
-from daypanel.models import experiments, histograms, mllib_trees, one_hot, tuning
+from daypanel.models import boosting, experiments, histograms, mllib_trees, one_hot, tuning
 from daypanel.models.boosting import PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.settings import TuningSettings
@@ -126,3 +126,9 @@ def test_the_candidates_of_a_fold_are_judged_without_becoming_models(rows, both_
     found, expected = both_ways(lambda: tuning.cross_validate(rows, grid))
     assert len(set(found.values())) == 4
     assert found == pytest.approx(expected)
+
+
+def test_the_largest_of_several_fits_may_use_every_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert boosting._packed_partitions(spark, cores * 1_000_000, n_fits=cores) == cores
+    assert boosting._packed_partitions(spark, 900_000, n_fits=cores) == 1
