@@ -9,12 +9,13 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from daypanel.models import graph
+from daypanel.models import experiments, graph
+from daypanel.models.boosting import Trees
 from daypanel.operators import skew, spatial
-from daypanel.plans import audits, baselines, features, maintenance, profiles
+from daypanel.plans import audits, baselines, features, forecasts, maintenance, profiles
 from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
-from daypanel.sources.storage import save_table
+from daypanel.sources.storage import materialize, save_table
 from tests.support import assert_same_rows, physical_plan, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -222,3 +223,19 @@ def test_the_look_ahead_check_shuffles_each_build_once(spark, fronts_dir):
     with small_tasks(spark, n_rows):
         moved = rows_shuffled(audits.causality_check(spark, fronts_dir))
     assert sum(n_moved >= n_rows for n_moved in moved) == 2
+
+
+def test_a_transfer_saves_no_features_but_those_it_fits(spark, fronts_dir, monkeypatch):
+    saved = []
+
+    def save(rows):
+        saved.append(materialize(rows))
+        return saved[-1]
+
+    for module in (experiments, forecasts):
+        monkeypatch.setattr(module, "materialize", save)
+    scored = forecasts.noncapital_transfer(spark, fronts_dir, Trees(1, 1)).localCheckpoint()
+    (fitted,) = (table for table in saved if "prev_day_min_temp" in table.columns)
+    assert scored.count() > 0
+    assert fitted.where("year >= 2010").count() == 0
+    assert fitted.join(scored, ["station_id", "city_name"], "semi").count() == 0
