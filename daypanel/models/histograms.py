@@ -10,6 +10,7 @@ and bin, and only those sums leave the cluster. Three things keep a job short:
 
 from __future__ import annotations
 
+import gc
 import math
 import sys
 from collections.abc import Iterator, Sequence
@@ -39,6 +40,9 @@ _CHECKPOINT_TREES = 20
 # The sums of more tasks than this are merged on the cluster first.
 _MOST_DIRECT_SUMS = 64
 
+# A worker that tracks more objects than this has loaded libraries since it last set them aside.
+_MOST_TRACKED_OBJECTS = 20_000
+
 # Gains within this share of the best are equal. The first wins, so rounding does not decide.
 _TIE = 1e-9
 
@@ -150,6 +154,16 @@ def _sums_by_bin(sizes: Sequence[int], by_code: np.ndarray) -> np.ndarray:
     return np.hstack([by_slot[slot] for slot in range(len(sizes))])
 
 
+def _set_libraries_aside() -> None:
+    """Keep loaded libraries out of the garbage collection that a worker makes after every task.
+
+    Searching them takes as long as summing half a million rows, and a fit has thousands of tasks.
+    """
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def _sum_blocks(
     sizes: Sequence[int], wanted: dict[int, tuple[Routes, np.ndarray]], blocks: Iterator[Block]
 ) -> Iterator[dict[int, np.ndarray]]:
@@ -157,6 +171,7 @@ def _sum_blocks(
 
     Weights are the real part of a sum and weighted residuals the imaginary: one addition does both.
     """
+    _set_libraries_aside()
     n_columns, walks, totals = len(_code_columns(sizes)), {}, {}
     for ensemble, (routes, nodes) in wanted.items():
         starts = np.full(len(routes[1]), -1)
