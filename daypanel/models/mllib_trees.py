@@ -12,13 +12,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daypanel.columns import TARGET
-from daypanel.models.histograms import Slot, Step, Tree, running_forecasts
+from daypanel.models import histograms
+from daypanel.models.histograms import BLOCK_BATCHES, Slot, Step, Tree, block_bins, forecaster
 from daypanel.sources.storage import temporary_folder, write_bytes
 
 
@@ -55,14 +55,15 @@ def find_bins(training: DataFrame, learner: GBTRegressor) -> list[Slot]:
 def _node_table(number: int, tree: Tree, slots: Sequence[Slot]) -> pa.Table:
     """The nodes as MLlib saves them. Variances, which no score or importance uses, are NaN."""
     is_leaf = tree.left < 0
-    goes_left = tree.following == tree.left[:, None]
+    goes_left = ~tree.goes_right
     n_left = goes_left.sum(axis=1)
     tests: list[list[float]] = [[] for _ in is_leaf]
     n_categories = np.full(len(tests), -1, np.int32)
     for node in np.flatnonzero(~is_leaf):
         n_bins, thresholds = slots[tree.tested[node]]
         if thresholds is None:
-            tests[node], n_categories[node] = np.flatnonzero(goes_left[node]).tolist(), n_bins
+            tests[node] = np.flatnonzero(goes_left[node, :n_bins]).tolist()
+            n_categories[node] = n_bins
         else:
             tests[node] = [thresholds[n_left[node] - 1]]
     split = {
@@ -108,10 +109,12 @@ class BatchedModel(GBTRegressionModel):
         slots, steps = self.slots, self.steps
 
         @F.arrow_udf("double")
-        def forecast(features: pa.Array) -> pa.Array:
-            return pa.array(deque(running_forecasts(slots, steps, features), maxlen=1).pop())
+        def forecast(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            run = forecaster(steps)
+            while block := list(islice(batches, BLOCK_BATCHES)):
+                yield pa.array(deque(run(block_bins(slots, block)), maxlen=1).pop())
 
-        features = vector_to_array(self.getFeaturesCol())
+        features = histograms.slot_array(dataset, self.getFeaturesCol())
         return dataset.withColumn(self.getPredictionCol(), forecast(features))
 
     def losses_by_size(self, dataset: DataFrame, losses: Sequence[str]) -> list[list[float]]:
@@ -133,11 +136,12 @@ def error_curves(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_rows, absolute, squared = np.zeros((3, n_trees))
-        for batch in batches:
-            targets = batch["target"].to_numpy()
+        runs = [forecaster(steps) for steps in ensembles]
+        while block := list(islice(batches, BLOCK_BATCHES)):
+            bins = block_bins(slots, [batch["features"] for batch in block])
+            targets = np.concatenate([batch["target"].to_numpy() for batch in block])
             n_rows += len(targets)
-            runs = (running_forecasts(slots, steps, batch["features"]) for steps in ensembles)
-            for tree, scores in enumerate(chain.from_iterable(runs)):
+            for tree, scores in enumerate(chain.from_iterable(run(bins) for run in runs)):
                 misses = np.abs(scores - targets)
                 absolute[tree] += misses.sum()
                 squared[tree] += misses @ misses
@@ -145,7 +149,8 @@ def error_curves(
         yield pa.record_batch({"tree": np.arange(n_trees), **sums})
 
     rows = dataset.select(
-        vector_to_array(features).alias("features"), F.col(target).cast("double").alias("target")
+        histograms.slot_array(dataset, features).alias("features"),
+        F.col(target).cast("double").alias("target"),
     )
     sums = rows.mapInArrow(add_up, "tree long, n_rows double, absolute double, squared double")
     means = sums.groupBy("tree").agg(*((F.sum(c) / F.sum("n_rows")).alias(c) for c in losses))

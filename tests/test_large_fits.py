@@ -4,6 +4,23 @@ import subprocess
 import sys
 from pathlib import Path
 
+import numpy as np
+import pytest
+
+from daypanel.models import histograms
+from daypanel.models.histograms import Slot
+
+SLOTS = [Slot(32, np.arange(31.0)), Slot(40), *[Slot(32, np.arange(31.0))] * 3, Slot(40), Slot(5)]
+SIZES = [slot.n_bins for slot in SLOTS]
+
+
+def station_bins():
+    """The bins and targets of 30 stations with 400 days each. Two slots describe the station."""
+    chance = np.random.default_rng(0)
+    bins = np.array([chance.integers(0, size, 12_000) for size in SIZES], np.uint8)
+    bins[:2] = bins[:2, :30].repeat(400, axis=1)
+    return bins, bins.sum(axis=0) / 20 + np.sin(bins[5] * 1.0) + chance.normal(size=12_000)
+
 
 def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_level():
     task = (
@@ -12,3 +29,25 @@ def test_a_worker_does_not_search_its_libraries_for_garbage_after_each_level():
     )
     n_tracked = subprocess.check_output([sys.executable, "-c", task], cwd=Path(__file__).parents[1])
     assert int(n_tracked) < 1000
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_rows_kept_in_runs_give_the_histograms_of_single_rows(in_order):
+    bins, targets = station_bins()
+    if not in_order:
+        bins, targets = bins[:, targets.argsort()], np.sort(targets)
+    block = histograms._in_runs(bins)
+    assert list(np.flatnonzero(block[0])) == ([0, 1] if in_order else [])
+
+    tree, nodes, rows = histograms.Tree(SLOTS, 10), np.zeros(12_000, int), np.arange(12_000)
+    while len(tree.wanted):
+        found = histograms._Histograms(SIZES, tree.routes, tree.wanted)
+        found.add(block, np.full(12_000, 2, np.uint8), targets)
+        expected = np.zeros((len(tree.left), sum(SIZES)), complex)
+        for first, of_slot in zip(np.cumsum([0, *SIZES]), bins):
+            np.add.at(expected, (nodes, first + of_slot.astype(int)), 2 + 2j * targets)
+        np.testing.assert_allclose(found.by_bin(), expected[tree.wanted], atol=1e-9)
+        tree.deepen(found.by_bin())
+        child = tree.left[nodes] + tree.goes_right[nodes, bins[tree.tested[nodes], rows]]
+        nodes = np.where(tree.left[nodes] < 0, nodes, child)
+    assert len(tree.left) > 1000
