@@ -36,6 +36,9 @@ MOST_BINS = 1024
 # Slots share a code as long as their bins have at most this many combinations.
 _MOST_CODES = 2048
 
+# Deep levels take narrower codes, so that a column has at most this many sums for all its nodes.
+_MOST_COLUMN_SUMS = 60_000
+
 # A block of this many Arrow batches is long enough that starting an array operation costs little.
 BLOCK_BATCHES = 10
 
@@ -230,7 +233,7 @@ class _Histograms:
 
     def __init__(self, sizes: Sequence[int], routes: Routes, nodes: np.ndarray):
         self._sizes, self._walk, self._n_nodes = sizes, _walker(routes), len(nodes)
-        self._n_codes = _MOST_CODES
+        self._n_codes = min(_MOST_CODES, _MOST_COLUMN_SUMS // len(nodes))
         self._places = np.full(len(routes[1]), -1, np.int16)
         self._places[nodes] = np.arange(len(nodes))
         self._columns: dict[tuple[int, ...], list[tuple[int, ...]]] = {}

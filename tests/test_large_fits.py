@@ -51,3 +51,13 @@ def test_rows_kept_in_runs_give_the_histograms_of_single_rows(in_order):
         child = tree.left[nodes] + tree.goes_right[nodes, bins[tree.tested[nodes], rows]]
         nodes = np.where(tree.left[nodes] < 0, nodes, child)
     assert len(tree.left) > 1000
+
+
+def test_the_sums_of_a_deep_level_stay_small():
+    bins, targets = station_bins()
+    tree = histograms.Tree(SLOTS, 10)
+    while len(tree.wanted):
+        sums = histograms._Histograms(SIZES, tree.routes, tree.wanted)
+        sums.add(histograms._in_runs(bins), np.ones(len(targets), np.uint8), targets)
+        assert max(total.nbytes for total in sums.totals.values()) < 2**20
+        tree.deepen(sums.by_bin())
