@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import HISTORY, TARGET
 from daypanel.models import boosting, experiments, histograms, mllib_trees, one_hot, tuning
-from daypanel.models.boosting import PACKED_FIT_ROWS, Trees
+from daypanel.models.boosting import DIRECT_FIT_ROWS, PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.settings import TuningSettings
 from daypanel.sources.storage import materialize
@@ -132,3 +132,38 @@ def test_the_largest_of_several_fits_may_use_every_core(spark):
     cores = spark.sparkContext.defaultParallelism
     assert boosting._packed_partitions(spark, cores * 1_000_000, n_fits=cores) == cores
     assert boosting._packed_partitions(spark, 900_000, n_fits=cores) == 1
+
+
+@pytest.fixture
+def direct(spark, monkeypatch):
+    """Run a job as for few rows, and then as for millions, when only a sample becomes vectors."""
+
+    def run(job):
+        expected = job()
+        many = {PACKED_FIT_ROWS: 0, DIRECT_FIT_ROWS: 0}
+        with monkeypatch.context() as patch, settings(spark, many):
+            for module in ("network", "one_hot", "tuning"):
+                patch.setattr(f"daypanel.models.{module}.training_set", None)
+            return job(), expected
+
+    return run
+
+
+@pytest.fixture(scope="module")
+def few(rows):
+    """So few rows that all of them place the bins, whichever way a fit takes."""
+    return rows.where("id < 6000")
+
+
+def test_rows_packed_straight_from_their_table_give_the_model_of_mllib(few, direct):
+    found, expected = direct(lambda: NetworkModel.fit(few, Trees(3, 5, 0.2)))
+    scored = few.union(few.withColumns({"id": -1 - F.col("id"), "region": F.lit("new")}))
+    assert forecasts(found.score(scored)) == pytest.approx(forecasts(expected.score(scored)))
+
+
+def test_a_direct_fit_learns_from_all_rows_in_any_order(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_BIN_ROWS", 500)
+    with settings(spark, {PACKED_FIT_ROWS: 0, DIRECT_FIT_ROWS: 0}):
+        one, other = (NetworkModel.fit(r, Trees(1, 4)) for r in (rows, rows.repartition(5)))
+    assert forecasts(one.score(rows)) == pytest.approx(forecasts(other.score(rows)), 1e-12)
+    assert forecasts(one.score(rows)).mean() == pytest.approx(one.mean, 1e-12)
