@@ -167,3 +167,11 @@ def test_a_direct_fit_learns_from_all_rows_in_any_order(spark, rows, monkeypatch
         one, other = (NetworkModel.fit(r, Trees(1, 4)) for r in (rows, rows.repartition(5)))
     assert forecasts(one.score(rows)) == pytest.approx(forecasts(other.score(rows)), 1e-12)
     assert forecasts(one.score(rows)).mean() == pytest.approx(one.mean, 1e-12)
+
+
+def test_the_variants_of_an_ablation_share_their_passes(few, direct, monkeypatch):
+    grown, boost = [], histograms.boost
+    monkeypatch.setattr(histograms, "boost", lambda *job: grown.append(len(job[2])) or boost(*job))
+    variants = {name: experiments.ABLATIONS[name] for name in ("all", "no_history", "no_place")}
+    assert_same_rows(*direct(lambda: experiments.ablate(few, TREES, variants)))
+    assert grown == [3]
