@@ -3,6 +3,7 @@
 import gzip
 import re
 from contextlib import contextmanager
+from datetime import date
 from uuid import uuid4
 
 import pytest
@@ -11,12 +12,12 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import experiments, graph
 from daypanel.models.boosting import Trees
-from daypanel.operators import skew, spatial
+from daypanel.operators import replay, skew, spatial
 from daypanel.plans import audits, baselines, features, forecasts, maintenance, profiles
 from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import materialize, save_table
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, frame, physical_plan, series, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -239,3 +240,11 @@ def test_a_transfer_saves_no_features_but_those_it_fits(spark, fronts_dir, monke
     assert scored.count() > 0
     assert fitted.where("year >= 2010").count() == 0
     assert fitted.join(scored, ["station_id", "city_name"], "semi").count() == 0
+
+
+def test_a_replay_shuffles_only_the_history_that_its_days_can_reach(spark):
+    archive, feed = frame(spark, series(map(float, range(1100)))), frame(spark, [], "weather_feed")
+    inputs = replay.replayed_inputs(archive, feed, date(2023, 1, 1))
+    assert sum(rows_shuffled(inputs)) < 100
+    means = [row.rolling_30d_min_temp for row in inputs.orderBy("forecast_date").collect()]
+    assert means == pytest.approx([day - 15.5 for day in range(1096, 1101)])
