@@ -1,5 +1,6 @@
 """The recurrent network and the graph model, judged on held-out days."""
 
+import tracemalloc
 from datetime import timedelta
 
 import numpy as np
@@ -86,3 +87,26 @@ def test_the_graph_model_sees_fronts_coming(spark, fronts_dir):
     assert downwind.graph_mae.mean() < 0.9 * downwind.solo_mae.mean()
     assert (downwind.graph_mae < downwind.persistence_mae).all()
     assert found.graph_prediction.notna().all()
+
+
+def test_the_gradient_of_a_large_batch_is_taken_in_little_memory():
+    chance = np.random.default_rng(0)
+    weights, targets = chance.normal(0, 0.3, sequence.N_WEIGHTS), chance.normal(size=10_000)
+    inputs = chance.normal(size=(10_000, sequence.STEPS, sequence.CHANNELS))
+    tracemalloc.start()
+    found = sequence.gradient(weights, inputs, targets)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * 2**20
+    parts = [sequence.gradient(weights, inputs[n::100], targets[n::100]) for n in range(100)]
+    assert found == pytest.approx(np.mean(parts, axis=0), abs=1e-12)
+
+
+def test_sequences_are_built_by_methods_that_the_jvm_compiles(spark, fronts_dir, monkeypatch):
+    def stop(rows):
+        raise InterruptedError(spark.conf.get(sequence.METHOD_LIMIT))
+
+    monkeypatch.setattr(challengers, "materialize", stop)
+    with pytest.raises(InterruptedError, match="^8000$"):
+        challengers.sequence_model_forecast(spark, fronts_dir)
+    assert spark.conf.get(sequence.METHOD_LIMIT, None) is None
