@@ -11,7 +11,7 @@ from daypanel.models.boosting import DIRECT_FIT_ROWS, PACKED_FIT_ROWS, Trees
 from daypanel.models.network import NetworkModel
 from daypanel.settings import TuningSettings
 from daypanel.sources.storage import materialize
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, physical_plan, settings
 
 TREES = Trees(max_iter=3, max_depth=3, step_size=0.2)
 
@@ -175,3 +175,11 @@ def test_the_variants_of_an_ablation_share_their_passes(few, direct, monkeypatch
     variants = {name: experiments.ABLATIONS[name] for name in ("all", "no_history", "no_place")}
     assert_same_rows(*direct(lambda: experiments.ablate(few, TREES, variants)))
     assert grown == [3]
+
+
+def test_a_model_of_many_rows_scores_them_without_making_vectors(few, direct):
+    region = F.expr("CASE id % 3 WHEN 0 THEN 'new' WHEN 1 THEN region END")
+    odd = few.withColumn("region", region)
+    found, expected = direct(lambda: NetworkModel.fit(few, TREES).score(odd))
+    assert "UDF(" in physical_plan(expected) and "UDF(" not in physical_plan(found)
+    assert forecasts(found) == pytest.approx(forecasts(expected))
