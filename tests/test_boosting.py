@@ -183,3 +183,12 @@ def test_a_model_of_many_rows_scores_them_without_making_vectors(few, direct):
     found, expected = direct(lambda: NetworkModel.fit(few, TREES).score(odd))
     assert "UDF(" in physical_plan(expected) and "UDF(" not in physical_plan(found)
     assert forecasts(found) == pytest.approx(forecasts(expected))
+
+
+@pytest.mark.parametrize("trees", [Trees(3, 8, 0.2), Trees(1, 0, 0.2)])
+def test_a_loaded_model_of_many_rows_scores_in_batches(spark, rows, both_ways, tmp_path, trees):
+    NetworkModel.fit(rows, trees).save(spark, str(tmp_path))
+    found, expected = both_ways(lambda: NetworkModel.load(spark, str(tmp_path)))
+    assert isinstance(found.ensemble, mllib_trees.BatchedModel)
+    scored = rows.union(rows.withColumns({"id": -1 - F.col("id"), "region": F.lit("new")}))
+    assert forecasts(found.score(scored)) == pytest.approx(forecasts(expected.score(scored)), 1e-12)
