@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml import feature as ml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daypanel.columns import MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from daypanel.errors import SplitError
@@ -40,6 +41,27 @@ def one_hot_encoder(
     )
 
 
+def _slot_labels(model: PipelineModel) -> list[tuple[str, str]]:
+    """The column and label of each one-hot slot of the vector."""
+    indexer = next(stage for stage in model.stages if isinstance(stage, ml.StringIndexerModel))
+    return [
+        (column.removesuffix("_label"), label.removeprefix("="))
+        for column, labels in zip(indexer.getInputCols(), indexer.labelsArray)
+        for label in labels
+    ]
+
+
+def slot_values(encoder: PipelineModel) -> Column:
+    """The encoder's vector as an array of plain expressions, which Spark computes far sooner."""
+    numbers, scaler = encoder.stages[:2]
+    scaled = [
+        F.col(name) * (1 / deviation if deviation else 0.0)
+        for name, deviation in zip(numbers.getInputCols(), scaler.std.toArray().tolist())
+    ]
+    ones = [F.col(name).eqNullSafe(label) for name, label in _slot_labels(encoder)]
+    return F.array([value.cast("double") for value in (*scaled, *ones)])
+
+
 def fit_one_hot_model(train: DataFrame, trees: Trees = Trees(), seed: int = SEED) -> PipelineModel:
     """Fit a model, encodings included, on ``train``. Its ``transform`` adds ``prediction``."""
     n_rows = train.count()
@@ -58,10 +80,7 @@ def tree_settings(model: PipelineModel) -> Trees:
 
 def _slot_importances(model: PipelineModel) -> list[tuple[str, str | None, float]]:
     """The column, label (None for a number) and importance of each slot of the vector."""
-    indexer = next(stage for stage in model.stages if isinstance(stage, ml.StringIndexerModel))
-    slots = [(name, None) for name in model.stages[0].getInputCols()]
-    for column, labels in zip(indexer.getInputCols(), indexer.labelsArray):
-        slots += [(column.removesuffix("_label"), label.removeprefix("=")) for label in labels]
+    slots = [(name, None) for name in model.stages[0].getInputCols()] + _slot_labels(model)
     shares = model.stages[-1].featureImportances.toArray().tolist()
     return [(*slot, share) for slot, share in zip(slots, shares, strict=True)]
 

@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daypanel.columns import MODEL_INPUTS, PREVIOUS_MIN, TARGET
-from daypanel.concurrency import side_by_side
+from daypanel.concurrency import side_by_side, together
 from daypanel.errors import SplitError
 from daypanel.functions.scores import mae
-from daypanel.models.boosting import Trees, candidate_losses, training_set
-from daypanel.models.one_hot import fit_one_hot_model, one_hot_encoder
+from daypanel.models.boosting import DirectRows, Trees, candidate_losses, direct_rows, training_set
+from daypanel.models.one_hot import fit_one_hot_model, one_hot_encoder, slot_values
 from daypanel.operators.split import with_random_fold, with_time_fold
 from daypanel.settings import TuningSettings
 from daypanel.sources.storage import materialize, small_table
@@ -32,7 +32,7 @@ log = logging.getLogger(__name__)
 
 
 class _Fold(NamedTuple):
-    training: DataFrame
+    training: DataFrame | DirectRows
     held_out: DataFrame
     variance: float
 
@@ -78,6 +78,9 @@ def cross_validate(train: DataFrame, settings: TuningSettings) -> dict[Trees, fl
         others, own = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
         n_rows = sum(size.n_rows for size in sizes.values()) - sizes[fold].n_rows
         encoder = one_hot_encoder().fit(others)
+        values, deepest = slot_values(encoder), max(settings.max_depth_grid)
+        if direct := direct_rows(others, MODEL_INPUTS, encoder, values, n_rows, deepest):
+            return _Fold(direct, own.withColumn("features", values), sizes[fold].variance)
         training = training_set(others, MODEL_INPUTS, encoder, n_rows, n_fits)
         return _Fold(training, encoder.transform(own), sizes[fold].variance)
 
@@ -105,8 +108,19 @@ def best_candidate(scores: dict[Trees, float], metric: str = "mae") -> Trees:
 
 
 def tune_and_fit(train: DataFrame, settings: TuningSettings) -> tuple[PipelineModel, DataFrame]:
-    """Refit the best candidate on all of ``train``; return it and the table of all candidates."""
-    tried = cross_validate(train, settings)
+    """Refit the best candidate on all of ``train``; return it and the table of all candidates.
+
+    A lone candidate is sure to be chosen, so it is refitted while it is being cross-validated.
+    """
+    first, *rivals = grid(settings)
+    if rivals:
+        tried, model = cross_validate(train, settings), None
+    else:
+        tried, model = together(
+            train.sparkSession,
+            lambda: cross_validate(train, settings),
+            lambda: fit_one_hot_model(train, first, settings.seed),
+        )
     best = best_candidate(tried, settings.cv_metric)
     for candidate, score in tried.items():
         log.info("%s: cross-validated %s %s", candidate, settings.cv_metric, score)
@@ -118,4 +132,4 @@ def tune_and_fit(train: DataFrame, settings: TuningSettings) -> tuple[PipelineMo
         "max_iter int, max_depth int, step_size double, n_train long, persistence_mae double,"
         f" cv_{settings.cv_metric} double, is_best boolean",
     )
-    return fit_one_hot_model(train, best, settings.seed), candidates
+    return model or fit_one_hot_model(train, best, settings.seed), candidates

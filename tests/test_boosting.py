@@ -1,5 +1,7 @@
 """Trees grown from packed histograms, against those that MLlib grows on the same rows."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import GBTRegressor
@@ -192,3 +194,18 @@ def test_a_loaded_model_of_many_rows_scores_in_batches(spark, rows, both_ways, t
     assert isinstance(found.ensemble, mllib_trees.BatchedModel)
     scored = rows.union(rows.withColumns({"id": -1 - F.col("id"), "region": F.lit("new")}))
     assert forecasts(found.score(scored)) == pytest.approx(forecasts(expected.score(scored)), 1e-12)
+
+
+def test_folds_packed_straight_from_their_table_give_the_scores_of_mllib(few, direct):
+    grid = TuningSettings((1, 3), (3,), (0.3,), num_folds=2)
+    found, expected = direct(lambda: tuning.cross_validate(few, grid))
+    assert found == pytest.approx(expected)
+
+
+def test_a_lone_candidate_is_refitted_while_it_is_validated(few, monkeypatch):
+    both = Barrier(2, timeout=20)
+    monkeypatch.setattr(tuning, "cross_validate", lambda *_: (both.wait(), {TREES: 1.5})[1])
+    monkeypatch.setattr(tuning, "fit_one_hot_model", lambda *job: (both.wait(), job[1])[1])
+    fitted, candidates = tuning.tune_and_fit(few, TuningSettings((3,), (3,), (0.2,)))
+    assert fitted == TREES
+    assert [(row.cv_mae, row.is_best) for row in candidates.collect()] == [(1.5, True)]
