@@ -70,10 +70,14 @@ def network_model_predictions(
     output = output or fresh_folder(spark, "network-model")
     features = _saved_features(spark, data_dir)
     model = NetworkModel.fit(features.where(is_train()), trees)
-    model.save(spark, f"{output}/model")
     scored = model.score(features)
     scored = scored.select(*READING_KEY, side().alias("side"), TARGET, PREVIOUS_MIN, "prediction")
-    return save_table(scored, f"{output}/predictions")
+    _, predictions = together(
+        spark,
+        lambda: model.save(spark, f"{output}/model"),
+        lambda: save_table(scored, f"{output}/predictions"),
+    )
+    return predictions
 
 
 def _file_forecasts(issued: DataFrame, output: str) -> DataFrame:

@@ -4,6 +4,7 @@ import gzip
 import re
 from contextlib import contextmanager
 from datetime import date
+from threading import Barrier
 from uuid import uuid4
 
 import pytest
@@ -248,3 +249,11 @@ def test_a_replay_shuffles_only_the_history_that_its_days_can_reach(spark):
     assert sum(rows_shuffled(inputs)) < 100
     means = [row.rolling_30d_min_temp for row in inputs.orderBy("forecast_date").collect()]
     assert means == pytest.approx([day - 15.5 for day in range(1096, 1101)])
+
+
+def test_the_network_is_scored_while_its_model_is_saved(spark, fronts_dir, monkeypatch):
+    both = Barrier(2, timeout=60)
+    monkeypatch.setattr(forecasts.NetworkModel, "save", lambda *_: both.wait())
+    monkeypatch.setattr(forecasts, "save_table", lambda *job: (both.wait(), save_table(*job))[1])
+    scored = forecasts.network_model_predictions(spark, fronts_dir, trees=Trees(1, 1))
+    assert scored.count() == features.network_features(spark, fronts_dir).count()
