@@ -257,3 +257,19 @@ def test_the_network_is_scored_while_its_model_is_saved(spark, fronts_dir, monke
     monkeypatch.setattr(forecasts, "save_table", lambda *job: (both.wait(), save_table(*job))[1])
     scored = forecasts.network_model_predictions(spark, fronts_dir, trees=Trees(1, 1))
     assert scored.count() == features.network_features(spark, fronts_dir).count()
+
+
+def test_features_get_the_fold_of_their_network_without_a_shuffle(spark, fronts_dir, monkeypatch):
+    plans = []
+
+    def save(rows):
+        plans.append(physical_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(forecasts, "materialize", save)
+    monkeypatch.setattr(experiments, "hold_out_folds", lambda rows, trees: rows)
+    with settings(spark, NO_BROADCAST):
+        dealt = forecasts.network_holdout_validation(spark, fronts_dir)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans[-1])
+    assert shuffled and not any("prev_day_min_temp" in columns for columns in shuffled)
+    assert_same_rows(dealt.drop("fold"), features.train_features(spark, fronts_dir))
