@@ -209,3 +209,13 @@ def test_a_lone_candidate_is_refitted_while_it_is_validated(few, monkeypatch):
     fitted, candidates = tuning.tune_and_fit(few, TuningSettings((3,), (3,), (0.2,)))
     assert fitted == TREES
     assert [(row.cv_mae, row.is_best) for row in candidates.collect()] == [(1.5, True)]
+
+
+def test_large_folds_are_fitted_two_at_a_time(few, monkeypatch):
+    dealt = few.withColumn("fold", F.expr("int(id % 3)"))
+    expected = experiments.hold_out_folds(dealt, Trees(1, 2))
+    widths, run = [], experiments.side_by_side
+    monkeypatch.setattr(experiments, "side_by_side", lambda *j: widths.append(j[3]) or run(*j))
+    monkeypatch.setattr(boosting, "_BUSY_PACKED_TASK_ROWS", 1)
+    assert_same_rows(experiments.hold_out_folds(dealt, Trees(1, 2)), expected)
+    assert widths == [2]
