@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from daypanel.errors import SplitError
-from daypanel.models.boosting import SEED, Trees, fit_trees, training_set
+from daypanel.models.boosting import SEED, Trees, direct_rows, fit_trees, training_set
 from daypanel.sources.storage import small_table
 
 
@@ -68,7 +68,9 @@ def fit_one_hot_model(train: DataFrame, trees: Trees = Trees(), seed: int = SEED
     if n_rows == 0:
         raise SplitError("there are no rows to fit a model on")
     encoder = one_hot_encoder().fit(train)
-    ensemble = fit_trees(training_set(train, MODEL_INPUTS, encoder, n_rows), trees, seed)
+    values = slot_values(encoder)
+    direct = direct_rows(train, MODEL_INPUTS, encoder, values, n_rows, trees.max_depth)
+    ensemble = fit_trees(direct or training_set(train, MODEL_INPUTS, encoder, n_rows), trees, seed)
     return PipelineModel([*encoder.stages, ensemble])
 
 

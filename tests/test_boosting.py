@@ -219,3 +219,8 @@ def test_large_folds_are_fitted_two_at_a_time(few, monkeypatch):
     monkeypatch.setattr(boosting, "_BUSY_PACKED_TASK_ROWS", 1)
     assert_same_rows(experiments.hold_out_folds(dealt, Trees(1, 2)), expected)
     assert widths == [2]
+
+
+def test_a_cohort_packed_straight_from_its_table_gives_the_importances_of_mllib(spark, few, direct):
+    found, expected = direct(lambda: one_hot.fit_one_hot_model(few, TREES))
+    assert_same_rows(*(one_hot.importance_table(spark, model) for model in (found, expected)))
