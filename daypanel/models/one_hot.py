@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from daypanel.columns import MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from daypanel.errors import SplitError
-from daypanel.models.boosting import SEED, Trees, direct_rows, fit_trees, training_set
+from daypanel.models.boosting import SEED, Trees, direct_rows, fit_trees, for_scoring, training_set
+from daypanel.models.mllib_trees import BatchedModel
 from daypanel.sources.storage import small_table
 
 
@@ -74,6 +75,17 @@ def fit_one_hot_model(train: DataFrame, trees: Trees = Trees(), seed: int = SEED
     return PipelineModel([*encoder.stages, ensemble])
 
 
+def score_saved(model: PipelineModel, path: str, rows: DataFrame) -> DataFrame:
+    """Add the ``prediction`` of the model loaded from ``path``. Many rows are scored in batches."""
+    trees_path = f"{path}/stages/{len(model.stages) - 1}_*"
+    ensemble = for_scoring(rows.sparkSession, model.stages[-1], trees_path, rows.count())
+    if isinstance(ensemble, BatchedModel):
+        scored = ensemble.transform(rows.withColumn("features", slot_values(model)))
+    else:
+        scored = model.transform(rows)
+    return scored.select(*rows.columns, "prediction")
+
+
 def tree_settings(model: PipelineModel) -> Trees:
     """The settings that a fitted or reloaded model was trained with."""
     ensemble = model.stages[-1]

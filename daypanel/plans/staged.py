@@ -26,7 +26,12 @@ from daypanel.errors import SettingsError, StageError
 from daypanel.functions.dates import side
 from daypanel.functions.nulls import count_nulls
 from daypanel.models.boosting import Trees
-from daypanel.models.one_hot import fit_one_hot_model, numeric_importances, tree_settings
+from daypanel.models.one_hot import (
+    fit_one_hot_model,
+    numeric_importances,
+    score_saved,
+    tree_settings,
+)
 from daypanel.models.tuning import tune_and_fit
 from daypanel.operators.baselines import NAIVE_FORECASTS, score_forecasts, stack_forecasts
 from daypanel.operators.cohort import capital_series, choose_cohort, cohort_readings
@@ -230,7 +235,7 @@ class ForecastRun:
     def _evaluate(self) -> dict[str, Any]:
         model = self.model()
         naive = [F.col(NAIVE_FORECASTS[name]).alias(saved) for name, saved in NAIVE_COLUMNS.items()]
-        scored = model.transform(self.table("features"))
+        scored = score_saved(model, self.path("model"), self.table("features"))
         scored = scored.select("city_name", "date", "side", TARGET, *naive, "prediction")
         saved = storage.save_table(scored, self.path("evaluate"))
         document = results_document(

@@ -224,3 +224,13 @@ def test_large_folds_are_fitted_two_at_a_time(few, monkeypatch):
 def test_a_cohort_packed_straight_from_its_table_gives_the_importances_of_mllib(spark, few, direct):
     found, expected = direct(lambda: one_hot.fit_one_hot_model(few, TREES))
     assert_same_rows(*(one_hot.importance_table(spark, model) for model in (found, expected)))
+
+
+def test_a_saved_cohort_model_scores_many_rows_in_batches(few, both_ways, tmp_path):
+    one_hot.fit_one_hot_model(few, Trees(3, 6, 0.2)).write().overwrite().save(str(tmp_path))
+    model = PipelineModel.load(str(tmp_path))
+    season = F.expr("CASE id % 3 WHEN 0 THEN 'new' WHEN 1 THEN season END")
+    odd = few.withColumn("season", season)
+    found, expected = both_ways(lambda: one_hot.score_saved(model, str(tmp_path), odd))
+    assert "UDF(" in physical_plan(expected) and "UDF(" not in physical_plan(found)
+    assert forecasts(found) == pytest.approx(forecasts(model.transform(odd)), 1e-12)
