@@ -176,7 +176,8 @@ def test_the_variants_of_an_ablation_share_their_passes(few, direct, monkeypatch
     monkeypatch.setattr(histograms, "boost", lambda *job: grown.append(len(job[2])) or boost(*job))
     variants = {name: experiments.ABLATIONS[name] for name in ("all", "no_history", "no_place")}
     assert_same_rows(*direct(lambda: experiments.ablate(few, TREES, variants)))
-    assert grown == [3]
+    # Without the forty regions a model has fewer bins, so that variant is fitted on its own.
+    assert grown == [2, 1]
 
 
 def test_a_model_of_many_rows_scores_them_without_making_vectors(few, direct):
