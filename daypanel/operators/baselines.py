@@ -113,9 +113,13 @@ def sweep_widths(minima: DataFrame, widest: int = 30, split_year: int = SPLIT_YE
 
 
 def monthly_normal(split_year: int = SPLIT_YEAR) -> Column:
-    """For a row of daily minima: its series' mean over the train days in that month of the year."""
-    same_month = Window.partitionBy(*SERIES, F.month("date"))
-    return F.avg(F.when(is_train(split_year), F.col(TARGET))).over(same_month)
+    """For a row of daily minima: its series' mean over the train days in that month of the year.
+
+    All twelve means come from one window over the series, so its days are not sorted by month.
+    """
+    month, series = F.month("date"), Window.partitionBy(*SERIES)
+    learned = (F.when((month == n) & is_train(split_year), F.col(TARGET)) for n in range(1, 13))
+    return F.array([F.avg(value).over(series) for value in learned])[month - 1]
 
 
 def score_climatology(minima: DataFrame, split_year: int = SPLIT_YEAR) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.ml.regression import LinearRegression
 from daypanel.models import experiments, graph
 from daypanel.models.boosting import Trees
 from daypanel.operators import replay, skew, spatial
-from daypanel.plans import audits, baselines, features, forecasts, maintenance, profiles
+from daypanel.plans import audits, baselines, features, forecasts, maintenance, profiles, sql
 from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
 from daypanel.sources.storage import materialize, save_table
-from tests.support import assert_same_rows, frame, physical_plan, series, settings
+from tests.support import assert_same_rows, frame, physical_plan, query, series, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -68,6 +68,13 @@ def assert_tasks_grow_with_rows(spark, job, data_dir):
     assert_same_rows(found, expected)
 
 
+def assert_sorted_once(spark, job, data_dir):
+    """Each sort holds all rows of its task in memory, beside those of the sort before it."""
+    found = job(spark, data_dir)
+    assert len(re.findall(r"^\(\d+\) Sort\b", physical_plan(found), re.MULTILINE)) == 1
+    assert_same_rows(found, query(data_dir, sql.statement(job.__name__)))
+
+
 def test_signals_cross_the_borders_of_tiles_in_tasks_of_bounded_size(spark):
     # A ring in which each station hears the next. Station n warms by n / 10; the last is alone.
     minima = spark.range(202).selectExpr(
@@ -273,3 +280,7 @@ def test_features_get_the_fold_of_their_network_without_a_shuffle(spark, fronts_
     shuffled = re.findall(r"\) Exchange\nInput .*", plans[-1])
     assert shuffled and not any("prev_day_min_temp" in columns for columns in shuffled)
     assert_same_rows(dealt.drop("fold"), features.train_features(spark, fronts_dir))
+
+
+def test_normals_are_judged_with_one_sort(spark, awkward_dir):
+    assert_sorted_once(spark, baselines.climatology_baseline, awkward_dir)
