@@ -284,3 +284,7 @@ def test_features_get_the_fold_of_their_network_without_a_shuffle(spark, fronts_
 
 def test_normals_are_judged_with_one_sort(spark, awkward_dir):
     assert_sorted_once(spark, baselines.climatology_baseline, awkward_dir)
+
+
+def test_lags_are_correlated_with_one_sort(spark, awkward_dir):
+    assert_sorted_once(spark, profiles.lag_autocorrelation, awkward_dir)
