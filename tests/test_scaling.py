@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 
 from daypanel.models import experiments, graph
 from daypanel.models.boosting import Trees
-from daypanel.operators import replay, skew, spatial
+from daypanel.operators import daily, replay, skew, spatial
 from daypanel.plans import audits, baselines, features, forecasts, maintenance, profiles, sql
 from daypanel.plans.spatial import atmospheric_features
 from daypanel.sources.revised import RevisedTable
@@ -288,3 +288,23 @@ def test_normals_are_judged_with_one_sort(spark, awkward_dir):
 
 def test_lags_are_correlated_with_one_sort(spark, awkward_dir):
     assert_sorted_once(spark, profiles.lag_autocorrelation, awkward_dir)
+
+
+def test_lead_times_are_judged_with_one_sort(spark, awkward_dir):
+    assert_sorted_once(spark, baselines.lead_time_errors, awkward_dir)
+
+
+@pytest.mark.parametrize("gather", [daily.series_minima, daily.station_minima])
+def test_a_station_larger_than_a_task_travels_as_days_however_small_its_share(spark, gather):
+    # One station sends 100 of the 20,000 readings, on ten days. The others send one a day.
+    readings = spark.range(20_000).selectExpr(
+        "string(if(id < 100, 0, id div 10)) AS station_id",
+        "'Town' AS city_name",
+        "date_from_unix_date(int(id % 10)) AS date",
+        "double(id) AS min_temp_c",
+    )
+    with settings(spark, {skew.TASK_ROWS: 99, skew.HEAVY_KEY_ROWS: 50}):
+        found = gather(readings)
+    expected = daily.daily_minima(readings).select(found.columns)
+    assert max(rows_shuffled(found)) == expected.count()
+    assert_same_rows(found, expected)
