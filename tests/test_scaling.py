@@ -308,3 +308,7 @@ def test_a_station_larger_than_a_task_travels_as_days_however_small_its_share(sp
     expected = daily.daily_minima(readings).select(found.columns)
     assert max(rows_shuffled(found)) == expected.count()
     assert_same_rows(found, expected)
+
+
+def test_calendar_windows_are_built_with_one_sort(spark, awkward_dir):
+    assert_sorted_once(spark, features.calendar_window_features, awkward_dir)
