@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daypanel.columns import READING_KEY, SERIES, TARGET
 from daypanel.functions.numbers import from_fahrenheit
 from daypanel.functions.scores import TIE
+from daypanel.operators.daily import MONTH_OF_YEAR
 from daypanel.operators.features import along_series
 from daypanel.operators.quality import COLDEST, HOTTEST
 
@@ -50,8 +51,10 @@ def climate_outliers(minima: DataFrame, min_days: int = 20) -> DataFrame:
     Quartiles set the bounds, so the faults themselves hardly move them. A month needs ``min_days``
     minima over all years to be judged. ``cause`` is 'impossible' for a temperature that cannot
     occur, 'fahrenheit' for one that is ordinary once converted, and otherwise 'unexplained'.
+    Minima that were gathered by month are not sorted again.
     """
-    same_month = Window.partitionBy(*SERIES, F.month("date"))
+    month = MONTH_OF_YEAR if MONTH_OF_YEAR in minima.columns else F.month("date")
+    same_month = Window.partitionBy(*SERIES, month)
     usual = {
         "n_days": F.count("*").over(same_month),
         "quartiles": F.percentile(TARGET, [0.25, 0.5, 0.75]).over(same_month),

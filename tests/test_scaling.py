@@ -312,3 +312,7 @@ def test_a_station_larger_than_a_task_travels_as_days_however_small_its_share(sp
 
 def test_calendar_windows_are_built_with_one_sort(spark, awkward_dir):
     assert_sorted_once(spark, features.calendar_window_features, awkward_dir)
+
+
+def test_outliers_are_found_with_one_sort(spark, awkward_dir):
+    assert_sorted_once(spark, audits.climate_outliers, awkward_dir)
